@@ -47,7 +47,7 @@ def screen_archive(inputs: Inputs, output: str) -> DataFrame:
 
 def sample_history(inputs: Inputs, output: str) -> KeyedTable:
     """The stored history in ``sample_history``, which starts out as the archive."""
-    history = KeyedTable(inputs.spark, child(output, "sample_history"), samples.SAMPLE)
+    history = KeyedTable(inputs.spark, child(output, "sample_history"), readings.SAMPLE)
     if not history.exists():
         (archive,) = inputs.read_all(SAMPLE_ARCHIVE)
         history.replace(samples.archived_history(samples.parse_archive(archive)))
@@ -66,5 +66,5 @@ def merge_sample_history(inputs: Inputs, output: str) -> DataFrame:
     changes = samples.collapse_samples(readings.load_readings(export, limits))
     merged = checkpoint(samples.merge_changes(before, changes))
     history.upsert(merged.drop("action"))
-    kept = before.join(merged, list(samples.SAMPLE), "left_anti")
+    kept = before.join(merged, list(readings.SAMPLE), "left_anti")
     return merged.unionByName(kept.withColumn("action", F.lit("kept")))

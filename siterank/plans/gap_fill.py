@@ -56,9 +56,16 @@ def geo_features(towns: DataFrame, model: GapFillModel = GapFillModel()) -> Data
 
 
 def _cluster_centres(located: DataFrame, model: GapFillModel) -> list[list[float]]:
-    positions, seen = checkpoint_with(located.select("lat", "lon"), towns=F.count("*"))
-    if not seen["towns"]:
-        return []
+    positions, extent = checkpoint_with(
+        located.select("lat", "lon"),
+        south=F.min("lat"),
+        north=F.max("lat"),
+        west=F.min("lon"),
+        east=F.max("lon"),
+    )
+    if extent["south"] == extent["north"] and extent["west"] == extent["east"]:
+        # K-means needs at least two distinct positions.
+        return [[extent["south"], extent["west"]]]
     # A tolerance is in degrees and would stop too early on a small area, so none is used.
     k_means = KMeans(k=model.clusters, seed=model.seed, initSteps=3, maxIter=30, tol=0.0)
     fitted = k_means.fit(_assembled(positions, ("lat", "lon")))

@@ -17,6 +17,7 @@ from siterank.functions.penalties import distance_outside, failure_penalty, hard
 from siterank.functions.text import town_name
 from siterank.operators.joins import balanced_join
 from siterank.plans import samples
+from siterank.plans.readings import SAMPLE, sampled
 from siterank.runtime.concurrency import concurrently
 from siterank.runtime.workspace import checkpoint_with
 from siterank.settings import QualityModel
@@ -109,7 +110,7 @@ def quality_by_province(
 
 def sampled_towns(readings: DataFrame) -> DataFrame:
     """The town names of the export as ``municipio``, with their number of samples."""
-    days = readings.select(*samples.SAMPLE).dropna().distinct()
+    days = sampled(readings).select(*SAMPLE).distinct()
     return days.groupBy(F.col("ciudad").alias("municipio")).agg(F.count("*").alias("n_muestras"))
 
 

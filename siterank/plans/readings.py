@@ -15,8 +15,10 @@ from siterank.functions.numeric import nan_to_null
 from siterank.functions.parsing import parse_dayfirst_date, parse_decimal_comma
 from siterank.functions.penalties import excess, within_limits
 from siterank.functions.text import empty_to_null, region_name, town_name
+from siterank.operators.filters import computed_once
 from siterank.operators.joins import balanced_join
 
+SAMPLE = ("ciudad", "fecha")
 USED = "used"
 
 # Ranks of estimated quantiles are off by at most one part in this many.
@@ -64,7 +66,7 @@ def _rules(limits: DataFrame) -> DataFrame:
 
 def load_readings(export: DataFrame, limits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The cleaned lines whose parameter has a limit, spelt exactly. Repeated lines stay."""
-    return clean_readings(export, keep).join(limits, _has_rule(), "left_semi")
+    return clean_readings(export.join(limits, _has_rule(), "left_semi"), keep)
 
 
 def as_values(readings: DataFrame) -> DataFrame:
@@ -74,6 +76,11 @@ def as_values(readings: DataFrame) -> DataFrame:
     )
 
 
+def sampled(readings: DataFrame, sample: Sequence[str] = SAMPLE) -> DataFrame:
+    """The readings that belong to a sample: those with no null in the ``sample`` columns."""
+    return computed_once(readings, sample).dropna(subset=list(sample))
+
+
 def with_verdicts(values: DataFrame, limits: DataFrame) -> DataFrame:
     """Add each value's bounds and ``passed``, which is null without a rule or a value."""
     passed = within_limits(nan_to_null("valor"), F.col("minimo"), F.col("maximo"))
@@ -91,7 +98,7 @@ def limit_alerts(export: DataFrame, limits: DataFrame) -> DataFrame:
     """The lines whose readable value breaks a limit, with the side and the bound it broke."""
     above = F.col("valor") > F.col("maximo")
     return (
-        with_verdicts(as_values(clean_readings(export)), limits)
+        with_verdicts(computed_once(as_values(clean_readings(export)), ["valor"]), limits)
         .where(~F.col("passed"))
         .select("line_no", "ciudad", "fecha", "parametro", "valor", "minimo", "maximo")
         .withColumns(
@@ -112,7 +119,7 @@ def line_outcomes(export: DataFrame, limits: DataFrame) -> DataFrame:
     )
     # Most readings are sent once, so only the slots that were sent again are joined back.
     resent = (
-        lines.dropna(subset=slot)
+        sampled(lines, slot)
         .groupBy(*slot)
         .agg(F.max("line_no").alias("_last_line"), F.count("*").alias("_lines"))
         .where(F.col("_lines") > 1)
@@ -170,12 +177,11 @@ def monitoring_reach(readings: DataFrame) -> DataFrame:
         return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
 
     return (
-        as_values(readings)
-        .dropna(subset=["ciudad", "fecha"])
+        sampled(as_values(readings))
         .groupBy("parametro", F.year("fecha").alias("anio"))
         .agg(
             F.count("*").alias("readings"),
             distinct("ciudad").alias("towns"),
-            distinct("ciudad", "fecha").alias("samples"),
+            distinct(*SAMPLE).alias("samples"),
         )
     )

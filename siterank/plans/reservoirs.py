@@ -12,6 +12,7 @@ from siterank.functions.geo import is_located, zone_of
 from siterank.functions.numeric import nan_to_null, to_hundredths
 from siterank.functions.parsing import parse_decimal_comma, parse_timestamp
 from siterank.functions.text import empty_to_null
+from siterank.operators.filters import computed_once
 from siterank.operators.joins import balanced_join
 from siterank.operators.radius import RADIUS, expanding_radius_join, radius_join
 from siterank.operators.sphere import DISTANCE
@@ -24,14 +25,16 @@ VOLUMES = ("agua_actual", "agua_total")
 
 def load_levels(export: DataFrame, since: datetime = DroughtModel.levels_since) -> DataFrame:
     """Type the weekly series and keep the lines with a readable time from ``since`` onward."""
-    return export.select(
+    typed = export.select(
         "line_no",
         empty_to_null("ambito_nombre").alias("ambito_nombre"),
         empty_to_null(RESERVOIR).alias(RESERVOIR),
         parse_timestamp(F.col("fecha")).alias("fecha"),
         parse_decimal_comma(F.col("agua_total")).alias("agua_total"),
         parse_decimal_comma(F.col("agua_actual")).alias("agua_actual"),
-    ).where(F.col("fecha") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
+    )
+    cutoff = F.lit(since.isoformat()).cast("timestamp_ntz")
+    return computed_once(typed, ["fecha"]).where(F.col("fecha") >= cutoff)
 
 
 def fill_ratio() -> Column:

@@ -17,10 +17,9 @@ from pyspark.sql.types import MapType
 from siterank.functions.numeric import nan_to_null
 from siterank.functions.parsing import is_number_map, parse_number_map
 from siterank.operators.dedupe import last_rows
-from siterank.plans.readings import as_values, with_verdicts
+from siterank.plans.readings import SAMPLE, as_values, sampled, with_verdicts
 from siterank.settings import QualityModel
 
-SAMPLE = ("ciudad", "fecha")
 LABELS = ("comunidad_autonoma", "provincia")
 
 
@@ -36,8 +35,7 @@ def latest_values(
         F.min(F.when(F.col(name).isNotNull(), _sighting(name))).alias(name) for name in labels
     ]
     return (
-        as_values(readings)
-        .dropna(subset=list(sample))
+        sampled(as_values(readings), sample)
         .groupBy(*sample, "parametro")
         .agg(
             F.max_by("valor", "line_no").alias("valor"),

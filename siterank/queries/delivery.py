@@ -11,7 +11,7 @@ from siterank.runtime.concurrency import concurrently
 from siterank.runtime.workspace import scratch_folder
 from siterank.sources.delimited import write_csv, write_export
 from siterank.sources.inputs import Inputs
-from siterank.sources.schemas import Table
+from siterank.sources.schemas import RESERVOIR_POINTS, Table
 
 _BATCHES = 3
 _MOST_LINES_PER_FILE = 1_000_000
@@ -31,6 +31,11 @@ def as_files(spark: SparkSession, folder: str, *tables: Table) -> Inputs:
     return stored.with_paths(**{table.name: table.csv_in(target) for table in tables})
 
 
+def as_cache(spark: SparkSession, folder: str) -> str:
+    """The folder of a new lookup cache that starts out as the stored reservoir positions."""
+    return as_files(spark, folder, RESERVOIR_POINTS).path(RESERVOIR_POINTS)
+
+
 def as_stream(spark: SparkSession, folder: str, export: Table) -> DataFrame:
     """All lines of a raw export, replayed as a stream of files in several batches."""
     lines, target = Inputs(spark, folder).read(export), scratch_folder(spark, "arrivals")

@@ -26,7 +26,7 @@ def comma_number(text: str) -> str:
 
 def known(value: str) -> str:
     """The value with null in place of NaN."""
-    return f"nullif({value}, 'NaN'::DOUBLE)"
+    return f"if(isnan({value}), NULL, {value})"
 
 
 def located(alias: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siterank.jobs import geocoding as geocoding_jobs
 from siterank.plans import geocoding
 from siterank.plans.reservoirs import RESERVOIR
-from siterank.queries.delivery import as_files
+from siterank.queries.delivery import as_cache
 from siterank.runtime.workspace import scratch_folder
 from siterank.settings import RESERVOIR_LOOKUP
 from siterank.sources.inputs import Inputs
@@ -21,11 +21,6 @@ from siterank.sources.schemas import (
 )
 
 
-def saved_cache(spark: SparkSession, folder: str) -> str:
-    """The folder of a new lookup cache that starts out as the stored reservoir positions."""
-    return as_files(spark, folder, RESERVOIR_POINTS).path(RESERVOIR_POINTS)
-
-
 def resolve_town_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every town geocoded by name, and how far the best hit lies from its registered position."""
     return geocoding.check_town_positions(*Inputs(spark, folder).read_all(TOWNS, GAZETTEER))
@@ -54,7 +49,7 @@ def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def geocode_reservoirs(spark: SparkSession, folder: str) -> DataFrame:
     """The saved lookup cache, extended with the reservoir names that it lacked."""
-    inputs, cache = Inputs(spark, folder), saved_cache(spark, folder)
+    inputs, cache = Inputs(spark, folder), as_cache(spark, folder)
     return geocoding_jobs.geocode(inputs, RESERVOIR_LEVELS, RESERVOIR, cache, reservoirs=True).rows
 
 
@@ -67,4 +62,4 @@ def geocode_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """The lookup cache after its failed names were tried against today's gazetteer."""
-    return geocoding_jobs.retry_failed(Inputs(spark, folder), saved_cache(spark, folder))
+    return geocoding_jobs.retry_failed(Inputs(spark, folder), as_cache(spark, folder))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siterank.plans.geocoding import uncached_names
-from siterank.queries.delivery import as_stream
-from siterank.queries.geocoding import saved_cache
+from siterank.queries.delivery import as_cache, as_stream
 from siterank.runtime.workspace import scratch_folder
 from siterank.sources.inputs import Inputs
 from siterank.sources.schemas import GAZETTEER, LAB_READINGS, PARAMETER_LIMITS, RESERVOIR_LEVELS
@@ -56,7 +55,7 @@ def stream_latest_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_geocode_reservoirs(spark: SparkSession, folder: str) -> DataFrame:
     """The reservoirs that the stream added to the lookup cache as they first appeared."""
-    gazetteer, cache = Inputs(spark, folder).read(GAZETTEER), saved_cache(spark, folder)
+    gazetteer, cache = Inputs(spark, folder).read(GAZETTEER), as_cache(spark, folder)
     job = levels.ReservoirGeocoder(gazetteer, scratch_folder(spark, "stream"), cache)
     at_start = job.result()
     return uncached_names(job.catch_up(as_stream(spark, folder, RESERVOIR_LEVELS)), at_start)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from siterank.plans import quality, readings, samples
-from siterank.plans.samples import SAMPLE
+from siterank.plans.readings import SAMPLE
 from siterank.runtime.files import child
 from siterank.runtime.workspace import checkpoint_with
 from siterank.settings import QualityModel

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import csv
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,7 +34,10 @@ def local_session(checkpoints: Path) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Madrid",
             "spark.checkpoint.dir": str(checkpoints),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn400m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.retainedExecutions": "100000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -59,6 +65,13 @@ def by_key(rows: DataFrame, key: str, *values: str) -> dict:
     return found
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as Spark prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def csv_rows(folder: Path) -> list[dict[str, str]]:
     """The rows of a folder of UTF-8 CSV files, in the order of the files' names."""
     rows = []
@@ -86,6 +99,20 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping(owner: object, name: str, after: bool = False) -> Iterator[None]:
+    """Stop the block as a crash would, just before or just after its call of a function."""
+    original = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def great_circle_km(a: Sequence[float], b: Sequence[float]) -> float:
     """The distance between two (lat, lon) positions, worked out without Spark."""
     north, east = (math.sin(math.radians(q - p) / 2) ** 2 for p, q in zip(a, b))
@@ -104,8 +131,8 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same columns and the same rows in any order, floats to nine digits."""
-    assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, expected.column_names
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _close(ours, theirs), f"{actual.column_names}\n{ours}\n{theirs}"
 
