@@ -14,7 +14,7 @@ from siterank.sources.schemas import DROUGHT_INPUTS, LINE_NO, TOWN_CODE, TOWN_DR
 
 
 def score_drought(inputs: Inputs, output: str, model: DroughtModel = DroughtModel()) -> DataFrame:
-    """Score every town from stations, reservoir positions and levels; write ``town_drought.csv``."""
+    """Score every town from stations and reservoirs, and write ``town_drought.csv``."""
     tables = inputs.read_all(TOWNS, *DROUGHT_INPUTS)
     return publish_drought(drought.drought_scores(*tables, model, place_id="town_id"), output)
 

@@ -43,7 +43,7 @@ def fill_quality(inputs: Inputs, output: str, model: GapFillModel = GapFillModel
 
 
 def validate_model(inputs: Inputs, output: str, model: GapFillModel = GapFillModel()) -> DataFrame:
-    """Cross-validate the model, write ``held_out_predictions.csv`` and return each fold's errors."""
+    """Cross-validate, write ``held_out_predictions.csv`` and return each fold's errors."""
     predictions = checkpoint(gap_fill.held_out_predictions(measured_towns(inputs), model))
     write_csv(predictions, child(output, "held_out_predictions.csv"))
     return gap_fill.fold_metrics(predictions)

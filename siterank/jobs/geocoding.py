@@ -63,7 +63,7 @@ def extend_cache(
     )
     if counts["new"]:
         cache.save(rows.where(is_new))
-    log.info("%(new)d new and %(cached)d cached names; %(unresolved)d of %(total)d unresolved", counts)
+    log.info("%(total)d names: %(new)d new, %(cached)d cached, %(unresolved)d unresolved", counts)
     return Geocoded(rows, **counts)
 
 
@@ -76,9 +76,10 @@ def retry_failed(inputs: Inputs, cache: str, reservoirs: bool = True) -> DataFra
     (gazetteer,) = inputs.read_all(GAZETTEER)
     store = LookupCache(inputs.spark, cache)
     saved = store.read()
+    failed = saved.where(~is_located())
     style = RESERVOIR_LOOKUP if reservoirs else PLACE_LOOKUP
     retried, counts = checkpoint_with(
-        geocoding.resolve_names(saved.where(~is_located()), gazetteer, style).select(*saved.columns),
+        geocoding.resolve_names(failed, gazetteer, style).select(*saved.columns),
         retried=F.count("*"),
         repaired=F.count_if(is_located()),
     )

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Published:
-    """A full ranking with its ``puesto``, and how many sections it has and how many were imputed."""
+    """A full ranking with its ``puesto``, and its counts of all and of imputed sections."""
 
     ranking: DataFrame
     sections: int

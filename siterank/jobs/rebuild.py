@@ -33,9 +33,9 @@ def rebuild_town_tables(
 ) -> DataFrame:
     """Work out every town's water quality and drought anew, and return them with its yield.
 
-    Writes ``water_quality.csv``, and ``town_indicators.csv`` and ``town_drought.csv`` as the ranking
-    reads them. Machine yield is carried over from the earlier ``town_indicators``. New reservoir
-    names are saved to ``cache`` before they are used, so a rerun repeats no lookup.
+    Writes ``water_quality.csv`` and the ranking's ``town_indicators.csv`` and ``town_drought.csv``.
+    Machine yield is carried over from the earlier ``town_indicators``. New reservoir names are
+    saved to ``cache`` before they are used, so a rerun repeats no lookup.
     """
     inputs.require(*RAW_INPUTS)
     earlier, rebuilt = inputs.path(TOWN_INDICATORS), TOWN_INDICATORS.csv_in(output)

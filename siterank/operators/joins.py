@@ -35,6 +35,11 @@ class Measured:
         """Whether the table is within the session's limit for broadcast joins."""
         return self.size <= broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they fit."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
 
 def measure(table: DataFrame) -> Measured:
     """Checkpoint a table of plain columns and count its rows and bytes on the way."""
@@ -83,12 +88,11 @@ def balanced_join(
         raise ValueError(f"A balanced join cannot be of type {how}")
     if not isinstance(table, Measured):
         table = measure(table)
-    if table.fits_broadcast:
-        right = F.broadcast(table.rows)
-    else:
+    right = table.for_join
+    if not table.fits_broadcast:
         shares = _tasks_per_key(facts, keys)
         facts = facts.withColumn("_salt", F.pmod(F.hash(row_id), shares))
-        right = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         keys = [*keys, "_salt"]
 
     twins = {key: f"_table_{key}" for key in keys}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from siterank.functions.numeric import constant_array
 from siterank.operators.joins import balanced_join
 from siterank.runtime.session import shuffle_partitions
-from siterank.runtime.workspace import checkpoint
+from siterank.runtime.workspace import checkpoint_with
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
@@ -24,10 +24,7 @@ _ROWS_PER_PARTITION = 1 << 33
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort the rows by ``order``, which must leave no ties, and number them from 1."""
     local = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-    ordered = checkpoint(
-        rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), name: local})
-    )
-    before, _ = _partition_offsets(ordered, F.count("*"))
+    ordered, before, _ = _with_offsets(rows.orderBy(*order).withColumn(name, local), F.count("*"))
     return ordered.withColumn(name, before + F.col(name) + 1).drop("_part")
 
 
@@ -35,18 +32,20 @@ def running_total(
     rows: DataFrame, order: Sequence[Column | str], amount: str, name: str
 ) -> tuple[DataFrame, int]:
     """Add up a whole-number column along ``order``, each row included. Also gives the total."""
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
-    before, total = _partition_offsets(ranged, F.sum(amount))
+    ranged, before, total = _with_offsets(rows.repartitionByRange(*order), F.sum(amount))
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.withColumn(name, before + F.sum(amount).over(so_far)).drop("_part"), total
 
 
-def _partition_offsets(rows: DataFrame, amount: Column) -> tuple[Column, int]:
-    """The amount held by the partitions before each row's own, and by all partitions."""
-    amounts = dict(rows.groupBy("_part").agg(amount).collect())
-    parts = range(max(amounts, default=0) + 1)
-    offsets = list(accumulate((amounts.get(part, 0) for part in parts), initial=0))
-    return constant_array(offsets, "bigint")[F.col("_part")], offsets[-1]
+def _with_offsets(ranged: DataFrame, amount: Column) -> tuple[DataFrame, Column, int]:
+    """Fix each row's ``_part``; also give the amount in the parts before it, and in all parts."""
+    rows, seen = checkpoint_with(
+        ranged.withColumn("_part", F.spark_partition_id()), last=F.max("_part"), total=amount
+    )
+    earlier = range(seen["last"] or 0)
+    amounts = dict(rows.groupBy("_part").agg(amount).collect()) if earlier else {}
+    offsets = list(accumulate((amounts.get(part, 0) for part in earlier), initial=0))
+    return rows, constant_array(offsets, "bigint")[F.col("_part")], seen["total"] or 0
 
 
 def average_rank(

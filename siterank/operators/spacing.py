@@ -61,6 +61,6 @@ def _pick_from(best: list[Row], picks: list[dict], n: int, km: float) -> None:
         gaps = [math.dist(at, pick["at"]) for pick in picks]
         if all(gap > chord(km) for gap in gaps[cleared:]):
             nearest = 2 * EARTH_RADIUS_KM * math.asin(min(*gaps, 2) / 2) if gaps else None
-            picks.append({"id": place, "at": at, "pick": len(picks) + 1, "nearest_pick_km": nearest})
+            picks.append(dict(id=place, at=at, pick=len(picks) + 1, nearest_pick_km=nearest))
             if len(picks) == n:
                 return

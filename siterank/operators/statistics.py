@@ -51,11 +51,12 @@ def describe(rows: DataFrame, columns: Sequence[str], threshold: float) -> DataF
             "share_below": share_below(value, threshold),
         },
     )
+    fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     stacked = rows.unpivot([], list(columns), "indicator", "value")
-    quantiles = Distribution.of(stacked, "value", ["indicator"]).quantiles(p50=0.5, p90=0.9, p99=0.99)
+    quantiles = Distribution.of(stacked, "value", ["indicator"]).quantiles(**fractions)
+    ascending = ["min_value", *fractions, "max_value"]
     return moments.join(quantiles, "indicator", "left").select(
-        "indicator", "n", "mean_value", "std_value", "min_value", "p50", "p90", "p99",
-        "max_value", "share_below",
+        "indicator", "n", "mean_value", "std_value", *ascending, "share_below"
     )
 
 
@@ -112,8 +113,7 @@ def correlations(rows: DataFrame, columns: Sequence[str], target: str, *, row_id
         _correlation("value", target).alias("pearson"),
         _correlation("_rank", "_target_rank").alias("spearman"),
     )
-    names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("indicator")
-    return names.join(found, "indicator", "left").fillna({"n": 0})
+    return _one_row_each(columns, found).fillna({"n": 0})
 
 
 def _correlation(a: str, b: str) -> Column:
@@ -156,10 +156,15 @@ def nested_variance(
         "between_inner": F.col("inner") - F.col("outer"),
         "within_inner": F.col("within"),
     }
-    variances = {name: F.try_divide(part, n) for name, part in parts.items()}
-    found = overall.select(
-        "indicator",
-        *[F.when(part < _NOISE, 0.0).otherwise(part).alias(name) for name, part in variances.items()],
-    )
-    names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("indicator")
+    variances = [_denoised(F.try_divide(part, n)).alias(name) for name, part in parts.items()]
+    return _one_row_each(columns, overall.select("indicator", *variances))
+
+
+def _denoised(variance: Column) -> Column:
+    return F.when(variance < _NOISE, 0.0).otherwise(variance)
+
+
+def _one_row_each(columns: Sequence[str], found: DataFrame) -> DataFrame:
+    """The rows found by indicator, with a row of nulls for each column that had no input."""
+    names = found.sparkSession.tvf.explode(F.lit(list(columns))).toDF("indicator")
     return names.join(found, "indicator", "left")

@@ -166,7 +166,7 @@ def map_grid(scored: DataFrame, cells_per_degree: int = 4, n: int = TOP_N) -> Da
 
 
 def evidence_coverage(scored: DataFrame, readings: DataFrame, n: int = TOP_N) -> DataFrame:
-    """By region, how many sections rest on lab samples and on measured rather than filled drought."""
+    """By region, how many sections rest on lab samples and on a measured drought figure."""
     in_top, sampled = F.col("in_top"), F.col("n_muestras").isNotNull()
     measured = sampled & ~F.col("sequia_imputada")
     return (

@@ -31,9 +31,9 @@ _QUALITY = "no_potabilidad_norm"
 
 def measured_towns(towns: DataFrame, town_indicators: DataFrame) -> DataFrame:
     """Every town with its position and its ``measured`` score, which is null for a gap."""
-    scores = town_indicators.select("line_no", *TOWN_CODE, F.col("no_potabilidad").alias("measured"))
-    placed = towns.select("town_id", *TOWN_CODE, "lat", "lon")
-    return placed.join(ranking.town_figures(scores), list(TOWN_CODE), "left")
+    return towns.join(ranking.town_figures(town_indicators), list(TOWN_CODE), "left").select(
+        "town_id", *TOWN_CODE, "lat", "lon", F.col("no_potabilidad").alias("measured")
+    )
 
 
 def geo_features(towns: DataFrame, model: GapFillModel = GapFillModel()) -> DataFrame:

@@ -50,7 +50,9 @@ def top_per_region(scored: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` best scored sections of each region, by their national scores."""
     competing = scored.select("codauto", "ccaa", SECTION, "municipio", SCORE)
     competing = competing.dropna(subset=["codauto", SCORE])
-    best = top_n_per_group(competing, ["codauto"], best_first(), n, "regional_puesto", row_id=SECTION)
+    best = top_n_per_group(
+        competing, ["codauto"], best_first(), n, "regional_puesto", row_id=SECTION
+    )
     return best.select("codauto", "regional_puesto", "ccaa", SECTION, "municipio", SCORE)
 
 

@@ -16,7 +16,7 @@ from siterank.functions.parsing import parse_dayfirst_date, parse_decimal_comma
 from siterank.functions.penalties import excess, within_limits
 from siterank.functions.text import empty_to_null, region_name, town_name
 from siterank.operators.filters import computed_once
-from siterank.operators.joins import balanced_join
+from siterank.operators.joins import measure
 
 SAMPLE = ("ciudad", "fecha")
 USED = "used"
@@ -28,7 +28,7 @@ _SKETCH_BITS = 14
 
 
 def clean_readings(export: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Type and tidy every line. What cannot be read becomes null; ``keep`` columns are passed on."""
+    """Type and tidy every line, passing on the ``keep`` columns. Unreadable text becomes null."""
     return export.select(
         "line_no",
         region_name(empty_to_null("comunidad_autonoma")).alias("comunidad_autonoma"),
@@ -113,28 +113,26 @@ def limit_alerts(export: DataFrame, limits: DataFrame) -> DataFrame:
 
 def line_outcomes(export: DataFrame, limits: DataFrame) -> DataFrame:
     """Every line of the export, unchanged, with its ``outcome``: used, or why it was not."""
-    slot = ["_town", "_day", "parametro"]
-    lines = export.join(limits.select("parametro"), _has_rule(), "left").withColumns(
-        {"_town": _town(), "_day": _day()}
-    )
-    # Most readings are sent once, so only the slots that were sent again are joined back.
-    resent = (
-        sampled(lines, slot)
-        .groupBy(*slot)
-        .agg(F.max("line_no").alias("_last_line"), F.count("*").alias("_lines"))
-        .where(F.col("_lines") > 1)
-        .drop("_lines")
+    standing = (
+        sampled(load_readings(export, limits))
+        .groupBy(*SAMPLE, "tipo_de_analisis")
+        .agg(F.max("line_no").alias("_standing"))
+        .select("_standing")
     )
+    used_if_readable = F.when(_value().isNull(), "unreadable_value").otherwise(USED)
     outcome = (
-        F.when(F.col("parametro").isNull(), "unknown_parameter")
-        .when(F.col("_town").isNull(), "no_town")
-        .when(F.col("_day").isNull(), "bad_date")
-        .when(F.col("line_no") < F.col("_last_line"), "superseded")
-        .when(_value().isNull(), "unreadable_value")
-        .otherwise(USED)
+        F.when(F.col("_standing").isNotNull(), used_if_readable)
+        .when(F.col("parametro").isNull(), "unknown_parameter")
+        .when(_town().isNull(), "no_town")
+        .when(_day().isNull(), "bad_date")
+        .otherwise("superseded")
+    )
+    # Joining on the line number rather than on the sample leaves no key that could be hot.
+    return (
+        export.join(measure(standing).for_join, F.col("line_no") == F.col("_standing"), "left")
+        .join(limits.select("parametro"), _has_rule(), "left")
+        .select(*export.columns, outcome.alias("outcome"))
     )
-    compared = balanced_join(lines, resent, slot, row_id="line_no")
-    return compared.select(*export.columns, outcome.alias("outcome"))
 
 
 def outcomes_by_laboratory(outcomes: DataFrame) -> DataFrame:

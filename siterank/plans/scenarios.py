@@ -33,7 +33,8 @@ def drought_variants(features: DataFrame, model: RankingModel = RankingModel())
         return rank_all(scored).select(F.lit(variant).alias("variant"), "*")
 
     def by_rank() -> DataFrame:
-        return ranked("rank", rank_transform(features, "sequia_norm", "sequia_norm", row_id=SECTION))
+        spread = rank_transform(features, "sequia_norm", "sequia_norm", row_id=SECTION)
+        return ranked("rank", spread)
 
     def by_log() -> DataFrame:
         logged = features.withColumn("log_drought", F.log1p("puntuacion_sequia"))
@@ -135,7 +136,6 @@ def weight_break_even(
     crossing follows from the gaps at both ends. Each outsider is compared only with the exposed
     members: those that no other member undercuts at both ends.
     """
-    move = ["indicator", "direction"]
     moves, ends = [], []
     for indicator, weight in model.weights.items():
         others = F.try_divide(weighted_sum(model.weights_without(indicator)), F.lit(1.0 - weight))
@@ -144,7 +144,7 @@ def weight_break_even(
             ends.append(end)
 
     def lines(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col(SCORE).alias("start"), F.posexplode(F.array(*ends)).alias("pos", "end"))
+        return rows.select(SCORE, F.posexplode(F.array(*ends))).toDF("start", "pos", "end")
 
     competing = scored.where(F.col(SCORE).isNotNull())
     members = checkpoint(ranking.top(competing, n))
@@ -167,11 +167,13 @@ def weight_break_even(
     )
 
     fields = "struct<indicator:string,direction:string,weight:double,limit:double>"
-    listed = scored.sparkSession.tvf.posexplode(constant_array(moves, fields)).select("pos", "col.*")
+    listed = scored.sparkSession.tvf.posexplode(constant_array(moves, fields))
     weight = F.col("weight")
     break_weight = weight + F.col("way") * (F.col("limit") - weight)
-    return listed.join(crossings, "pos", "left").select(
-        *move, weight, break_weight.alias("break_weight")
+    return (
+        listed.select("pos", "col.*")
+        .join(crossings, "pos", "left")
+        .select("indicator", "direction", weight, break_weight.alias("break_weight"))
     )
 
 

@@ -7,8 +7,8 @@ from siterank.queries.quality_sql import DATED_READINGS
 from siterank.queries.ranking_sql import (
     LOCAL_TERMS,
     RANK_SITES_SQL,
-    SCORED_SECTIONS,
     TOP_SECTIONS_SQL,
+    WITH_SCORE,
     features,
     ranked,
 )
@@ -97,7 +97,7 @@ WITH means AS (
     SELECT indicator, x, avg(x) OVER (PARTITION BY indicator) AS overall,
            avg(x) OVER (PARTITION BY indicator, codauto) AS region,
            avg(x) OVER (PARTITION BY indicator, codauto, cpro, cmun) AS town
-    FROM ({_stacked(SCORED_SECTIONS)})
+    FROM ({_stacked(WITH_SCORE)})
 ), parts AS (
     SELECT indicator, var_pop(x) AS total_variance,
            avg(pow(region - overall, 2)) AS between_regions,
@@ -115,7 +115,7 @@ INDICATOR_RANK_CORRELATION_SQL = f"""
 WITH ranks AS (
     SELECT indicator, x, score, {average_rank("x", "indicator")} AS x_rank,
            {average_rank("score", "indicator")} AS score_rank
-    FROM ({_stacked(SCORED_SECTIONS)})
+    FROM ({_stacked(WITH_SCORE)})
 )
 SELECT indicator, count(x) AS n,
        CASE WHEN min(x) < max(x) AND min(score) < max(score) THEN corr(x, score) END AS pearson,
@@ -181,7 +181,7 @@ WITH scenarios AS (
            (score + added * x) / (1 + added) AS changed,
            row_number() OVER (PARTITION BY indicator, change_pct
                               ORDER BY changed DESC, seccion_censal) AS place
-    FROM scenarios JOIN ({_stacked(SCORED_SECTIONS)}) USING (indicator) QUALIFY place <= 50
+    FROM scenarios JOIN ({_stacked(WITH_SCORE)}) USING (indicator) QUALIFY place <= 50
 )
 SELECT indicator, change_pct, (weight + added) / (1 + added) AS weight,
        count(*) FILTER (puesto <= 50) AS kept, arg_min(seccion_censal, place) AS best_section,
@@ -192,13 +192,15 @@ FROM scenarios LEFT JOIN tops USING (indicator, change_pct) GROUP BY 1, 2, 3
 WEIGHT_BREAK_EVEN_SQL = f"""
 WITH terms AS (
     SELECT puesto, score, indicator, weight, x
-    FROM ({_WEIGHTS}) JOIN ({_stacked(SCORED_SECTIONS)}) USING (indicator)
+    FROM ({_WEIGHTS}) JOIN ({_stacked(WITH_SCORE)}) USING (indicator)
 ), lines AS (
     SELECT own.*, sum(other.weight * other.x / (1 - own.weight) ORDER BY other.indicator) AS rest
-    FROM terms own JOIN terms other ON own.puesto = other.puesto AND own.indicator <> other.indicator
+    FROM terms own JOIN terms other
+         ON own.puesto = other.puesto AND own.indicator <> other.indicator
     GROUP BY ALL
 ), crossings AS (
-    SELECT indicator, outsider.x > insider.x AS going_up, outsider.rest > insider.rest AS going_down,
+    SELECT indicator, outsider.x > insider.x AS going_up,
+           outsider.rest > insider.rest AS going_down,
            (insider.rest - outsider.rest)
                / ((outsider.x - outsider.rest) - (insider.x - insider.rest)) AS v
     FROM lines insider JOIN lines outsider USING (indicator)

@@ -110,9 +110,12 @@ def reservoir_pressure(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_stations(spark: SparkSession, folder: str, k: int = DroughtModel.stations) -> DataFrame:
     """Each town's two nearest weather stations and their drought risk, at any distance."""
     towns, rain_stations = Inputs(spark, folder).read_all(TOWNS, RAIN_STATIONS)
-    rated = stations.station_risk(rain_stations).select(STATION_ID, "estaciones", "lat", "lon", RISK)
-    places = towns.select("town_id", "lat", "lon")
-    pairs = stations.nearest_stations(places, rated, k, place_id="town_id")
+    pairs = stations.nearest_stations(
+        towns.select("town_id", "lat", "lon"),
+        stations.station_risk(rain_stations).select(STATION_ID, "estaciones", "lat", "lon", RISK),
+        k,
+        place_id="town_id",
+    )
     return pairs.select("town_id", "puesto", STATION_ID, "estaciones", DISTANCE, RISK)
 
 

@@ -87,7 +87,7 @@ def _rated_stations(multiplier: str) -> str:
 
 
 _PLAIN = _rated_stations("1")
-_ESCALATED = _rated_stations("CASE WHEN intensity >= 2 THEN 3 WHEN intensity >= 1.5 THEN 2 ELSE 1 END")
+_ESCALATED = _rated_stations("if(intensity >= 2, 3, if(intensity >= 1.5, 2, 1))")
 
 STATION_RISK_SQL = f"""
 SELECT station_id, estaciones, deficit, intensity, duration, riesgo_total, riesgo_psi_norm
@@ -228,7 +228,9 @@ SELECT id AS town_id, puesto, station_id, estaciones, distancia_km, riesgo_psi_n
 FROM ({_nearest(TOWN_PLACES, _PLAIN)})
 """
 
-BLEND_STATION_RISK_SQL = f"SELECT id AS town_id, * EXCLUDE (id) FROM ({_blend(TOWN_PLACES, _PLAIN)})"
+BLEND_STATION_RISK_SQL = f"""
+SELECT id AS town_id, * EXCLUDE (id) FROM ({_blend(TOWN_PLACES, _PLAIN)})
+"""
 
 DROUGHT_SCORES_SQL = f"""
 SELECT town_id, cpro, cmun, scores.* EXCLUDE (id)

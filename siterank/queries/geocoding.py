@@ -27,7 +27,7 @@ def resolve_town_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_with_prefixes(spark: SparkSession, folder: str) -> DataFrame:
-    """All reservoir names geocoded afresh, with the word that resolved each and the lookups it took."""
+    """All reservoir names geocoded afresh, each with the word and the lookups that it took."""
     levels, gazetteer = Inputs(spark, folder).read_all(RESERVOIR_LEVELS, GAZETTEER)
     names = geocoding.distinct_names(levels, RESERVOIR)
     return geocoding.resolve_names(names, gazetteer, RESERVOIR_LOOKUP)

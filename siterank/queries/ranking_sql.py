@@ -65,7 +65,9 @@ def ranked(feature_rows: str) -> str:
 
 
 RANK_SITES_SQL = ranked(features())
-SCORED_SECTIONS = f"SELECT * FROM ({RANK_SITES_SQL}) WHERE puntuacion_final IS NOT NULL"
+WITH_SCORE = f"SELECT * FROM ({RANK_SITES_SQL}) WHERE puntuacion_final IS NOT NULL"
+
+SCORED_SECTIONS_SQL = f"SELECT * EXCLUDE (puesto) FROM ({RANK_SITES_SQL})"
 
 TOP_SECTIONS_SQL = f"SELECT * FROM ({RANK_SITES_SQL}) WHERE puesto <= 50"
 
@@ -139,12 +141,12 @@ FROM ({RANK_SITES_SQL}) WHERE cpro IS NOT NULL AND cmun IS NOT NULL GROUP BY cpr
 TOP_SECTIONS_PER_REGION_SQL = f"""
 SELECT codauto, row_number() OVER (PARTITION BY codauto ORDER BY puesto) AS regional_puesto,
        ccaa, seccion_censal, municipio, puntuacion_final
-FROM ({SCORED_SECTIONS}) WHERE codauto IS NOT NULL QUALIFY regional_puesto <= 50
+FROM ({WITH_SCORE}) WHERE codauto IS NOT NULL QUALIFY regional_puesto <= 50
 """
 
 TOP_SECTIONS_ONE_PER_TOWN_SQL = f"""
 WITH champions AS (
-    SELECT * FROM ({SCORED_SECTIONS}) WHERE cpro IS NOT NULL AND cmun IS NOT NULL
+    SELECT * FROM ({WITH_SCORE}) WHERE cpro IS NOT NULL AND cmun IS NOT NULL
     QUALIFY puesto = min(puesto) OVER (PARTITION BY cpro, cmun)
 )
 SELECT row_number() OVER (ORDER BY puesto) AS pick, seccion_censal, cpro, cmun, municipio,
@@ -154,7 +156,7 @@ FROM champions QUALIFY pick <= 50
 
 SPREAD_TOP_SECTIONS_SQL = f"""
 WITH RECURSIVE candidates AS MATERIALIZED (
-    SELECT * FROM (SELECT *, latitud AS lat, longitud AS lon FROM ({SCORED_SECTIONS})) place
+    SELECT * FROM (SELECT *, latitud AS lat, longitud AS lon FROM ({WITH_SCORE})) place
     WHERE {located("place")}
 ), remaining AS (
     SELECT 1 AS pick, puesto, lat, lon, NULL::DOUBLE AS nearest_pick_km FROM candidates
@@ -172,7 +174,7 @@ QUALIFY puesto = min(puesto) OVER (PARTITION BY pick)
 
 LAUNCH_CORRIDORS_SQL = f"""
 WITH RECURSIVE best AS (
-    SELECT * FROM ({SCORED_SECTIONS}) QUALIFY puesto <= ceil(count(*) OVER () / 20)
+    SELECT * FROM ({WITH_SCORE}) QUALIFY puesto <= ceil(count(*) OVER () / 20)
 ), candidates AS MATERIALIZED (
     SELECT town_id, lat, lon, count(*) AS prospects
     FROM towns JOIN best USING (cpro, cmun) WHERE {located("towns")} GROUP BY ALL

@@ -49,7 +49,8 @@ _NAMES += [f"Villa{number}" for number in range(22)]
 _CENTRES = [(40, -3), (38.6, 0.9), (28, -15.5), (35.9, -5.3), (0, 180), (-17, -179.9), (89.7, 20)]
 _EXACT_SPOTS = [(90.0, 0.0), (-90.0, 45.0), (0.0, 180.0), (38.5, 1.0), (-0.0, 0.0), (-48.0, 70.0)]
 _HOT_SPOT = (40.25, -3.5)
-_VALUES = ["6,5", "9,5", "10", "0", "-1", ",5", " 7,1 ", "1,2E-3", "<0,5", "1.234,5", "5d", "NaN", ""]
+_VALUES = ["6,5", "9,5", "10", "0", "-1", ",5", " 7,1 ", "1,2E-3"]
+_VALUES += ["<0,5", "1.234,5", "5d", "NaN", ""]
 _DAYS = ["1/2/2023", "01/02/2023 9:15", "29/02/2024", "29/02/2023", "5/6/2022 24:00", "2023-05-04"]
 _TIMES = ["31/12/2014 23:59:59", "1/1/2015 0:00:00", "28/03/2021 02:30:00", "01/01/2020", ""]
 _MAPS = [

@@ -36,23 +36,24 @@ def test_geocode_a_file_of_names(run, tmp_path, caplog):
     (tmp_path / "wanted.csv").write_text("id,Embalse\n1,Villa1\n2,Villa1\n3,Otro\n")
     run("geocode --names OUT/wanted.csv --column Embalse --cache OUT/cache --reservoirs")
     assert sorted(row["nombre"] for row in csv_rows(tmp_path / "cache")) == ["Otro", "Villa1"]
-    assert "2 new and 0 cached" in caplog.text
+    assert "2 names: 2 new, 0 cached" in caplog.text
 
 
 def test_drought_options(run):
     with patch("siterank.jobs.drought.score_drought") as job:
-        run("drought --output OUT --radii 10 30 --zone isla=1,2,-4,-3 --escalate --since 2020-01-01")
+        run("drought --output OUT --radii 10 30 --zone sur=1,2,-4,-3 --escalate --since 2020-01-01")
     assert job.call_args.args[2] == DroughtModel(
         escalate=True,
         levels_since=datetime(2020, 1, 1),
         radii_km=(10.0, 30.0),
-        zones=ZoneMap((Zone("isla", lat=(1.0, 2.0), lon=(-4.0, -3.0)),)),
+        zones=ZoneMap((Zone("sur", lat=(1.0, 2.0), lon=(-4.0, -3.0)),)),
     )
 
 
 def test_stream(run, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "week.csv").write_text("a;b;c;d;e;f;line_no\nEbro;Bao;1/1/2020 0:00:00;8;2;0;1")
+    bulletin = "a;b;c;d;e;f;line_no\nEbro;Bao;1/1/2020 0:00:00;8;2;0;1"
+    (tmp_path / "in" / "week.csv").write_text(bulletin)
     run("stream latest-levels --table reservoir_levels=OUT/in --output OUT/job")
     assert list(tmp_path.glob("job/latest/*/_SUCCESS"))
 

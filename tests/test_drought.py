@@ -69,7 +69,8 @@ def test_station_totals(spark, escalate):
 
 
 def test_timescales_follow_the_release(spark):
-    table = frame(spark, "station_id int, `24` double, `48` double, note string", [(1, -1.0, None, "")])
+    ddl = "station_id int, `24` double, `48` double, note string"
+    table = frame(spark, ddl, [(1, -1.0, None, "")])
     rows = stations.station_timescales(table, DroughtModel(timescale_prefix=""))
     assert rows.collect() == [(1, 24, -1.0, 10, True), (1, 48, None, 1, False)]
     assert stations.station_timescales(table).isEmpty()

@@ -31,7 +31,7 @@ def lab(folder):
 
 def test_parameter_quantiles(spark, folder, lab):
     found = quality.approx_parameter_quantiles(spark, folder).toPandas().set_index("parametro")
-    exact = lab.dropna(subset="valor_cuantificado").groupby("tipo_de_analisis")["valor_cuantificado"]
+    exact = lab["valor_cuantificado"].dropna().groupby(lab["tipo_de_analisis"])
     assert found["n"].to_dict() == exact.size().to_dict()
     for parameter, values in exact:
         for column, fraction in {"p50": 0.5, "p95": 0.95, "p99": 0.99}.items():
@@ -106,8 +106,8 @@ def test_gaps_are_filled_and_measured_scores_kept(spark, awkward_folder, tmp_pat
     assert scores[known].equals(towns["measured"][known]) and scores[sources == "none"].isna().all()
     assert scores[sources == "predicted"].between(trained_on.min(), trained_on.max()).all()
     assert (scores[~known].groupby([towns["lat"], towns["lon"]]).nunique() == 1).all()
-    written = {int(row["town_id"]): row["source"] for row in csv_rows(tmp_path / "filled_quality.csv")}
-    assert written == filled["source"].to_dict()
+    written = csv_rows(tmp_path / "filled_quality.csv")
+    assert {int(row["town_id"]): row["source"] for row in written} == filled["source"].to_dict()
 
 
 @pytest.mark.parametrize(
@@ -132,7 +132,8 @@ def test_the_forest_beats_the_mean_on_held_out_towns(spark, folder, tmp_path):
     assert (written["fold"] == written["town_id"] % 5).all() and len(folds) == 5
     for fold, held in written.groupby("fold"):
         labels, others_mean = held["measured"], written["measured"].drop(held.index).mean()
-        baseline, rmse = (np.mean((labels - x) ** 2) ** 0.5 for x in (others_mean, held["estimate"]))
+        baseline = np.mean((labels - others_mean) ** 2) ** 0.5
+        rmse = np.mean((labels - held["estimate"]) ** 2) ** 0.5
         spread = labels.std(ddof=0)
         expected = [len(held), spread, baseline, rmse, 1 - (rmse / spread) ** 2]
         assert folds.loc[fold].tolist() == pytest.approx(expected)
@@ -147,7 +148,7 @@ def test_only_gaps_in_the_ranking_rest_on_predictions(spark, folder):
     assert filled["no_potabilidad_norm"][predicted].notna().all()
     scores = filled["puntuacion_final"]
     np.testing.assert_allclose(scores[~predicted], standard["puntuacion_final"][~predicted])
-    np.testing.assert_allclose(scores, filled["other_terms"] + 0.2125 * filled["no_potabilidad_norm"])
+    np.testing.assert_allclose(scores, filled.eval("other_terms + 0.2125 * no_potabilidad_norm"))
     ordered = filled.sort_values(["puntuacion_final", "seccion_censal"], ascending=[False, True])
     assert ordered["puesto"].tolist() == list(range(1, len(standard) + 1))
     assert result.predicted_in_top == ordered["predicted"].head(50).sum()

@@ -26,8 +26,9 @@ def assert_cases(spark, function, ddl, cases):
 
 def test_decimal_comma(spark):
     readable = {"7,5": 7.5, "7.5": 7.5, " -1 ": -1.0, "+,5": 0.5, "1,2E-3": 0.0012, "2e2": 200.0}
-    unreadable = ["<0,5", "1.234,5", "5d", "5f", "NaN", "Infinity", "0x1p3", "-", ",", "", "7\n", None]
-    assert_cases(spark, parsing.parse_decimal_comma, "v string", readable | dict.fromkeys(unreadable))
+    unreadable = ["<0,5", "1.234,5", "5d", "5f", "NaN", "Infinity", "0x1p3", "-", ",", "", "7\n"]
+    cases = readable | dict.fromkeys([*unreadable, None])
+    assert_cases(spark, parsing.parse_decimal_comma, "v string", cases)
 
 
 def test_decimal_point_rejects_commas(spark):
@@ -36,7 +37,8 @@ def test_decimal_point_rejects_commas(spark):
 
 
 def test_dayfirst_date(spark):
-    readable = dict.fromkeys(["01/02/2023", "1/2/2023 9:15", "1/02/2023 23:40:10"], date(2023, 2, 1))
+    spellings = ["01/02/2023", "1/2/2023 9:15", "1/02/2023 23:40:10"]
+    readable = dict.fromkeys(spellings, date(2023, 2, 1))
     impossible = ["29/02/2023", "31/4/2023", "0/1/2023", "1/13/2023", "1/1/0000", "1/2/2023 24:00"]
     other_forms = ["2023-05-04", "1/2/23", " 1/2/2023", "1/2/2023  9:15", "sin fecha", "", None]
     cases = readable | dict.fromkeys(impossible + other_forms) | {"29/2/2024": date(2024, 2, 29)}
@@ -72,7 +74,7 @@ def test_number_map_of_a_very_long_text(spark):
 
 
 def test_names(spark):
-    assert_cases(spark, text.town_name, "v string", {"\t añón del mar\xa0": "AÑÓN DEL MAR", " ": ""})
+    assert_cases(spark, text.town_name, "v string", {"\t añón alto\xa0": "AÑÓN ALTO", " ": ""})
     assert_cases(spark, text.region_name, "v string", {"03 Norte 2": "Norte", "12": "", None: None})
 
 
@@ -129,7 +131,7 @@ def test_the_first_of_overlapping_boxes_wins(spark):
 def test_hilbert_order_only_steps_to_neighbouring_cells(spark):
     side = 64
     cells = list(product(range(side), repeat=2))
-    centres = [((row + 0.5) * 180 / side - 90, (col + 0.5) * 360 / side - 180) for row, col in cells]
+    centres = [((y + 0.5) * 180 / side - 90, (x + 0.5) * 360 / side - 180) for y, x in cells]
     indices = evaluate(spark, geo.hilbert_index, "lat double, lon double", centres)
     path = [cell for _, cell in sorted(zip(indices, cells))]
     assert {math.dist(a, b) for a, b in pairwise(path)} == {1.0}

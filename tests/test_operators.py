@@ -160,19 +160,23 @@ class TestScaling:
         ],
     )
     def test_minmax(self, spark, values, scaled):
-        assert in_order(scaling.minmax_scale(numbered(spark, values), "value", "out"), "out") == scaled
+        rows = scaling.minmax_scale(numbered(spark, values), "value", "out")
+        assert in_order(rows, "out") == scaled
 
     @pytest.mark.parametrize(
         ("values", "scaled"),
-        [([1.0, 2.0, 4.0, 10.0], [100 / 9.1, 200 / 9.1, 400 / 9.1, 100.0]), ([0.0] * 30 + [5.0], [0] * 31)],
+        [
+            ([1.0, 2.0, 4.0, 10.0], [100 / 9.1, 200 / 9.1, 400 / 9.1, 100.0]),
+            ([0.0] * 30 + [5.0], [0.0] * 31),
+        ],
     )
     def test_percentile(self, spark, values, scaled):
         rows = scaling.percentile_scale(numbered(spark, values), "value", "out", 0.95)
         assert in_order(rows, "out") == pytest.approx(scaled)
 
     def test_the_overall_median_counts_the_rows_filled_by_group(self, spark, at_any_scale):
-        cells = [("A", 0.0), ("A", None), ("A", None), ("B", 1.0), ("C", None), (None, 9.0), (None, None)]
-        rows = frame(spark, "id int, name string, value double", [(i, *c) for i, c in enumerate(cells)])
+        names, values = [*"AAABC", None, None], [0.0, None, None, 1.0, None, 9.0, None]
+        rows = frame(spark, "id int, name string, value double", zip(range(7), names, values))
         filled = scaling.impute_median(rows, "value", "out", group="name", row_id="id")
         assert in_order(filled, "out") == [0.0, 0.0, 0.0, 1.0, 0.0, 9.0, 0.0]
         assert in_order(filled, "origin") == "own group group own global own global".split()
@@ -206,7 +210,8 @@ class TestStatistics:
         assert sorted(bins.collect()) == [(1, 2.0, 2.0, 2), (2, 2.0, 2.0, 0)]
 
     def test_gaps_stay_in_the_denominator_of_the_share(self, spark):
-        profile = statistics.describe(numbered(spark, [0.01, 0.05, None, math.nan]), ["value"], 0.05)
+        rows = numbered(spark, [0.01, 0.05, None, math.nan])
+        profile = statistics.describe(rows, ["value"], 0.05)
         assert by_key(profile, "indicator", "n", "share_below") == {"value": (2, 0.25)}
 
     def test_correlations(self, spark):

@@ -56,7 +56,7 @@ def test_scores_span_0_to_1_with_ties_by_id_and_gaps_last(spark):
 
 
 def test_water_stress_counts_whatever_the_population(spark):
-    rows = [(1, "A", 1.0, 0.0, 1.0, 1.0), (2, "B", 1.0, 0.0, 1.0, 0.0), (3, "C", 1.0, 1.0, 1.0, 1.0)]
+    rows = [(1, "A", 1, 0, 1, 1), (2, "B", 1, 0, 1, 0), (3, "C", 1, 1, 1, 1)]
     regions = ranking.regional_composite(frame(spark, schemas.REGION_INDICATORS.ddl, rows))
     assert by_key(regions, "ccaa", "otros_datos_ccaa") == pytest.approx(dict(A=0.225, B=0, C=1))
 

@@ -70,7 +70,8 @@ class TestTables:
             Inputs(spark, str(tmp_path)).read(TOWN_DROUGHT)
 
     def test_a_station_release_keeps_its_own_timescales(self, spark, tmp_path):
-        (tmp_path / "rain_stations.csv").write_text("station_id,Estaciones,lat,lon,spi_48\n1,A,2,3,-1\n")
+        path = tmp_path / "rain_stations.csv"
+        path.write_text("station_id,Estaciones,lat,lon,spi_48\n1,A,2,3,-1\n")
         row = Inputs(spark, str(tmp_path)).read(schemas.RAIN_STATIONS).first()
         assert row.asDict() == dict(station_id=1, estaciones="A", lat=2.0, lon=3.0, spi_48="-1")
 
@@ -136,8 +137,9 @@ class TestKeyedTable:
 
     def test_a_write_that_fails_leaves_the_table_as_it_was(self, spark, table):
         self.upsert(table, {1: "a"})
+        failing = spark.range(9).selectExpr("1 AS key", "string(raise_error('stopped')) AS value")
         with pytest.raises(Exception, match="stopped"):
-            table.upsert(spark.range(9).selectExpr("1 AS key", "string(raise_error('stopped')) value"))
+            table.upsert(failing)
         assert table.read().collect() == [(1, "a")]
 
     def test_many_upserts_are_folded_into_few_folders(self, table):

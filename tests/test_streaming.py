@@ -85,7 +85,7 @@ def test_a_name_is_cached_once_however_often_it_arrives(spark, awkward_folder, t
     with stopping(LookupCache, "save", after=True):
         job.catch_up(arrivals.stream)
     arrivals.deliver()
-    expected = run_sql(f"SELECT nombre, lat, lon FROM ({RESOLVE_WITH_PREFIXES_SQL})", awkward_folder)
+    expected = run_sql(RESOLVE_WITH_PREFIXES_SQL, awkward_folder).select(["nombre", "lat", "lon"])
     assert_same_rows(job.catch_up(arrivals.stream).toArrow(), expected)
     assert len(csv_rows(tmp_path / "cache")) == len(expected)
 
