@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from siterank.jobs import drought, gap_fill, geocoding, quality, ranking, rebuild, revisions
+from siterank.plans.ranking import PLACE, SCORE, SECTION
 from siterank.queries.catalog import ready_made
 from siterank.runtime.session import build_session
 from siterank.settings import INDICATOR_WEIGHTS, TOP_N, DroughtModel, RankingModel, Zone, ZoneMap
@@ -41,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _rank(inputs: Inputs, args: Namespace) -> None:
     """Rank every census section and publish the full ranking and its top."""
-    ranking.rank_sites(inputs, args.output, args.top, _ranking_model(args))
+    ranked = ranking.rank_sites(inputs, args.output, args.top, _ranking_model(args)).ranking
+    ranked.select(PLACE, SECTION, "municipio", "ccaa", SCORE).show(10, truncate=False)
 
 
 def _top(inputs: Inputs, args: Namespace) -> None:

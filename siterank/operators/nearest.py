@@ -21,7 +21,6 @@ from siterank.operators import sphere
 from siterank.operators.joins import FIELD_BYTES, Measured, balanced_join, measure, row_bytes
 from siterank.operators.ordering import number_rows
 from siterank.operators.sphere import AXES, DISTANCE, SLACK
-from siterank.runtime.session import shuffle_partitions
 from siterank.runtime.workspace import checkpoint, checkpoint_with
 
 PLACE = "puesto"
@@ -55,7 +54,7 @@ def nearest_join(
     points = sphere.as_points(points)
     per_point = Window.partitionBy(point_id, *within)
     largest_tiles = constant_array(range(max(math.ceil(sites.count / spans[-1]), 1)), "bigint")
-    open_tiles = points.repartition(shuffle_partitions(points.sparkSession), point_id).select(
+    open_tiles = points.repartition(point_id).select(
         "*", F.lit(chord(max_km) + SLACK).alias("_bound"), F.explode(largest_tiles).alias("_tile")
     )
 

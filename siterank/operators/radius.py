@@ -16,7 +16,6 @@ from siterank.functions.geo import chord
 from siterank.operators import sphere
 from siterank.operators.joins import FIELD_BYTES, Measured, balanced_join, measure
 from siterank.operators.sphere import DISTANCE, SLACK
-from siterank.runtime.session import shuffle_partitions
 
 RADIUS = "radio_km"
 _CELL = [f"_cell_{axis}" for axis in sphere.AXES]
@@ -76,7 +75,7 @@ def _prepared(
     points, sites = sphere.as_points(points), measure(sphere.as_facilities(facilities))
     if sites.fits_broadcast:
         # Files tend to hold neighbours, so one file from a dense area would make most of the pairs.
-        points = points.repartition(shuffle_partitions(points.sparkSession), point_id)
+        points = points.repartition(point_id)
     return points, sites
 
 

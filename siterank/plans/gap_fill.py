@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siterank.functions.geo import haversine_km, is_located
-from siterank.functions.numeric import clip, constant_array, weighted_sum
+from siterank.functions.numeric import clip, weighted_sum
 from siterank.operators.joins import balanced_join
+from siterank.operators.learning import assembled, repeatable, with_cluster
 from siterank.operators.nearest import PLACE, nearest_join
 from siterank.operators.sphere import DISTANCE
 from siterank.plans import ranking
@@ -38,54 +37,22 @@ def measured_towns(towns: DataFrame, town_indicators: DataFrame) -> DataFrame:
 
 def geo_features(towns: DataFrame, model: GapFillModel = GapFillModel()) -> DataFrame:
     """The located towns with their distance to the anchor city and their k-means cluster."""
-    located = towns.where(is_located())
-    lat, lon = F.col("lat"), F.col("lon")
-    centres = constant_array(_cluster_centres(located, model), "array<double>")
-    options = F.transform(
-        centres,
-        lambda centre, index: F.struct(
-            (F.pow(lat - centre[0], 2) + F.pow(lon - centre[1], 2)).alias("_apart"),
-            index.alias("cluster"),
-            centre[0].alias("centre_lat"),
-            centre[1].alias("centre_lon"),
-        ),
-    )
-    anchor_km = haversine_km(lat, lon, *map(F.lit, model.anchor))
-    nearest = F.inline(F.array(F.array_min(options)))
-    return located.select("*", anchor_km.alias("anchor_km"), nearest).drop("_apart")
-
-
-def _cluster_centres(located: DataFrame, model: GapFillModel) -> list[list[float]]:
-    positions, extent = checkpoint_with(
-        located.select("lat", "lon"),
-        south=F.min("lat"),
-        north=F.max("lat"),
-        west=F.min("lon"),
-        east=F.max("lon"),
-    )
-    if extent["south"] == extent["north"] and extent["west"] == extent["east"]:
-        # K-means needs at least two distinct positions.
-        return [[extent["south"], extent["west"]]]
-    # A tolerance is in degrees and would stop too early on a small area, so none is used.
-    k_means = KMeans(k=model.clusters, seed=model.seed, initSteps=3, maxIter=30, tol=0.0)
-    fitted = k_means.fit(_assembled(positions, ("lat", "lon")))
-    return sorted(centre.tolist() for centre in fitted.clusterCenters())
-
-
-def _assembled(rows: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    anchor_km = haversine_km(F.col("lat"), F.col("lon"), *map(F.lit, model.anchor))
+    located = towns.where(is_located()).withColumn("anchor_km", anchor_km)
+    return with_cluster(located, model.clusters, model.seed, row_id="town_id")
 
 
 def _predict(training: DataFrame, targets: DataFrame, model: GapFillModel) -> DataFrame:
     """Add a forest's ``estimate`` and the training mean as ``baseline``; null without training."""
     training, labels = checkpoint_with(
-        training.select(*FEATURES, "measured"),
+        training.select("town_id", *FEATURES, "measured"),
+        count=F.count("*"),
         low=F.min("measured"),
         high=F.max("measured"),
         mean=F.avg("measured"),
     )
     targets = targets.withColumn("baseline", F.lit(labels["mean"]).cast("double"))
-    if labels["mean"] is None:
+    if not labels["count"]:
         return targets.withColumn("estimate", F.col("baseline"))
     forest = RandomForestRegressor(
         labelCol="measured",
@@ -94,9 +61,10 @@ def _predict(training: DataFrame, targets: DataFrame, model: GapFillModel) -> Da
         maxDepth=model.max_depth,
         minInstancesPerNode=model.min_leaf_towns,
         seed=model.seed,
-    ).fit(_assembled(training))
+    ).fit(assembled(repeatable(training, labels["count"], "town_id"), FEATURES))
     in_range = clip(F.col("estimate"), labels["low"], labels["high"])
-    return forest.transform(_assembled(targets)).withColumn("estimate", in_range).drop("features")
+    predicted = forest.transform(assembled(targets, FEATURES))
+    return predicted.withColumn("estimate", in_range).drop("features")
 
 
 def fill_gaps(measured: DataFrame, model: GapFillModel = GapFillModel()) -> DataFrame:

@@ -20,6 +20,8 @@ from siterank.runtime.workspace import checkpoint
 from siterank.settings import TOP_N, RankingModel
 
 CHANGES_PCT = (-50, -25, -10, 10, 25, 50)
+# Scores this close differ only by floating-point error and count as level.
+_LEVEL = 1e-14
 
 
 def drought_variants(features: DataFrame, model: RankingModel = RankingModel()) -> DataFrame:
@@ -161,7 +163,7 @@ def weight_break_even(
     crossings = (
         lines(outsiders)
         .join(F.broadcast(exposed), "pos")
-        .where(lead > 0)
+        .where(lead > _LEVEL)
         .groupBy("pos")
         .agg(F.min(lag / (lag + lead)).alias("way"))
     )

@@ -22,10 +22,11 @@ def as_files(spark: SparkSession, folder: str, *tables: Table) -> Inputs:
     stored, target = Inputs(spark, folder, multiline=True), scratch_folder(spark, "sources")
 
     def write(table: Table) -> None:
+        rows, path = stored.read(table), table.csv_in(target)
         if table.raw_export:
-            write_export(stored.read(table), table.csv_in(target), table, compression="lz4")
+            write_export(rows, path, table, compression="lz4", maxRecordsPerFile=_file_lines(rows))
         else:
-            write_csv(stored.read(table), table.csv_in(target))
+            write_csv(rows, path)
 
     concurrently(spark, *[partial(write, table) for table in tables])
     return stored.with_paths(**{table.name: table.csv_in(target) for table in tables})
@@ -39,8 +40,13 @@ def as_cache(spark: SparkSession, folder: str) -> str:
 def as_stream(spark: SparkSession, folder: str, export: Table) -> DataFrame:
     """All lines of a raw export, replayed as a stream of files in several batches."""
     lines, target = Inputs(spark, folder).read(export), scratch_folder(spark, "arrivals")
-    per_file = math.ceil(lines.count() / (_BATCHES * spark.sparkContext.defaultParallelism))
-    writer = lines.write.option("maxRecordsPerFile", min(per_file, _MOST_LINES_PER_FILE))
+    writer = lines.write.option("maxRecordsPerFile", _file_lines(lines, _BATCHES))
     writer.parquet(export.parquet_in(target))
     arrivals = Inputs(spark, target)
     return arrivals.stream(export, math.ceil(len(arrivals.read(export).inputFiles()) / _BATCHES))
+
+
+def _file_lines(lines: DataFrame, batches: int = 1) -> int:
+    """How many lines a file may hold for every core to have one to read in each batch."""
+    files = batches * lines.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(lines.count() / files), _MOST_LINES_PER_FILE)

@@ -8,6 +8,7 @@ import tempfile
 import threading
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             folder = _temporary_folder()
-        if not in_use:
+        if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
             context.setCheckpointDir(folder)
     return folder
 

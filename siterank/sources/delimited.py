@@ -116,7 +116,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     rows.write.options(**_TABLE_FORM).mode(mode).csv(str(path))
 
 
-def write_export(rows: DataFrame, path: str, table: Table, compression: str = "none") -> None:
+def write_export(rows: DataFrame, path: str, table: Table, **options: object) -> None:
     """Write a table as a raw export, with ``line_no`` as an extra last field."""
     export = rows.select(*numbered_layout(table))
-    export.write.options(**_EXPORT_FORM, compression=compression).csv(str(path))
+    export.write.options(**_EXPORT_FORM, **options).csv(str(path))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siterank.operators.dedupe import last_rows
+from siterank.operators.joins import balanced_join
 from siterank.runtime import files
 
 _CHANGES, _WHOLE = "changes", "whole"
@@ -37,12 +38,25 @@ class KeyedTable:
         """Whether anything has been written yet."""
         return bool(self._current())
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later writes do not change the result."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of now. Later writes do not change the result.
+
+        ``matching`` holds wanted values of some or all key columns. Other rows are then left out
+        before the versions are merged.
+        """
         versions = self._current()
         if not versions:
             raise FileNotFoundError(f"Nothing has been written to {self.folder} yet")
         rows = self.spark.read.parquet(*versions.values())
+        if matching is not None:
+            rows = balanced_join(
+                rows.withColumn("_key", F.xxhash64(*self.keys)),
+                matching.distinct(),
+                matching.columns,
+                row_id="_key",
+                how="left_semi",
+                null_safe=True,
+            ).drop("_key")
         if len(versions) > 1:
             rows = last_rows(rows, self.keys, "_version")
         return rows.drop("_version")

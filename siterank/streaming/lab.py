@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from siterank.operators.dedupe import last_rows
 from siterank.plans import quality, readings, samples
 from siterank.plans.readings import SAMPLE
 from siterank.runtime.files import child
@@ -84,45 +85,53 @@ class SampleCompliance(LabStream):
         return graded.select(*SAMPLE, "valores_true", "valores_false", "potable", "last_line")
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self._merge)
+        return lines.writeStream.foreachBatch(self._take_in)
 
-    def _merge(self, lines: DataFrame, batch: int) -> None:
+    def _take_in(self, lines: DataFrame, batch: int) -> None:
+        self._regrade(lines, batch)
+
+    def _regrade(self, lines: DataFrame, batch: int) -> DataFrame:
+        """Upsert the samples that the lines touch, and return their keys."""
         table = self._table("samples", *SAMPLE)
-        values = samples.latest_values(readings.load_readings(lines, self.limits))
+        arrived = samples.latest_values(readings.load_readings(lines, self.limits))
+        values, days = checkpoint_with(
+            arrived.select(*SAMPLE, *self._STANDING), first=F.min("fecha"), last=F.max("fecha")
+        )
+        touched = values.select(*SAMPLE)
         if table.exists():
-            arrived, days = checkpoint_with(
-                values.select(*SAMPLE, *self._STANDING),
-                first=F.min("fecha"),
-                last=F.max("fecha"),
-            )
             standing = (
-                table.read()
+                table.read(matching=touched)
                 .where(F.col("fecha").between(days["first"], days["last"]))
-                .join(arrived, list(SAMPLE), "left_semi")
                 .select(*SAMPLE, F.inline("standing"))
             )
-            values = samples.latest_values(arrived.unionByName(standing))
+            values = samples.latest_values(values.unionByName(standing))
         remembered = [
             F.max("line_no").alias("last_line"),
             F.collect_list(F.struct(*self._STANDING)).alias("standing"),
         ]
         graded = samples.grade_samples(values, self.limits, self.model, also=remembered)
-        # Files sorted by day let the next batch skip the days that it does not touch.
+        # Files sorted by day let the next batch skip the days outside its range.
         table.upsert(graded.sortWithinPartitions("fecha"), batch)
+        return touched
 
 
 class WaterQuality(SampleCompliance):
-    """Publish the scored ``towns`` after every batch, from the stored samples alone.
+    """Publish the scored ``towns`` after every batch, without going back to earlier exports.
 
-    The table is published whole because the pH penalty is relative to the worst town, so a batch
-    can move the score of a town that it does not mention.
+    Only the towns that a batch mentions are added up again from their stored samples. All towns
+    are then scored and published, because the pH penalty is relative to the worst of them.
     """
 
     def result(self) -> DataFrame:
         return self._table("towns", "municipio").read()
 
-    def _merge(self, lines: DataFrame, batch: int) -> None:
-        super()._merge(lines, batch)
-        totals = quality.roll_up(self._table("samples", *SAMPLE).read(), ["ciudad"])
-        scored = quality.score_towns(totals.withColumnRenamed("ciudad", "municipio"), self.model)
-        self._table("towns", "municipio").replace(scored.drop(*quality.CAUSES), batch)
+    def _take_in(self, lines: DataFrame, batch: int) -> None:
+        mentioned = self._regrade(lines, batch).select("ciudad")
+        graded = self._table("samples", *SAMPLE).read(matching=mentioned)
+        totals = quality.roll_up(graded, ["ciudad"]).withColumnRenamed("ciudad", "municipio")
+        towns = self._table("towns", "municipio")
+        if towns.exists():
+            earlier = towns.read().select(*totals.columns, F.lit(False).alias("fresh"))
+            both = earlier.unionByName(totals.withColumn("fresh", F.lit(True)))
+            totals = last_rows(both, ["municipio"], "fresh").drop("fresh")
+        towns.replace(quality.score_towns(totals, self.model).drop(*quality.CAUSES), batch)

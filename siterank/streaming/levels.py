@@ -60,7 +60,7 @@ class StorageRisk(LevelStream):
         years = self._table("years", RESERVOIR, "anio")
         changed = checkpoint(changed)
         years.upsert(changed, batch)
-        risks = reservoirs.risk_over_years(years.read().join(changed, RESERVOIR, "left_semi"))
+        risks = reservoirs.risk_over_years(years.read(matching=changed.select(RESERVOIR)))
         self._table("risk", RESERVOIR).upsert(risks.drop("proporcion_volumen"), batch)
 
 
