@@ -25,6 +25,7 @@ from siterank.runtime.workspace import checkpoint, checkpoint_with
 
 PLACE = "puesto"
 _PARTS_PER_TILE = 16
+_CORES_PER_TILE = 4
 
 
 def nearest_join(
@@ -46,6 +47,7 @@ def nearest_join(
     if k < 1:
         raise ValueError(f"The number of neighbours must be at least 1, but it is {k}")
     parts = max(_PARTS_PER_TILE, 2 * k)
+    cores = min(_CORES_PER_TILE, parts // k)
     sites = _along_curve(facilities, k, facility_id, within, parts)
     spans = [parts]
     while spans[-1] * parts < sites.count:
@@ -54,8 +56,11 @@ def nearest_join(
     points = sphere.as_points(points)
     per_point = Window.partitionBy(point_id, *within)
     largest_tiles = constant_array(range(max(math.ceil(sites.count / spans[-1]), 1)), "bigint")
-    open_tiles = points.repartition(point_id).select(
-        "*", F.lit(chord(max_km) + SLACK).alias("_bound"), F.explode(largest_tiles).alias("_tile")
+    # Broadcast joins keep this arrangement, so the windows below need no further shuffle.
+    open_tiles = (
+        points.repartition(point_id)
+        .withColumn("_bound", F.lit(chord(max_km) + SLACK))
+        .withColumn("_tile", F.explode(largest_tiles))
     )
 
     def open_up(tiles: DataFrame, contents: Measured, lower_bound: Column) -> DataFrame:
@@ -69,9 +74,9 @@ def nearest_join(
             where=lower_bound <= F.col("_bound"),
         )
 
-    gap, assured = _tile_distances()
+    gap, assured = _tile_distances(cores)
     bound = F.least("_bound", F.min(assured).over(per_point))
-    for level in reversed(_tile_levels(sites.rows, spans, k, within)):
+    for level in reversed(_tile_levels(sites.rows, spans, k, cores, within)):
         open_tiles = (
             open_up(open_tiles, level, gap)
             .select(
@@ -115,31 +120,30 @@ def _along_curve(
 
 
 def _tile_levels(
-    sites: DataFrame, spans: list[int], k: int, within: Sequence[str]
+    sites: DataFrame, spans: list[int], k: int, cores: int, within: Sequence[str]
 ) -> list[Measured]:
     """Describe the tiles of each span, smallest first, each as a ``_part`` of the ``_tile`` above.
 
-    A tile has the bounding box of its facilities, and a core: a ball that holds the ``k``
-    facilities in its middle. The largest tiles are parts of themselves.
+    A tile has the bounding box of its facilities and a few evenly spaced cores: balls that each
+    hold ``k`` consecutive facilities. The largest tiles are parts of themselves.
     """
-    index, span = F.col("_index"), F.col("_span")
-    in_core = (index % span - F.floor(span / 2)).between(0, k - 1)
-    box, core_sides = [], []
-    for axis, name in zip(AXES, sphere.FACILITY_VECTOR):
-        core = F.when(in_core, F.col(name))
-        core_sides.append(F.max(core) - F.min(core))
-        box += [
-            F.min(name).alias(f"_min_{axis}"),
-            F.max(name).alias(f"_max_{axis}"),
-            ((F.min(core) + F.max(core)) / 2).alias(f"_core_{axis}"),
-        ]
-    core_radius = F.when(F.count_if(in_core) == k, sphere.length(core_sides) / 2 + SLACK)
-
-    part = F.col("_part")
+    shape = [
+        f"{end}(_facility_{axis}) AS _{end}_{axis}" for axis in AXES for end in ("min", "max")
+    ]
+    for core in range(cores):
+        members = {axis: f"if(_core = {core}, _facility_{axis}, NULL)" for axis in AXES}
+        diagonal = sphere.length(f"max({at}) - min({at})" for at in members.values())
+        shape += [f"(min({at}) + max({at})) / 2 AS _{axis}{core}" for axis, at in members.items()]
+        shape += [f"if(count_if(_core = {core}) = {k}, {diagonal} / 2, NULL) AS _radius{core}"]
+
+    index, span, part = F.col("_index"), F.col("_span"), F.col("_part")
+    stretch = F.floor(span / cores)
+    in_core = (index % span % stretch - F.floor((stretch - k) / 2)).between(0, k - 1)
     tiles = (
         sites.withColumn("_span", F.explode(constant_array(spans, "bigint")))
+        .withColumn("_core", F.when(in_core, F.floor(index % span / stretch)))
         .groupBy(*within, "_span", F.floor(index / span).alias("_part"))
-        .agg(*box, core_radius.alias("_core_radius"))
+        .agg(*map(F.expr, shape))
         .withColumn("_tile", F.when(span == spans[-1], part).otherwise(F.floor(part / spans[0])))
     )
     size, totals = row_bytes(tiles), {}
@@ -153,12 +157,12 @@ def _tile_levels(
     ]
 
 
-def _tile_distances() -> tuple[Column, Column]:
+def _tile_distances(cores: int) -> tuple[Column, Column]:
     """Two chords from a point to a tile: nothing in it is nearer, and k in it are no farther."""
-    point = dict(zip(AXES, map(F.col, sphere.POINT_VECTOR)))
-    gap = sphere.length(
-        F.greatest(F.col(f"_min_{axis}") - at, at - F.col(f"_max_{axis}"), F.lit(0.0))
-        for axis, at in point.items()
-    )
-    to_core = sphere.length(at - F.col(f"_core_{axis}") for axis, at in point.items())
-    return gap, to_core + F.col("_core_radius")
+    outside = "greatest(_min_{0} - _point_{0}, _point_{0} - _max_{0}, 0D)"
+    past_core = [
+        sphere.length(f"_point_{axis} - _{axis}{core}" for axis in AXES) + f" + _radius{core}"
+        for core in range(cores)
+    ]
+    gap = F.expr(sphere.length(map(outside.format, AXES)))
+    return gap, F.least(*map(F.expr, past_core)) + SLACK

@@ -34,7 +34,7 @@ def spaced_picks(
     candidates = sphere.as_points(places).withColumn("_at", F.array(*sphere.POINT_VECTOR))
     picks: list[dict] = []
     while len(picks) < n:
-        left = candidates.where(_clear_of(picks, km)).orderBy(*order).limit(shortlist)
+        left = _clear_of(candidates, picks, km).orderBy(*order).limit(shortlist)
         best = left.select(F.col(place_id).alias("id"), "_at").collect()
         _pick_from(best, picks, n, km)
         if len(best) < shortlist:
@@ -46,12 +46,11 @@ def spaced_picks(
     return places.join(F.broadcast(chosen), place_id)
 
 
-def _clear_of(picks: list[dict], km: float) -> Column:
-    def is_far(pick: Column) -> Column:
-        offsets = (F.col(name) - pick[axis] for axis, name in enumerate(sphere.POINT_VECTOR))
-        return sphere.length(offsets) > chord(km)
-
-    return F.forall(constant_array([pick["at"] for pick in picks], "array<double>"), is_far)
+def _clear_of(candidates: DataFrame, picks: list[dict], km: float) -> DataFrame:
+    apart = sphere.length(f"{at} - pick[{axis}]" for axis, at in enumerate(sphere.POINT_VECTOR))
+    taken = constant_array([pick["at"] for pick in picks], "array<double>")
+    is_clear = f"forall(_taken, pick -> {apart} > {chord(km)}D)"
+    return candidates.withColumn("_taken", taken).where(is_clear)
 
 
 def _pick_from(best: list[Row], picks: list[dict], n: int, km: float) -> None:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siterank.functions.geo import haversine_km, is_located, unit_vector
-from siterank.functions.numeric import add_up
 
 DISTANCE = "distancia_km"
 AXES = "xyz"
@@ -41,14 +40,15 @@ def _with_vector(rows: DataFrame, names: list[str]) -> DataFrame:
     return rows.where(is_located()).withColumns(dict(zip(names, vector)))
 
 
-def length(components: Iterable[Column]) -> Column:
-    """The Euclidean length of a vector."""
-    return F.sqrt(add_up(F.pow(component, 2) for component in components))
+def length(components: Iterable[str]) -> str:
+    """The SQL expression for the Euclidean length of a vector of SQL expressions."""
+    squares = " + ".join(f"pow({component}, 2)" for component in components)
+    return f"sqrt({squares})"
 
 
 def pair_chord() -> Column:
     """The straight distance between a point and a facility: a cheap stand-in for the arc."""
-    return length(F.col(a) - F.col(b) for a, b in zip(POINT_VECTOR, FACILITY_VECTOR))
+    return F.expr(length(f"{a} - {b}" for a, b in zip(POINT_VECTOR, FACILITY_VECTOR)))
 
 
 def pair_km() -> Column:
