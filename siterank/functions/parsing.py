@@ -67,15 +67,18 @@ def parse_number_map(text: Column) -> Column:
     text gives null.
     """
     present = F.coalesce(text, F.lit("{}"))
-    entries = F.zip_with(
-        F.regexp_extract_all(present, F.lit(_ENTRY), 1),
-        F.regexp_extract_all(present, F.lit(_ENTRY), 2),
-        lambda key, value: F.struct(
-            _unquoted(key).alias("key"), parse_decimal_point(_unquoted(value)).alias("value")
-        ),
+    tokens = F.arrays_zip(
+        F.regexp_extract_all(present, F.lit(_ENTRY), 1).alias("key"),
+        F.regexp_extract_all(present, F.lit(_ENTRY), 2).alias("value"),
     )
+    by_key = F.sort_array(F.transform(tokens, _typed_entry))
     # Passing the entries through a one-element array evaluates them once for all their uses.
-    return F.when(is_number_map(text), F.transform(F.array(entries), _last_value_by_key)[0])
+    return F.when(is_number_map(text), F.transform(F.array(by_key), _last_of_each_key)[0])
+
+
+def _typed_entry(tokens: Column, place: Column) -> Column:
+    value = parse_decimal_point(_unquoted(tokens["value"]))
+    return F.struct(_unquoted(tokens["key"]).alias("key"), place, value.alias("value"))
 
 
 def _unquoted(token: Column) -> Column:
@@ -83,10 +86,11 @@ def _unquoted(token: Column) -> Column:
     return F.when(token.startswith("'") | token.startswith('"'), inner).otherwise(token)
 
 
-def _last_value_by_key(entries: Column) -> Column:
+def _last_of_each_key(by_key: Column) -> Column:
     def is_last(entry: Column, index: Column) -> Column:
-        later = F.slice(entries, index + 2, F.size(entries))
-        return ~F.array_contains(later["key"], entry["key"])
+        return ~entry["key"].eqNullSafe(F.get(by_key, index + 1)["key"])
+
+    def as_pair(entry: Column) -> Column:
+        return F.struct(entry["key"], entry["value"])
 
-    repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
-    return F.map_from_entries(F.when(repeats, F.filter(entries, is_last)).otherwise(entries))
+    return F.map_from_entries(F.transform(F.filter(by_key, is_last), as_pair))

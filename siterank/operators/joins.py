@@ -20,6 +20,7 @@ FIELD_BYTES = 8
 
 # Keys are counted in hash slots. More slots mean fewer cold keys are copied along with a hot one.
 _SLOTS_PER_TASK = 16
+_MOST_SLOTS = 65_536
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def balanced_join(
 def _tasks_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     """Over how many tasks a row's key must be dealt for no piece to exceed half a task's load."""
     tasks = shuffle_partitions(facts.sparkSession)
-    slots = tasks * _SLOTS_PER_TASK
+    slots = min(tasks * _SLOTS_PER_TASK, _MOST_SLOTS)
     # Equal numbers of different types hash differently, so both sides use the types of the facts.
     typed = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
     slot = F.pmod(F.xxhash64(*typed), F.lit(slots)).cast("int")

@@ -24,28 +24,34 @@ _ROWS_PER_PARTITION = 1 << 33
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort the rows by ``order``, which must leave no ties, and number them from 1."""
     local = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-    ordered, before, _ = _with_offsets(rows.orderBy(*order).withColumn(name, local), F.count("*"))
-    return ordered.withColumn(name, before + F.col(name) + 1).drop("_part")
+    ordered, offsets, _ = _with_parts(rows.orderBy(*order).withColumn(name, local), F.count("*"))
+    return ordered.withColumn(name, _of_part(offsets) + F.col(name) + 1).drop("_part")
 
 
 def running_total(
     rows: DataFrame, order: Sequence[Column | str], amount: str, name: str
 ) -> tuple[DataFrame, int]:
     """Add up a whole-number column along ``order``, each row included. Also gives the total."""
-    ranged, before, total = _with_offsets(rows.repartitionByRange(*order), F.sum(amount))
+    ranged, offsets, total = _with_parts(rows.repartitionByRange(*order), F.sum(amount))
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.withColumn(name, before + F.sum(amount).over(so_far)).drop("_part"), total
+    one_task_each = ranged.repartitionById(len(offsets), "_part")
+    totals = one_task_each.withColumn(name, _of_part(offsets) + F.sum(amount).over(so_far))
+    return totals.drop("_part"), total
 
 
-def _with_offsets(ranged: DataFrame, amount: Column) -> tuple[DataFrame, Column, int]:
-    """Fix each row's ``_part``; also give the amount in the parts before it, and in all parts."""
+def _with_parts(ranged: DataFrame, amount: Column) -> tuple[DataFrame, list[int], int]:
+    """Fix each row's ``_part``; also give the amount before each part, and in all parts."""
     rows, seen = checkpoint_with(
         ranged.withColumn("_part", F.spark_partition_id()), last=F.max("_part"), total=amount
     )
     earlier = range(seen["last"] or 0)
     amounts = dict(rows.groupBy("_part").agg(amount).collect()) if earlier else {}
     offsets = list(accumulate((amounts.get(part, 0) for part in earlier), initial=0))
-    return rows, constant_array(offsets, "bigint")[F.col("_part")], seen["total"] or 0
+    return rows, offsets, seen["total"] or 0
+
+
+def _of_part(offsets: list[int]) -> Column:
+    return constant_array(offsets, "bigint")[F.col("_part")]
 
 
 def average_rank(

@@ -8,14 +8,14 @@ through histogram passes that close the bracket in, and ``percentile`` sees only
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siterank.functions.numeric import clip, nan_to_null
 from siterank.operators.joins import balanced_join
-from siterank.runtime.workspace import checkpoint_with
+from siterank.runtime.workspace import checkpoint, checkpoint_with
 
 # The most distinct values that one task is asked to hold for one group.
 VALUES_PER_TASK = 100_000
@@ -53,12 +53,12 @@ class Distribution:
 
     def quantiles(self, **fractions: float) -> DataFrame:
         """One row per group with the named quantiles, interpolated linearly, and its ``gaps``."""
-        counts, value = self.counts, F.col("value")
-        for name, fraction in fractions.items():
-            if self.size <= VALUES_PER_TASK:
-                counts = counts.withColumn(name, value)
-            else:
-                counts = self._beside(counts, self._brackets(fraction))
+        value = F.col("value")
+        counts = self.counts.withColumns(dict.fromkeys(fractions, value))
+        overview = self._overview()
+        if overview is not None:
+            for name, fraction in fractions.items():
+                counts = self._beside(counts, self._brackets(overview, fraction))
                 counts = counts.withColumn(name, _clipped()).drop("_low", "_high")
         return counts.groupBy(*self.by).agg(
             *[F.percentile(name, q, F.col("weight")).alias(name) for name, q in fractions.items()],
@@ -67,45 +67,60 @@ class Distribution:
 
     def quantile(self, fraction: float) -> float | None:
         """One quantile of all groups together; None if there is no value."""
-        pooled = Distribution(self.counts, (), self.size, self.low, self.high)
-        return pooled.quantiles(quantile=fraction).first()["quantile"]
+        return replace(self, by=()).quantiles(quantile=fraction).first()["quantile"]
+
+    def _overview(self) -> DataFrame | None:
+        """A histogram of each group's whole range, unless all groups are small enough already."""
+        if self.size <= VALUES_PER_TASK:
+            return None
+        ranges = self.counts.groupBy(*self.by).agg(
+            F.min("value").alias("_low"),
+            F.max("value").alias("_high"),
+            F.count("value").alias("_inside"),
+        )
+        ranges, too_wide = _checked(ranges)
+        return checkpoint(self._histogram(ranges)) if too_wide else None
 
-    def _brackets(self, fraction: float) -> DataFrame:
+    def _brackets(self, histogram: DataFrame, fraction: float) -> DataFrame:
         """Per group, a range that holds the quantile and few enough distinct values."""
-        known = self.counts.where(F.col("value").isNotNull())
-        brackets = known.groupBy(*self.by).agg(
-            F.min("value").alias("_low"), F.max("value").alias("_high")
-        )
         while True:
-            narrower = self._narrowed(self._beside(known, brackets), fraction)
-            brackets, seen = checkpoint_with(narrower, inside=F.max("_inside"))
-            if (seen["inside"] or 0) <= VALUES_PER_TASK:
+            brackets, too_wide = _checked(self._bucket_of(histogram, fraction))
+            if not too_wide:
                 return brackets
+            histogram = self._histogram(brackets)
 
-    def _narrowed(self, bracketed: DataFrame, fraction: float) -> DataFrame:
-        """Shrink each bracket to the histogram bucket in which the quantile falls."""
+    def _histogram(self, brackets: DataFrame) -> DataFrame:
+        """Cut each bracket into buckets, with the ``first`` and ``last`` position each holds."""
         value = _clipped()
-        buckets = bracketed.groupBy(*self.by, _bucket().alias("_bucket")).agg(
-            F.sum("weight").alias("weight"),
-            F.count("*").alias("values"),
-            F.min(value).alias("least"),
-            F.max(value).alias("most"),
+        known = self.counts.where(F.col("value").isNotNull())
+        buckets = (
+            self._beside(known, brackets)
+            .groupBy(*self.by, _bucket().alias("_bucket"))
+            .agg(
+                F.sum("weight").alias("weight"),
+                F.count("*").alias("values"),
+                F.min(value).alias("least"),
+                F.max(value).alias("most"),
+            )
         )
         group = Window.partitionBy(*self.by)
         through = F.sum("weight").over(group.orderBy("_bucket"))
-        placed = buckets.withColumns(
+        return buckets.withColumns(
             {
                 "first": through - F.col("weight"),
                 "last": through - 1,
-                "target": (F.sum("weight").over(group) - 1) * fraction,
+                "last_of_group": F.sum("weight").over(group) - 1,
             }
         )
-        first, last, target = F.col("first"), F.col("last"), F.col("target")
-        least, most = F.col("least"), F.col("most")
-        # A target between two buckets needs just the top of one and the bottom of the next.
+
+    def _bucket_of(self, histogram: DataFrame, fraction: float) -> DataFrame:
+        """Per group, the range of the bucket in which the quantile falls."""
+        first, last, least, most = map(F.col, ("first", "last", "least", "most"))
+        target = F.col("last_of_group") * fraction
         unsettled = target.between(first, last) & (least < most)
+        # A target between two buckets needs just the top of one and the bottom of the next.
         return (
-            placed.where((last >= F.floor(target)) & (first <= F.ceil(target)))
+            histogram.where((last >= F.floor(target)) & (first <= F.ceil(target)))
             .groupBy(*self.by)
             .agg(
                 F.min(F.when(target > last, most).otherwise(least)).alias("_low"),
@@ -122,6 +137,12 @@ class Distribution:
         return counts.withColumns({name: F.lit(end).cast("double") for name, end in only.items()})
 
 
+def _checked(brackets: DataFrame) -> tuple[DataFrame, bool]:
+    """The brackets, computed, and whether one of them still holds too many values."""
+    brackets, seen = checkpoint_with(brackets, inside=F.max("_inside"))
+    return brackets, (seen["inside"] or 0) > VALUES_PER_TASK
+
+
 def _clipped() -> Column:
     return clip(F.col("value"), F.col("_low"), F.col("_high"))
 

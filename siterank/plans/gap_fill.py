@@ -6,6 +6,7 @@ one town, so every result says where its value came from.
 
 from __future__ import annotations
 
+import math
 from functools import partial, reduce
 
 from pyspark.ml.regression import RandomForestRegressor
@@ -26,6 +27,7 @@ from siterank.sources.schemas import TOWN_CODE
 
 FEATURES = ("lat", "lon", "cluster", "anchor_km")
 _QUALITY = "no_potabilidad_norm"
+_TOWNS_PER_LEAF = 100
 
 
 def measured_towns(towns: DataFrame, town_indicators: DataFrame) -> DataFrame:
@@ -54,11 +56,14 @@ def _predict(training: DataFrame, targets: DataFrame, model: GapFillModel) -> Da
     targets = targets.withColumn("baseline", F.lit(labels["mean"]).cast("double"))
     if not labels["count"]:
         return targets.withColumn("estimate", F.col("baseline"))
+    shallowest, deepest = model.depths
+    depth = math.ceil(math.log2(labels["count"] / _TOWNS_PER_LEAF))
     forest = RandomForestRegressor(
         labelCol="measured",
         predictionCol="estimate",
         numTrees=model.trees,
-        maxDepth=model.max_depth,
+        maxDepth=min(max(depth, shallowest), deepest),
+        maxBins=64,
         minInstancesPerNode=model.min_leaf_towns,
         seed=model.seed,
     ).fit(assembled(repeatable(training, labels["count"], "town_id"), FEATURES))

@@ -7,16 +7,17 @@ scaled to 0 to 1 and added up with fixed weights. ``scored`` is the table of :fu
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siterank.functions.numeric import nan_to_null, weighted_sum
+from siterank.functions.numeric import add_up, nan_to_null, weighted_sum
 from siterank.operators.joins import Measured, balanced_join, measure
 from siterank.operators.ordering import number_rows, top_n
 from siterank.operators.scaling import minmax_scale, scale_and_fill
 from siterank.runtime.concurrency import concurrently
-from siterank.runtime.workspace import checkpoint_with
+from siterank.runtime.workspace import checkpoint, checkpoint_with
 from siterank.settings import TOP_N, RankingModel
 from siterank.sources.schemas import PUBLISHED_RANKING, TOWN_CODE
 
@@ -57,14 +58,17 @@ def town_figures(*tables: DataFrame) -> DataFrame:
 
     All tables are reduced in one aggregation, so the sections need a single join.
     """
-    stacked, figures = None, []
+    numbered, firsts = [], []
     for index, table in enumerate(tables):
         line = f"_line_{index}"
-        names = [name for name in table.columns if name not in ("line_no", *TOWN_CODE)]
-        figures += [nan_to_null(F.min_by(name, line)).alias(name) for name in names]
-        table = table.withColumnRenamed("line_no", line)
-        stacked = table if stacked is None else stacked.unionByName(table, allowMissingColumns=True)
-    return stacked.groupBy(*TOWN_CODE).agg(*figures)
+        numbered.append(table.withColumnRenamed("line_no", line))
+        firsts += [nan_to_null(F.min_by(name, line)).alias(name) for name in _figures(table)]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
+    return stacked.groupBy(*TOWN_CODE).agg(*firsts)
+
+
+def _figures(table: DataFrame) -> list[str]:
+    return [name for name in table.columns if name not in ("line_no", *TOWN_CODE)]
 
 
 def join_towns(sections: DataFrame, towns: DataFrame | Measured) -> DataFrame:
@@ -101,7 +105,10 @@ def feature_table(
     def with_town_indicators() -> DataFrame:
         figures = [name for name, kind in sections.dtypes if kind == "double"]
         cleaned = sections.withColumns({name: nan_to_null(name) for name in figures})
-        return scale_drought(join_towns(cleaned, town_figures(town_indicators, town_drought)))
+        towns = measure(town_figures(town_indicators, town_drought))
+        joined = join_towns(cleaned, towns)
+        # The result is read several times. Repeating a broadcast join is cheap; a shuffle is not.
+        return scale_drought(joined if towns.fits_broadcast else checkpoint(joined))
 
     local, regional = concurrently(
         sections.sparkSession,
@@ -168,22 +175,9 @@ def join_coverage(
     sections: DataFrame, town_indicators: DataFrame, town_drought: DataFrame, regions: DataFrame
 ) -> DataFrame:
     """Count by region the sections that find each of their rows, or rows that disagree."""
-
-    def with_conflicts(table: DataFrame, flag: str) -> DataFrame:
-        figures = [name for name in table.columns if name not in ("line_no", *TOWN_CODE)]
-        versions = table.groupBy(*TOWN_CODE, *[nan_to_null(name).alias(name) for name in figures])
-        return (
-            versions.agg(F.min("line_no").alias("line_no"))
-            .groupBy(*TOWN_CODE)
-            .agg(
-                *[F.min_by(name, "line_no").alias(name) for name in ["line_no", *figures]],
-                (F.count("*") - 1).alias(flag),
-            )
-        )
-
     towns = town_figures(
-        with_conflicts(town_indicators, "rival_indicators"),
-        with_conflicts(town_drought, "rival_droughts"),
+        _with_conflicts(town_indicators, "rival_indicators"),
+        _with_conflicts(town_drought, "rival_droughts"),
     )
     return (
         join_towns(sections, towns)
@@ -207,3 +201,15 @@ def join_coverage(
             (F.col("with_drought") / F.col("sections")).alias("drought_coverage"),
         )
     )
+
+
+def _with_conflicts(table: DataFrame, name: str) -> DataFrame:
+    """Each town's first line, with the number of figures in which its lines disagree."""
+
+    def disagree(figure: Column) -> Column:
+        return (F.min(figure) < F.max(figure)) | F.count(figure).between(1, F.count("*") - 1)
+
+    figures = _figures(table)
+    conflicts = add_up(F.zeroifnull(disagree(nan_to_null(one)).cast("int")) for one in figures)
+    firsts = [F.min_by(column, "line_no").alias(column) for column in ["line_no", *figures]]
+    return table.groupBy(*TOWN_CODE).agg(*firsts, conflicts.alias(name))

@@ -7,6 +7,7 @@ the table of :func:`siterank.plans.ranking.score_sections`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,20 +76,16 @@ def weight_sensitivity(
     of the standard top under that scenario, which rules out nearly all rows before any sort.
     """
     scenario = ["indicator", "change_pct"]
-    weights = {name: F.col("weights")[index] for index, name in enumerate(model.weights)}
-    score = weighted_sum(weights)
-    scenarios = _scenarios(model, changes_pct)
-
-    def in_every_scenario(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.inline(_as_array(scenarios))).withColumn("score", score)
-
     competing = scored.where(F.col(SCORE).isNotNull())
     members = checkpoint(ranking.top(competing, n))
-    floors = dict(in_every_scenario(members).groupBy("index").min("score").collect())
-    scenarios = [{**case, "floor": floors.get(case["index"])} for case in scenarios]
-
-    contenders = in_every_scenario(competing).where(F.col("score") >= F.col("floor"))
-    contenders = contenders.select(*scenario, SECTION, "ccaa", "score")
+    scenarios = _scenarios(model, changes_pct)
+    floors = dict(_rescored(members, scenarios, model).groupBy("index").min("score").collect())
+    floor = constant_array([floors[index] for index in sorted(floors)], "double")[F.col("index")]
+    contenders = (
+        _rescored(competing, scenarios, model)
+        .where(F.col("score") >= floor)
+        .select(*scenario, SECTION, "ccaa", "score")
+    )
     outcomes = (
         top_n_per_group(contenders, scenario, best_first("score"), n, "place", row_id=SECTION)
         .join(F.broadcast(members.select(SECTION, PLACE)), SECTION, "left")
@@ -100,32 +97,33 @@ def weight_sensitivity(
             F.count_distinct("ccaa").alias("regions"),
         )
     )
-    listed = scored.sparkSession.tvf.inline(_as_array(scenarios)).select(*scenario, "weight")
+    listed = scored.sparkSession.tvf.inline(scenarios).select(*scenario, "weight")
     return listed.join(outcomes, scenario, "left").fillna(0, ["kept", "regions"])
 
 
-def _scenarios(model: RankingModel, changes_pct: Sequence[int]) -> list[dict]:
+def _scenarios(model: RankingModel, changes_pct: Sequence[int]) -> Column:
     """Each weight changed by each percentage, with all weights rescaled to sum to 1 again."""
     scenarios = []
-    for indicator, weight in model.weights.items():
-        for change in changes_pct:
-            changed = {**model.weights, indicator: weight * (1 + change / 100)}
-            total = sum(changed.values())
-            scenarios.append(
-                {
-                    "index": len(scenarios),
-                    "indicator": indicator,
-                    "change_pct": change,
-                    "weight": changed[indicator] / total,
-                    "weights": [value / total for value in changed.values()],
-                }
-            )
-    return scenarios
-
-
-def _as_array(scenarios: list[dict]) -> Column:
+    for index, (indicator, change) in enumerate(product(model.weights, changes_pct)):
+        changed = {**model.weights, indicator: model.weights[indicator] * (1 + change / 100)}
+        total = sum(changed.values())
+        scenarios.append(
+            {
+                "index": index,
+                "indicator": indicator,
+                "change_pct": change,
+                "weight": changed[indicator] / total,
+                "weights": [weight / total for weight in changed.values()],
+            }
+        )
     fields = "index:int,indicator:string,change_pct:int,weight:double,weights:array<double>"
-    return constant_array(scenarios, f"struct<{fields},floor:double>")
+    return constant_array(scenarios, f"struct<{fields}>")
+
+
+def _rescored(sections: DataFrame, scenarios: Column, model: RankingModel) -> DataFrame:
+    """A row per section and scenario with its ``score`` there."""
+    weights = {name: F.col("weights")[index] for index, name in enumerate(model.weights)}
+    return sections.select("*", F.inline(scenarios)).withColumn("score", weighted_sum(weights))
 
 
 def weight_break_even(
@@ -145,7 +143,7 @@ def weight_break_even(
             moves.append(dict(indicator=indicator, direction=direction, weight=weight, limit=limit))
             ends.append(end)
 
-    def lines(rows: DataFrame) -> DataFrame:
+    def courses(rows: DataFrame) -> DataFrame:
         return rows.select(SCORE, F.posexplode(F.array(*ends))).toDF("start", "pos", "end")
 
     competing = scored.where(F.col(SCORE).isNotNull())
@@ -153,7 +151,7 @@ def weight_break_even(
     weaker = Window.partitionBy("pos").orderBy("start", "end")
     lowest_end = F.min("end").over(weaker.rowsBetween(Window.unboundedPreceding, -1))
     exposed = (
-        lines(members)
+        courses(members)
         .withColumn("covered", F.coalesce(lowest_end <= F.col("end"), F.lit(False)))
         .where(~F.col("covered"))
         .withColumnsRenamed({"start": "member_start", "end": "member_end"})
@@ -161,7 +159,7 @@ def weight_break_even(
     outsiders = competing.join(F.broadcast(members.select(SECTION)), SECTION, "left_anti")
     lag, lead = F.col("member_start") - F.col("start"), F.col("end") - F.col("member_end")
     crossings = (
-        lines(outsiders)
+        courses(outsiders)
         .join(F.broadcast(exposed), "pos")
         .where(lead > _LEVEL)
         .groupBy("pos")

@@ -139,8 +139,9 @@ class GapFillModel:
     # Latitude and longitude of the capital.
     anchor: tuple[float, float] = (40.4168, -3.7038)
     clusters: int = 20
-    trees: int = 30
-    max_depth: int = 8
+    trees: int = 20
+    # Trees gain a level whenever the training towns double, within this range.
+    depths: tuple[int, int] = (6, 10)
     min_leaf_towns: int = 5
     seed: int = 7
 

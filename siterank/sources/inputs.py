@@ -47,12 +47,22 @@ class Inputs:
             raise FileNotFoundError(f"These inputs are missing: {', '.join(missing)}")
 
     def read(self, table: Table) -> DataFrame:
-        """One table with its declared schema."""
+        """One table with its declared columns and types. A missing column is an error."""
         path = self.path(table)
         if not path.endswith(".parquet"):
             return delimited.read_csv(self.spark, path, table, self.multiline)
-        reader = self.spark.read
-        return (reader if table.open_ended else reader.schema(table.ddl)).parquet(path)
+        rows = self.spark.read.parquet(path)
+        stored = {name.lower(): kind for name, kind in rows.dtypes}
+        missing = [name for name in table.columns if name.lower() not in stored]
+        if missing:
+            raise ValueError(f"{path} lacks these columns of {table.name}: {missing}")
+        # Parquet can hold a map where CSV needs its text, and then the map is kept.
+        declared = [
+            f"`{name}`" if stored[name.lower()].startswith("map") else f"`{name}`::{kind} `{name}`"
+            for name, kind in table.columns.items()
+        ]
+        others = [f"`{name}`" for name in stored if table.open_ended and name not in table.columns]
+        return rows.selectExpr(*declared, *others)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         """Several tables, after checking that none is missing."""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
+import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from siterank.runtime import files
 _CHANGES, _WHOLE = "changes", "whole"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class KeyedTable:
     """Each write adds a numbered folder, and reading keeps the newest row of every key.
 
@@ -27,12 +28,18 @@ class KeyedTable:
     Attributes:
         fold_every: After this many upserts the table is written out whole, which bounds what a
             reader has to merge. Older folders are not read again and may be expired.
+        until: Versions from this one onward are not read.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     fold_every: int = 16
+    until: float = math.inf
+
+    def before(self, version: int) -> KeyedTable:
+        """The table as it was before that version was written."""
+        return dataclasses.replace(self, until=version)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -88,6 +95,8 @@ class KeyedTable:
         for marker in files.matching(self.spark, files.child(self.folder, "*-*-*", "_SUCCESS")):
             path = marker.removesuffix("/_SUCCESS")
             version, kind, _ = path.rsplit("/", 1)[1].split("-")
+            if int(version) >= self.until:
+                break
             if kind == _WHOLE:
                 current.clear()
             current[int(version)] = path

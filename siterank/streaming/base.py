@@ -8,8 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siterank.runtime.files import child
+from siterank.runtime.session import defaults
 from siterank.sources.keyed_table import KeyedTable
 
+# State never expires here, so it belongs on the executors' disks rather than on their heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A job whose progress and tables live in one folder on shared storage.
@@ -29,7 +39,9 @@ class StreamJob(ABC):
         """
         writer = self._writer(lines).option("checkpointLocation", child(self.folder, "progress"))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        # A query keeps the settings that were in force when it started.
+        with defaults(self.spark, _STATE_ON_DISK):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, lines: DataFrame) -> DataFrame:
         """Process the files that have arrived so far and return the result."""

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from siterank.functions.numeric import constant_array
 from siterank.operators.dedupe import last_rows
 from siterank.plans import quality, readings, samples
 from siterank.plans.readings import SAMPLE
 from siterank.runtime.files import child
-from siterank.runtime.workspace import checkpoint_with
+from siterank.runtime.workspace import checkpoint
 from siterank.settings import QualityModel
 from siterank.sources.schemas import LAB_READINGS
 from siterank.streaming.base import StreamJob
 
+_MOST_RULES = 1000
+
 
 class LabStream(StreamJob):
-    """A stream of lab lines that are judged against a table of limits."""
+    """A stream of lab lines that are checked against a table of limits."""
 
     def __init__(self, limits: DataFrame, folder: str, model: QualityModel = QualityModel()):
         super().__init__(limits.sparkSession, folder)
@@ -37,12 +42,13 @@ class LimitAlerts(LabStream):
 
 
 class MonthlyFailures(LabStream):
-    """Count readings and failures by region and month, ignoring lines that were sent twice.
+    """Count readings and failures in ``months`` by region, ignoring lines that were sent twice.
 
     The stream's state remembers a 32-byte digest of every line rather than the line itself.
     """
 
     _GROUP = ("comunidad_autonoma", "month_start")
+    _COUNTS = ("readings", "unreadable", "failures")
 
     def result(self) -> DataFrame:
         return self._table("months", *self._GROUP).read()
@@ -50,69 +56,86 @@ class MonthlyFailures(LabStream):
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         fields = F.array(*[F.coalesce(name, F.lit("")) for name in LAB_READINGS.fields])
         digested = lines.withColumn("digest", F.unhex(F.sha2(F.to_json(fields), 256)))
-        first_sendings = (
-            readings.as_values(readings.load_readings(digested, self.limits, keep=["digest"]))
-            .where(F.col("fecha").isNotNull())
-            .withColumn("month_start", F.trunc("fecha", "month"))
-            .select("digest", *self._GROUP, "parametro", "valor")
-            .dropDuplicates(["digest"])
+        loaded = readings.load_readings(digested, self.limits, keep=["digest"])
+        dated = readings.sampled(readings.as_values(loaded), ["fecha"]).withColumns(
+            {"month_start": F.trunc("fecha", "month"), "batch_time": F.current_timestamp()}
         )
-        counts = (
-            readings.with_verdicts(first_sendings, self.limits)
-            .groupBy(*self._GROUP)
-            .agg(
-                F.count("*").alias("readings"),
-                F.count_if(F.col("valor").isNull()).alias("unreadable"),
-                F.count_if(~F.col("passed")).alias("failures"),
-            )
+        # Unlike dropDuplicates, an aggregate merges the copies of a line before the shuffle.
+        sendings = (
+            readings.with_verdicts(dated, self.limits)
+            .groupBy("digest", *self._GROUP, "passed")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        )
+        return sendings.writeStream.outputMode("update").foreachBatch(self._count)
+
+    def _count(self, sendings: DataFrame, batch: int) -> None:
+        passed = F.col("passed")
+        flags = zip(self._COUNTS, [F.lit(True), passed.isNull(), passed.eqNullSafe(False)])
+        counted = sendings.where("is_new").select(
+            *self._GROUP, *[flag.cast("bigint").alias(name) for name, flag in flags]
         )
         months = self._table("months", *self._GROUP)
-        return counts.writeStream.outputMode("update").foreachBatch(months.upsert)
+        if months.before(batch).exists():
+            counted = counted.unionByName(months.before(batch).read())
+        totals = [F.sum(name).alias(name) for name in self._COUNTS]
+        months.replace(counted.groupBy(*self._GROUP).agg(*totals), batch)
 
 
 class SampleCompliance(LabStream):
     """Keep the graded ``samples`` current as readings, late bulletins and corrections arrive.
 
-    Each stored sample also holds the line number and value that stand for each parameter. A batch
-    is merged with those for the samples it touches, so the highest line wins whichever batch
-    brought it.
+    For every sample the stream's state has one slot per rule, holding the value of the highest
+    line so far. A batch therefore grades just the samples it touches and reads no stored table.
+    The slots tie a folder to the parameters that it was started with.
     """
 
-    _STANDING = ("parametro", "valor", "line_no")
-
     def result(self) -> DataFrame:
         graded = self._table("samples", *SAMPLE).read()
         return graded.select(*SAMPLE, "valores_true", "valores_false", "potable", "last_line")
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self._take_in)
-
-    def _take_in(self, lines: DataFrame, batch: int) -> None:
-        self._regrade(lines, batch)
-
-    def _regrade(self, lines: DataFrame, batch: int) -> DataFrame:
-        """Upsert the samples that the lines touch, and return their keys."""
-        table = self._table("samples", *SAMPLE)
-        arrived = samples.latest_values(readings.load_readings(lines, self.limits))
-        values, days = checkpoint_with(
-            arrived.select(*SAMPLE, *self._STANDING), first=F.min("fecha"), last=F.max("fecha")
+        parameters = self._parameters()
+        names = constant_array(parameters, "string")
+        values = readings.sampled(readings.as_values(readings.load_readings(lines, self.limits)))
+        # In a slot, NaN stands for an unreadable value and null for no reading at all.
+        slotted = values.withColumns(
+            {
+                "slot": F.array_position(names, F.col("parametro")) - 1,
+                "valor": F.coalesce("valor", F.lit(math.nan)),
+            }
         )
-        touched = values.select(*SAMPLE)
-        if table.exists():
-            standing = (
-                table.read(matching=touched)
-                .where(F.col("fecha").between(days["first"], days["last"]))
-                .select(*SAMPLE, F.inline("standing"))
-            )
-            values = samples.latest_values(values.unionByName(standing))
-        remembered = [
+        slots = [f"max_by(valor, if(slot = {n}, line_no, NULL))" for n in range(len(parameters))]
+        standing = slotted.groupBy(*SAMPLE).agg(
             F.max("line_no").alias("last_line"),
-            F.collect_list(F.struct(*self._STANDING)).alias("standing"),
-        ]
-        graded = samples.grade_samples(values, self.limits, self.model, also=remembered)
-        # Files sorted by day let the next batch skip the days outside its range.
-        table.upsert(graded.sortWithinPartitions("fecha"), batch)
-        return touched
+            F.array(*map(F.expr, slots)).cast("array<double>").alias("valor"),
+        )
+        touched = standing.withColumn("parametro", names).select(
+            *SAMPLE, "last_line", F.inline(F.arrays_zip("parametro", "valor"))
+        )
+        writer = touched.where(F.col("valor").isNotNull()).writeStream
+        return writer.outputMode("update").foreachBatch(self._regrade)
+
+    def _parameters(self) -> list[str]:
+        """The parameters that have a rule, after checking that they are those of the first run."""
+
+        def listed(rules: DataFrame) -> list[str]:
+            return sorted(row["parametro"] for row in rules.take(_MOST_RULES + 1))
+
+        parameters, first_run = listed(self.limits), self._table("rules", "parametro")
+        if len(parameters) > _MOST_RULES:
+            raise ValueError(f"A stream of samples takes at most {_MOST_RULES} rules")
+        if not first_run.exists():
+            first_run.replace(self.limits)
+        elif listed(first_run.read()) != parameters:
+            raise ValueError(f"{self.folder} was started with other parameters; use a new folder")
+        return parameters
+
+    def _regrade(self, values: DataFrame, batch: int) -> None:
+        graded = samples.grade_samples(values, self.limits, self.model, [*SAMPLE, "last_line"])
+        self._store(graded, batch)
+
+    def _store(self, graded: DataFrame, batch: int) -> None:
+        self._table("samples", *SAMPLE).upsert(graded, batch)
 
 
 class WaterQuality(SampleCompliance):
@@ -125,10 +148,11 @@ class WaterQuality(SampleCompliance):
     def result(self) -> DataFrame:
         return self._table("towns", "municipio").read()
 
-    def _take_in(self, lines: DataFrame, batch: int) -> None:
-        mentioned = self._regrade(lines, batch).select("ciudad")
-        graded = self._table("samples", *SAMPLE).read(matching=mentioned)
-        totals = quality.roll_up(graded, ["ciudad"]).withColumnRenamed("ciudad", "municipio")
+    def _store(self, graded: DataFrame, batch: int) -> None:
+        graded = checkpoint(graded)
+        super()._store(graded, batch)
+        stored = self._table("samples", *SAMPLE).read(matching=graded.select("ciudad"))
+        totals = quality.roll_up(stored, ["ciudad"]).withColumnRenamed("ciudad", "municipio")
         towns = self._table("towns", "municipio")
         if towns.exists():
             earlier = towns.read().select(*totals.columns, F.lit(False).alias("fresh"))

@@ -37,7 +37,6 @@ def local_session(checkpoints: Path) -> SparkSession:
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn400m",
             "spark.buffer.pageSize": "1m",
-            "spark.sql.ui.retainedExecutions": "100000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

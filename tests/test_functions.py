@@ -67,9 +67,10 @@ def test_number_map(spark):
     assert_cases(spark, parsing.parse_number_map, "v string", cases | dict.fromkeys(malformed))
 
 
-def test_number_map_of_a_very_long_text(spark):
-    entries = {f"parameter {number}": float(number) for number in range(20_000)}
-    texts = [repr(entries), repr(entries)[:-1]]
+def test_number_map_of_a_very_long_text_that_repeats_every_key(spark):
+    entries = {f"parameter {number}": float(number) for number in range(50_000)}
+    cut_off = repr(entries)[:-1]
+    texts = [f"{cut_off}, {repr(entries)[1:]}", cut_off]
     assert evaluate(spark, parsing.parse_number_map, "v string", texts) == [entries, None]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -67,9 +68,12 @@ def test_archived_samples(spark, limits):
     assert by_key(graded, "line_no", "veredictos")[0] == dict(Plomo=True, Nitrato=False, PH=True)
 
 
-def test_a_column_of_maps_passes_through(spark):
-    archive = frame(spark, "analisis_valor map<string,double>", [([("PH", 7.0)],)])
-    assert samples.parse_archive(archive).collect() == [({"PH": 7.0}, {"PH": 7.0}, False)]
+def test_a_column_of_maps_passes_through(spark, tmp_path):
+    columns = {**SAMPLE_ARCHIVE.columns, "analisis_valor": "map<string,double>"}
+    lines = [dict(line_no=1, analisis_valor=[("PH", 7.0)])]
+    awkward.write_table(tmp_path, replace(SAMPLE_ARCHIVE, columns=columns), lines)
+    parsed = jobs.screen_archive(Inputs(spark, str(tmp_path)), str(tmp_path))
+    assert by_key(parsed, "line_no", "analisis", "malformed") == {1: ({"PH": 7.0}, False)}
 
 
 @pytest.mark.parametrize(
@@ -112,6 +116,18 @@ def test_line_order_decides_across_files_and_a_rerun_replaces_the_table(spark, t
     assert published() == [("AÑÓN", "1"), ("ZUERA", "0")]
 
 
+@pytest.mark.parametrize("columns", [3, 12, 15])
+def test_a_file_of_another_layout_stops_the_job(spark, tmp_path, columns):
+    export = tmp_path / "lab_readings.csv"
+    export.mkdir()
+    awkward.write_table(tmp_path, PARAMETER_LIMITS, awkward.LIMITS)
+    (export / "good.csv").write_text("x;" * 13 + "line_no" + ("\n" + "x;" * 13 + "1") * 9)
+    (export / "wrong.csv").write_text("\n".join([";".join("1" * columns)] * 2))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        jobs.score_quality(Inputs(spark, str(tmp_path)), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_unused_lines_are_quarantined_unchanged(spark, awkward_folder, tmp_path):
     inputs = Inputs(spark, awkward_folder)
     counts = jobs.screen_export(inputs, str(tmp_path)).groupBy("outcome").sum("lines")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from importlib import import_module
+from unittest.mock import patch
 
 import pytest
 
 from siterank.queries.catalog import ready_made
-from tests.support import assert_same_rows, data_folder, run_sql
+from tests.support import assert_same_rows, data_folder, plan_of, run_sql
 
 QUERIES = ready_made()
 STATEMENTS = {
@@ -19,23 +20,20 @@ STATEMENTS = {
 UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], folder))
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_shared_tables(spark, name):
-    check(spark, name, data_folder("sf0.01"))
+    folder = data_folder("sf0.01")
+    assert_same_rows(QUERIES[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables_with_scalable_plans(spark, name, awkward_folder):
-    executions = spark._jsparkSession.sharedState().statusStore()
-    earlier = executions.executionsCount()
-    check(spark, name, awkward_folder)
-
-    own = executions.executionsList(earlier, executions.executionsCount() - earlier)
-    plans = "".join(own.apply(index).physicalPlanDescription() for index in range(own.size()))
-    assert "Scan" in plans
+    frame_type = type(spark.range(0))
+    with patch.object(
+        frame_type, "checkpoint", autospec=True, side_effect=frame_type.checkpoint
+    ) as checkpoints:
+        result = QUERIES[name](spark, awkward_folder)
+    steps = [call.args[0] for call in checkpoints.call_args_list]
+    plans = "".join(map(plan_of, [*steps, result]))
     assert not [operator for operator in UNWANTED if operator in plans]
+    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], awkward_folder))

@@ -12,7 +12,8 @@ from siterank.sources.inputs import Inputs
 from siterank.sources.keyed_table import KeyedTable
 from siterank.sources.legal_limits import spanish_limits
 from siterank.sources.lookup_cache import LookupCache
-from siterank.sources.schemas import RESERVOIR_LEVELS, RESERVOIR_POINTS, TOWN_DROUGHT
+from siterank.sources.schemas import RESERVOIR_LEVELS, RESERVOIR_POINTS, TOWN_DROUGHT, Table
+from tests.awkward import write_table
 from tests.support import by_key, configured, frame
 
 TROUBLE = ' \t\r\n,;"\'\\#\xa0ñNA0'
@@ -69,6 +70,17 @@ class TestTables:
         with pytest.raises(ValueError, match="puntuacion_sequia"):
             Inputs(spark, str(tmp_path)).read(TOWN_DROUGHT)
 
+    def test_parquet_is_held_to_the_declared_columns(self, spark, tmp_path):
+        narrow = Table(TOWN_DROUGHT.name, {"CMUN": "int", "cpro": "int", "line_no": "int"})
+        write_table(tmp_path, narrow, [(3, 8, 1)])
+        with pytest.raises(ValueError, match="puntuacion_sequia"):
+            Inputs(spark, str(tmp_path)).read(TOWN_DROUGHT)
+        wide = Table(narrow.name, {**narrow.columns, "puntuacion_sequia": "float", "x": "string"})
+        write_table(tmp_path, wide, [(3, 8, 1, 0.5, "")])
+        assert Inputs(spark, str(tmp_path)).read(TOWN_DROUGHT).dtypes == [
+            *TOWN_DROUGHT.columns.items()
+        ]
+
     def test_a_station_release_keeps_its_own_timescales(self, spark, tmp_path):
         path = tmp_path / "rain_stations.csv"
         path.write_text("station_id,Estaciones,lat,lon,spi_48\n1,A,2,3,-1\n")
@@ -130,6 +142,14 @@ class TestKeyedTable:
         assert by_key(table.read(), "key", "value") == {1: "a", 2: None, 3: "d", None: "e"}
         assert by_key(earlier, "key", "value") == {1: "a", 2: "b", None: "c"}
 
+    def test_reading_some_keys_or_an_earlier_version(self, spark, table):
+        self.upsert(table, {1: "a", 2: "b", None: "c"})
+        self.upsert(table, {2: "d"})
+        wanted = frame(spark, "key int", [(2,), (2,), (None,), (9,)])
+        assert by_key(table.read(matching=wanted), "key", "value") == {2: "d", None: "c"}
+        assert by_key(table.before(1).read(), "key", "value")[2] == "b"
+        assert not table.before(0).exists()
+
     def test_a_replayed_version_counts_once(self, table):
         self.upsert(table, {1: "a"}, version=0)
         self.upsert(table, {1: "a"}, version=0)

@@ -61,7 +61,7 @@ def test_every_batch_is_cut_short_once_and_replayed(
 
     while arrivals.waiting:
         arrivals.deliver()
-        with stopping(KeyedTable, "upsert", after=True):
+        with stopping(KeyedTable, "_write", after=True):
             restart()
         result = restart()
     assert_same_rows(result.toArrow(), run_sql(statement, awkward_folder))
@@ -90,6 +90,13 @@ def test_a_name_is_cached_once_however_often_it_arrives(spark, awkward_folder, t
     assert len(csv_rows(tmp_path / "cache")) == len(expected)
 
 
+def test_a_folder_refuses_other_parameters(spark, awkward_folder, tmp_path, limits):
+    arrivals = Arrivals(spark, LAB_READINGS, awkward_folder, tmp_path)
+    lab.SampleCompliance(limits, tmp_path / "job").start(arrivals.stream).awaitTermination()
+    with pytest.raises(ValueError, match="other parameters"):
+        lab.SampleCompliance(limits.limit(2), tmp_path / "job").start(arrivals.stream)
+
+
 def test_a_csv_batch_can_move_a_town_that_it_does_not_mention(spark, tmp_path, limits):
     export = Path(LAB_READINGS.csv_in(tmp_path))
     export.mkdir()
