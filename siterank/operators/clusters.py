@@ -38,6 +38,7 @@ def proximity_clusters(places: DataFrame, km: float, name: str, *, place_id: str
     spots = members.select(place_id, "lat", "lon", "node")
     others = spots.withColumnsRenamed({place_id: "_other_place", "node": "other"})
     other_leaders = others.where(F.col("_other_place") == F.col("other"))
+    # A cube with a place within reach has its leader within twice that.
     probes = (
         radius_join(spots, other_leaders, 2 * km, point_id=place_id)
         .where(F.col("other") < F.col("node"))
@@ -53,10 +54,8 @@ def proximity_clusters(places: DataFrame, km: float, name: str, *, place_id: str
         max_km=km,
     )
     labels = connected_components(links.select("node", "other"))
-    return (
-        balanced_join(members, labels, ["node"], row_id=place_id)
-        .select(*places.columns, F.coalesce("component", "node").alias(name))
-    )
+    labelled = balanced_join(members, labels, ["node"], row_id=place_id)
+    return labelled.select(*places.columns, F.coalesce("component", "node").alias(name))
 
 
 def _cube(km: float) -> dict[str, Column]:

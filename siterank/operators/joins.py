@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from siterank.functions.numeric import add_up, constant_array
 from siterank.runtime.session import broadcast_limit, shuffle_partitions
@@ -21,6 +21,8 @@ FIELD_BYTES = 8
 # Keys are counted in hash slots. More slots mean fewer cold keys are copied along with a hot one.
 _SLOTS_PER_TASK = 16
 _MOST_SLOTS = 65_536
+# Splitting fewer rows than this would only copy the other side for nothing.
+_SMALLEST_PIECE = 100
 
 
 @dataclass(frozen=True)
@@ -43,19 +45,19 @@ class Measured:
 
 
 def measure(table: DataFrame) -> Measured:
-    """Checkpoint a table of plain columns and count its rows and bytes on the way."""
+    """Checkpoint a table and count its rows and bytes on the way."""
     rows, seen = checkpoint_with(table, count=F.count("*"), size=F.sum(row_bytes(table)))
     return Measured(rows, seen["count"], seen["size"] or 0)
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The uncompressed size of each row of a table of plain columns."""
+    """The uncompressed size of each row, generously bounded where a column is nested."""
     sizes = [F.lit(FIELD_BYTES * (len(table.columns) + 1))]
     for column in table.schema:
         if isinstance(column.dataType, (StringType, BinaryType)):
-            sizes.append(F.coalesce(F.octet_length(column.name), F.lit(0)))
-        elif not isinstance(column.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested column {column.name}")
+            sizes.append(F.zeroifnull(F.octet_length(column.name)))
+        elif isinstance(column.dataType, (ArrayType, MapType, StructType)):
+            sizes.append(F.zeroifnull(F.octet_length(F.to_json(column.name))) * FIELD_BYTES)
     return add_up(sizes)
 
 
@@ -69,11 +71,11 @@ def balanced_join(
     null_safe: bool = False,
     where: Column | None = None,
 ) -> DataFrame:
-    """Join ``table`` onto ``facts`` so that no task receives all the facts of a hot key.
+    """Join ``table`` onto ``facts`` so that no task receives all the rows of a hot key.
 
     The table is broadcast if its measured size allows, and then the facts do not move at all.
     Otherwise the facts of each hot key are dealt over several tasks by ``row_id``, and only the
-    table rows of those keys are copied.
+    table rows of those keys are copied. An inner join also deals out the table's own hot keys.
 
     Args:
         facts: The side whose keys may be skewed. It is scanned once more to find the hot keys.
@@ -89,29 +91,41 @@ def balanced_join(
         raise ValueError(f"A balanced join cannot be of type {how}")
     if not isinstance(table, Measured):
         table = measure(table)
-    right = table.for_join
+    right, salts = table.for_join, []
     if not table.fits_broadcast:
-        shares = _tasks_per_key(facts, keys)
-        facts = facts.withColumn("_salt", F.pmod(F.hash(row_id), shares))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-        keys = [*keys, "_salt"]
-
-    twins = {key: f"_table_{key}" for key in keys}
+        salts.append("_fact_salt")
+        facts, right = _salted(facts, right, salts[-1], [row_id], _tasks_per_key(facts, keys))
+        if how == "inner":
+            salts.append("_table_salt")
+            shares = _tasks_per_key(table.rows, keys)
+            right, facts = _salted(right, facts, salts[-1], table.rows.columns, shares)
+
+    twins = {key: f"_twin_{key}" for key in [*keys, *salts]}
     equal = F.equal_null if null_safe else operator.eq
     conditions = [equal(F.col(key), F.col(twin)) for key, twin in twins.items()]
     if where is not None:
         conditions.append(where)
     joined = facts.join(right.withColumnsRenamed(twins), reduce(operator.and_, conditions), how)
-    return joined.drop("_salt", *twins.values())
+    return joined.drop(*salts, *twins.values())
+
+
+def _salted(
+    dealt: DataFrame, copied: DataFrame, salt: str, by: Sequence[str], shares: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of one side one of its key's shares, and each row of the other all of them."""
+    return (
+        dealt.withColumn(salt, F.pmod(F.hash(*by), shares)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1))),
+    )
 
 
-def _tasks_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many tasks a row's key must be dealt for no piece to exceed half a task's load."""
-    tasks = shuffle_partitions(facts.sparkSession)
+def _tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks a key's rows must be dealt for no piece to exceed half a task's load."""
+    tasks = shuffle_partitions(rows.sparkSession)
     slots = min(tasks * _SLOTS_PER_TASK, _MOST_SLOTS)
-    # Equal numbers of different types hash differently, so both sides use the types of the facts.
-    typed = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
+    # Equal numbers of different types hash differently, so both sides use this side's types.
+    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     slot = F.pmod(F.xxhash64(*typed), F.lit(slots)).cast("int")
-    load = dict(facts.groupBy(slot).count().collect())
-    piece = max(sum(load.values()) / (2 * tasks), 1)
+    load = dict(rows.groupBy(slot).count().collect())
+    piece = max(sum(load.values()) / (2 * tasks), _SMALLEST_PIECE)
     return constant_array([math.ceil(load.get(s, 1) / piece) for s in range(slots)], "int")[slot]

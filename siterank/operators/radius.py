@@ -16,6 +16,7 @@ from siterank.functions.geo import chord
 from siterank.operators import sphere
 from siterank.operators.joins import FIELD_BYTES, Measured, balanced_join, measure
 from siterank.operators.sphere import DISTANCE, SLACK
+from siterank.runtime.workspace import checkpoint
 
 RADIUS = "radio_km"
 _CELL = [f"_cell_{axis}" for axis in sphere.AXES]
@@ -32,7 +33,7 @@ def radius_join(
 ) -> DataFrame:
     """Every point and facility at most ``km`` apart that agree in the ``within`` columns."""
     points, sites = _prepared(points, facilities, point_id)
-    return sphere.with_distance(_grid_join(points, sites, km, point_id, within, "inner"))
+    return sphere.with_distance(_Grid(sites, km, point_id, within).join(points, "inner"))
 
 
 def expanding_radius_join(
@@ -50,19 +51,19 @@ def expanding_radius_join(
     """
     points, sites = _prepared(points, facilities, point_id)
     smallest, *wider = map(float, radii_km)
-
-    def search(searching: DataFrame, km: float, how: str) -> DataFrame:
-        return _grid_join(searching, sites, km, point_id, within, how)
-
-    near = sphere.with_distance(search(points, smallest, "inner"))
-    near = near.withColumn(RADIUS, F.lit(smallest))
+    fine = _Grid(sites, smallest, point_id, within)
+    near = sphere.with_distance(fine.join(points, "inner")).withColumn(RADIUS, F.lit(smallest))
     if not wider:
         return near
 
-    alone = search(points, smallest, "left_anti")
+    if fine.cells.fits_broadcast:
+        alone = fine.join(points, "left_anti")
+    else:
+        # An anti join cannot split a crowded cell over tasks, whereas ids are never crowded.
+        alone = checkpoint(points.join(near.select(point_id).distinct(), point_id, "left_anti"))
     reaching = F.coalesce(*[F.when(F.col(DISTANCE) <= km, km) for km in wider])
     far = (
-        sphere.with_distance(search(alone, wider[-1], "inner"))
+        sphere.with_distance(_Grid(sites, wider[-1], point_id, within).join(alone, "inner"))
         .withColumn(RADIUS, F.min(reaching).over(Window.partitionBy(point_id)))
         .where(F.col(DISTANCE) <= F.col(RADIUS))
     )
@@ -79,24 +80,30 @@ def _prepared(
     return points, sites
 
 
-def _grid_join(
-    points: DataFrame, sites: Measured, km: float, point_id: str, within: Sequence[str], how: str
-) -> DataFrame:
-    reach = chord(km)
-    side = 2 * (reach + 2 * SLACK)
-    placed = points.withColumns(
-        {cell: F.floor(F.col(axis) / side) for cell, axis in zip(_CELL, sphere.POINT_VECTOR)}
-    )
-    copies = sites.rows
-    for cell, axis in zip(_CELL, sphere.FACILITY_VECTOR):
-        lower = F.floor(F.col(axis) / side - 0.5)
-        copies = copies.withColumn(cell, F.explode(F.array(lower, lower + 1)))
-    count = sites.count * _CELLS_PER_FACILITY
-    size = sites.size * _CELLS_PER_FACILITY + count * len(_CELL) * FIELD_BYTES
-
-    # The chord settles nearly every pair. Only those on the very edge need the exact arc.
-    apart = sphere.pair_chord()
-    inside = (apart <= reach + SLACK) & ((apart < reach - SLACK) | (sphere.pair_km() <= km))
-    grid = Measured(copies, count, size)
-    keys = [*within, *_CELL]
-    return balanced_join(placed, grid, keys, row_id=point_id, how=how, where=inside).drop(*_CELL)
+class _Grid:
+    """The facilities by the cells in which a point can be within ``km`` of them."""
+
+    def __init__(self, sites: Measured, km: float, point_id: str, within: Sequence[str]):
+        reach = chord(km)
+        self.side = 2 * (reach + 2 * SLACK)
+        self.point_id = point_id
+        self.keys = [*within, *_CELL]
+
+        copies = sites.rows
+        for cell, axis in zip(_CELL, sphere.FACILITY_VECTOR):
+            lower = F.floor(F.col(axis) / self.side - 0.5)
+            copies = copies.withColumn(cell, F.explode(F.array(lower, lower + 1)))
+        count = sites.count * _CELLS_PER_FACILITY
+        size = sites.size * _CELLS_PER_FACILITY + count * len(_CELL) * FIELD_BYTES
+        self.cells = Measured(copies, count, size)
+
+        # The chord settles nearly every pair. Only those on the very edge need the exact arc.
+        apart, arc = sphere.pair_chord(), sphere.pair_km()
+        self.inside = (apart <= reach + SLACK) & ((apart < reach - SLACK) | (arc <= km))
+
+    def join(self, points: DataFrame, how: str) -> DataFrame:
+        cell = [F.floor(F.col(axis) / self.side) for axis in sphere.POINT_VECTOR]
+        placed = points.withColumns(dict(zip(_CELL, cell)))
+        return balanced_join(
+            placed, self.cells, self.keys, row_id=self.point_id, how=how, where=self.inside
+        ).drop(*_CELL)

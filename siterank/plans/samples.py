@@ -150,8 +150,10 @@ def grade_archive(
     The archive holds remarks in place of some values. They get no verdict rather than failing.
     """
     line = ["line_no", *SAMPLE]
-    values = parsed.where(~F.col("malformed")).select(
-        *line, F.explode_outer("analisis").alias("parametro", "valor")
+    values = (
+        parsed.where(~F.col("malformed"))
+        .select(*line, F.explode_outer("analisis").alias("parametro", "valor"))
+        .withColumn("valor", F.col("valor").try_cast("double"))
     )
     verdict = F.when(F.col("passed").isNotNull(), F.struct("parametro", "passed"))
     verdicts = F.map_from_entries(F.collect_list(verdict)).alias("veredictos")

@@ -62,11 +62,20 @@ class TestBalancedJoin:
             loads = Counter(joined.select(F.spark_partition_id()).collect())
         assert max(loads.values()) < 6000 / 10
 
+    def test_an_inner_join_also_deals_out_a_hot_key_of_the_table(self, spark, at_scale, hot_facts):
+        one_each = spark.range(400).select(F.col("id").alias("key"), F.col("id").alias("own_id"))
+        with configured(spark, {"spark.sql.shuffle.partitions": 32}):
+            joined = balanced_join(one_each, hot_facts, ["key"], row_id="own_id", how="inner")
+            loads = Counter(joined.select(F.spark_partition_id()).collect())
+        assert loads.total() == hot_facts.dropna().count()
+        assert max(loads.values()) < 6000 / 10
+
     def test_only_a_table_within_the_limit_is_broadcast(self, spark):
         short = frame(spark, "key bigint, label string", [(7, "x")])
         with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
             assert measure(short).fits_broadcast
             assert not measure(short.withColumn("label", F.repeat("label", 2000))).fits_broadcast
+            assert not measure(short.withColumn("list", F.array_repeat("key", 200))).fits_broadcast
 
     def test_joins_that_would_repeat_table_rows_are_refused(self, hot_facts):
         with pytest.raises(ValueError, match="full"):
