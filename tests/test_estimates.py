@@ -19,9 +19,9 @@ from tests.support import by_key, csv_rows, data_folder, frame, great_circle_km,
 MEASURED = "town_id bigint, lat double, lon double, measured double"
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_folder("sf0.01")
+@pytest.fixture(scope="module", params=["shared", "awkward"])
+def folder(request, awkward_folder):
+    return data_folder("sf0.01") if request.param == "shared" else awkward_folder
 
 
 @pytest.fixture(scope="module")
@@ -65,14 +65,14 @@ def test_income_rank(spark, folder):
     np.testing.assert_allclose(found["income_rank"], exact, atol=0.005)
 
 
-def test_nearly_nearest_station(spark, awkward_folder):
+def test_nearly_nearest_station(spark, folder):
     def positions(statement):
-        table = run_sql(statement, awkward_folder).to_pandas().dropna()
+        table = run_sql(statement, folder).to_pandas().dropna()
         return {key: at for key, *at in table.itertuples(index=False)}
 
     sections = positions("SELECT seccion_censal, latitud, longitud FROM census_sections")
     stations = positions("SELECT station_id, lat, lon FROM rain_stations")
-    found = drought.approx_nearest_station(spark, awkward_folder)
+    found = drought.approx_nearest_station(spark, folder)
     found = by_key(found, "seccion_censal", "station_id", "distancia_km")
     assert found.keys() == sections.keys()
     for section, (station, km) in found.items():
@@ -110,6 +110,15 @@ def test_gaps_are_filled_and_measured_scores_kept(spark, awkward_folder, tmp_pat
     assert {int(row["town_id"]): row["source"] for row in written} == filled["source"].to_dict()
 
 
+def test_estimates_do_not_depend_on_how_the_input_is_arranged(spark):
+    towns = jobs.measured_towns(Inputs(spark, data_folder("sf0.01")))
+    first, second = (
+        by_key(gap_fill.fill_gaps(arranged), "town_id", "no_potabilidad")
+        for arranged in (towns, towns.repartition(5, "lat"))
+    )
+    assert first == pytest.approx(second)
+
+
 @pytest.mark.parametrize(
     ("towns", "expected"),
     [
@@ -123,11 +132,24 @@ def test_filling_with_little_or_nothing_to_train_on(spark, towns, expected):
     assert by_key(filled, "town_id", "no_potabilidad", "source") == expected
 
 
-def test_the_forest_beats_the_mean_on_held_out_towns(spark, folder, tmp_path):
-    folds = jobs.validate_model(Inputs(spark, folder), str(tmp_path)).toPandas().set_index("fold")
+def test_the_forest_beats_the_mean_on_held_out_towns(spark):
+    folds = gap_fill_queries.gap_fill_metrics(spark, data_folder("sf0.01")).toPandas()
     assert (folds["towns"] * folds["rmse"] ** 2).sum() < (
         0.95 * (folds["towns"] * folds["baseline_rmse"] ** 2).sum()
     )
+
+
+def test_a_fold_never_sees_its_own_scores(spark):
+    towns = [(number, 40.0 + number, -3.0, 10.0 * (number % 2)) for number in range(-3, 9)]
+    predictions = gap_fill.held_out_predictions(frame(spark, MEASURED, towns), folds=2)
+    assert sorted(gap_fill.fold_metrics(predictions).collect()) == [
+        (fold, 6, 0.0, 10.0, 10.0, None) for fold in (0, 1)
+    ]
+
+
+def test_the_metrics_follow_from_the_written_predictions(spark, awkward_folder, tmp_path):
+    folds = jobs.validate_model(Inputs(spark, awkward_folder), str(tmp_path))
+    folds = folds.toPandas().set_index("fold")
     written = pd.DataFrame(csv_rows(tmp_path / "held_out_predictions.csv")).astype(float)
     assert (written["fold"] == written["town_id"] % 5).all() and len(folds) == 5
     for fold, held in written.groupby("fold"):

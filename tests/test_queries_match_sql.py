@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from siterank.queries.catalog import ready_made
+from tests import awkward
 from tests.support import assert_same_rows, data_folder, plan_of, run_sql
 
 QUERIES = ready_made()
@@ -16,14 +17,31 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), f"{name.upper()}_SQL", None))
 }
+# Between them, these queries go through nearly all of the library.
+FAR_REACHING = ("rank_sites_from_raw", "describe_indicators", "launch_corridors")
 # Operators that compare all pairs of rows or leave the JVM.
 UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
+def assert_matches_sql(spark, name, folder):
+    assert_same_rows(QUERIES[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_shared_tables(spark, name):
-    folder = data_folder("sf0.01")
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder))
+    assert_matches_sql(spark, name, data_folder("sf0.01"))
+
+
+@pytest.mark.parametrize("name", FAR_REACHING)
+def test_on_the_paths_for_huge_tables(spark, name, awkward_folder, at_scale):
+    assert_matches_sql(spark, name, awkward_folder)
+
+
+@pytest.mark.parametrize("name", FAR_REACHING)
+def test_on_empty_tables(spark, name, tmp_path):
+    for table in awkward.TABLES:
+        awkward.write_table(tmp_path, table, [])
+    assert_matches_sql(spark, name, str(tmp_path))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
