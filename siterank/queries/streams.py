@@ -6,21 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siterank.plans.geocoding import uncached_names
 from siterank.queries.delivery import as_cache, as_stream
+from siterank.runtime.session import shuffle_partitions
 from siterank.runtime.workspace import scratch_folder
 from siterank.sources.inputs import Inputs
-from siterank.sources.schemas import GAZETTEER, LAB_READINGS, PARAMETER_LIMITS, RESERVOIR_LEVELS
+from siterank.sources.schemas import (
+    GAZETTEER,
+    LAB_READINGS,
+    PARAMETER_LIMITS,
+    RESERVOIR_LEVELS,
+    Table,
+)
 from siterank.streaming import lab, levels
+from siterank.streaming.base import StreamJob
 
 
-def _over_lab_export(job: type[lab.LabStream], spark: SparkSession, folder: str) -> DataFrame:
+def _replay(job: StreamJob, folder: str, export: Table) -> DataFrame:
+    # Every partition of the state is saved after every batch, so one per core is enough.
+    partitions = min(shuffle_partitions(job.spark), job.spark.sparkContext.defaultParallelism)
+    return job.catch_up(as_stream(job.spark, folder, export), partitions)
+
+
+def _over_lab_export(kind: type[lab.LabStream], spark: SparkSession, folder: str) -> DataFrame:
     limits = Inputs(spark, folder).read(PARAMETER_LIMITS)
-    lines = as_stream(spark, folder, LAB_READINGS)
-    return job(limits, scratch_folder(spark, "stream")).catch_up(lines)
+    return _replay(kind(limits, scratch_folder(spark, "stream")), folder, LAB_READINGS)
 
 
-def _over_levels(job: type[levels.LevelStream], spark: SparkSession, folder: str) -> DataFrame:
-    lines = as_stream(spark, folder, RESERVOIR_LEVELS)
-    return job(spark, scratch_folder(spark, "stream")).catch_up(lines)
+def _over_levels(kind: type[levels.LevelStream], spark: SparkSession, folder: str) -> DataFrame:
+    return _replay(kind(spark, scratch_folder(spark, "stream")), folder, RESERVOIR_LEVELS)
 
 
 def stream_limit_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,4 +70,4 @@ def stream_geocode_reservoirs(spark: SparkSession, folder: str) -> DataFrame:
     gazetteer, cache = Inputs(spark, folder).read(GAZETTEER), as_cache(spark, folder)
     job = levels.ReservoirGeocoder(gazetteer, scratch_folder(spark, "stream"), cache)
     at_start = job.result()
-    return uncached_names(job.catch_up(as_stream(spark, folder, RESERVOIR_LEVELS)), at_start)
+    return uncached_names(_replay(job, folder, RESERVOIR_LEVELS), at_start)

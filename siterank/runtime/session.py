@@ -31,16 +31,19 @@ def build_session(
 
 
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings on which the session is silent."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

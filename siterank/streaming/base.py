@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siterank.runtime.files import child
-from siterank.runtime.session import defaults
+from siterank.runtime.session import configured
 from siterank.sources.keyed_table import KeyedTable
 
-# State never expires here, so it belongs on the executors' disks rather than on their heaps.
+# State never expires here, so unless the session says otherwise it is kept off the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,20 +32,32 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = str(folder)
 
-    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process a stream of raw lines at an interval such as ``10 minutes``.
+    def start(
+        self, lines: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start processing a stream of raw lines.
 
-        Without an interval, the query stops once it has processed the files that are there now.
+        Args:
+            lines: The export as a streaming DataFrame.
+            every: An interval such as ``10 minutes``. Without one, the query stops once it has
+                processed the files that are there now.
+            partitions: Over how many tasks to keep the state, if not the session's shuffle
+                partitions. Spark fixes this number when a folder is first used.
         """
+        settings = {
+            name: self.spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()
+        }
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = partitions
         writer = self._writer(lines).option("checkpointLocation", child(self.folder, "progress"))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # A query keeps the settings that were in force when it started.
-        with defaults(self.spark, _STATE_ON_DISK):
+        with configured(self.spark, settings):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, lines: DataFrame) -> DataFrame:
+    def catch_up(self, lines: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process the files that have arrived so far and return the result."""
-        self.start(lines).awaitTermination()
+        self.start(lines, partitions=partitions).awaitTermination()
         return self.result()
 
     @abstractmethod

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from siterank.runtime.session import configured
 from tests import awkward
-from tests.support import configured, local_session
+from tests.support import local_session
 
 
 @pytest.fixture(scope="session")

@@ -85,19 +85,6 @@ def file_contents(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Run a block with other session settings."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping(owner: object, name: str, after: bool = False) -> Iterator[None]:
     """Stop the block as a crash would, just before or just after its call of a function."""

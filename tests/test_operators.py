@@ -16,7 +16,8 @@ from siterank.operators.dedupe import first_rows, last_rows
 from siterank.operators.filters import computed_once
 from siterank.operators.joins import balanced_join, measure
 from siterank.operators.quantiles import Distribution
-from tests.support import by_key, configured, frame, plan_of
+from siterank.runtime.session import configured
+from tests.support import by_key, frame, plan_of
 
 
 def numbered(spark, values):

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from siterank.runtime.session import configured
 from siterank.sources import schemas
 from siterank.sources.delimited import read_csv, write_csv, write_export
 from siterank.sources.inputs import Inputs
@@ -14,7 +15,7 @@ from siterank.sources.legal_limits import spanish_limits
 from siterank.sources.lookup_cache import LookupCache
 from siterank.sources.schemas import RESERVOIR_LEVELS, RESERVOIR_POINTS, TOWN_DROUGHT, Table
 from tests.awkward import write_table
-from tests.support import by_key, configured, frame
+from tests.support import by_key, frame
 
 TROUBLE = ' \t\r\n,;"\'\\#\xa0ñNA0'
 few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)

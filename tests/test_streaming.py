@@ -90,6 +90,15 @@ def test_a_name_is_cached_once_however_often_it_arrives(spark, awkward_folder, t
     assert len(csv_rows(tmp_path / "cache")) == len(expected)
 
 
+def test_state_partitions_are_chosen_without_changing_the_session(spark, awkward_folder, tmp_path):
+    arrivals = Arrivals(spark, RESERVOIR_LEVELS, awkward_folder, tmp_path)
+    arrivals.deliver()
+    settings = spark.conf.getAll
+    levels.LatestLevels(spark, tmp_path / "job").catch_up(arrivals.stream, partitions=3)
+    assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == 3
+    assert spark.conf.getAll == settings
+
+
 def test_a_folder_refuses_other_parameters(spark, awkward_folder, tmp_path, limits):
     arrivals = Arrivals(spark, LAB_READINGS, awkward_folder, tmp_path)
     lab.SampleCompliance(limits, tmp_path / "job").start(arrivals.stream).awaitTermination()
