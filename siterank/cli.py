@@ -132,7 +132,6 @@ def _rank_from_raw(inputs: Inputs, args: Namespace) -> None:
 def _stream(inputs: Inputs, args: Namespace) -> None:
     """Keep a result current from the files that arrive in an export's folder."""
     export = schemas.LAB_READINGS if args.job in _LAB_STREAMS else schemas.RESERVOIR_LEVELS
-    inputs.require(export)
     if args.job in _LAB_STREAMS:
         job = _LAB_STREAMS[args.job](*inputs.read_all(schemas.PARAMETER_LIMITS), args.output)
     elif args.job in _LEVEL_STREAMS:

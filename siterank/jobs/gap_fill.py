@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siterank.jobs.ranking import score
 from siterank.plans import gap_fill
-from siterank.plans.ranking import PLACE
+from siterank.plans.ranking import PLACE, score_sections
 from siterank.runtime.concurrency import concurrently
 from siterank.runtime.files import child
 from siterank.runtime.workspace import checkpoint
@@ -56,11 +55,11 @@ def rank_with_predictions(
     gap_model: GapFillModel = GapFillModel(),
 ) -> FilledRanking:
     """Rank every section, predicting its water quality where none was measured."""
-    inputs.require(*RANKING_INPUTS, TOWNS)
+    sections, indicators, drought, regions, towns = inputs.read_all(*RANKING_INPUTS, TOWNS)
     scored, filled = concurrently(
         inputs.spark,
-        lambda: score(inputs, model),
-        lambda: gap_fill.fill_gaps(measured_towns(inputs), gap_model),
+        lambda: score_sections(sections, indicators, drought, regions, model),
+        lambda: gap_fill.fill_gaps(gap_fill.measured_towns(towns, indicators), gap_model),
     )
     ranked = gap_fill.rank_with_estimates(scored, filled, model)
     predicted = ranked.where((F.col(PLACE) <= top_n) & F.col("predicted")).count()

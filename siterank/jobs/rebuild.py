@@ -37,7 +37,7 @@ def rebuild_town_tables(
     Machine yield is carried over from the earlier ``town_indicators``. New reservoir names are
     saved to ``cache`` before they are used, so a rerun repeats no lookup.
     """
-    inputs.require(*RAW_INPUTS)
+    inputs.check(*RAW_INPUTS)
     earlier, rebuilt = inputs.path(TOWN_INDICATORS), TOWN_INDICATORS.csv_in(output)
     if files.matching(inputs.spark, earlier) == files.matching(inputs.spark, rebuilt):
         raise ValueError(f"The output would replace the input {earlier}; choose another folder")
@@ -91,7 +91,7 @@ def rank_from_raw(
     Every stage replaces its own outputs and the cache only grows, so after a stop at any stage the
     job is simply started again.
     """
-    inputs.require(*RAW_INPUTS, schemas.CENSUS_SECTIONS, schemas.REGION_INDICATORS)
+    inputs.check(*RAW_INPUTS, schemas.CENSUS_SECTIONS, schemas.REGION_INDICATORS)
     rebuild_town_tables(inputs, output, cache, quality_model, drought_model)
     rebuilt = {table.name: table.csv_in(output) for table in (TOWN_INDICATORS, TOWN_DROUGHT)}
     return rank_sites(inputs.with_paths(**rebuilt), output, top_n, model)

@@ -7,7 +7,7 @@ reading each file in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siterank.operators.joins import balanced_join
@@ -28,8 +28,10 @@ _STRICT_READING = {
     # A parser that skips unused columns would not notice a line with too many or too few.
     "columnPruning": False,
     # Naming a null marker that text never holds keeps a quoted empty string from becoming null.
-    "nullValue": "￿",
+    "nullValue": "\uffff",
 }
+# Some tools write 7 as 7.0 once a column has gaps, so whole numbers are first read as decimals.
+_WHOLE, _DECIMAL = ("int", "bigint"), "decimal(30,9)"
 
 
 def reader_options(table: Table, multiline: bool) -> dict:
@@ -49,19 +51,32 @@ def read_csv(spark: SparkSession, path: str, table: Table, multiline: bool = Fal
     Where the table has a ``line_no`` that the files do not carry, lines are numbered from 1 in
     the order they stand in, taking the files in the order of their names.
     """
+    layout = file_layout(spark, path, table, multiline)
     reader = spark.read.options(**reader_options(table, multiline))
-    header = reader.csv(str(path)).columns
     if table.raw_export:
-        layout = _layout_by_position(header, table, path)
+        rows = reader.schema(as_ddl(layout)).csv(str(path))
     else:
-        layout = _layout_by_name(header, table, path)
-        reader = reader.option("enforceSchema", False)
-    rows = reader.schema(as_ddl(layout)).csv(str(path))
+        lenient = {name: _DECIMAL if kind in _WHOLE else kind for name, kind in layout.items()}
+        rows = reader.schema(as_ddl(lenient)).csv(str(path), enforceSchema=False)
+        whole = {name: _as_whole(name, kind) for name, kind in layout.items() if kind in _WHOLE}
+        rows = rows.withColumns(whole)
     if LINE_NO in table.columns and LINE_NO not in layout:
         rows = _number_lines(rows)
     return rows if table.open_ended else rows.select(*[f"`{name}`" for name in table.columns])
 
 
+def _as_whole(name: str, kind: str) -> Column:
+    number = F.col(name)
+    complaint = F.raise_error(F.concat(F.lit(f"{name} must be a whole number, not "), number))
+    return F.when(number % 1 != 0, complaint).otherwise(number.cast(kind))
+
+
+def file_layout(spark: SparkSession, path: str, table: Table, multiline: bool) -> dict[str, str]:
+    """The names and types of the files' columns, after checking one header against the table."""
+    header = spark.read.options(**reader_options(table, multiline)).csv(str(path)).columns
+    return (_layout_by_position if table.raw_export else _layout_by_name)(header, table, path)
+
+
 def _layout_by_position(header: list[str], table: Table, path: str) -> dict[str, str]:
     expected = len(table.fields)
     if len(header) == expected:

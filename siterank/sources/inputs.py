@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -40,44 +40,71 @@ class Inputs:
         parquet = table.parquet_in(self.folder)
         return parquet if files.exists(self.spark, parquet) else table.csv_in(self.folder)
 
-    def require(self, *tables: Table) -> None:
-        """Raise one error that lists every missing table."""
-        missing = [path for path in map(self.path, tables) if not files.exists(self.spark, path)]
-        if missing:
-            raise FileNotFoundError(f"These inputs are missing: {', '.join(missing)}")
+    def check(self, *tables: Table) -> None:
+        """Make sure that the tables exist and have their columns, without reading their rows."""
 
-    def read(self, table: Table) -> DataFrame:
-        """One table with its declared columns and types. A missing column is an error."""
-        path = self.path(table)
-        if not path.endswith(".parquet"):
-            return delimited.read_csv(self.spark, path, table, self.multiline)
-        rows = self.spark.read.parquet(path)
-        stored = {name.lower(): kind for name, kind in rows.dtypes}
-        missing = [name for name in table.columns if name.lower() not in stored]
-        if missing:
-            raise ValueError(f"{path} lacks these columns of {table.name}: {missing}")
-        # Parquet can hold a map where CSV needs its text, and then the map is kept.
-        declared = [
-            f"`{name}`" if stored[name.lower()].startswith("map") else f"`{name}`::{kind} `{name}`"
-            for name, kind in table.columns.items()
-        ]
-        others = [f"`{name}`" for name in stored if table.open_ended and name not in table.columns]
-        return rows.selectExpr(*declared, *others)
+        def check_columns(table: Table, path: str) -> None:
+            if _is_parquet(path):
+                _read_parquet(self.spark, path, table)
+            else:
+                delimited.file_layout(self.spark, path, table, self.multiline)
+
+        self._for_each(check_columns, tables)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
-        """Several tables, after checking that none is missing."""
-        self.require(*tables)
-        return concurrently(self.spark, *[partial(self.read, table) for table in tables])
+        """The tables with their declared columns and types."""
+
+        def read(table: Table, path: str) -> DataFrame:
+            if _is_parquet(path):
+                return _read_parquet(self.spark, path, table)
+            return delimited.read_csv(self.spark, path, table, self.multiline)
+
+        return self._for_each(read, tables)
+
+    def read(self, table: Table) -> DataFrame:
+        """One table with its declared columns and types."""
+        return self.read_all(table)[0]
 
     def stream(self, export: Table, files_per_batch: int | None = None) -> DataFrame:
         """A raw export as a stream of the files that arrive in its folder.
 
         The files must carry ``line_no``, because they may arrive in any order.
         """
-        path, reader = self.path(export), self.spark.readStream
+        (path,), reader = self._existing([export]), self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if path.endswith(".parquet"):
+        if _is_parquet(path):
             return reader.schema(export.ddl).parquet(path)
         reader = reader.options(**delimited.reader_options(export, self.multiline))
         return reader.schema(as_ddl(delimited.numbered_layout(export))).csv(path)
+
+    def _existing(self, tables: Sequence[Table]) -> list[str]:
+        """The tables' paths, or one error that lists every missing one."""
+        paths = [self.path(table) for table in tables]
+        missing = [path for path in paths if not files.exists(self.spark, path)]
+        if missing:
+            raise FileNotFoundError(f"These inputs are missing: {', '.join(missing)}")
+        return paths
+
+    def _for_each(self, action: Callable[[Table, str], object], tables: Sequence[Table]) -> list:
+        found = zip(tables, self._existing(tables))
+        return concurrently(self.spark, *[partial(action, table, path) for table, path in found])
+
+
+def _is_parquet(path: str) -> bool:
+    return path.endswith(".parquet")
+
+
+def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    rows = spark.read.parquet(path)
+    stored = {name.lower(): kind for name, kind in rows.dtypes}
+    missing = [name for name in table.columns if name.lower() not in stored]
+    if missing:
+        raise ValueError(f"{path} lacks these columns of {table.name}: {missing}")
+    # Parquet can hold a map where CSV needs its text, and then the map is kept.
+    declared = [
+        f"`{name}`" if stored[name.lower()].startswith("map") else f"`{name}`::{kind} AS `{name}`"
+        for name, kind in table.columns.items()
+    ]
+    others = [f"`{name}`" for name in stored if table.open_ended and name not in table.columns]
+    return rows.selectExpr(*declared, *others)

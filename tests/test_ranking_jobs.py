@@ -83,6 +83,15 @@ def test_the_whole_chain_checks_all_inputs_before_any_stage(inputs, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_the_whole_chain_checks_the_columns_of_its_last_input_first(inputs, tmp_path):
+    regions = tmp_path / "regions.csv"
+    regions.write_text("codauto,ccaa\n")
+    broken = inputs.with_paths(region_indicators=str(regions))
+    with pytest.raises(ValueError, match="estres_hidrico"):
+        rebuild.rank_from_raw(broken, str(tmp_path / "out"), str(tmp_path / "cache"))
+    assert list(tmp_path.iterdir()) == [regions]
+
+
 def test_a_rebuild_refuses_to_replace_its_own_input(inputs, tmp_path):
     earlier = tmp_path / "town_indicators.csv"
     earlier.write_text("cpro,cmun,generacion_norm,no_potabilidad\n")

@@ -66,6 +66,14 @@ class TestTables:
         rows = Inputs(spark, str(tmp_path)).read(TOWN_DROUGHT)
         assert sorted(rows.collect()) == [(1, 8, 3, 0.5), (2, 8, 3, None)]
 
+    def test_codes_may_be_written_as_floats_but_must_be_whole(self, spark, tmp_path):
+        path = tmp_path / "town_drought.csv"
+        path.write_text(f"line_no,cpro,cmun,puntuacion_sequia\n{2**62 + 1},8.0,,1\n")
+        assert read_csv(spark, path, TOWN_DROUGHT).collect() == [(2**62 + 1, 8, None, 1.0)]
+        path.write_text("line_no,cpro,cmun,puntuacion_sequia\n1,8.5,,1\n")
+        with pytest.raises(Exception, match="cpro must be a whole number"):
+            read_csv(spark, path, TOWN_DROUGHT).collect()
+
     def test_a_missing_column_is_named(self, spark, tmp_path):
         (tmp_path / "town_drought.csv").write_text("cpro,cmun\n1,2\n")
         with pytest.raises(ValueError, match="puntuacion_sequia"):
