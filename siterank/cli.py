@@ -170,6 +170,14 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _table_path(text: str) -> tuple[str, str]:
+    name, path = _assignment(text)
+    tables = (*schemas.ALL_INPUTS, schemas.PUBLISHED_RANKING, schemas.PUBLISHED_TOP)
+    if name not in [table.name for table in tables]:
+        raise argparse.ArgumentTypeError(f"there is no table {name}")
+    return name, path
+
+
 def _zone(text: str) -> Zone:
     name, box = _assignment(text)
     south, north, west, east = map(float, box.split(","))
@@ -180,7 +188,7 @@ def _input_options(parser: ArgumentParser) -> None:
     parser.add_argument("--input", default=".", help="folder of <table>.csv or <table>.parquet")
     parser.add_argument(
         "--table",
-        type=_assignment,
+        type=_table_path,
         action="append",
         default=[],
         metavar="NAME=PATH",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siterank.functions.geo import is_located
 from siterank.plans import geocoding
-from siterank.runtime.workspace import checkpoint_with
+from siterank.runtime.workspace import checkpoint, checkpoint_with
 from siterank.settings import PLACE_LOOKUP, RESERVOIR_LOOKUP, LookupStyle
 from siterank.sources.inputs import Inputs
 from siterank.sources.lookup_cache import LookupCache
@@ -50,23 +50,37 @@ def geocode(
 def extend_cache(
     cache: LookupCache, names: DataFrame, gazetteer: DataFrame, style: LookupStyle
 ) -> Geocoded:
-    """Look up the distinct names that the cache lacks and save them, failures included."""
-    saved = cache.read()
-    resolved = geocoding.resolve_names(geocoding.uncached_names(names, saved), gazetteer, style)
+    """Run :func:`look_up_missing` and report on the whole cache as it then stands."""
+    before = cache.read()
+    added = look_up_missing(cache, names, gazetteer, style)
     is_new = F.col("is_new")
     rows, counts = checkpoint_with(
-        geocoding.extended_cache(saved, resolved),
+        geocoding.extended_cache(before, added),
         new=F.count_if(is_new),
         cached=F.count_if(~is_new),
         total=F.count("*"),
         unresolved=F.count_if(F.col("lat").isNull()),
     )
-    if counts["new"]:
-        cache.save(rows.where(is_new))
     log.info("%(total)d names: %(new)d new, %(cached)d cached, %(unresolved)d unresolved", counts)
     return Geocoded(rows, **counts)
 
 
+def look_up_missing(
+    cache: LookupCache, names: DataFrame, gazetteer: DataFrame, style: LookupStyle
+) -> DataFrame:
+    """Look up the distinct names that the cache lacks; save and return them, failures included.
+
+    If no name is new, the gazetteer is not read and nothing is written.
+    """
+    saved = cache.read()
+    missing, seen = checkpoint_with(geocoding.uncached_names(names, saved), count=F.count("*"))
+    if not seen["count"]:
+        return saved.limit(0)
+    found = checkpoint(geocoding.resolve_names(missing, gazetteer, style).select(*saved.columns))
+    cache.save(found)
+    return found
+
+
 def retry_failed(inputs: Inputs, cache: str, reservoirs: bool = True) -> DataFrame:
     """Try the cache's failed names against today's gazetteer and save those that now resolve.
 

@@ -38,12 +38,15 @@ def as_cache(spark: SparkSession, folder: str) -> str:
 
 
 def as_stream(spark: SparkSession, folder: str, export: Table) -> DataFrame:
-    """All lines of a raw export, replayed as a stream of files in several batches."""
-    lines, target = Inputs(spark, folder).read(export), scratch_folder(spark, "arrivals")
-    writer = lines.write.option("maxRecordsPerFile", _file_lines(lines, _BATCHES))
-    writer.parquet(export.parquet_in(target))
-    arrivals = Inputs(spark, target)
-    return arrivals.stream(export, math.ceil(len(arrivals.read(export).inputFiles()) / _BATCHES))
+    """All lines of a raw export as a stream of its files, split up first if they are too few."""
+    arrivals = Inputs(spark, folder)
+    lines = arrivals.read(export)
+    if len(lines.inputFiles()) < _BATCHES:
+        arrivals = Inputs(spark, scratch_folder(spark, "arrivals"))
+        writer = lines.write.option("maxRecordsPerFile", _file_lines(lines, _BATCHES))
+        writer.parquet(export.parquet_in(arrivals.folder), compression="zstd")
+        lines = arrivals.read(export)
+    return arrivals.stream(export, math.ceil(len(lines.inputFiles()) / _BATCHES))
 
 
 def _file_lines(lines: DataFrame, batches: int = 1) -> int:

@@ -27,7 +27,7 @@ class KeyedTable:
 
     Attributes:
         fold_every: After this many upserts the table is written out whole, which bounds what a
-            reader has to merge. Older folders are not read again and may be expired.
+            reader has to merge. Older folders may be expired once a later version follows.
         until: Versions from this one onward are not read.
     """
 

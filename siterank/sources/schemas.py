@@ -147,3 +147,4 @@ PUBLISHED_TOP = Table("top", PUBLISHED_RANKING.columns)
 RANKING_INPUTS = (CENSUS_SECTIONS, TOWN_INDICATORS, TOWN_DROUGHT, REGION_INDICATORS)
 QUALITY_INPUTS = (LAB_READINGS, PARAMETER_LIMITS)
 DROUGHT_INPUTS = (RAIN_STATIONS, RESERVOIR_POINTS, RESERVOIR_LEVELS)
+ALL_INPUTS = (*RANKING_INPUTS, *QUALITY_INPUTS, *DROUGHT_INPUTS, SAMPLE_ARCHIVE, GAZETTEER, TOWNS)

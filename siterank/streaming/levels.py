@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from siterank.jobs.geocoding import extend_cache
+from siterank.jobs.geocoding import look_up_missing
 from siterank.operators.dedupe import last_rows
 from siterank.plans import geocoding, reservoirs
 from siterank.plans.reservoirs import RESERVOIR, VOLUMES
@@ -83,4 +83,4 @@ class ReservoirGeocoder(StreamJob):
 
     def _geocode(self, lines: DataFrame, _batch: int) -> None:
         names = geocoding.distinct_names(lines, RESERVOIR)
-        extend_cache(self.cache, names, self.gazetteer, RESERVOIR_LOOKUP)
+        look_up_missing(self.cache, names, self.gazetteer, RESERVOIR_LOOKUP)

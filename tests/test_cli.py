@@ -68,10 +68,11 @@ def test_query(run, capsys):
     [
         ("rank --output OUT --weight ccaa_norm=0.9", "must sum to 1"),
         ("rank --output OUT --table town_drought=OUT/none.csv", "none.csv"),
+        ("rank --output OUT --table town_draught=OUT/none.csv", "no table town_draught"),
         ("stream geocode-reservoirs --output OUT", "--cache"),
     ],
 )
 def test_mistakes_end_with_a_message(run, capsys, line, complaint):
     with pytest.raises(SystemExit) as ended:
         run(line)
-    assert ended.value.code == 1 and complaint in capsys.readouterr().err
+    assert ended.value.code != 0 and complaint in capsys.readouterr().err

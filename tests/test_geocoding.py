@@ -67,6 +67,12 @@ def test_only_new_names_are_looked_up_and_a_second_run_writes_nothing(inputs, ca
     assert file_contents(cache.folder) == before
 
 
+def test_the_gazetteer_is_not_read_when_every_name_is_cached(spark, inputs, cache):
+    unreadable = inputs.read(GAZETTEER).where("raise_error('looked up') IS NULL")
+    names = frame(spark, "nombre string", [("Failed",), ("Known",)])
+    assert jobs.extend_cache(cache, names, unreadable, RESERVOIR_LOOKUP).new == 0
+
+
 def test_a_cache_is_built_from_nothing(spark, inputs, tmp_path):
     folder = tmp_path / "not" / "there"
     jobs.geocode(inputs, NAMES, "label", str(folder))

@@ -7,8 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from siterank.queries import streams_sql
+from siterank.queries import streams, streams_sql
 from siterank.queries.geocoding_sql import RESOLVE_WITH_PREFIXES_SQL
+from siterank.runtime.workspace import shared_folder
 from siterank.sources.inputs import Inputs
 from siterank.sources.keyed_table import KeyedTable
 from siterank.sources.lookup_cache import LookupCache
@@ -90,6 +91,16 @@ def test_a_name_is_cached_once_however_often_it_arrives(spark, awkward_folder, t
     assert len(csv_rows(tmp_path / "cache")) == len(expected)
 
 
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, awkward_folder, tmp_path):
+    lines = Inputs(spark, awkward_folder).read(RESERVOIR_LEVELS)
+    lines.repartition(5).write.parquet(RESERVOIR_LEVELS.parquet_in(tmp_path))
+    shared = Path(shared_folder(spark))
+    copies = set(shared.glob("arrivals-*"))
+    expected = run_sql(streams_sql.STREAM_LATEST_LEVELS_SQL, awkward_folder)
+    assert_same_rows(streams.stream_latest_levels(spark, str(tmp_path)).toArrow(), expected)
+    assert set(shared.glob("arrivals-*")) == copies
+
+
 def test_state_partitions_are_chosen_without_changing_the_session(spark, awkward_folder, tmp_path):
     arrivals = Arrivals(spark, RESERVOIR_LEVELS, awkward_folder, tmp_path)
     arrivals.deliver()
