@@ -172,8 +172,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _table_path(text: str) -> tuple[str, str]:
     name, path = _assignment(text)
-    tables = (*schemas.ALL_INPUTS, schemas.PUBLISHED_RANKING, schemas.PUBLISHED_TOP)
-    if name not in [table.name for table in tables]:
+    if name not in [table.name for table in schemas.ALL_INPUTS]:
         raise argparse.ArgumentTypeError(f"there is no table {name}")
     return name, path
 
@@ -184,8 +183,12 @@ def _zone(text: str) -> Zone:
     return Zone(name, lat=(south, north), lon=(west, east))
 
 
-def _input_options(parser: ArgumentParser) -> None:
+def _input_option(parser: ArgumentParser) -> None:
     parser.add_argument("--input", default=".", help="folder of <table>.csv or <table>.parquet")
+
+
+def _table_options(parser: ArgumentParser) -> None:
+    _input_option(parser)
     parser.add_argument(
         "--table",
         type=_table_path,
@@ -267,45 +270,45 @@ def _stream_options(parser: ArgumentParser) -> None:
 
 
 def _query_options(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=sorted(ready_made()), metavar="NAME", help="%(choices)s")
+    queries = ready_made()
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
+    parser.add_argument("name", choices=list(queries), metavar="NAME", help="one of those below")
     parser.add_argument("--output", help="a new folder for the result")
 
 
+_FILES = (_table_options, _output_option)
+_RANKING = (_top_option, _weight_option)
+# Each command's function, followed by the options that it takes.
 _COMMANDS: dict[str, tuple[Callable, ...]] = {
-    "rank": (_rank, _output_option, _top_option, _weight_option),
-    "top": (_top, _output_option, _top_option, _weight_option),
-    "audit": (_audit, _output_option, _weight_option),
-    "revise": (_revise, _output_option, _top_option, _weight_option),
-    "quality": (_quality, _output_option),
+    "rank": (_rank, *_FILES, *_RANKING),
+    "top": (_top, *_FILES, *_RANKING),
+    "audit": (_audit, _input_option, _output_option, _weight_option),
+    "revise": (_revise, *_FILES, *_RANKING),
+    "quality": (_quality, *_FILES),
     "limits": (_limits, _output_option),
-    "screen-export": (_screen_export, _output_option),
-    "screen-archive": (_screen_archive, _output_option),
-    "merge-history": (_merge_history, _output_option),
-    "drought": (_drought, _output_option, _drought_options),
-    "geocode": (_geocode, _name_options, _cache_option, _reservoir_switch),
-    "retry-lookups": (_retry_lookups, _cache_option, _reservoir_switch),
-    "fill-gaps": (_fill_gaps, _output_option),
-    "validate-gap-fill": (_validate_gap_fill, _output_option),
-    "rebuild": (_rebuild, _output_option, _cache_option, _drought_options),
-    "rank-from-raw": (
-        _rank_from_raw,
-        _output_option,
-        _cache_option,
-        _top_option,
-        _weight_option,
-        _drought_options,
-    ),
-    "stream": (_stream, _stream_options, _output_option),
-    "query": (_query, _query_options),
+    "screen-export": (_screen_export, *_FILES),
+    "screen-archive": (_screen_archive, *_FILES),
+    "merge-history": (_merge_history, *_FILES),
+    "drought": (_drought, *_FILES, _drought_options),
+    "geocode": (_geocode, _table_options, _name_options, _cache_option, _reservoir_switch),
+    "retry-lookups": (_retry_lookups, _table_options, _cache_option, _reservoir_switch),
+    "fill-gaps": (_fill_gaps, *_FILES),
+    "validate-gap-fill": (_validate_gap_fill, *_FILES),
+    "rebuild": (_rebuild, *_FILES, _cache_option, _drought_options),
+    "rank-from-raw": (_rank_from_raw, *_FILES, _cache_option, *_RANKING, _drought_options),
+    "stream": (_stream, _stream_options, *_FILES),
+    "query": (_query, _input_option, _query_options),
 }
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="siterank", description=__doc__)
+    parser.set_defaults(input=".", table=[], multiline=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, *options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for add_to in (_input_options, *options):
+        for add_to in options:
             add_to(command)
     return parser

@@ -15,10 +15,13 @@ from siterank.operators.ordering import running_total
 from siterank.runtime.workspace import checkpoint
 from siterank.sources.schemas import LINE_NO, Table, as_ddl
 
+# A code point that Unicode keeps out of text. Naming it switches off a marker of the CSV parser.
+_NEVER = "\uffff"
 _TABLE_FORM = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": _NEVER,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -27,8 +30,8 @@ _STRICT_READING = {
     "mode": "FAILFAST",
     # A parser that skips unused columns would not notice a line with too many or too few.
     "columnPruning": False,
-    # Naming a null marker that text never holds keeps a quoted empty string from becoming null.
-    "nullValue": "\uffff",
+    # Only a bare empty field is null; a quoted one is the empty string.
+    "nullValue": _NEVER,
 }
 # Some tools write 7 as 7.0 once a column has gaps, so whole numbers are first read as decimals.
 _WHOLE, _DECIMAL = ("int", "bigint"), "decimal(30,9)"

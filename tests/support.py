@@ -27,9 +27,9 @@ def data_folder(name: str) -> str:
 
 
 def local_session(checkpoints: Path) -> SparkSession:
-    """A local session in a time zone with daylight saving, to expose any dependence on it."""
+    """A local session that retries tasks, in a time zone with daylight saving."""
     spark = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Madrid",

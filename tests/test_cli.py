@@ -27,7 +27,7 @@ def test_rank(run, tmp_path, caplog):
 
 
 def test_quality_against_the_spanish_limits(run, tmp_path):
-    run("limits --output OUT")
+    main(["limits", "--output", str(tmp_path)])
     run("quality --table parameter_limits=OUT/parameter_limits.csv --output OUT")
     assert csv_rows(tmp_path / "water_quality.csv")
 
@@ -39,6 +39,28 @@ def test_geocode_a_file_of_names(run, tmp_path, caplog):
     assert "2 names: 2 new, 0 cached" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("line", "job"),
+    [
+        ("top --output OUT", "ranking.top_sections"),
+        ("audit --output OUT", "ranking.audit_ranking"),
+        ("revise --output OUT", "revisions.apply_revisions"),
+        ("screen-export --output OUT", "quality.screen_export"),
+        ("screen-archive --output OUT", "quality.screen_archive"),
+        ("merge-history --output OUT", "quality.merge_sample_history"),
+        ("retry-lookups --cache OUT", "geocoding.retry_failed"),
+        ("fill-gaps --output OUT", "gap_fill.fill_quality"),
+        ("validate-gap-fill --output OUT", "gap_fill.validate_model"),
+        ("rebuild --output OUT --cache OUT/cache", "rebuild.rebuild_town_tables"),
+        ("rank-from-raw --output OUT --cache OUT/cache", "rebuild.rank_from_raw"),
+    ],
+)
+def test_the_other_commands_call_their_jobs(run, tmp_path, line, job):
+    with patch(f"siterank.jobs.{job}", autospec=True) as called:
+        run(line)
+    assert str(tmp_path) in called.call_args.args
+
+
 def test_drought_options(run):
     with patch("siterank.jobs.drought.score_drought") as job:
         run("drought --output OUT --radii 10 30 --zone sur=1,2,-4,-3 --escalate --since 2020-01-01")

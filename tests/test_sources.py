@@ -17,7 +17,7 @@ from siterank.sources.schemas import RESERVOIR_LEVELS, RESERVOIR_POINTS, TOWN_DR
 from tests.awkward import write_table
 from tests.support import by_key, frame
 
-TROUBLE = ' \t\r\n,;"\'\\#\xa0ñNA0'
+TROUBLE = ' \0\t\r\n,;"\'\\#\xa0ñNA0'
 few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
 
 
