@@ -36,6 +36,14 @@ def radius_join(
     return sphere.with_distance(_Grid(sites, km, point_id, within).join(points, "inner"))
 
 
+def beyond_radius(
+    points: DataFrame, facilities: DataFrame, km: float, *, point_id: str
+) -> DataFrame:
+    """The located points that are more than ``km`` from every facility."""
+    grid = _Grid(measure(sphere.as_facilities(facilities)), km, point_id, within=())
+    return grid.join(sphere.as_points(points), "left_anti").select(*points.columns)
+
+
 def expanding_radius_join(
     points: DataFrame,
     facilities: DataFrame,

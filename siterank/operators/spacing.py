@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from siterank.functions.geo import EARTH_RADIUS_KM, chord
+from siterank.functions.geo import EARTH_RADIUS_KM, is_located, unit_vector
 from siterank.functions.numeric import constant_array
-from siterank.operators import sphere
+from siterank.operators.radius import beyond_radius
 
 
 def spaced_picks(
@@ -26,40 +26,40 @@ def spaced_picks(
 
     Adds ``pick``, counted from 1, and ``nearest_pick_km`` to the nearest earlier pick.
 
-    Each pick depends on those before it. Rather than scanning once per pick, one scan removes
+    Each pick depends on those before it. Rather than scanning once per pick, one anti join removes
     everything near the picks so far and fetches a ``shortlist`` of the best places left, which
-    settles several picks. Scans repeat until no place in the whole table qualifies, so the length
+    settles several picks. That repeats until no place in the whole table qualifies, so the length
     of the shortlist affects only the speed.
     """
-    candidates = sphere.as_points(places).withColumn("_at", F.array(*sphere.POINT_VECTOR))
     picks: list[dict] = []
-    while len(picks) < n:
-        left = _clear_of(candidates, picks, km).orderBy(*order).limit(shortlist)
-        best = left.select(F.col(place_id).alias("id"), "_at").collect()
-        _pick_from(best, picks, n, km)
-        if len(best) < shortlist:
-            break
 
-    id_type = places.schema[place_id].dataType.simpleString()
-    chosen = constant_array(picks, f"struct<id:{id_type},pick:int,nearest_pick_km:double>")
-    chosen = places.sparkSession.tvf.inline(chosen).withColumnRenamed("id", place_id)
-    return places.join(F.broadcast(chosen), place_id)
+    def picked(fields: str) -> DataFrame:
+        return places.sparkSession.tvf.inline(constant_array(picks, f"struct<{fields}>"))
 
+    vector = F.array(*unit_vector(F.col("lat"), F.col("lon"))).alias("vector")
+    left = places.where(is_located())
+    while True:
+        best = left.orderBy(*order).select(place_id, "lat", "lon", vector).take(shortlist)
+        _pick_from(best, picks, n, km)
+        if len(picks) == n or len(best) < shortlist:
+            break
+        left = beyond_radius(places, picked("lat:double,lon:double"), km, point_id=place_id)
 
-def _clear_of(candidates: DataFrame, picks: list[dict], km: float) -> DataFrame:
-    apart = sphere.length(f"{at} - pick[{axis}]" for axis, at in enumerate(sphere.POINT_VECTOR))
-    taken = constant_array([pick["at"] for pick in picks], "array<double>")
-    is_clear = f"forall(_taken, pick -> {apart} > {chord(km)}D)"
-    return candidates.withColumn("_taken", taken).where(is_clear)
+    id_field = places.schema[place_id].simpleString()
+    return places.join(F.broadcast(picked(f"{id_field},pick:int,nearest_pick_km:double")), place_id)
 
 
 def _pick_from(best: list[Row], picks: list[dict], n: int, km: float) -> None:
     """Extend ``picks`` from a shortlist that is already clear of the picks made so far."""
     cleared = len(picks)
-    for place, at in best:
-        gaps = [math.dist(at, pick["at"]) for pick in picks]
-        if all(gap > chord(km) for gap in gaps[cleared:]):
-            nearest = 2 * EARTH_RADIUS_KM * math.asin(min(*gaps, 2) / 2) if gaps else None
-            picks.append(dict(id=place, at=at, pick=len(picks) + 1, nearest_pick_km=nearest))
-            if len(picks) == n:
-                return
+    for place in best:
+        if len(picks) == n:
+            return
+        gaps = [_arc_km(place["vector"], pick["vector"]) for pick in picks]
+        if all(gap > km for gap in gaps[cleared:]):
+            nearest = min(gaps, default=None)
+            picks.append({**place.asDict(), "pick": len(picks) + 1, "nearest_pick_km": nearest})
+
+
+def _arc_km(a: Sequence[float], b: Sequence[float]) -> float:
+    return 2 * EARTH_RADIUS_KM * math.asin(min(math.dist(a, b) / 2, 1))

@@ -83,6 +83,17 @@ def test_drought_is_scaled_and_filled_over_sections_not_towns(spark):
     }
 
 
+def test_sensitivity_breaks_ties_by_id_and_lets_outsiders_in(spark):
+    model = RankingModel({"renta_hogar_norm": 0.5, "ccaa_norm": 0.5})
+    lopsided = {"renta_hogar_norm": 0.9, "ccaa_norm": 0.0}
+    scored = scored_from(spark, model, a={}, b={}, c={}, z=lopsided)
+    found = scenarios.weight_sensitivity(scored, model, n=2, changes_pct=[50])
+    assert by_key(found, "indicator", "weight", "kept", "best_section", "cut_score") == {
+        "renta_hogar_norm": (0.6, 1, "z", 0.5),
+        "ccaa_norm": (0.6, 2, "a", 0.5),
+    }
+
+
 def test_break_even_needs_an_outsider_to_get_strictly_ahead(spark):
     model = RankingModel({"renta_hogar_norm": 0.5, "sequia_norm": 0.25, "ccaa_norm": 0.25})
     scored = scored_from(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siterank.operators.clusters import connected_components, proximity_clusters, thin_out
 from siterank.operators.nearest import nearest_join
-from siterank.operators.radius import expanding_radius_join, radius_join
+from siterank.operators.radius import beyond_radius, expanding_radius_join, radius_join
 from siterank.operators.spacing import spaced_picks
 from tests.support import by_key, frame, great_circle_km
 
@@ -66,6 +66,12 @@ def test_radius_join(at_any_scale, points, sites, km):
     ]
 
 
+def test_beyond_radius(at_any_scale, points, sites):
+    found = beyond_radius(points, sites.drop("side"), 20.0, point_id="point").collect()
+    expected = [point for point, row in enumerate(DISTANCES) if min(row) > 20]
+    assert sorted(row["point"] for row in found) == expected
+
+
 def test_the_radius_itself_is_included(spark):
     point, site = places(spark, "point", [(40.0, -3.7)]), places(spark, "site", [(40.3, -3.2)])
 
