@@ -61,7 +61,7 @@ def top_sections(
     inputs: Inputs, output: str, top_n: int = TOP_N, model: RankingModel = RankingModel()
 ) -> DataFrame:
     """Write only ``top.csv``, which needs no sort of the whole table, and return its rows."""
-    best = checkpoint(ranking.top(score(inputs, model), top_n))
+    best = ranking.top(score(inputs, model), top_n)
     _write_top(best, output)
     return best
 

@@ -17,6 +17,8 @@ from siterank.runtime.session import broadcast_limit, shuffle_partitions
 from siterank.runtime.workspace import checkpoint_with
 
 FIELD_BYTES = 8
+# A table measured at no more than this is broadcast even if automatic broadcasts are off.
+TINY_BYTES = 8 * 1024
 
 # Keys are counted in hash slots. More slots mean fewer cold keys are copied along with a hot one.
 _SLOTS_PER_TASK = 16
@@ -35,8 +37,8 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the table is within the session's limit for broadcast joins."""
-        return self.size <= broadcast_limit(self.rows.sparkSession)
+        """Whether the table is tiny or within the session's limit for broadcast joins."""
+        return self.size <= max(broadcast_limit(self.rows.sparkSession), TINY_BYTES)
 
     @property
     def for_join(self) -> DataFrame:

@@ -76,8 +76,7 @@ def rank_transform(rows: DataFrame, column: str, name: str, *, row_id: str) -> D
 
 def top_n(rows: DataFrame, order: Sequence[Column | str], n: int, name: str) -> DataFrame:
     """The first ``n`` rows by ``order``, numbered from 1. No task passes on more than ``n``."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).withColumn(name, position.cast("bigint"))
+    return number_rows(rows.orderBy(*order).limit(n), order, name)
 
 
 def top_n_per_group(

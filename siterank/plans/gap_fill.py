@@ -27,6 +27,7 @@ from siterank.sources.schemas import TOWN_CODE
 
 FEATURES = ("lat", "lon", "cluster", "anchor_km")
 _QUALITY = "no_potabilidad_norm"
+# Trees are grown deep enough for about this many training towns in a leaf.
 _TOWNS_PER_LEAF = 100
 
 

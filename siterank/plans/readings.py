@@ -1,7 +1,7 @@
 """Single lab readings: cleaning them, checking them against limits and profiling them.
 
 ``export`` is the raw table of strings, and ``readings`` the typed one from :func:`load_readings`.
-The table of limits is a short rule set, which Spark broadcasts after checking its size.
+``limits`` is a short rule set, which is broadcast once its size has been checked.
 """
 
 from __future__ import annotations

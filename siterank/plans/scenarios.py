@@ -17,7 +17,6 @@ from siterank.operators.ordering import rank_transform, top_n, top_n_per_group
 from siterank.plans import ranking
 from siterank.plans.ranking import PLACE, SCORE, SECTION, best_first, rank_all, with_score
 from siterank.runtime.concurrency import concurrently
-from siterank.runtime.workspace import checkpoint, checkpoint_with
 from siterank.settings import TOP_N, RankingModel
 
 CHANGES_PCT = (-50, -25, -10, 10, 25, 50)
@@ -77,11 +76,12 @@ def weight_sensitivity(
     """
     scenario = ["indicator", "change_pct"]
     competing = scored.where(F.col(SCORE).isNotNull())
-    members, seen = checkpoint_with(ranking.top(competing, n), last_id=F.max(SECTION))
+    members = ranking.top(competing, n)
     scenarios = _scenarios(model, changes_pct)
     floors = dict(_rescored(members, scenarios, model).groupBy("index").min("score").collect())
     floor = constant_array([floors[index] for index in sorted(floors)], "double")[F.col("index")]
-    wins_a_tie = (F.col("score") == floor) & (F.col(SECTION) <= seen["last_id"])
+    (last_id,) = members.agg(F.max(SECTION)).first()
+    wins_a_tie = (F.col("score") == floor) & (F.col(SECTION) <= last_id)
     contenders = (
         _rescored(competing, scenarios, model)
         .where((F.col("score") > floor) | wins_a_tie)
@@ -148,7 +148,7 @@ def weight_break_even(
         return rows.select(SCORE, F.posexplode(F.array(*ends))).toDF("start", "pos", "end")
 
     competing = scored.where(F.col(SCORE).isNotNull())
-    members = checkpoint(ranking.top(competing, n))
+    members = ranking.top(competing, n)
     weaker = Window.partitionBy("pos").orderBy("start", "end")
     lowest_end = F.min("end").over(weaker.rowsBetween(Window.unboundedPreceding, -1))
     exposed = (

@@ -10,7 +10,7 @@ from siterank.plans import audit, ranking, scenarios
 from siterank.plans.ranking import SECTION
 from siterank.plans.readings import load_readings
 from siterank.queries.ranking import scored_sections
-from siterank.runtime.workspace import checkpoint, scratch_folder
+from siterank.runtime.workspace import scratch_folder
 from siterank.sources.inputs import Inputs
 from siterank.sources.schemas import CENSUS_SECTIONS, QUALITY_INPUTS, RANKING_INPUTS, TOWN_DROUGHT
 
@@ -52,7 +52,7 @@ def _scaled_drought(spark: SparkSession, folder: str) -> DataFrame:
 def region_representation(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's presence in the top 50, and the head start that the leader has on it."""
     scored = scored_sections(spark, folder)
-    return audit.region_representation(scored, checkpoint(ranking.top(scored)))
+    return audit.region_representation(scored, ranking.top(scored))
 
 
 def top_concentration(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,8 @@ def comma_number(text: str) -> str:
 
 def known(value: str) -> str:
     """The value with null in place of NaN."""
-    return f"if(isnan({value}), NULL, {value})"
+    # DuckDB can answer isnan from Parquet statistics, which leave NaN out.
+    return f"if(isfinite({value}) OR isinf({value}), {value}, NULL)"
 
 
 def located(alias: str) -> str:

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siterank.operators.joins import measure
 from siterank.runtime import files
 from siterank.runtime.concurrency import concurrently
 from siterank.sources import delimited
@@ -56,8 +57,10 @@ class Inputs:
 
         def read(table: Table, path: str) -> DataFrame:
             if _is_parquet(path):
-                return _read_parquet(self.spark, path, table)
-            return delimited.read_csv(self.spark, path, table, self.multiline)
+                rows = _read_parquet(self.spark, path, table)
+            else:
+                rows = delimited.read_csv(self.spark, path, table, self.multiline)
+            return measure(rows).for_join if table.rule_set else rows
 
         return self._for_each(read, tables)
 

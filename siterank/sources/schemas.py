@@ -20,12 +20,15 @@ class Table:
         raw_export: Its files are Latin-1 with semicolons, and columns count by position.
             Other tables are UTF-8 with commas, and columns count by their header.
         open_ended: Releases add columns of their own, which are kept as text.
+        rule_set: It is short by nature and joined onto the largest table. Reading measures it,
+            so that those joins broadcast it without relying on an estimate.
     """
 
     name: str
     columns: Mapping[str, str]
     raw_export: bool = False
     open_ended: bool = False
+    rule_set: bool = False
 
     @property
     def ddl(self) -> str:
@@ -80,7 +83,7 @@ LAB_READINGS = Table(
     raw_export=True,
 )
 PARAMETER_LIMITS = Table(
-    "parameter_limits", {"parametro": "string", "minimo": "double", "maximo": "double"}
+    "parameter_limits", {"parametro": "string"} | _all("double", "minimo", "maximo"), rule_set=True
 )
 SAMPLE_ARCHIVE = Table(
     "sample_archive",

@@ -23,6 +23,7 @@ def awkward_folder(spark, tmp_path_factory):
 def at_scale(spark, monkeypatch):
     """Make tiny tables take the paths of huge ones: no broadcast, many partitions, narrowing."""
     monkeypatch.setattr("siterank.operators.quantiles.VALUES_PER_TASK", 20)
+    monkeypatch.setattr("siterank.operators.joins.TINY_BYTES", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,

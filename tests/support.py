@@ -6,7 +6,7 @@ import csv
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
@@ -71,6 +71,15 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def with_plans(spark: SparkSession, build: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
+    """Build a DataFrame, and print its plan along with those of the checkpoints on the way."""
+    kind = type(spark.range(0))
+    with patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as spy:
+        result = build()
+    steps = [call.args[0] for call in spy.call_args_list]
+    return result, "".join(map(plan_of, [*steps, result]))
+
+
 def csv_rows(folder: Path) -> list[dict[str, str]]:
     """The rows of a folder of UTF-8 CSV files, in the order of the files' names."""
     rows = []

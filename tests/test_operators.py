@@ -17,7 +17,7 @@ from siterank.operators.filters import computed_once
 from siterank.operators.joins import balanced_join, measure
 from siterank.operators.quantiles import Distribution
 from siterank.runtime.session import configured
-from tests.support import by_key, frame, plan_of
+from tests.support import by_key, frame, plan_of, with_plans
 
 
 def numbered(spark, values):
@@ -106,10 +106,10 @@ class TestOrdering:
             pd.Series(in_order(ranked, "rank")), pd.Series(values).rank(pct=True)
         )
 
-    def test_top_n_does_not_sort_the_table(self, hot_facts):
-        best = ordering.top_n(hot_facts, [F.desc("id")], 2, "place")
-        assert by_key(best, "place", "id") == {1: 5999, 2: 5998}
-        assert "TakeOrderedAndProject" in plan_of(best)
+    def test_top_n_does_not_sort_the_table(self, spark, hot_facts):
+        best, plans = with_plans(spark, lambda: ordering.top_n(hot_facts, [F.desc("id")], 2, "at"))
+        assert by_key(best, "at", "id") == {1: 5999, 2: 5998}
+        assert "TakeOrderedAndProject" in plans and "rangepartitioning" not in plans
 
     def test_top_n_per_group(self, spark):
         rows = spark.range(1000).withColumn("group", F.least(F.col("id"), F.lit(1)))

@@ -9,12 +9,13 @@ import pytest
 
 from siterank.jobs import quality as jobs
 from siterank.plans import quality, readings, samples
+from siterank.runtime.session import configured
 from siterank.settings import QualityModel
 from siterank.sources.inputs import Inputs
 from siterank.sources.keyed_table import KeyedTable
 from siterank.sources.schemas import LAB_READINGS, PARAMETER_LIMITS, SAMPLE_ARCHIVE
 from tests import awkward
-from tests.support import by_key, csv_rows, frame, stopping
+from tests.support import by_key, csv_rows, frame, plan_of, stopping
 
 
 @pytest.fixture
@@ -128,6 +129,12 @@ def test_a_file_of_another_layout_stops_the_job(spark, tmp_path, columns):
     assert not (tmp_path / "out").exists()
 
 
+def test_readings_are_never_shuffled_by_parameter(spark, awkward_folder):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        tables = Inputs(spark, awkward_folder).read_all(LAB_READINGS, PARAMETER_LIMITS)
+        assert "hashpartitioning" not in plan_of(readings.check_limits(*tables))
+
+
 def test_unused_lines_are_quarantined_unchanged(spark, awkward_folder, tmp_path):
     inputs = Inputs(spark, awkward_folder)
     counts = jobs.screen_export(inputs, str(tmp_path)).groupBy("outcome").sum("lines")

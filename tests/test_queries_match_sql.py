@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from importlib import import_module
-from unittest.mock import patch
 
 import pytest
 
 from siterank.queries.catalog import ready_made
 from tests import awkward
-from tests.support import assert_same_rows, data_folder, plan_of, run_sql
+from tests.support import assert_same_rows, data_folder, run_sql, with_plans
 
 QUERIES = ready_made()
 STATEMENTS = {
@@ -46,12 +45,6 @@ def test_on_empty_tables(spark, name, tmp_path):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables_with_scalable_plans(spark, name, awkward_folder):
-    frame_type = type(spark.range(0))
-    with patch.object(
-        frame_type, "checkpoint", autospec=True, side_effect=frame_type.checkpoint
-    ) as checkpoints:
-        result = QUERIES[name](spark, awkward_folder)
-    steps = [call.args[0] for call in checkpoints.call_args_list]
-    plans = "".join(map(plan_of, [*steps, result]))
+    result, plans = with_plans(spark, lambda: QUERIES[name](spark, awkward_folder))
     assert not [operator for operator in UNWANTED if operator in plans]
     assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], awkward_folder))
