@@ -37,8 +37,9 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the table is tiny or within the session's limit for broadcast joins."""
-        return self.size <= max(broadcast_limit(self.rows.sparkSession), TINY_BYTES)
+        """Whether the table is within the session's limit for broadcast joins."""
+        limit = broadcast_limit(self.rows.sparkSession)
+        return self.size <= (limit if limit >= 0 else TINY_BYTES)
 
     @property
     def for_join(self) -> DataFrame:
