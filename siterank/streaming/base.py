@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -52,7 +54,7 @@ class StreamJob(ABC):
         writer = self._writer(lines).option("checkpointLocation", child(self.folder, "progress"))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # A query keeps the settings that were in force when it started.
-        with configured(self.spark, settings):
+        with _STARTING, configured(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, lines: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -26,9 +27,23 @@ def assert_matches_sql(spark, name, folder):
     assert_same_rows(QUERIES[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder))
 
 
+@pytest.fixture(scope="module")
+def shared_results(spark, request):
+    """The selected queries, run side by side because each spends most of its time waiting."""
+    selected = [item for item in request.session.items if "shared_results" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+
+    def run(name):
+        return QUERIES[name](spark, data_folder("sf0.01")).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_shared_tables(spark, name):
-    assert_matches_sql(spark, name, data_folder("sf0.01"))
+def test_on_the_shared_tables(shared_results, name):
+    expected = run_sql(STATEMENTS[name], data_folder("sf0.01"))
+    assert_same_rows(shared_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", FAR_REACHING)
