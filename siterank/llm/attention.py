@@ -1,8 +1,8 @@
 """A causal self-attention network in NumPy, with its gradient and optimiser.
 
-One block of masked attention and a feed-forward layer, each with a residual connection, predicts
-the class of the next token. A window's first positions are context only, so that windows can
-overlap while every token is predicted once.
+Token and position vectors go through masked attention with a residual connection and a tanh, and
+then predict the class of the next token. A window's first positions are context only, so that
+windows can overlap while every token is predicted once.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ class Weights(NamedTuple):
     query: np.ndarray
     key: np.ndarray
     value: np.ndarray
-    widen: np.ndarray
-    narrow: np.ndarray
     output: np.ndarray
     prior: np.ndarray
 
@@ -39,17 +37,15 @@ class Architecture:
         context: The tokens in a window.
         stride: How many of them, at its end, the window predicts a successor for.
         width: The length of a token's vector.
-        hidden: The width of the feed-forward layer.
         embeddings: The number of input vectors. Rare tokens share them.
         classes: The number of token classes that the network tells apart.
     """
 
-    context: int = 32
-    stride: int = 24
-    width: int = 16
-    hidden: int = 16
-    embeddings: int = 2_048
-    classes: int = 64
+    context: int = 20
+    stride: int = 16
+    width: int = 8
+    embeddings: int = 1_024
+    classes: int = 32
 
     def __post_init__(self):
         if not 0 < self.stride <= self.context:
@@ -74,14 +70,15 @@ class Architecture:
         return flat
 
     def _shapes(self) -> list[tuple[int, ...]]:
-        width, hidden = self.width, self.hidden
-        tables = [(self.embeddings, width), (self.context, width)]
-        block = [(width, width)] * 3 + [(width, hidden), (hidden, width)]
-        return [*tables, *block, (width, self.classes), (self.classes,)]
+        rows = (self.embeddings, self.context, self.width, self.width, self.width, self.classes)
+        return [*((count, self.width) for count in rows), (self.classes,)]
 
 
 class ForwardPass:
-    """The network's activations for a batch of windows of embedding numbers."""
+    """The network's activations for a batch of windows of embedding numbers.
+
+    Both softmaxes run along an outer axis, because NumPy is slow along a short innermost one.
+    """
 
     def __init__(self, weights: Weights, inputs: np.ndarray, stride: int):
         self._weights, self._inputs = weights, inputs
@@ -92,59 +89,66 @@ class ForwardPass:
         self._tokens += weights.position
         self._own = self._tokens[:, self._lead :].reshape(-1, width)
         # Queries are carried into the space of the tokens, which spares projecting every key.
-        self._bilinear = weights.query @ weights.key.T / math.sqrt(width)
-        self._queries = (self._own @ self._bilinear).reshape(self._by_window)
+        self._bilinear = weights.key @ weights.query.T / math.sqrt(width)
+        self._queries = self._bilinear @ self._own.T
 
-        self._attention = _exp(self._queries @ self._tokens.transpose(0, 2, 1))
-        self._attention *= np.tri(stride, context, self._lead, dtype=self._attention.dtype)
-        self._attention *= 1 / _row_sums(self._attention)
-        self._gathered = (self._attention @ self._tokens).reshape(-1, width)
-        self._stream = self._own + self._gathered @ weights.value
+        self._attention = _exp(self._against_tokens(self._queries))
+        self._attention *= np.tile(np.tri(stride, context, self._lead, np.float32).T, windows)
+        self._attention *= 1 / self._attention.sum(axis=0)
+        self._gathered = self._mix_tokens(self._attention)
 
-        self._hidden = np.maximum(self._stream @ weights.widen, 0)
-        self._final = self._stream + self._hidden @ weights.narrow
-        self._odds, self._prior = _exp(self._final @ weights.output), np.exp(weights.prior)
-        self._totals = self._odds @ self._prior
+        self._stream = np.tanh(self._own + self._gathered @ weights.value)
+        self._odds, self._prior = _exp(weights.output @ self._stream.T), np.exp(weights.prior)
+        self._totals = self._prior @ self._odds
 
     def log_probabilities(self, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each predicting position's target class."""
-        odds = self._odds.take(self._cells(targets))
+        odds = self._odds.take(_cells(targets))
         return np.log(odds / self._totals) + self._weights.prior.take(targets)
 
     def backward(self, targets: np.ndarray, counted: np.ndarray, into: Weights) -> None:
-        """Write the gradient of the mean loss over the ``counted`` positions."""
+        """Write the gradient of the mean loss over the ``counted`` positions, using up the pass."""
         weights, shares = self._weights, (counted / counted.sum()).astype(self._odds.dtype)
-        d_logits = self._odds * self._prior
-        d_logits *= (shares / self._totals)[:, None]
-        d_logits.ravel()[self._cells(targets)] -= shares
-        into.prior[:] = np.ones_like(shares) @ d_logits
-        into.output[:] = self._final.T @ d_logits
-
-        d_final = d_logits @ weights.output.T
-        d_hidden = (d_final @ weights.narrow.T) * (self._hidden > 0)
-        into.narrow[:], into.widen[:] = self._hidden.T @ d_final, self._stream.T @ d_hidden
-        d_stream = d_final + d_hidden @ weights.widen.T
-
-        into.value[:] = self._gathered.T @ d_stream
-        d_gathered = (d_stream @ weights.value.T).reshape(self._by_window)
-        d_scores = d_gathered @ self._tokens.transpose(0, 2, 1)
-        d_scores -= _row_sums(d_gathered * self._gathered.reshape(self._by_window))
+        d_logits = self._odds
+        d_logits *= shares / self._totals
+        d_logits *= self._prior[:, None]
+        d_logits.ravel()[_cells(targets)] -= shares
+        into.prior[:], into.output[:] = d_logits @ np.ones_like(shares), d_logits @ self._stream
+
+        d_own = d_logits.T @ weights.output
+        d_own *= 1 - np.square(self._stream)
+        into.value[:] = self._gathered.T @ d_own
+        d_gathered = weights.value @ d_own.T
+        d_scores = self._against_tokens(d_gathered)
+        d_scores -= np.einsum("kq,kq->q", d_scores, self._attention)
         d_scores *= self._attention
-        d_queries = (d_scores @ self._tokens).reshape(self._own.shape)
-        d_bilinear = self._own.T @ d_queries / math.sqrt(len(self._bilinear))
-        into.query[:], into.key[:] = d_bilinear @ weights.key, d_bilinear.T @ weights.query
 
-        d_tokens = self._attention.transpose(0, 2, 1) @ d_gathered
-        d_tokens += d_scores.transpose(0, 2, 1) @ self._queries
-        d_own = d_stream + d_queries @ self._bilinear.T
+        d_queries = self._mix_tokens(d_scores)
+        d_own += d_queries @ self._bilinear
+        d_bilinear = d_queries.T @ self._own / math.sqrt(len(self._bilinear))
+        into.key[:], into.query[:] = d_bilinear @ weights.query, d_bilinear.T @ weights.key
+
+        d_tokens = self._per_window(self._attention) @ self._per_window(d_gathered).mT
+        d_tokens += self._per_window(d_scores) @ self._per_window(self._queries).mT
         d_tokens[:, self._lead :] += d_own.reshape(self._by_window)
         into.position[:] = d_tokens.sum(axis=0)
         cells = np.arange(into.embedding.size).reshape(into.embedding.shape).take(self._inputs, 0)
         into.embedding[:] = 0
         np.add.at(into.embedding.ravel(), cells.ravel(), d_tokens.ravel())
 
-    def _cells(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(0, self._odds.size, len(self._prior)) + targets
+    def _per_window(self, columns: np.ndarray) -> np.ndarray:
+        """A matrix with a column per predicting position, seen as one matrix per window."""
+        return columns.reshape(len(columns), *self._by_window[:2]).swapaxes(0, 1)
+
+    def _against_tokens(self, columns: np.ndarray) -> np.ndarray:
+        """The product of each position's column with every token of its window."""
+        products = np.empty((self._tokens.shape[1], len(self._own)), columns.dtype)
+        np.matmul(self._tokens, self._per_window(columns), out=self._per_window(products))
+        return products
+
+    def _mix_tokens(self, columns: np.ndarray) -> np.ndarray:
+        """For each position, the tokens of its window added up by the weights in its column."""
+        return (self._per_window(columns).mT @ self._tokens).reshape(self._own.shape)
 
 
 class Adam:
@@ -167,7 +171,6 @@ def _exp(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis, which a matrix product takes much faster when that is short."""
-    *leading, last = values.shape
-    return (values.reshape(-1, last) @ np.ones(last, values.dtype)).reshape(*leading, 1)
+def _cells(targets: np.ndarray) -> np.ndarray:
+    """The flat index of each position's target in a matrix of classes by positions."""
+    return targets * len(targets) + np.arange(len(targets))

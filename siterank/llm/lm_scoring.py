@@ -47,7 +47,7 @@ class Schedule:
     periods: int = 5
     rate: float = 0.02
     decay: float = 0.7
-    batch_windows: int = 128
+    batch_windows: int = 192
     seed: int = 0
 
 
@@ -119,7 +119,7 @@ class AttentionModel:
         spans = sliding_window_view(line, context + 1)[starts]
         return self.lexicon.embedding.take(spans[:, :-1]), spans[:, lead:], offsets_of(counts)
 
-    def log10_probabilities(self, cells: pa.Array, batch_windows: int = 96) -> np.ndarray:
+    def log10_probabilities(self, cells: pa.Array, batch_windows: int = 192) -> np.ndarray:
         """The decimal logarithm of the probability of each text's ids and its end."""
         inputs, targets, offsets = self.windows(cells)
         weights, stride = self.architecture.weights(self.parameters), self.architecture.stride
