@@ -114,7 +114,7 @@ def _candidates(
 
 def _count_candidates(repeats: Tally, length: int, block: pa.Table, answers: pa.Table | None):
     _, left, right = _candidates(split_words(block["text"]), length, repeats, answers)
-    return repeats.occurrences(chain(left, right))
+    return repeats.occurrences(chain(left, right) if length > 1 else left)
 
 
 def _claim_candidates(
