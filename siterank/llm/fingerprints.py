@@ -77,10 +77,14 @@ class OrderMinHash:
         origins = [(turn << 64) // self.tuples - 2**63 for turn in range(self.tuples)]
         firsts = F.transform(constant_array(origins, "long"), lambda at: count_below(ranked, at))
 
+        def described(entry: Column) -> Column:
+            numbered = kmers[_position(entry)].bitwiseXOR(F.shiftright(entry, 32))
+            return F.struct(_position(entry).alias("position"), numbered.alias("numbered"))
+
         def hashed(first: Column) -> Column:
             least = [ranked[(first + i) % F.size(ranked)] for i in range(self.tuple_size)]
-            in_text_order = F.sort_array(F.array(*map(_position, least)))
-            return F.hash(F.transform(in_text_order, lambda position: kmers[position]))
+            placed = F.transform(F.array(*least), described)
+            return F.hash(F.sort_array(placed)["numbered"])
 
         return F.transform(firsts, hashed)
 
