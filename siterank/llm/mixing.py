@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from siterank.functions.numeric import add_up, nan_to_null
 from siterank.llm.words import WORD
-from siterank.operators.joins import Measured, balanced_join, measure
+from siterank.operators.joins import balanced_join
 from siterank.operators.ordering import number_rows, running_total
+from siterank.runtime.concurrency import concurrently
 from siterank.runtime.workspace import checkpoint
 
 # Points find their source by an equi-join on cells of this many points.
@@ -69,16 +70,11 @@ def mix_sources(
     words = F.zeroifnull(F.regexp_count("text", F.lit(WORD)))
     sized = checkpoint(docs.groupBy(*_DOCUMENT).agg(F.sum(words).alias("size")))
     sources = _targets(sized, weight, share, max_epochs)
-    sources = sources.withColumn("blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}"))
-    sources, _ = _starts(sources, ["source_rank"], "source_size", "ring_start")
-    sources, n_points = _starts(sources, ["source_rank"], "blocks", "first_point")
-    sources = measure(sources)
-
-    ringed = balanced_join(sized, sources, ["source"], row_id="doc_id", null_safe=True)
-    shuffled = ["source_rank", F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    ringed, _ = _starts(ringed, shuffled, "size", "start")
-
-    slots = _slots(sources, n_points, block_words, seed)
+    ringed, slots = concurrently(
+        docs.sparkSession,
+        lambda: _rings(sized, sources, seed),
+        lambda: _slots(sources, block_words, seed),
+    )
     schedule = _pieces(ringed, max_epochs, block_words).join(slots, ["source_rank", "block"])
     schedule = schedule.select("slot", "place", *_DOCUMENT, "epoch", "first_word", "words")
     accounts = ringed.select(*_DOCUMENT, "size", "source_size", "target")
@@ -129,21 +125,31 @@ def _starts(rows: DataFrame, order: list, amount: str, name: str) -> tuple[DataF
     return rows.withColumn(name, F.col(name) - F.col(amount)), total
 
 
-def _slots(sources: Measured, n_points: int, block_words: int, seed: int) -> DataFrame:
+def _rings(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Lay the shuffled documents end to end, and add where each and its source's ring start."""
+    sources, _ = _starts(sources, ["source_rank"], "source_size", "ring_start")
+    ringed = balanced_join(sized, sources, ["source"], row_id="doc_id", null_safe=True)
+    shuffled = ["source_rank", F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
+    return _starts(ringed, shuffled, "size", "start")[0]
+
+
+def _slots(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The ``slot`` of every ``block`` of every source.
 
     The first ``2**bits`` van der Corput points, the slot numbers with their bits reversed, hit
     each multiple of ``2**-bits`` once. A source owns as many of these as it has blocks.
     """
+    sources = sources.withColumn("blocks", _div(F.col("quota") + block_words - 1, block_words))
+    sources, n_points = _starts(sources, ["source_rank"], "blocks", "first_point")
     bits = (max(n_points, 1) - 1).bit_length()
     digits = (F.getbit("slot", F.lit(bit)).cast("long") for bit in range(bits))
     point = add_up(F.shiftleft(digit, bits - 1 - bit) for bit, digit in enumerate(digits))
-    points = sources.rows.sparkSession.range(1 << bits).toDF("slot").withColumn("point", point)
+    points = sources.sparkSession.range(1 << bits).toDF("slot").withColumn("point", point)
     points = points.where(F.col("point") < n_points)
 
     first, end = F.col("first_point"), F.col("first_point") + F.col("blocks")
     cells = F.sequence(_div(first, _CELL_POINTS), _div(end - 1, _CELL_POINTS))
-    owners = sources.rows.where(F.col("blocks") > 0).withColumn("cell", F.explode(cells))
+    owners = sources.where(F.col("blocks") > 0).withColumn("cell", F.explode(cells))
     owned = balanced_join(
         points.withColumn("cell", _div(F.col("point"), _CELL_POINTS)),
         owners.select("cell", "source_rank", "source_size", "first_point", "blocks"),
@@ -153,10 +159,13 @@ def _slots(sources: Measured, n_points: int, block_words: int, seed: int) -> Dat
     ).withColumn("block", F.col("point") - first)
 
     # Both numberings run source by source, so equal turns are equal ranks within a source.
-    ranked = number_rows(owned.select("source_rank", "slot"), ["source_rank", "slot"], "turn")
     epoch = _div(F.col("block") * block_words, F.col("source_size"))
     order = ["source_rank", epoch, F.xxhash64("source_rank", "block", F.lit(seed)), "block"]
-    blocks = number_rows(owned.select("source_rank", "source_size", "block"), order, "turn")
+    ranked, blocks = concurrently(
+        sources.sparkSession,
+        lambda: number_rows(owned.select("source_rank", "slot"), ["source_rank", "slot"], "turn"),
+        lambda: number_rows(owned.select("source_rank", "source_size", "block"), order, "turn"),
+    )
     return blocks.join(ranked, ["source_rank", "turn"]).select("source_rank", "block", "slot")
 
 
