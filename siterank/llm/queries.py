@@ -114,8 +114,8 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_removals(spark: SparkSession, folder: str) -> DataFrame:
     """The words each document loses to passages of 50 seen before, and a checksum of the rest."""
     cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    digest = F.sha2(F.coalesce(F.trim(spaced), F.lit("")), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 

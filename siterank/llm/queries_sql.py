@@ -11,7 +11,8 @@ WITH vectors AS (
     WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.weights, c.weights)]), 0)::BIGINT AS score
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.weights, c.weights)]), 0)::BIGINT
+            AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 50 = 0
 )

@@ -143,7 +143,7 @@ class IndexWindow:
 
     def search(self, query: dict[int, int], threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of all candidates that score at least the threshold."""
-        terms = [(self._lists[term], weight) for term, weight in query.items() if term in self._lists]
+        terms = [(self._lists[term], query[term]) for term in query if term in self._lists]
         terms.sort(key=lambda term: term[0].bound(term[1]))
         reach = list(accumulate(postings.bound(weight) for postings, weight in terms))
         non_essential = bisect_left(reach, threshold)

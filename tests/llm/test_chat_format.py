@@ -61,7 +61,7 @@ def test_odd_rows_and_long_conversations(spark, codec, turns_per_row):
     turns = with_clashing(frame(spark, TURNS, rows), ["part", "turns", "count", "input_ids"])
     parts = read_chats(format_chats(turns, codec, turns_per_row), codec).collect()
     assert {(row["conv_id"], row["part"]): row["turns"] for row in parts} == {
-        (conv_id, part): [(role or "", text or "") for _, role, text in own[at : at + turns_per_row]]
+        (conv_id, part): [(who or "", text or "") for _, who, text in own[at : at + turns_per_row]]
         for conv_id, own in ordered.items()
         for part, at in enumerate(range(0, len(own), turns_per_row))
     }

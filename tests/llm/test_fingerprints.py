@@ -48,7 +48,8 @@ def test_likeness_estimates_the_exact_chance(spark, k):
 def test_odd_rows_stay_in_the_jvm(spark):
     long = "ha ho " * 30_000
     texts = [*ODD_TEXTS, "ONE two", "two ONE", long, long, long + prose(random.Random(1), 30_000)]
-    printed = fingerprint(with_clashing(documents(spark, texts), ["fingerprint", "x"]).repartition(4))
+    docs = with_clashing(documents(spark, texts), ["fingerprint", "x"])
+    printed = fingerprint(docs.repartition(4))
     found = {n: tuple(own) for n, own in by_key(printed, "doc_id", "fingerprint").items()}
     assert {len(own) for own in found.values()} == {64}
     assert found[0] == found[1] == found[2] and found[4] == found[8] and found[10] == found[11]

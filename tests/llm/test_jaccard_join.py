@@ -62,7 +62,8 @@ def test_entries_that_lie_too_late_in_their_set_are_skipped():
 
 def test_near_copies_take_their_overlaps_from_one_of_them():
     members = [set(range(40)) - {gone} | {40 + gone} for gone in range(30)]
-    with patch.object(Overlaps, "_intersect", autospec=True, side_effect=Overlaps._intersect) as spy:
+    in_full = Overlaps._intersect
+    with patch.object(Overlaps, "_intersect", autospec=True, side_effect=in_full) as spy:
         answers = list(similar_sets(as_sets(members), np.arange(30), range(30), Fraction(4, 5)))
     assert sum(len(others) for _, others in answers) == 30 * 29 // 2
     assert sum(len(call.args[1]) for call in spy.call_args_list) == 29

@@ -68,7 +68,8 @@ def test_odd_texts_and_clashing_columns(spark, model):
 
 
 def test_the_model_does_not_depend_on_partitioning(labelled, model):
-    assert np.allclose(fit_languages(labelled.repartition(3), SMALL).weights, model.weights, atol=1e-3)
+    again = fit_languages(labelled.repartition(3), SMALL)
+    assert np.allclose(again.weights, model.weights, atol=1e-3)
 
 
 def test_without_labels_everything_is_undetermined(spark):

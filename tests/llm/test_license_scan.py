@@ -19,7 +19,8 @@ INDEX = LicenseIndex(TEMPLATES, 0.7)
 PIECES = ["MIT ", "mit-", "License.", "license", " ", "apache_", "General Public ", "é", "public\n"]
 GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-    'and associated documentation files (the "Software"), to deal in the Software without restriction'
+    'and associated documentation files (the "Software"), to deal in the Software '
+    "without restriction"
 )
 
 

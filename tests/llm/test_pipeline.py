@@ -61,7 +61,8 @@ def test_each_stage_removes_its_faults_and_nothing_else(stage_results):
     def ids_of(text):
         return word_tokenizer().encode(pa.array([text]))[0].tolist()
 
-    assert sorted((row[0], row[-2]) for row in encoded) == sorted((r[0], ids_of(r[1])) for r in mixed)
+    expected = sorted((doc_id, ids_of(text)) for doc_id, text, *_ in mixed)
+    assert sorted((row[0], row[-2]) for row in encoded) == expected
 
 
 def test_a_corpus_of_which_nothing_is_left(stage_results):

@@ -62,7 +62,7 @@ def test_token_digests_are_those_of_the_library(spark, folder, table):
     assert sorted(queries.token_digests(spark, folder).collect()) == sorted(expected)
 
 
-def test_likelihoods_have_the_exact_baseline_and_a_model_that_learned(spark, folder, table, tmp_path):
+def test_likelihoods_have_the_exact_baseline_and_a_fitted_model(spark, folder, table, tmp_path):
     flags = [fold_of(doc_id, 5) == 1 for doc_id in table["doc_id"].to_pylist()]
     pq.write_table(table.append_column("held_out", [flags]), tmp_path / "documents.parquet")
     expected = run_sql(queries_sql.UNIGRAM_BASELINE_SQL, str(tmp_path))

@@ -38,8 +38,8 @@ def awkward_rows():
     hot, twice, unowned = (prose(maker, 60) for _ in range(3))
     rows += [(doc_id, hot) for doc_id in range(100, 160)]
     rows += [(200, f"{twice} {twice}"), (200, twice), (None, hot), (None, unowned), (201, unowned)]
-    rows += [(300, "ha " * 70), (301, f"{prose(maker, 30_000)} {hot} {'ha ' * 50}"), (302, "x" * 9**6)]
-    return rows
+    rows += [(300, "ha " * 70), (301, f"{prose(maker, 30_000)} {hot} {'ha ' * 50}")]
+    return [*rows, (302, "x" * 500_000)]
 
 
 @pytest.mark.parametrize(("length", "seed"), [(50, 16), (7, 1), (3, 16)])
