@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from siterank.functions.numeric import constant_array
 from siterank.runtime.workspace import checkpoint_with
 
-_ROWS_PER_TRAINING_TASK = 25_000
-_MOST_TRAINING_TASKS = 4_000
+# MLlib may stop once no centre moves by more than this share of a typical cluster's radius.
+_STILL = 0.04
 # Centres have settled once moving them would save at most this share of the squared distance.
 _SETTLED = 0.005
 # A saving of this many squared degrees per row is floating-point noise.
@@ -28,21 +28,22 @@ def assembled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
 
 
-def repeatable(rows: DataFrame, count: int, row_id: str) -> DataFrame:
-    """Arrange ``count`` rows by their ids alone.
+def repeatable(rows: DataFrame, partitions: int, row_id: str) -> DataFrame:
+    """Arrange the rows in so many partitions by their ids alone.
 
     MLlib draws its random numbers per partition and in row order, so a seed repeats a model only
     if the arrangement does not depend on the input files or on the size of the cluster.
     """
-    tasks = min(math.ceil(count / _ROWS_PER_TRAINING_TASK), _MOST_TRAINING_TASKS)
-    return rows.repartition(max(tasks, 1), row_id).sortWithinPartitions(row_id)
+    return rows.repartition(partitions, row_id).sortWithinPartitions(row_id)
 
 
-def with_cluster(places: DataFrame, k: int, seed: int, *, row_id: str) -> DataFrame:
+def with_cluster(
+    places: DataFrame, k: int, seed: int, partitions: int, *, row_id: str
+) -> DataFrame:
     """Add each place's k-means ``cluster`` and its centre, taking degrees as plane coordinates."""
     positions, seen = checkpoint_with(
-        places.select(row_id, "lat", "lon"),
-        count=F.count("*"),
+        repeatable(places.select(row_id, "lat", "lon"), partitions, row_id),
+        variance=F.var_pop("lat") + F.var_pop("lon"),
         first=F.min(F.struct("lat", "lon")),
         last=F.max(F.struct("lat", "lon")),
     )
@@ -50,8 +51,9 @@ def with_cluster(places: DataFrame, k: int, seed: int, *, row_id: str) -> DataFr
         # MLlib needs at least two distinct positions.
         centres = [seen["first"]]
     else:
-        training = assembled(repeatable(positions, seen["count"], row_id), ["lat", "lon"])
-        fitted = KMeans(k=k, seed=seed, initSteps=3, maxIter=12).fit(training)
+        tolerance = _STILL * math.sqrt(seen["variance"] / k)
+        k_means = KMeans(k=k, seed=seed, initSteps=3, maxIter=100, tol=tolerance)
+        fitted = k_means.fit(assembled(positions, ["lat", "lon"]))
         centres = _settled(positions, sorted(map(tuple, fitted.clusterCenters())))
     return _with_nearest(places, centres).drop("_squared")
 
@@ -71,10 +73,9 @@ def _with_nearest(places: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _settled(positions: DataFrame, centres: Centres) -> Centres:
-    """Move the centres to their members' means until that hardly helps any more.
+    """Check that moving the centres to their members' means hardly helps, and else move them.
 
-    MLlib stops after a number of steps or below a movement in degrees, neither of which says how
-    good the centres are for an area of unknown size.
+    MLlib stops below a movement in degrees, which is too coarse for very tight clusters.
     """
     while True:
         clusters = (

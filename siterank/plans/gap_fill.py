@@ -6,7 +6,6 @@ one town, so every result says where its value came from.
 
 from __future__ import annotations
 
-import math
 from functools import partial, reduce
 
 from pyspark.ml.regression import RandomForestRegressor
@@ -27,8 +26,6 @@ from siterank.sources.schemas import TOWN_CODE
 
 FEATURES = ("lat", "lon", "cluster", "anchor_km")
 _QUALITY = "no_potabilidad_norm"
-# Trees are grown deep enough for about this many training towns in a leaf.
-_TOWNS_PER_LEAF = 100
 
 
 def measured_towns(towns: DataFrame, town_indicators: DataFrame) -> DataFrame:
@@ -42,7 +39,9 @@ def geo_features(towns: DataFrame, model: GapFillModel = GapFillModel()) -> Data
     """The located towns with their distance to the anchor city and their k-means cluster."""
     anchor_km = haversine_km(F.col("lat"), F.col("lon"), *map(F.lit, model.anchor))
     located = towns.where(is_located()).withColumn("anchor_km", anchor_km)
-    return with_cluster(located, model.clusters, model.seed, row_id="town_id")
+    return with_cluster(
+        located, model.clusters, model.seed, model.training_partitions, row_id="town_id"
+    )
 
 
 def _predict(training: DataFrame, targets: DataFrame, model: GapFillModel) -> DataFrame:
@@ -57,17 +56,15 @@ def _predict(training: DataFrame, targets: DataFrame, model: GapFillModel) -> Da
     targets = targets.withColumn("baseline", F.lit(labels["mean"]).cast("double"))
     if not labels["count"]:
         return targets.withColumn("estimate", F.col("baseline"))
-    shallowest, deepest = model.depths
-    depth = math.ceil(math.log2(labels["count"] / _TOWNS_PER_LEAF))
     forest = RandomForestRegressor(
         labelCol="measured",
         predictionCol="estimate",
         numTrees=model.trees,
-        maxDepth=min(max(depth, shallowest), deepest),
+        maxDepth=model.max_depth,
         maxBins=64,
         minInstancesPerNode=model.min_leaf_towns,
         seed=model.seed,
-    ).fit(assembled(repeatable(training, labels["count"], "town_id"), FEATURES))
+    ).fit(assembled(repeatable(training, model.training_partitions, "town_id"), FEATURES))
     in_range = clip(F.col("estimate"), labels["low"], labels["high"])
     predicted = forest.transform(assembled(targets, FEATURES))
     return predicted.withColumn("estimate", in_range).drop("features")

@@ -94,7 +94,7 @@ class ZoneMap:
 class DroughtModel:
     """How rainfall indices and reservoir levels become a drought score for a place."""
 
-    # A station's timescales are its columns named by this prefix and a number of months.
+    # A station's timescales are its columns named by this prefix and the months, or by the months.
     timescale_prefix: str = "spi_"
     # A timescale is in drought at or below this Standardised Precipitation Index.
     drought_index: float = -1.0
@@ -140,9 +140,10 @@ class GapFillModel:
     anchor: tuple[float, float] = (40.4168, -3.7038)
     clusters: int = 20
     trees: int = 20
-    # Trees gain a level whenever the training towns double, within this range.
-    depths: tuple[int, int] = (6, 10)
+    max_depth: int = 7
     min_leaf_towns: int = 5
+    # Random draws are made per partition, so this is part of the model, like the seed.
+    training_partitions: int = 8
     seed: int = 7
 
 
