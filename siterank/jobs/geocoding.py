@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siterank.functions.geo import is_located
+from siterank.operators.joins import measure
 from siterank.plans import geocoding
 from siterank.runtime.workspace import checkpoint, checkpoint_with
 from siterank.settings import PLACE_LOOKUP, RESERVOIR_LOOKUP, LookupStyle
@@ -33,7 +34,7 @@ class Geocoded:
 def geocode(
     inputs: Inputs, names: Table, column: str, cache: str, reservoirs: bool = False
 ) -> Geocoded:
-    """Add the names in one column of an input table to the cache in the folder ``cache``.
+    """Add the names in one column of an input table to the cache at the path ``cache``.
 
     Reservoirs are named in the language of their basin, so with the switch on each name is tried
     behind every regional word for a reservoir instead of on its own.
@@ -50,35 +51,42 @@ def geocode(
 def extend_cache(
     cache: LookupCache, names: DataFrame, gazetteer: DataFrame, style: LookupStyle
 ) -> Geocoded:
-    """Run :func:`look_up_missing` and report on the whole cache as it then stands."""
+    """Like :func:`look_up_missing`, and report on the whole cache as it then stands."""
     before = cache.read()
-    added = look_up_missing(cache, names, gazetteer, style)
+    added = _resolve_missing(before, names, gazetteer, style)
     is_new = F.col("is_new")
     rows, counts = checkpoint_with(
-        geocoding.extended_cache(before, added),
+        geocoding.extended_cache(before, before.limit(0) if added is None else added),
         new=F.count_if(is_new),
         cached=F.count_if(~is_new),
         total=F.count("*"),
         unresolved=F.count_if(F.col("lat").isNull()),
     )
+    if added is not None:
+        cache.save(added)
     log.info("%(total)d names: %(new)d new, %(cached)d cached, %(unresolved)d unresolved", counts)
     return Geocoded(rows, **counts)
 
 
 def look_up_missing(
     cache: LookupCache, names: DataFrame, gazetteer: DataFrame, style: LookupStyle
-) -> DataFrame:
-    """Look up the distinct names that the cache lacks; save and return them, failures included.
+) -> None:
+    """Look up the distinct names that the cache lacks and save them, failures included.
 
     If no name is new, the gazetteer is not read and nothing is written.
     """
-    saved = cache.read()
-    missing, seen = checkpoint_with(geocoding.uncached_names(names, saved), count=F.count("*"))
-    if not seen["count"]:
-        return saved.limit(0)
-    found = checkpoint(geocoding.resolve_names(missing, gazetteer, style).select(*saved.columns))
-    cache.save(found)
-    return found
+    added = _resolve_missing(cache.read(), names, gazetteer, style)
+    if added is not None:
+        cache.save(added)
+
+
+def _resolve_missing(
+    saved: DataFrame, names: DataFrame, gazetteer: DataFrame, style: LookupStyle
+) -> DataFrame | None:
+    missing = measure(geocoding.uncached_names(names, saved))
+    if not missing.count:
+        return None
+    return checkpoint(geocoding.resolve_names(missing, gazetteer, style).select(*saved.columns))
 
 
 def retry_failed(inputs: Inputs, cache: str, reservoirs: bool = True) -> DataFrame:
@@ -92,14 +100,15 @@ def retry_failed(inputs: Inputs, cache: str, reservoirs: bool = True) -> DataFra
     saved = store.read()
     failed = saved.where(~is_located())
     style = RESERVOIR_LOOKUP if reservoirs else PLACE_LOOKUP
-    retried, counts = checkpoint_with(
-        geocoding.resolve_names(failed, gazetteer, style).select(*saved.columns),
-        retried=F.count("*"),
-        repaired=F.count_if(is_located()),
+    outcome = F.when(is_located(), "repaired").otherwise("unresolved").alias("action")
+    retried = geocoding.resolve_names(failed, gazetteer, style).select(*saved.columns, outcome)
+    action = F.col("action")
+    rows, counts = checkpoint_with(
+        saved.where(is_located()).withColumn("action", F.lit("kept")).union(retried),
+        retried=F.count_if(action != "kept"),
+        repaired=F.count_if(action == "repaired"),
     )
     if counts["repaired"]:
-        store.save(retried.where(is_located()))
+        store.update(rows.where(action == "repaired"))
     log.info("Repaired %(repaired)d of %(retried)d failed lookups", counts)
-    action = F.when(is_located(), "repaired").otherwise("unresolved")
-    kept = saved.where(is_located()).withColumn("action", F.lit("kept"))
-    return kept.unionByName(retried.withColumn("action", action))
+    return rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siterank.functions.geo import haversine_km
 from siterank.operators.dedupe import first_rows
-from siterank.operators.joins import balanced_join
+from siterank.operators.joins import Measured, balanced_join, measure
 from siterank.settings import PLACE_LOOKUP, LookupStyle
 
 NAME = "nombre"
@@ -51,13 +51,20 @@ def _hits(gazetteer: DataFrame, style: LookupStyle) -> DataFrame:
     )
 
 
-def resolve_names(names: DataFrame, gazetteer: DataFrame, style: LookupStyle) -> DataFrame:
+def resolve_names(
+    names: DataFrame | Measured, gazetteer: DataFrame, style: LookupStyle
+) -> DataFrame:
     """Give distinct names the best hit under the first word that has one, or null coordinates.
 
     ``attempts`` counts the lookups that a service would bill for the name.
     """
-    best = first_rows(_hits(gazetteer, style), [NAME], F.struct("attempts", "hit_rank"))
-    resolved = names.select(NAME).join(best.drop("hit_rank"), NAME, "left")
+    wanted = names if isinstance(names, Measured) else measure(names.select(NAME))
+    hits = _hits(gazetteer, style)
+    if wanted.fits_broadcast:
+        # The hits of other names then never reach the shuffle.
+        hits = hits.join(wanted.for_join, NAME, "left_semi")
+    best = first_rows(hits, [NAME], F.struct("attempts", "hit_rank"))
+    resolved = wanted.rows.join(best.drop("hit_rank"), NAME, "left")
     return resolved.fillna({"attempts": max(len(style.words), 1)})
 
 

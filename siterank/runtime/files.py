@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +29,38 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _glob(spark, pattern))
 
 
+def parent(spark: SparkSession, path: str) -> str:
+    """The folder that holds a path."""
+    return _resolved(spark, path)[1].getParent().toString()
+
+
+@contextmanager
+def staging(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path in a folder that readers of the folder ignore. It is removed after the block."""
+    stage = child(folder, f"_staging-{uuid.uuid4().hex}")
+    system, path = _resolved(spark, stage)
+    try:
+        yield stage
+    finally:
+        system.delete(path, True)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Publish a finished file as ``target``, as atomically as the file system can replace one."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    old, new = (_resolved(spark, path)[1] for path in (source, target))
+    context = hadoop.FileContext.getFileContext(new.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(old, new, options)
+
+
 def _glob(spark: SparkSession, pattern: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(pattern))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    system, path = _resolved(spark, pattern)
+    return system.globStatus(path) or []
+
+
+def _resolved(spark: SparkSession, text: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(text))
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(path)

@@ -94,7 +94,7 @@ def _layout_by_position(header: list[str], table: Table, path: str) -> dict[str,
 
 def _layout_by_name(header: list[str], table: Table, path: str) -> dict[str, str]:
     declared = {name.lower(): name for name in table.columns}
-    names = [declared.get(name.lower(), name) for name in header]
+    names = [declared.get(name.lower(), name.lower()) for name in header]
     missing = [name for name in table.fields if name not in names]
     if missing:
         raise ValueError(f"{path} lacks these columns of {table.name}: {missing}")
@@ -129,9 +129,9 @@ def _number_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", **options: object) -> None:
     """Write a folder of UTF-8 files with headers. Sorted rows stay sorted by file name."""
-    rows.write.options(**_TABLE_FORM).mode(mode).csv(str(path))
+    rows.write.options(**_TABLE_FORM, **options).mode(mode).csv(str(path))
 
 
 def write_export(rows: DataFrame, path: str, table: Table, **options: object) -> None:

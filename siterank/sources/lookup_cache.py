@@ -3,39 +3,74 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siterank.functions.geo import is_located
-from siterank.operators.dedupe import last_rows
 from siterank.runtime import files
+from siterank.runtime.concurrency import concurrently
 from siterank.sources.delimited import read_csv, write_csv
 from siterank.sources.schemas import RESERVOIR_POINTS
 
+# A name may hold a line break, so each file is read by one task and must not grow too large.
+_NAMES_PER_FILE = 1_000_000
+_REWRITES_AT_ONCE = 32
+
 
 @dataclass(frozen=True)
 class LookupCache:
-    """A folder of UTF-8 CSV files with ``nombre``, ``lat`` and ``lon``; null where a lookup failed.
+    """UTF-8 CSV with one line per ``nombre``, whose ``lat`` and ``lon`` are null if it failed.
 
-    Files are only ever added, and each appears whole or not at all. So a stop at any moment loses
-    nothing, and the cost of a run does not include rewriting what is already known.
+    ``path`` is a folder of files, or an existing single file. Each change is written aside and then
+    renamed into place file by file, so a stop between any two steps loses and doubles no name. A
+    folder takes new names as new files; a single file is rewritten by one task, which suits only a
+    small cache. One writer at a time is assumed.
     """
 
     spark: SparkSession
-    folder: str
+    path: str
 
     def read(self) -> DataFrame:
-        """One row per name as of now. A missing folder is an empty cache."""
-        if not files.exists(self.spark, files.child(self.folder, "[^_.]*")):
-            if files.is_file(self.spark, self.folder):
-                raise ValueError(f"A cache is a folder; put the file {self.folder} inside one")
-            nothing = self.spark.range(0)
-            columns = RESERVOIR_POINTS.columns.items()
-            return nothing.select(*[F.lit(None).cast(kind).alias(name) for name, kind in columns])
-        saved = read_csv(self.spark, self.folder, RESERVOIR_POINTS, multiline=True)
-        return last_rows(saved, ["nombre"], is_located())
+        """The saved rows, to be used before a file is next rewritten. A missing cache is empty."""
+        has_files = files.exists(self.spark, files.child(self.path, "[^_.]*"))
+        if has_files or files.is_file(self.spark, self.path):
+            return self._rows_in(self.path)
+        columns = RESERVOIR_POINTS.columns.items()
+        return self.spark.range(0).select(*[F.lit(None).cast(kind).alias(n) for n, kind in columns])
 
     def save(self, rows: DataFrame) -> None:
-        """Add new names. A row with coordinates also replaces a failed lookup of its name."""
-        write_csv(rows.select(*RESERVOIR_POINTS.columns), self.folder, mode="append")
+        """Add names that the cache lacks."""
+        rows = rows.select(*RESERVOIR_POINTS.columns)
+        if files.is_file(self.spark, self.path):
+            self._rewrite(self.path, self.read().union(rows))
+            return
+        with files.staging(self.spark, self.path) as stage:
+            write_csv(rows, stage, mode="error", maxRecordsPerFile=_NAMES_PER_FILE)
+            for part in files.matching(self.spark, files.child(stage, "part-*")):
+                files.rename(self.spark, part, files.child(self.path, part.rsplit("/", 1)[1]))
+
+    def update(self, rows: DataFrame) -> None:
+        """Give cached names new coordinates, rewriting only the files that hold them."""
+        rows = rows.select(*RESERVOIR_POINTS.columns)
+        placed = self.read().select("nombre", F.input_file_name().alias("file"))
+        holders = placed.join(rows, "nombre", "left_semi").select("file").distinct().collect()
+
+        def update_file(path: str) -> None:
+            old = self._rows_in(path)
+            new = rows.join(old, "nombre", "left_semi")
+            self._rewrite(path, old.join(rows, "nombre", "left_anti").union(new))
+
+        rewrites = [partial(update_file, unquote(path)) for (path,) in holders]
+        for first in range(0, len(rewrites), _REWRITES_AT_ONCE):
+            concurrently(self.spark, *rewrites[first : first + _REWRITES_AT_ONCE])
+
+    def _rows_in(self, path: str) -> DataFrame:
+        return read_csv(self.spark, path, RESERVOIR_POINTS, multiline=True)
+
+    def _rewrite(self, path: str, rows: DataFrame) -> None:
+        with files.staging(self.spark, files.parent(self.spark, path)) as stage:
+            write_csv(rows.repartition(1), stage, mode="error", maxRecordsPerFile=0)
+            (part,) = files.matching(self.spark, files.child(stage, "part-*"))
+            files.rename(self.spark, part, path)

@@ -94,6 +94,13 @@ def file_contents(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def leave_uncommitted_task(cache: Path, name: str) -> None:
+    """Plant what a writer leaves in a cache folder if it is killed before its job commits."""
+    task = Path(cache) / "_temporary" / "0" / "task_202401010000000000_0001_m_000000"
+    task.mkdir(parents=True)
+    (task / "part-00000-left.csv").write_text(f"nombre,lat,lon\n{name},1.0,1.0\n", "utf-8")
+
+
 @contextmanager
 def stopping(owner: object, name: str, after: bool = False) -> Iterator[None]:
     """Stop the block as a crash would, just before or just after its call of a function."""

@@ -6,12 +6,21 @@ import pytest
 
 from siterank.jobs import geocoding as jobs
 from siterank.plans import geocoding
+from siterank.runtime import files
 from siterank.settings import RESERVOIR_LOOKUP
 from siterank.sources.inputs import Inputs
 from siterank.sources.lookup_cache import LookupCache
 from siterank.sources.schemas import GAZETTEER, RESERVOIR_POINTS, Table
 from tests.awkward import write_table
-from tests.support import by_key, csv_rows, file_contents, frame, stopping
+from tests.support import (
+    by_key,
+    csv_rows,
+    file_contents,
+    frame,
+    leave_uncommitted_task,
+    plan_of,
+    stopping,
+)
 
 NAMES = Table("names", {"label": "string"})
 ODD_NAME = ' "Dos",\nlíneas\xa0'
@@ -56,15 +65,15 @@ def test_the_first_word_with_a_hit_wins_and_the_bare_name_is_not_tried(inputs):
 
 
 def test_only_new_names_are_looked_up_and_a_second_run_writes_nothing(inputs, cache):
-    first = jobs.geocode(inputs, NAMES, "label", cache.folder, reservoirs=True)
+    first = jobs.geocode(inputs, NAMES, "label", cache.path, reservoirs=True)
     assert (first.new, first.cached, first.total, first.unresolved) == (3, 3, 6, 2)
     assert by_key(cache.read(), "nombre", "lat") == by_key(first.rows, "nombre", "lat")
     assert by_key(cache.read(), "nombre", "lat")["Failed"] is None
 
-    before = file_contents(cache.folder)
-    second = jobs.geocode(inputs, NAMES, "label", cache.folder, reservoirs=True)
+    before = file_contents(cache.path)
+    second = jobs.geocode(inputs, NAMES, "label", cache.path, reservoirs=True)
     assert (second.new, second.cached) == (0, 6)
-    assert file_contents(cache.folder) == before
+    assert file_contents(cache.path) == before
 
 
 def test_the_gazetteer_is_not_read_when_every_name_is_cached(spark, inputs, cache):
@@ -80,22 +89,54 @@ def test_a_cache_is_built_from_nothing(spark, inputs, tmp_path):
     assert saved == {"Bao": "", "Lago": "3.0", ODD_NAME: "", "Failed": ""}
 
 
-@pytest.mark.parametrize("after_saving", [False, True])
-def test_a_stopped_run_loses_and_doubles_nothing(inputs, cache, after_saving):
-    with stopping(LookupCache, "save", after_saving):
-        jobs.geocode(inputs, NAMES, "label", cache.folder, reservoirs=True)
-    jobs.geocode(inputs, NAMES, "label", cache.folder, reservoirs=True)
-    saved = sorted(row["nombre"] for row in csv_rows(cache.folder))
+@pytest.mark.parametrize("after_a_file", [False, True])
+def test_a_stopped_run_loses_and_doubles_nothing(inputs, cache, monkeypatch, after_a_file):
+    monkeypatch.setattr("siterank.sources.lookup_cache._NAMES_PER_FILE", 1)
+    leave_uncommitted_task(cache.path, "Bao")
+    with stopping(files, "rename", after_a_file):
+        jobs.geocode(inputs, NAMES, "label", cache.path, reservoirs=True)
+    jobs.geocode(inputs, NAMES, "label", cache.path, reservoirs=True)
+    saved = sorted(row["nombre"] for row in csv_rows(cache.path))
     assert saved == [ODD_NAME, "Bao", "Failed", "Known", "Lago", "Lost"]
 
 
 def test_retrying_repairs_only_failed_names_and_only_once(inputs, cache):
-    assert by_key(jobs.retry_failed(inputs, cache.folder), "nombre", "lat", "action") == {
+    assert by_key(jobs.retry_failed(inputs, cache.path), "nombre", "lat", "action") == {
         "Failed": (6.0, "repaired"),
         "Known": (9.0, "kept"),
         "Lost": (None, "unresolved"),
     }
-    assert by_key(cache.read(), "nombre", "lon") == {"Failed": 6.0, "Known": 9.0, "Lost": None}
-    before = file_contents(cache.folder)
-    jobs.retry_failed(inputs, cache.folder)
-    assert file_contents(cache.folder) == before
+    lines = sorted((row["nombre"], row["lon"]) for row in csv_rows(cache.path))
+    assert lines == [("Failed", "6.0"), ("Known", "9.0"), ("Lost", "")]
+    before = file_contents(cache.path)
+    jobs.retry_failed(inputs, cache.path)
+    assert file_contents(cache.path) == before
+
+
+def test_a_stopped_retry_loses_nothing_and_other_files_are_left_alone(inputs, tmp_path):
+    folder = tmp_path / "two files"
+    folder.mkdir()
+    (folder / "a.csv").write_text("nombre,lat,lon\nFailed,,\nLost,,\n")
+    (folder / "b.csv").write_text("nombre,lat,lon\nKnown,9,9\n")
+    before = file_contents(folder)
+    with stopping(files, "rename"):
+        jobs.retry_failed(inputs, str(folder))
+    assert file_contents(folder) == before
+    jobs.retry_failed(inputs, str(folder))
+    lines = sorted((row["nombre"], row["lat"]) for row in csv_rows(folder))
+    assert lines == [("Failed", "6.0"), ("Known", "9"), ("Lost", "")]
+
+
+def test_a_cache_that_is_one_file_stays_one(inputs, tmp_path):
+    cache = tmp_path / "cache.csv"
+    cache.write_text("nombre,lat,lon\nFailed,,\n")
+    assert jobs.geocode(inputs, NAMES, "label", str(cache), reservoirs=True).rows.count() == 4
+    jobs.retry_failed(inputs, str(cache))
+    lines = sorted((row["nombre"], row["lat"]) for row in csv_rows(tmp_path))
+    assert lines == [(ODD_NAME, "5.0"), ("Bao", "42.0"), ("Failed", "6.0"), ("Lago", "")]
+
+
+def test_only_the_hits_of_wanted_names_are_shuffled(spark, inputs):
+    names = frame(spark, "nombre string", [("Bao",)])
+    plan = plan_of(geocoding.resolve_names(names, inputs.read(GAZETTEER), RESERVOIR_LOOKUP))
+    assert "LeftSemi" in plan.rpartition("Exchange hashpartitioning")[2]
