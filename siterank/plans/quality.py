@@ -36,11 +36,26 @@ def roll_up(graded: DataFrame, town: Sequence[str], also: Sequence[Column] = ())
         F.avg("dureza").alias("dureza_media"),
         F.sum("valores_true").alias("parametros_ok"),
         F.sum("valores_false").alias("parametros_fuera_rango"),
-        F.count("*").alias("n_muestras"),
+        F.count("potable").alias("n_muestras"),
         F.count_if("potable").alias("n_potable"),
     )
 
 
+def subtotals(graded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`roll_up`, with the counts behind the means, so that the rows can be merged."""
+    return roll_up(graded, keys, [F.count(name).alias(f"n_{name}") for name in ("ph", "dureza")])
+
+
+def merge_subtotals(parts: DataFrame, town: str) -> DataFrame:
+    """What :func:`roll_up` would give for the samples behind rows of :func:`subtotals`."""
+    means = {"ph_medio": F.col("n_ph"), "dureza_media": F.col("n_dureza")}
+    counts = ("parametros_ok", "parametros_fuera_rango", "n_muestras", "n_potable")
+    return parts.groupBy(town).agg(
+        *[F.try_divide(F.sum(F.col(name) * n), F.sum(n)).alias(name) for name, n in means.items()],
+        *[F.sum(name).alias(name) for name in counts],
+    )
+
+
 def score_towns(totals: DataFrame, model: QualityModel = QualityModel()) -> DataFrame:
     """Add the points of each penalty and their clipped sum, ``no_potabilidad``.
 
@@ -70,9 +85,14 @@ def town_quality(
 ) -> DataFrame:
     """From readings to scored towns, where a town is a distinct value of the ``town`` columns."""
     sample = [*town, "fecha"]
-    values = samples.latest_values(readings, sample, list(labels))
-    sightings = [F.min(label).alias(label) for label in labels]
-    graded = samples.grade_samples(values, limits, model, sample, sightings)
+    if labels:
+        # The rows of labels ride along ungraded, so that only the last aggregate handles text.
+        values = samples.values_and_labels(readings, sample, list(labels))
+        graded = samples.grade_samples(values, limits, model, [*sample, *labels, "first_line"])
+        graded = graded.withColumn("potable", F.when(F.isnull("first_line"), F.col("potable")))
+    else:
+        values = samples.latest_values(readings, sample)
+        graded = samples.grade_samples(values, limits, model, sample)
     first_labels = [samples.first_label(label).alias(name) for label, name in labels.items()]
     totals = roll_up(graded, town, first_labels).withColumnRenamed("ciudad", "municipio")
     return score_towns(totals, model)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -23,47 +23,53 @@ from siterank.settings import QualityModel
 LABELS = ("comunidad_autonoma", "provincia")
 
 
-def latest_values(
-    readings: DataFrame, sample: Sequence[str] = SAMPLE, labels: Sequence[str] = ()
-) -> DataFrame:
+def latest_values(readings: DataFrame, sample: Sequence[str] = SAMPLE) -> DataFrame:
     """Each sample's last value of each parameter, even if unreadable, so that corrections win.
 
-    Readings with a null in ``sample`` belong to none. Each of the ``labels`` columns becomes its
-    earliest non-null sighting, of which ``min`` picks the earliest again at any coarser level.
+    Readings with a null in ``sample`` belong to none.
     """
-    sightings = [
-        F.min(F.when(F.col(name).isNotNull(), _sighting(name))).alias(name) for name in labels
-    ]
-    return (
-        sampled(as_values(readings), sample)
-        .groupBy(*sample, "parametro")
-        .agg(
-            F.max_by("valor", "line_no").alias("valor"),
-            F.max("line_no").alias("line_no"),
-            F.count("*").alias("readings"),
-            *sightings,
-        )
-    )
+    return sampled(as_values(readings), sample).groupBy(*sample, "parametro").agg(*_latest())
 
 
-def _sighting(label: str) -> Column:
-    return F.struct("fecha", "line_no", F.col(label).alias("label"))
+def values_and_labels(
+    readings: DataFrame, sample: Sequence[str] = SAMPLE, labels: Sequence[str] = LABELS
+) -> DataFrame:
+    """The rows of :func:`latest_values`, and a row for each way in which a sample was labelled.
+
+    The latter have the ``labels``, their ``first_line`` and no ``parametro``. As a grouping set the
+    labels are keys; as aggregated text they would make Spark sort all the readings.
+    """
+    sets = [[*sample, "parametro"], [*sample, *labels]]
+    first_line = F.when(F.grouping("parametro") == 1, F.min("line_no")).alias("first_line")
+    grouped = sampled(as_values(readings), sample).groupingSets(sets, *sets[0], *labels)
+    return grouped.agg(*_latest(), first_line)
+
+
+def _latest() -> list[Column]:
+    return [
+        F.max_by("valor", "line_no").alias("valor"),
+        F.max("line_no").alias("line_no"),
+        F.count("*").alias("readings"),
+    ]
 
 
-def first_label(sightings: str) -> Column:
-    """Aggregate: the text of the earliest of the sightings that :func:`latest_values` made."""
-    return F.min(sightings)["label"]
+def first_label(label: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the earliest non-null text of a label in rows of :func:`values_and_labels`."""
+    earliest = F.min(F.when(F.isnotnull(label), F.struct("fecha", "first_line", label)))
+    return (earliest.over(over) if over else earliest)[label]
 
 
 def collapse_samples(readings: DataFrame) -> DataFrame:
     """One row per town and day with its first labels and a map from parameter to value."""
+    is_value = F.isnull("first_line")
+    entries = F.collect_list(F.when(is_value, F.struct("parametro", "valor")))
     return (
-        latest_values(readings, labels=LABELS)
+        values_and_labels(readings)
         .groupBy(*SAMPLE)
         .agg(
             *[first_label(name).alias(name) for name in LABELS],
-            F.map_from_entries(F.collect_list(F.struct("parametro", "valor"))).alias("analisis"),
-            F.sum("readings").alias("readings"),
+            F.map_from_entries(entries).alias("analisis"),
+            F.sum(F.when(is_value, F.col("readings"))).alias("readings"),
         )
     )
 
@@ -106,11 +112,11 @@ def failure_rates(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """How often each parameter breaks its limit by region and year, counted once per sample."""
     group = ["comunidad_autonoma", "anio", "parametro"]
     counts = ["checks", "unreadable", "failures"]
-    values = collapse_samples(readings).select(
-        "comunidad_autonoma",
-        F.year("fecha").alias("anio"),
-        "ciudad",
-        F.explode("analisis").alias("parametro", "valor"),
+    region = first_label("comunidad_autonoma", Window.partitionBy(*SAMPLE))
+    values = (
+        values_and_labels(readings, labels=["comunidad_autonoma"])
+        .withColumns({"comunidad_autonoma": region, "anio": F.year("fecha")})
+        .where(F.isnull("first_line"))
     )
     by_town = (
         with_verdicts(values, limits)

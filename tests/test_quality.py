@@ -15,7 +15,7 @@ from siterank.sources.inputs import Inputs
 from siterank.sources.keyed_table import KeyedTable
 from siterank.sources.schemas import LAB_READINGS, PARAMETER_LIMITS, SAMPLE_ARCHIVE
 from tests import awkward
-from tests.support import by_key, csv_rows, frame, plan_of, stopping
+from tests.support import by_key, csv_rows, frame, plan_of, stopping, with_plans
 
 
 @pytest.fixture
@@ -168,3 +168,16 @@ def test_a_merge_can_be_stopped_and_repeated(spark, awkward_folder, tmp_path):
     assert archived.keys() < merged.keys()
     assert maps(jobs.merge_sample_history(inputs, output)) == merged
     assert maps(jobs.sample_history(inputs, output).read()) == merged
+
+
+@pytest.mark.parametrize(
+    "build",
+    [quality.town_quality, samples.failure_rates, lambda rows, _: samples.collapse_samples(rows)],
+    ids=["towns", "failure rates", "samples"],
+)
+def test_readings_are_scanned_once_and_reduced_without_a_sort(spark, awkward_folder, build):
+    export, limits = Inputs(spark, awkward_folder).read_all(LAB_READINGS, PARAMETER_LIMITS)
+    _, plans = with_plans(spark, lambda: build(readings.load_readings(export, limits), limits))
+    latest = [line for line in plans.splitlines() if "max_by(valor" in line]
+    assert latest and all(" HashAggregate" in line for line in latest)
+    assert plans.rpartition("Initial Plan")[2].count("FileScan") == 1
