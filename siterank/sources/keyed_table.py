@@ -5,19 +5,22 @@ from __future__ import annotations
 import dataclasses
 import math
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siterank.operators.dedupe import last_rows
-from siterank.operators.joins import balanced_join
+from siterank.operators.joins import balanced_join, measure
 from siterank.runtime import files
 
-_CHANGES, _WHOLE = "changes", "whole"
+# A version holds some rows, all rows of some partitions, or the whole table.
+_CHANGES, _FOLDED, _WHOLE = "changes", "folded", "whole"
+_PART = "_part"
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True, eq=False)
 class KeyedTable:
     """Each write adds a numbered folder, and reading keeps the newest row of every key.
 
@@ -26,14 +29,17 @@ class KeyedTable:
     version and a stopped writer can simply be run again. One writer at a time is assumed.
 
     Attributes:
-        fold_every: After this many upserts the table is written out whole, which bounds what a
-            reader has to merge. Older folders may be expired once a later version follows.
+        part: An expression over the keys that gives one of a few thousand whole numbers at most.
+            Folders are partitioned by it, and looking up keys opens only their partitions.
+        fold_every: After this many upserts a partition is written out whole, which bounds what a
+            reader has to merge. Its older folders may then be expired.
         until: Versions from this one onward are not read.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    part: Column | None = None
     fold_every: int = 16
     until: float = math.inf
 
@@ -43,30 +49,24 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._current())
+        return bool(self._complete())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as of now. Later writes do not change the result.
 
-        ``matching`` holds wanted values of some or all key columns. Other rows are then left out
-        before the versions are merged.
+        ``matching`` holds wanted values of key columns, among them all that ``part`` uses. Other
+        rows are then left out before the versions are merged.
         """
-        versions = self._current()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder} yet")
-        rows = self.spark.read.parquet(*versions.values())
-        if matching is not None:
-            rows = balanced_join(
-                rows.withColumn("_key", F.xxhash64(*self.keys)),
-                matching.distinct(),
-                matching.columns,
-                row_id="_key",
-                how="left_semi",
-                null_safe=True,
-            ).drop("_key")
-        if len(versions) > 1:
-            rows = last_rows(rows, self.keys, "_version")
-        return rows.drop("_version")
+        if matching is None:
+            return self._newest(self._scan())
+        wanted, parts = measure(matching.distinct()), None
+        if self.part is not None:
+            parts = {part for (part,) in wanted.rows.select(self.part).distinct().collect()}
+        rows = self._scan(parts).withColumn("_key", F.xxhash64(*self.keys))
+        kept = balanced_join(
+            rows, wanted, matching.columns, row_id="_key", how="left_semi", null_safe=True
+        )
+        return self._newest(kept.drop("_key"))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert the rows, one per key, replacing stored rows of the same keys.
@@ -74,30 +74,73 @@ class KeyedTable:
         A stream passes its batch number as ``version``, so that a replayed batch counts once.
         """
         version = self._write(rows, version, _CHANGES)
-        if len(self._current()) > self.fold_every:
-            self.replace(self.read(), version)
+        crowded = {part for part, own in self._current().items() if len(own) > self.fold_every}
+        if crowded:
+            self._write(self._newest(self._scan(crowded)), version, _FOLDED)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
         self._write(rows, version, _WHOLE)
 
+    def _scan(self, parts: Collection[int | None] | None = None) -> DataFrame:
+        current = self._current()
+        if not current:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder} yet")
+        chosen = current.keys() if parts is None else current.keys() & parts
+        # If no partition is wanted, any one tells the columns.
+        paths = [path for part in chosen or list(current)[:1] for path in current[part].values()]
+        rows = self.spark.read.option("recursiveFileLookup", True).parquet(*paths)
+        return rows if chosen else rows.limit(0)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if len(self._complete()) > 1:
+            rows = last_rows(rows, self.keys, "_version")
+        return rows.drop("_version")
+
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> int:
         if version is None:
-            version = max(self._current(), default=-1) + 1
-        path = files.child(self.folder, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        writer = rows.withColumn("_version", F.lit(version).cast("bigint")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+            version = max((number for number, _ in self._complete().values()), default=-1) + 1
+        rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
+
+        def save(content: DataFrame, *partition: str) -> str:
+            path = files.child(self.folder, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
+            writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(path, partitionBy=list(partition))
+            return path
+
+        if self.part is None:
+            save(rows)
+            return version
+        path = save(rows.withColumn(_PART, self.part).hint("rebalance", _PART), _PART)
+        if not files.exists(self.spark, files.child(path, f"{_PART}=*")):
+            # Without rows a partitioned write leaves no file that would tell the columns.
+            save(rows.limit(0))
         return version
 
-    def _current(self) -> dict[int, str]:
-        """One complete folder per version, starting from the last that holds the whole table."""
-        current: dict[int, str] = {}
+    def _complete(self) -> dict[str, tuple[int, str]]:
+        """The version and kind of each complete folder, from the last with the whole table on."""
+        complete = {}
         for marker in files.matching(self.spark, files.child(self.folder, "*-*-*", "_SUCCESS")):
             path = marker.removesuffix("/_SUCCESS")
             version, kind, _ = path.rsplit("/", 1)[1].split("-")
             if int(version) >= self.until:
                 break
             if kind == _WHOLE:
-                current.clear()
-            current[int(version)] = path
+                complete = {p: own for p, own in complete.items() if own == (int(version), kind)}
+            complete[path] = int(version), kind
+        return complete
+
+    def _current(self) -> dict[int | None, dict[int, str]]:
+        """For each partition, one folder per version since it was last written out whole."""
+        held = defaultdict(dict)
+        for entry in files.matching(self.spark, files.child(self.folder, "*-*-*", "*part[=-]*")):
+            folder, name = entry.rsplit("/", 1)
+            part = int(name.partition("=")[2]) if name.startswith(_PART) else None
+            held[folder][part] = folder if part is None else entry
+        current = defaultdict(dict)
+        for folder, (version, kind) in self._complete().items():
+            for part, path in held[folder].items():
+                if kind == _FOLDED:
+                    current[part].clear()
+                current[part][version] = path
         return current

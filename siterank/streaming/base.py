@@ -5,7 +5,8 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siterank.runtime.files import child
@@ -70,5 +71,10 @@ class StreamJob(ABC):
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         """The job's transformation and sink."""
 
-    def _table(self, name: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, child(self.folder, name), keys)
+    def _table(self, name: str, *keys: str, part: Column | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, child(self.folder, name), keys, part)
+
+
+def bucket(key: str, buckets: int = 32) -> Column:
+    """The partition of a stored table in which a key's rows lie."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))

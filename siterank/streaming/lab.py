@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from siterank.functions.numeric import constant_array
 from siterank.operators.dedupe import last_rows
 from siterank.plans import quality, readings, samples
 from siterank.plans.readings import SAMPLE
 from siterank.runtime.files import child
 from siterank.runtime.workspace import checkpoint
 from siterank.settings import QualityModel
+from siterank.sources.keyed_table import KeyedTable
 from siterank.sources.schemas import LAB_READINGS
-from siterank.streaming.base import StreamJob
+from siterank.streaming.base import StreamJob, bucket
 
-_MOST_RULES = 1000
+_BUCKETS_PER_QUARTER = 4
 
 
 class LabStream(StreamJob):
@@ -84,65 +82,61 @@ class MonthlyFailures(LabStream):
 class SampleCompliance(LabStream):
     """Keep the graded ``samples`` current as readings, late bulletins and corrections arrive.
 
-    For every sample the stream's state has one slot per rule, holding the value of the highest
-    line so far. A batch therefore grades just the samples it touches and reads no stored table.
-    The slots tie a folder to the parameters that it was started with.
+    A stored sample remembers the highest line of each of its parameters, so the table is the
+    stream's whole memory. It is partitioned by quarter and town, and a batch opens only the
+    partitions of the samples that it touches. Stored grades tie a folder to its first limits.
     """
 
     def result(self) -> DataFrame:
-        graded = self._table("samples", *SAMPLE).read()
+        graded = self._samples().read()
         return graded.select(*SAMPLE, "valores_true", "valores_false", "potable", "last_line")
 
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        parameters = self._parameters()
-        names = constant_array(parameters, "string")
-        values = readings.sampled(readings.as_values(readings.load_readings(lines, self.limits)))
-        # In a slot, NaN stands for an unreadable value and null for no reading at all.
-        slotted = values.withColumns(
-            {
-                "slot": F.array_position(names, F.col("parametro")) - 1,
-                "valor": F.coalesce("valor", F.lit(math.nan)),
-            }
-        )
-        slots = [f"max_by(valor, if(slot = {n}, line_no, NULL))" for n in range(len(parameters))]
-        standing = slotted.groupBy(*SAMPLE).agg(
-            F.max("line_no").alias("last_line"),
-            F.array(*map(F.expr, slots)).cast("array<double>").alias("valor"),
-        )
-        touched = standing.withColumn("parametro", names).select(
-            *SAMPLE, "last_line", F.inline(F.arrays_zip("parametro", "valor"))
-        )
-        writer = touched.where(F.col("valor").isNotNull()).writeStream
-        return writer.outputMode("update").foreachBatch(self._regrade)
-
-    def _parameters(self) -> list[str]:
-        """The parameters that have a rule, after checking that they are those of the first run."""
+    def _samples(self) -> KeyedTable:
+        part = F.col("quarter") * _BUCKETS_PER_QUARTER + bucket("ciudad", _BUCKETS_PER_QUARTER)
+        return self._table("samples", *SAMPLE, "quarter", part=part)
 
-        def listed(rules: DataFrame) -> list[str]:
-            return sorted(row["parametro"] for row in rules.take(_MOST_RULES + 1))
+    def _writer(self, lines: DataFrame) -> DataStreamWriter:
+        self._check_limits()
+        values = readings.as_values(readings.load_readings(lines, self.limits))
+        narrow = values.select(*SAMPLE, "parametro", "valor", "line_no")
+        return narrow.writeStream.foreachBatch(self._regrade)
 
-        parameters, first_run = listed(self.limits), self._table("rules", "parametro")
-        if len(parameters) > _MOST_RULES:
-            raise ValueError(f"A stream of samples takes at most {_MOST_RULES} rules")
+    def _check_limits(self) -> None:
+        first_run = self._table("rules", "parametro")
         if not first_run.exists():
             first_run.replace(self.limits)
-        elif listed(first_run.read()) != parameters:
-            raise ValueError(f"{self.folder} was started with other parameters; use a new folder")
-        return parameters
-
-    def _regrade(self, values: DataFrame, batch: int) -> None:
-        graded = samples.grade_samples(values, self.limits, self.model, [*SAMPLE, "last_line"])
-        self._store(graded, batch)
+            return
+        first = first_run.read()
+        if not first.subtract(self.limits).union(self.limits.subtract(first)).isEmpty():
+            raise ValueError(
+                f"{self.folder} was started with other parameters or limits; use a new folder"
+            )
+
+    def _regrade(self, lines: DataFrame, batch: int) -> None:
+        values, earlier = samples.latest_values(lines), self._samples().before(batch)
+        quarter = (F.year("fecha") * 4 + F.quarter("fecha")).alias("quarter")
+        if earlier.exists():
+            arrived = checkpoint(values.drop("readings"))
+            known = earlier.read(matching=arrived.select(*SAMPLE, quarter))
+            standing = known.select(*SAMPLE, F.inline("standing"))
+            values = samples.latest_values(arrived.unionByName(standing))
+        memory = [
+            F.max("line_no").alias("last_line"),
+            F.collect_list(F.struct("parametro", "valor", "line_no")).alias("standing"),
+        ]
+        graded = samples.grade_samples(values, self.limits, self.model, also=memory)
+        self._store(graded.select("*", quarter), batch)
 
     def _store(self, graded: DataFrame, batch: int) -> None:
-        self._table("samples", *SAMPLE).upsert(graded, batch)
+        self._samples().upsert(graded, batch)
 
 
 class WaterQuality(SampleCompliance):
     """Publish the scored ``towns`` after every batch, without going back to earlier exports.
 
-    Only the towns that a batch mentions are added up again from their stored samples. All towns
-    are then scored and published, because the pH penalty is relative to the worst of them.
+    Only the ``quarters`` of a town that a batch touches are added up again from their samples, and
+    only those towns from their quarters. All towns are then scored and published, because the pH
+    penalty is relative to the worst of them.
     """
 
     def result(self) -> DataFrame:
@@ -151,8 +145,11 @@ class WaterQuality(SampleCompliance):
     def _store(self, graded: DataFrame, batch: int) -> None:
         graded = checkpoint(graded)
         super()._store(graded, batch)
-        stored = self._table("samples", *SAMPLE).read(matching=graded.select("ciudad"))
-        totals = quality.roll_up(stored, ["ciudad"]).withColumnRenamed("ciudad", "municipio")
+        quarters = self._table("quarters", "ciudad", "quarter", part=bucket("ciudad"))
+        touched = self._samples().read(matching=graded.select(*quarters.keys))
+        quarters.upsert(quality.subtotals(touched, quarters.keys), batch)
+        stored = quarters.read(matching=graded.select("ciudad"))
+        totals = quality.merge_subtotals(stored, "ciudad").withColumnRenamed("ciudad", "municipio")
         towns = self._table("towns", "municipio")
         if towns.exists():
             earlier = towns.read().select(*totals.columns, F.lit(False).alias("fresh"))

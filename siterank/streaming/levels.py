@@ -14,8 +14,9 @@ from siterank.plans import geocoding, reservoirs
 from siterank.plans.reservoirs import RESERVOIR, VOLUMES
 from siterank.runtime.workspace import checkpoint
 from siterank.settings import RESERVOIR_LOOKUP, DroughtModel
+from siterank.sources.keyed_table import KeyedTable
 from siterank.sources.lookup_cache import LookupCache
-from siterank.streaming.base import StreamJob
+from siterank.streaming.base import StreamJob, bucket
 
 
 class LevelStream(StreamJob):
@@ -47,21 +48,25 @@ class StorageRisk(LevelStream):
 
     The stream's state holds the running means of every reservoir and year. After each batch the
     changed ``years`` are stored, and the risk is worked out again for their reservoirs only.
+    Both tables are partitioned by reservoir, so a batch opens just the partitions it touches.
     """
 
     def result(self) -> DataFrame:
-        return self._table("risk", RESERVOIR).read()
+        return self._by_reservoir("risk").read()
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         yearly = reservoirs.yearly_means(reservoirs.load_levels(lines, self.since))
         return yearly.writeStream.outputMode("update").foreachBatch(self._rerate)
 
     def _rerate(self, changed: DataFrame, batch: int) -> None:
-        years = self._table("years", RESERVOIR, "anio")
+        years = self._by_reservoir("years", "anio")
         changed = checkpoint(changed)
         years.upsert(changed, batch)
         risks = reservoirs.risk_over_years(years.read(matching=changed.select(RESERVOIR)))
-        self._table("risk", RESERVOIR).upsert(risks.drop("proporcion_volumen"), batch)
+        self._by_reservoir("risk").upsert(risks.drop("proporcion_volumen"), batch)
+
+    def _by_reservoir(self, name: str, *keys: str) -> KeyedTable:
+        return self._table(name, RESERVOIR, *keys, part=bucket(RESERVOIR))
 
 
 class ReservoirGeocoder(StreamJob):

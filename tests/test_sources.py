@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -126,13 +127,12 @@ class TestLookupCache:
     def test_coordinates_replace_a_failed_lookup(self, spark, tmp_path):
         (tmp_path / "older.csv").write_text("nombre,lat,lon\nBao,,\nLago,,\n")
         cache = LookupCache(spark, str(tmp_path))
-        cache.save(frame(spark, RESERVOIR_POINTS.ddl, [("Bao", 42.2, -7.2)]))
+        cache.update(frame(spark, RESERVOIR_POINTS.ddl, [("Bao", 42.2, -7.2)]))
         assert by_key(cache.read(), "nombre", "lat") == {"Bao": 42.2, "Lago": None}
 
     def test_a_single_file_is_not_mistaken_for_an_empty_cache(self, spark, tmp_path):
-        (tmp_path / "cache.csv").write_text("nombre,lat,lon\n")
-        with pytest.raises(ValueError, match="folder"):
-            LookupCache(spark, str(tmp_path / "cache.csv")).read()
+        (tmp_path / "cache.csv").write_text("nombre,lat,lon\nBao,1,2\n")
+        assert LookupCache(spark, str(tmp_path / "cache.csv")).read().collect() == [("Bao", 1, 2)]
 
 
 class TestKeyedTable:
@@ -176,3 +176,15 @@ class TestKeyedTable:
             self.upsert(table, {0: str(step), step + 1: "x"})
         assert by_key(table.read(), "key", "value") == {0: "4"} | dict.fromkeys(range(1, 6), "x")
         assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+
+    def test_partitions_are_read_and_folded_on_their_own(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), ["key"], F.col("key") % 3, fold_every=2)
+        self.upsert(table, {})
+        assert table.read().collect() == []
+        for values in ({0: "a", 1: "b", 4: "c"}, {1: "d"}, {1: "e"}):
+            self.upsert(table, values)
+        assert by_key(table.read(), "key", "value") == {0: "a", 1: "e", 4: "c"}
+        assert [part.name for part in tmp_path.glob("*folded*/_part*")] == ["_part=1"]
+        one = table.read(matching=frame(spark, "key int", [(4,)]))
+        assert one.collect() == [(4, "c")] and len(one.inputFiles()) == 1
+        assert table.read(matching=frame(spark, "key int", [(2,)])).collect() == []

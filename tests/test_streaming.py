@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from siterank.queries import streams, streams_sql
 from siterank.queries.geocoding_sql import RESOLVE_WITH_PREFIXES_SQL
+from siterank.runtime import files
 from siterank.runtime.workspace import shared_folder
 from siterank.sources.inputs import Inputs
 from siterank.sources.keyed_table import KeyedTable
-from siterank.sources.lookup_cache import LookupCache
 from siterank.sources.schemas import GAZETTEER, LAB_READINGS, PARAMETER_LIMITS, RESERVOIR_LEVELS
 from siterank.streaming import lab, levels
-from tests.support import assert_same_rows, csv_rows, run_sql, stopping
+from tests.awkward import write_table
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    by_key,
+    csv_rows,
+    leave_uncommitted_task,
+    run_sql,
+    stopping,
+)
 
 
 class Arrivals:
@@ -83,7 +93,8 @@ def test_a_name_is_cached_once_however_often_it_arrives(spark, awkward_folder, t
     gazetteer = Inputs(spark, awkward_folder).read(GAZETTEER)
     job = levels.ReservoirGeocoder(gazetteer, tmp_path / "job", str(tmp_path / "cache"))
     arrivals.deliver()
-    with stopping(LookupCache, "save", after=True):
+    leave_uncommitted_task(tmp_path / "cache", "Añón")
+    with stopping(files, "rename", after=True):
         job.catch_up(arrivals.stream)
     arrivals.deliver()
     expected = run_sql(RESOLVE_WITH_PREFIXES_SQL, awkward_folder).select(["nombre", "lat", "lon"])
@@ -131,3 +142,47 @@ def test_a_csv_batch_can_move_a_town_that_it_does_not_mention(spark, tmp_path, l
     alone = scores_after(1, "Añón", "1/2/2023", "10,5")
     assert scores_after(2, "Zuera", "sin fecha", "14") == alone
     assert scores_after(3, "Zuera", "1/2/2023", "11,5")["AÑÓN"] == pytest.approx(alone["AÑÓN"] - 15)
+
+
+def reading(line_no, town, day, parameter, value):
+    fields = {"ciudad": town, "fecha": day, "tipo_de_analisis": parameter}
+    return {"line_no": line_no, "valor_cuantificado": value, **fields}
+
+
+def test_any_number_of_rules(spark, tmp_path):
+    write_table(tmp_path, PARAMETER_LIMITS, [(f"P{n}", None, 5.0) for n in range(1_001)])
+    lines = [reading(n, "Añón", "1/2/2023", f"P{n % 1_002}", str(n % 11)) for n in range(2_500)]
+    write_table(tmp_path, LAB_READINGS, lines)
+    expected = run_sql(streams_sql.STREAM_SAMPLE_COMPLIANCE_SQL, str(tmp_path))
+    assert_same_rows(streams.stream_sample_compliance(spark, str(tmp_path)).toArrow(), expected)
+
+
+@pytest.mark.parametrize("export", [LAB_READINGS, RESERVOIR_LEVELS], ids=lambda table: table.name)
+def test_a_batch_of_one_line_opens_little_of_the_history(spark, tmp_path, limits, export):
+    def line(number, place, month, value):
+        day = f"1/{month}/2023 0:00:00"
+        level = {"embalse_nombre": f"P{place}", "agua_total": "10", "agua_actual": value}
+        return reading(number, f"P{place}", day, "PH", value) | level
+
+    def deliver(name, lines):
+        folder = Path(export.parquet_in(tmp_path))
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(export.ddl, lines), folder / name)
+        return job.catch_up(Inputs(spark, str(tmp_path)).stream(export))
+
+    def recording_scan(table, *parts, scan=KeyedTable._scan):
+        rows = scan(table, *parts)
+        opened.update(Path(path.partition(":")[2]) for path in rows.inputFiles())
+        return rows
+
+    home, opened = tmp_path / "job", set()
+    if export is LAB_READINGS:
+        job, columns = lab.WaterQuality(limits, home), ("municipio", "ph_medio")
+    else:
+        job, columns = levels.StorageRisk(spark, home), ("embalse_nombre", "agua_actual")
+    deliver("history.parquet", [line(n, n // 4, 1 + n % 4 * 3, "7") for n in range(400)])
+    history = {path for path in home.rglob("_part=*/*.parquet") if path.parts[-4] != "risk"}
+    with patch.object(KeyedTable, "_scan", recording_scan):
+        result = deliver("late.parquet", [line(999, 5, 2, "2")])
+    assert by_key(result, *columns) == {f"P{place}": 7 - (place == 5) for place in range(100)}
+    assert 0 < len(opened & history) <= len(history) / 10
