@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siterank.plans import drought
+from siterank.jobs.geocoding import extend_cache
+from siterank.plans import drought, geocoding, stations
+from siterank.plans.reservoirs import RESERVOIR
+from siterank.runtime.concurrency import concurrently
 from siterank.runtime.workspace import checkpoint
-from siterank.settings import DroughtModel
+from siterank.settings import PLACE_LOOKUP, RESERVOIR_LOOKUP, DroughtModel, LookupStyle
+from siterank.sources import schemas
 from siterank.sources.delimited import write_csv
 from siterank.sources.inputs import Inputs
+from siterank.sources.lookup_cache import LookupCache
 from siterank.sources.schemas import DROUGHT_INPUTS, LINE_NO, TOWN_CODE, TOWN_DROUGHT, TOWNS
 
 
@@ -19,8 +24,41 @@ def score_drought(inputs: Inputs, output: str, model: DroughtModel = DroughtMode
     return publish_drought(drought.drought_scores(*tables, model, place_id="town_id"), output)
 
 
-def publish_drought(scored_towns: DataFrame, output: str) -> DataFrame:
-    """Write ``town_drought.csv`` with one line per town, and return its rows."""
-    table = checkpoint(scored_towns.select("town_id", *TOWN_CODE, *drought.SCORE_COLUMNS))
-    write_csv(table.withColumn(LINE_NO, F.col("town_id")), TOWN_DROUGHT.csv_in(output))
+def geocode_and_score(
+    inputs: Inputs,
+    output: str,
+    station_cache: str,
+    reservoir_cache: str,
+    model: DroughtModel = DroughtModel(),
+) -> DataFrame:
+    """Like :func:`score_drought`, from a station release and a level series that give only names.
+
+    Both are located through their lookup caches, which are extended first, so a rerun looks nothing
+    up. The result also lists each town's stations.
+    """
+    if str(station_cache).rstrip("/") == str(reservoir_cache).rstrip("/"):
+        raise ValueError("Stations and reservoirs can share a name, so each needs its own cache")
+    tables = (TOWNS, schemas.STATION_RELEASE, schemas.RESERVOIR_LEVELS, schemas.GAZETTEER)
+    towns, release, levels, gazetteer = inputs.read_all(*tables)
+    stations.check_timescales(release, model)
+
+    def positions(rows: DataFrame, column: str, cache: str, style: LookupStyle) -> DataFrame:
+        names, store = geocoding.distinct_names(rows, column), LookupCache(inputs.spark, cache)
+        return extend_cache(store, names, gazetteer, style).rows.drop("is_new")
+
+    of_stations, of_reservoirs = concurrently(
+        inputs.spark,
+        lambda: positions(release, "estaciones", station_cache, PLACE_LOOKUP),
+        lambda: positions(levels, RESERVOIR, reservoir_cache, RESERVOIR_LOOKUP),
+    )
+    placed = checkpoint(stations.place_release(release, of_stations))
+    scored = drought.drought_scores(towns, placed, of_reservoirs, levels, model, place_id="town_id")
+    return publish_drought(scored, output, "estaciones")
+
+
+def publish_drought(scored_towns: DataFrame, output: str, *also: str) -> DataFrame:
+    """Write ``town_drought.csv`` with one line per town; return its rows with ``also`` added."""
+    table = checkpoint(scored_towns.select("town_id", *TOWN_CODE, *also, *drought.SCORE_COLUMNS))
+    lines = table.drop(*also).withColumn(LINE_NO, F.col("town_id"))
+    write_csv(lines, TOWN_DROUGHT.csv_in(output))
     return table

@@ -39,6 +39,7 @@ def drought_scores(
     """Add both risks and the unscaled ``puntuacion_sequia`` to places, dropping none.
 
     Places have a ``municipio``, ``lat`` and ``lon``; they may be towns or census sections.
+    ``estaciones`` lists the labels of the stations behind a score.
     """
 
     def rainfall() -> DataFrame:
@@ -49,7 +50,8 @@ def drought_scores(
     return (
         _with_risks(places, rainfall, positions, level_export, model, place_id)
         .withColumns({"total_embalses": F.zeroifnull("linked"), "puntuacion_sequia": score})
-        .select(*places.columns, *SCORE_COLUMNS)
+        .withColumn("estaciones", F.coalesce("estaciones", F.array()))
+        .select(*places.columns, "estaciones", *SCORE_COLUMNS)
     )
 
 

@@ -18,7 +18,8 @@ from siterank.functions.numeric import add_up
 from siterank.functions.parsing import parse_decimal_point
 from siterank.functions.text import has_token
 from siterank.operators.clusters import thin_out
-from siterank.operators.nearest import nearest_join
+from siterank.operators.joins import balanced_join
+from siterank.operators.nearest import PLACE, nearest_join
 from siterank.operators.scaling import percentile_scale
 from siterank.operators.sphere import DISTANCE
 from siterank.settings import DroughtModel
@@ -30,13 +31,33 @@ TOLERANCE = 1e-9
 
 
 def _indices(stations: DataFrame, model: DroughtModel) -> list[tuple[int, Column]]:
-    """The months and the typed index of whichever timescales this release has."""
-    pattern = re.compile(re.escape(model.timescale_prefix) + "([0-9]+)")
-    return [
-        (int(match[1]), parse_decimal_point(F.col(match[0]).cast("string")))
-        for match in map(pattern.fullmatch, stations.columns)
-        if match
-    ]
+    """The months and the typed index of whichever timescales this release has.
+
+    They are headed by the model's prefix and the months, or failing that by the months alone. A
+    release without any is refused, because it would rate every place as free of drought.
+    """
+    for prefix in (model.timescale_prefix, ""):
+        pattern = re.compile(re.escape(prefix) + "([0-9]+)", re.IGNORECASE)
+        if headers := list(filter(None, map(pattern.fullmatch, stations.columns))):
+            return [
+                (int(match[1]), parse_decimal_point(F.col(f"`{match[0]}`").cast("string")))
+                for match in headers
+            ]
+    raise ValueError(
+        f"No timescale such as {model.timescale_prefix}12 or 12 is among {stations.columns}"
+    )
+
+
+def check_timescales(stations: DataFrame, model: DroughtModel = DroughtModel()) -> None:
+    """Refuse a release without a timescale, before any work is spent on it."""
+    _indices(stations, model)
+
+
+def place_release(release: DataFrame, positions: DataFrame) -> DataFrame:
+    """Give the lines of a release their number as an id, and the cached position of their label."""
+    by_label = positions.select(F.col("nombre").alias("estaciones"), "lat", "lon")
+    numbered = release.drop(STATION_ID, "lat", "lon").withColumnRenamed("line_no", STATION_ID)
+    return balanced_join(numbered, by_label, ["estaciones"], row_id=STATION_ID)
 
 
 def station_timescales(stations: DataFrame, model: DroughtModel = DroughtModel()) -> DataFrame:
@@ -123,7 +144,7 @@ def blend_station_risk(
 
     A station whose label names the place speaks for it best. If there is one such station and one
     other, it gets the larger share; otherwise all count equally. ``risks`` maps each risk column
-    of the stations to the name of its blend.
+    of the stations to the name of its blend. ``estaciones`` lists their labels, nearest first.
     """
     risks = risks or {RISK: "riesgo_estaciones"}
     pairs = nearest_stations(
@@ -143,8 +164,10 @@ def blend_station_risk(
             .otherwise(F.avg(risk))
         )
 
+    nearest_first = F.sort_array(F.collect_list(F.struct(PLACE, "estaciones")))
     return pairs.groupBy(place_id).agg(
         stations.cast("int").alias("stations"),
         own_stations.cast("int").alias("own_stations"),
         *[blend(F.col(risk)).alias(name) for risk, name in risks.items()],
+        nearest_first["estaciones"].alias("estaciones"),
     )

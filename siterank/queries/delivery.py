@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import math
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siterank.runtime.concurrency import concurrently
 from siterank.runtime.workspace import scratch_folder
+from siterank.settings import DroughtModel
 from siterank.sources.delimited import write_csv, write_export
 from siterank.sources.inputs import Inputs
-from siterank.sources.schemas import RESERVOIR_POINTS, Table
+from siterank.sources.schemas import RAIN_STATIONS, RESERVOIR_POINTS, STATION_RELEASE, Table
 
 _BATCHES = 3
 _MOST_LINES_PER_FILE = 1_000_000
 
 
 def as_files(spark: SparkSession, folder: str, *tables: Table) -> Inputs:
-    """The folder's inputs, with these tables written out row for row as their CSV source files."""
+    """The folder's inputs, with these tables written out row for row as their CSV source files.
+
+    A table that is CSV already stays where it is, but for the lookup cache, which jobs change.
+    """
     stored, target = Inputs(spark, folder, multiline=True), scratch_folder(spark, "sources")
+    tables = [t for t in tables if t is RESERVOIR_POINTS or stored.path(t) != t.csv_in(folder)]
 
     def write(table: Table) -> None:
         rows, path = stored.read(table), table.csv_in(target)
@@ -32,6 +38,16 @@ def as_files(spark: SparkSession, folder: str, *tables: Table) -> Inputs:
     return stored.with_paths(**{table.name: table.csv_in(target) for table in tables})
 
 
+def with_station_release(inputs: Inputs) -> Inputs:
+    """The inputs, with the stations as they are published: a label and a column per timescale."""
+    stations, prefix = inputs.read(RAIN_STATIONS), DroughtModel.timescale_prefix
+    timescales = [name for name in stations.columns if re.fullmatch(f"{prefix}[0-9]+", name)]
+    release = stations.orderBy("station_id").select("estaciones", *timescales)
+    path = STATION_RELEASE.csv_in(scratch_folder(inputs.spark, "sources"))
+    write_csv(release.toDF("Estaciones", *[name.removeprefix(prefix) for name in timescales]), path)
+    return inputs.with_paths(**{STATION_RELEASE.name: path})
+
+
 def as_cache(spark: SparkSession, folder: str) -> str:
     """The folder of a new lookup cache that starts out as the stored reservoir positions."""
     return as_files(spark, folder, RESERVOIR_POINTS).path(RESERVOIR_POINTS)

@@ -11,7 +11,7 @@ from siterank.operators.sphere import DISTANCE
 from siterank.plans import drought, reservoirs, stations
 from siterank.plans.ranking import SECTION, as_places
 from siterank.plans.stations import RISK, STATION_ID
-from siterank.queries.delivery import as_files
+from siterank.queries.delivery import as_files, with_station_release
 from siterank.runtime.workspace import scratch_folder
 from siterank.settings import DroughtModel, ZoneMap
 from siterank.sources.inputs import Inputs
@@ -130,7 +130,7 @@ def blend_station_risk(spark: SparkSession, folder: str) -> DataFrame:
     towns, rain_stations = Inputs(spark, folder).read_all(TOWNS, RAIN_STATIONS)
     rated = stations.station_risk(rain_stations)
     blended = stations.blend_station_risk(towns, rated, place_id="town_id")
-    every_town = towns.select("town_id").join(blended, "town_id", "left")
+    every_town = towns.select("town_id").join(blended.drop("estaciones"), "town_id", "left")
     return every_town.fillna(0, ["stations", "own_stations"])
 
 
@@ -140,6 +140,14 @@ def drought_scores(spark: SparkSession, folder: str) -> DataFrame:
     return drought_jobs.score_drought(inputs, scratch_folder(spark, "drought"))
 
 
+def geocode_and_score_drought(spark: SparkSession, folder: str) -> DataFrame:
+    """One drought score per town, from stations and reservoirs that are located by their names."""
+    inputs = with_station_release(as_files(spark, folder, RESERVOIR_LEVELS, RESERVOIR_POINTS))
+    caches = scratch_folder(spark, "cache"), inputs.path(RESERVOIR_POINTS)
+    scored = drought_jobs.geocode_and_score(inputs, scratch_folder(spark, "drought"), *caches)
+    return scored.drop("radio_km", "total_embalses")
+
+
 def section_drought_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Drought scored at each section's own position instead of its town's."""
     sections, *tables = Inputs(spark, folder).read_all(CENSUS_SECTIONS, *DROUGHT_INPUTS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from siterank.queries.fragments_sql import WHITE_SPACE, comma_number, km, located, number
+from siterank.queries.geocoding_sql import GEOCODE_RESERVOIRS_SQL, GEOCODE_STATIONS_SQL
 
 _TIMESTAMP = r"\d{1,2}/\d{1,2}/\d{4} ([01]?\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ZONE = """
@@ -145,7 +146,7 @@ def _nearest(places: str, rated: str) -> str:
     WITH chosen AS (
         SELECT id, municipio, unnest(min({{'km': {km("place", "station")},
                                            'station_id': station_id}}, 2), recursive := true)
-        FROM ({places}) place, rain_stations station
+        FROM ({places}) place, ({rated}) station
         WHERE {located("place")} AND {located("station")} GROUP BY id, municipio
     )
     SELECT id, municipio, station_id, estaciones, km AS distancia_km, riesgo_psi_norm,
@@ -237,6 +238,22 @@ SELECT town_id, cpro, cmun, scores.* EXCLUDE (id)
 FROM towns JOIN ({scored_places(TOWN_PLACES)}) scores ON id = town_id
 """
 
+_GEOCODED_STATIONS = f"""
+SELECT station_id, estaciones, riesgo_psi_norm, found.lat, found.lon
+FROM ({_PLAIN}) JOIN ({GEOCODE_STATIONS_SQL}) found ON nombre = estaciones
+"""
+
+GEOCODE_AND_SCORE_DROUGHT_SQL = f"""
+WITH labels AS (
+    SELECT id, list(estaciones ORDER BY puesto) AS nearest_first
+    FROM ({_nearest(TOWN_PLACES, _GEOCODED_STATIONS)}) GROUP BY id
+)
+SELECT town_id, cpro, cmun, coalesce(nearest_first, []) AS estaciones,
+       riesgo_estaciones, sequia_embalses, puntuacion_sequia
+FROM ({scored_places(TOWN_PLACES, f"({GEOCODE_RESERVOIRS_SQL})", _GEOCODED_STATIONS)})
+     LEFT JOIN labels USING (id) JOIN towns ON id = town_id
+"""
+
 SECTION_DROUGHT_SCORES_SQL = f"""
 SELECT id AS seccion_censal, * EXCLUDE (id) FROM ({scored_places(_SECTION_PLACES)})
 """

@@ -108,6 +108,7 @@ RESERVOIR_LEVELS = Table(
 RAIN_STATIONS = Table(
     "rain_stations", {"station_id": "bigint", "estaciones": "string"} | _POSITION, open_ended=True
 )
+STATION_RELEASE = Table("station_release", _NUMBERED | {"estaciones": "string"}, open_ended=True)
 RESERVOIR_POINTS = Table("reservoir_points", {"nombre": "string"} | _POSITION)
 GAZETTEER = Table("gazetteer", {"consulta": "string", "hit_rank": "int"} | _POSITION)
 TOWNS = Table(
@@ -137,6 +138,19 @@ REGION_INDICATORS = Table(
     | _all("double", "consumo_embotellada_norm", "poblacion_norm")
     | _all("double", "agua_no_potable_norm", "estres_hidrico"),
 )
+SECTION_POPULATION = Table(
+    "section_population",
+    _NUMBERED
+    | _all("string", "seccion_censal", "sexo")
+    | _all("int", "edad_desde", "edad_hasta")
+    | {"personas": "bigint"},
+)
+TOWN_CLIMATE = Table(
+    "town_climate",
+    _NUMBERED
+    | {"town_id": "bigint", "mes": "date", "dias": "int"}
+    | _all("double", "temperatura", "humedad"),
+)
 
 PUBLISHED_RANKING = Table(
     "ranking",
@@ -150,4 +164,14 @@ PUBLISHED_TOP = Table("top", PUBLISHED_RANKING.columns)
 RANKING_INPUTS = (CENSUS_SECTIONS, TOWN_INDICATORS, TOWN_DROUGHT, REGION_INDICATORS)
 QUALITY_INPUTS = (LAB_READINGS, PARAMETER_LIMITS)
 DROUGHT_INPUTS = (RAIN_STATIONS, RESERVOIR_POINTS, RESERVOIR_LEVELS)
-ALL_INPUTS = (*RANKING_INPUTS, *QUALITY_INPUTS, *DROUGHT_INPUTS, SAMPLE_ARCHIVE, GAZETTEER, TOWNS)
+ALL_INPUTS = (
+    *RANKING_INPUTS,
+    *QUALITY_INPUTS,
+    *DROUGHT_INPUTS,
+    SAMPLE_ARCHIVE,
+    GAZETTEER,
+    TOWNS,
+    STATION_RELEASE,
+    SECTION_POPULATION,
+    TOWN_CLIMATE,
+)

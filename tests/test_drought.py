@@ -6,12 +6,19 @@ from datetime import datetime
 
 import pytest
 
-from siterank.jobs.drought import score_drought
+from siterank.jobs.drought import geocode_and_score, score_drought
 from siterank.plans import drought, reservoirs, stations
 from siterank.settings import DroughtModel, ZoneMap
 from siterank.sources.inputs import Inputs
-from siterank.sources.schemas import RESERVOIR_LEVELS, RESERVOIR_POINTS, TOWN_DROUGHT
-from tests.support import by_key, frame
+from siterank.sources.schemas import (
+    GAZETTEER,
+    RESERVOIR_LEVELS,
+    RESERVOIR_POINTS,
+    TOWN_DROUGHT,
+    TOWNS,
+)
+from tests.awkward import write_table
+from tests.support import by_key, csv_rows, file_contents, frame
 
 KM = 1 / 111.19492664455873
 PLACES = "id int, municipio string, lat double, lon double"
@@ -73,8 +80,45 @@ def test_timescales_follow_the_release(spark):
     table = frame(spark, ddl, [(1, -1.0, None, "")])
     rows = stations.station_timescales(table, DroughtModel(timescale_prefix=""))
     assert rows.collect() == [(1, 24, -1.0, 10, True), (1, 48, None, 1, False)]
-    assert stations.station_timescales(table).isEmpty()
-    assert stations.station_risk(table).first()["riesgo_total"] == 0
+    assert stations.station_timescales(table).collect() == rows.collect()
+    with pytest.raises(ValueError, match="No timescale"):
+        stations.station_risk(table.select("station_id", "note"))
+
+
+@pytest.fixture
+def named_only(spark, tmp_path):
+    """A town, and a gazetteer that puts two stations and a half-empty reservoir north of it."""
+    write_table(tmp_path, TOWNS, [(1, 2, 3, 4, "Añón", "Sur", 40.0, -3.0), (2, 2, 4, 4)])
+    write_table(tmp_path, RESERVOIR_LEVELS, [(1, "Ebro", "Bao", "1/1/2020 0:00:00", "8", "4")])
+    hits = [("Seca", 1), ("Verde", 2), ("presa Bao", 10)]
+    write_table(tmp_path, GAZETTEER, [(f"{n}, España", 1, 40 + d * KM, -3) for n, d in hits])
+
+    def run(*release):
+        (tmp_path / "station_release.csv").write_text("\n".join(release))
+        paths = [str(tmp_path / name) for name in ("out", "stations", "reservoirs.csv")]
+        return geocode_and_score(Inputs(spark, str(tmp_path)), *paths)
+
+    return run
+
+
+def test_a_release_of_names_is_located_through_the_caches(named_only, tmp_path):
+    (tmp_path / "reservoirs.csv").write_text("nombre,lat,lon\n")
+    lines = ["Verde,0,0,0", "Verde,-2.5,-2.5,-2.5", "Seca,-2.5,-2.5,-2.5", ",-2.5,-2.5,-2.5"]
+    expected = {1: (["Seca", "Verde"], 50.0, 2.5), 2: ([], None, None)}
+    saved = []
+    for header in ("Estaciones,6,12,24", "ESTACIONES,SPI_6,SPI_12,SPI_24"):
+        scored = named_only(header, *lines)
+        columns = "estaciones", "riesgo_estaciones", "puntuacion_sequia"
+        assert by_key(scored, "town_id", *columns) == expected
+        written = (tmp_path / "reservoirs.csv").stat().st_mtime_ns
+        saved.append((file_contents(tmp_path / "stations"), written))
+    assert saved[0] == saved[1] and len(csv_rows(tmp_path / "stations")) == 2
+
+
+def test_a_release_without_timescales_is_refused_before_any_lookup(named_only, tmp_path):
+    with pytest.raises(ValueError, match="No timescale"):
+        named_only("Estaciones,nota", "Seca,-2.5")
+    assert not (tmp_path / "stations").exists()
 
 
 def test_a_station_named_after_the_town_weighs_more(spark):
