@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,8 +15,11 @@ from siterank.functions.parsing import parse_decimal_comma, parse_timestamp
 from siterank.functions.text import empty_to_null
 from siterank.operators.filters import computed_once
 from siterank.operators.joins import balanced_join
+from siterank.operators.nearest import nearest_join
 from siterank.operators.radius import RADIUS, expanding_radius_join, radius_join
 from siterank.operators.sphere import DISTANCE
+from siterank.runtime.concurrency import concurrently
+from siterank.runtime.workspace import checkpoint
 from siterank.settings import DroughtModel, ZoneMap
 from siterank.sources.schemas import TOWN_CODE
 
@@ -189,29 +193,35 @@ def link_coverage(
     A town is blocked if the nearest reservoir within the widest radius lies across a zone border.
     """
     towns = with_zone(towns.select("town_id", "lat", "lon"), model.zones)
-    sites = with_zone(_sites(positions), model.zones).withColumnRenamed("zona", "site_zone")
-    km, own_zone = F.col(DISTANCE), F.col("zona") == F.col("site_zone")
-    reached = {
-        f"{radius:g}": F.sum(F.when(own_zone & (km <= radius), F.col("reservoirs")))
-        for radius in model.radii_km
-    }
-    found = (
-        radius_join(towns, sites, model.radii_km[-1], point_id="town_id")
-        .groupBy("town_id")
-        .agg(
-            F.coalesce(*[F.when(links > 0, tier) for tier, links in reached.items()]).alias("tier"),
-            F.coalesce(*reached.values()).alias("links"),
-            (~F.min(F.when(own_zone, km)).eqNullSafe(F.min(km))).alias("blocked"),
+    sites = checkpoint(with_zone(_sites(positions, F.min("nombre").alias("site")), model.zones))
+
+    def linked() -> DataFrame:
+        tier = F.coalesce(*[F.when(F.max(RADIUS) == km, f"{km:g}") for km in model.radii_km])
+        return (
+            expanding_radius_join(towns, sites, model.radii_km, point_id="town_id", within=["zona"])
+            .groupBy("town_id")
+            .agg(tier, F.sum("reservoirs"), F.min(DISTANCE))
+            .toDF("town_id", "tier", "links", "own_km")
         )
-    )
+
+    def nearest_across_border() -> DataFrame:
+        anywhere = sites.withColumnRenamed("zona", "site_zone")
+        nearest = nearest_join(
+            towns, anywhere, 1, point_id="town_id", facility_id="site", max_km=model.radii_km[-1]
+        )
+        return nearest.where(F.col("zona") != F.col("site_zone")).select("town_id", DISTANCE)
+
+    found, foreign = concurrently(towns.sparkSession, linked, nearest_across_border)
+    blocked = F.col(DISTANCE) < F.coalesce("own_km", F.lit(math.inf))
     unlinked = F.when(is_located(), "unmatched").otherwise("no_position")
     return (
         towns.join(found, "town_id", "left")
+        .join(foreign, "town_id", "left")
         .groupBy("zona", F.coalesce("tier", unlinked).alias("tier"))
         .agg(
             F.count("*").alias("towns"),
             F.zeroifnull(F.sum("links")).alias("links"),
-            F.count_if("blocked").alias("blocked_towns"),
+            F.count_if(blocked).alias("blocked_towns"),
         )
     )
 

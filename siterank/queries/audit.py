@@ -10,7 +10,7 @@ from siterank.plans import audit, ranking, scenarios
 from siterank.plans.ranking import SECTION
 from siterank.plans.readings import load_readings
 from siterank.queries.ranking import scored_sections
-from siterank.runtime.workspace import scratch_folder
+from siterank.runtime.workspace import checkpoint, scratch_folder
 from siterank.sources.inputs import Inputs
 from siterank.sources.schemas import CENSUS_SECTIONS, QUALITY_INPUTS, RANKING_INPUTS, TOWN_DROUGHT
 
@@ -46,7 +46,8 @@ def drought_histograms(spark: SparkSession, folder: str) -> DataFrame:
 def _scaled_drought(spark: SparkSession, folder: str) -> DataFrame:
     sections, drought = Inputs(spark, folder).read_all(CENSUS_SECTIONS, TOWN_DROUGHT)
     joined = ranking.join_towns(sections, ranking.town_figures(drought))
-    return ranking.scale_drought(joined).select(SECTION, "sequia_norm")
+    narrow = checkpoint(joined.select(SECTION, "codauto", "puntuacion_sequia"))
+    return ranking.scale_drought(narrow).select(SECTION, "sequia_norm")
 
 
 def region_representation(spark: SparkSession, folder: str) -> DataFrame:
