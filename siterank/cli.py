@@ -93,6 +93,12 @@ def _drought(inputs: Inputs, args: Namespace) -> None:
     drought.score_drought(inputs, args.output, _drought_model(args))
 
 
+def _geocode_drought(inputs: Inputs, args: Namespace) -> None:
+    """Score the towns' drought from a station release and reservoirs that have only names."""
+    caches = args.station_cache, args.cache
+    drought.geocode_and_score(inputs, args.output, *caches, _drought_model(args))
+
+
 def _geocode(inputs: Inputs, args: Namespace) -> None:
     """Add the names in a file to the lookup cache."""
     if args.names == schemas.RESERVOIR_LEVELS.name:
@@ -126,7 +132,14 @@ def _rebuild(inputs: Inputs, args: Namespace) -> None:
 def _rank_from_raw(inputs: Inputs, args: Namespace) -> None:
     """Run the whole chain from the raw exports to the published ranking."""
     models = {"model": _ranking_model(args), "drought_model": _drought_model(args)}
-    rebuild.rank_from_raw(inputs, args.output, args.cache, args.top, **models)
+    chain = rebuild.rank_from_raw_filled if args.fill_gaps else rebuild.rank_from_raw
+    chain(inputs, args.output, args.cache, args.top, **models)
+
+
+def _verify(inputs: Inputs, args: Namespace) -> None:
+    """Check whether the raw exports reproduce the published town tables."""
+    model = _drought_model(args)
+    rebuild.verify_rebuilt_towns(inputs, args.output, args.cache, drought_model=model)
 
 
 def _stream(inputs: Inputs, args: Namespace) -> None:
@@ -159,7 +172,11 @@ def _ranking_model(args: Namespace) -> RankingModel:
 def _drought_model(args: Namespace) -> DroughtModel:
     zones = ZoneMap(tuple(args.zone or ZoneMap.boxes), args.default_zone)
     return DroughtModel(
-        escalate=args.escalate, levels_since=args.since, radii_km=tuple(args.radii), zones=zones
+        timescale_prefix=args.timescale_prefix,
+        escalate=args.escalate,
+        levels_since=args.since,
+        radii_km=tuple(args.radii),
+        zones=zones,
     )
 
 
@@ -236,6 +253,11 @@ def _drought_options(parser: ArgumentParser) -> None:
         help="a box that shares no reservoirs with the rest; replaces the Spanish boxes",
     )
     parser.add_argument("--default-zone", default=ZoneMap.default, help="zone outside all boxes")
+    parser.add_argument(
+        "--timescale-prefix",
+        default=DroughtModel.timescale_prefix,
+        help="what stands before the months in the stations' headers, if anything does",
+    )
     parser.add_argument("--escalate", action="store_true", help="multiply severe intensities")
     parser.add_argument(
         "--since",
@@ -246,7 +268,17 @@ def _drought_options(parser: ArgumentParser) -> None:
 
 
 def _cache_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--cache", required=True, help="folder of the lookup cache")
+    parser.add_argument("--cache", required=True, help="folder or file of the lookup cache")
+
+
+def _station_cache_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--station-cache", required=True, help="a second cache, for the stations")
+
+
+def _fill_switch(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--fill-gaps", action="store_true", help="predict the quality of towns without analyses"
+    )
 
 
 def _reservoir_switch(parser: ArgumentParser) -> None:
@@ -279,6 +311,7 @@ def _query_options(parser: ArgumentParser) -> None:
 
 _FILES = (_table_options, _output_option)
 _RANKING = (_top_option, _weight_option)
+_RAW = (*_FILES, _cache_option, _drought_options)
 # Each command's function, followed by the options that it takes.
 _COMMANDS: dict[str, tuple[Callable, ...]] = {
     "rank": (_rank, *_FILES, *_RANKING),
@@ -291,12 +324,14 @@ _COMMANDS: dict[str, tuple[Callable, ...]] = {
     "screen-archive": (_screen_archive, *_FILES),
     "merge-history": (_merge_history, *_FILES),
     "drought": (_drought, *_FILES, _drought_options),
+    "geocode-drought": (_geocode_drought, *_RAW, _station_cache_option),
     "geocode": (_geocode, _table_options, _name_options, _cache_option, _reservoir_switch),
     "retry-lookups": (_retry_lookups, _table_options, _cache_option, _reservoir_switch),
     "fill-gaps": (_fill_gaps, *_FILES),
     "validate-gap-fill": (_validate_gap_fill, *_FILES),
-    "rebuild": (_rebuild, *_FILES, _cache_option, _drought_options),
-    "rank-from-raw": (_rank_from_raw, *_FILES, _cache_option, *_RANKING, _drought_options),
+    "rebuild": (_rebuild, *_RAW),
+    "verify": (_verify, *_RAW),
+    "rank-from-raw": (_rank_from_raw, *_RAW, *_RANKING, _fill_switch),
     "stream": (_stream, _stream_options, *_FILES),
     "query": (_query, _input_option, _query_options),
 }

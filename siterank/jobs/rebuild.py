@@ -2,28 +2,50 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siterank.jobs.drought import publish_drought
 from siterank.jobs.geocoding import extend_cache
 from siterank.jobs.quality import score_quality
-from siterank.jobs.ranking import Published, rank_sites
-from siterank.plans import drought, geocoding, quality, ranking
+from siterank.jobs.ranking import Published, publish_ranking, rank_sites, score
+from siterank.operators.joins import balanced_join
+from siterank.plans import drought, gap_fill, geocoding, quality, ranking, releases
 from siterank.runtime import files
 from siterank.runtime.concurrency import concurrently
-from siterank.runtime.workspace import checkpoint
-from siterank.settings import RESERVOIR_LOOKUP, TOP_N, DroughtModel, QualityModel, RankingModel
+from siterank.runtime.workspace import checkpoint, checkpoint_with
+from siterank.settings import (
+    RESERVOIR_LOOKUP,
+    TOP_N,
+    DroughtModel,
+    GapFillModel,
+    QualityModel,
+    RankingModel,
+)
 from siterank.sources import schemas
 from siterank.sources.delimited import write_csv
 from siterank.sources.inputs import Inputs
 from siterank.sources.lookup_cache import LookupCache
 from siterank.sources.schemas import TOWN_CODE, TOWN_DROUGHT, TOWN_INDICATORS
 
+log = logging.getLogger(__name__)
+
 _DROUGHT_SOURCES = (schemas.RAIN_STATIONS, schemas.RESERVOIR_LEVELS, schemas.GAZETTEER)
 RAW_INPUTS = (schemas.TOWNS, TOWN_INDICATORS, *schemas.QUALITY_INPUTS, *_DROUGHT_SOURCES)
 
 
+@dataclass(frozen=True)
+class PublishedWithPredictions:
+    """A ranking with each section's quality ``source``, and how much of it rests on predictions."""
+
+    ranking: DataFrame
+    predicted_towns: int
+    predicted_in_top: int
+
+
 def rebuild_town_tables(
     inputs: Inputs,
     output: str,
@@ -38,10 +60,7 @@ def rebuild_town_tables(
     saved to ``cache`` before they are used, so a rerun repeats no lookup.
     """
     inputs.check(*RAW_INPUTS)
-    earlier, rebuilt = inputs.path(TOWN_INDICATORS), TOWN_INDICATORS.csv_in(output)
-    if files.matching(inputs.spark, earlier) == files.matching(inputs.spark, rebuilt):
-        raise ValueError(f"The output would replace the input {earlier}; choose another folder")
-
+    _refuse_to_replace(inputs, TOWN_INDICATORS, output)
     towns = inputs.read(schemas.TOWNS)
     indicators, droughts = concurrently(
         inputs.spark,
@@ -95,3 +114,77 @@ def rank_from_raw(
     rebuild_town_tables(inputs, output, cache, quality_model, drought_model)
     rebuilt = {table.name: table.csv_in(output) for table in (TOWN_INDICATORS, TOWN_DROUGHT)}
     return rank_sites(inputs.with_paths(**rebuilt), output, top_n, model)
+
+
+def rank_from_raw_filled(
+    inputs: Inputs,
+    output: str,
+    cache: str,
+    top_n: int = TOP_N,
+    model: RankingModel = RankingModel(),
+    quality_model: QualityModel = QualityModel(),
+    drought_model: DroughtModel = DroughtModel(),
+    gap_model: GapFillModel = GapFillModel(),
+) -> PublishedWithPredictions:
+    """Like :func:`rank_from_raw`, but towns without analyses first get a predicted water quality.
+
+    The model learns from the rebuilt scores only. Its table is kept as
+    ``town_indicators_filled.csv``, and there as in the ranking ``source`` says whether a value is
+    ``measured``, ``predicted`` or there is ``none``.
+    """
+    inputs.check(*RAW_INPUTS, schemas.CENSUS_SECTIONS, schemas.REGION_INDICATORS)
+    rebuilt = rebuild_town_tables(inputs, output, cache, quality_model, drought_model)
+    figures = rebuilt.drop("puntuacion_sequia").withColumnRenamed("no_potabilidad", "measured")
+    places = inputs.read(schemas.TOWNS).select("town_id", *TOWN_CODE, "lat", "lon")
+    is_predicted, line = F.col("source") == "predicted", F.col("town_id").alias(schemas.LINE_NO)
+    filled = gap_fill.fill_gaps(checkpoint(places.join(figures, list(TOWN_CODE))), gap_model)
+    filled, seen = checkpoint_with(
+        filled.select(line, *TOWN_INDICATORS.fields, "source"), towns=F.count_if(is_predicted)
+    )
+    paths = {
+        TOWN_INDICATORS.name: files.child(output, "town_indicators_filled.csv"),
+        TOWN_DROUGHT.name: TOWN_DROUGHT.csv_in(output),
+    }
+    write_csv(filled, paths[TOWN_INDICATORS.name])
+
+    scored, sources = score(inputs.with_paths(**paths), model), filled.select(*TOWN_CODE, "source")
+    flagged = balanced_join(scored, sources, TOWN_CODE, row_id=ranking.SECTION)
+    ranked = publish_ranking(flagged.fillna({"source": "none"}), output, top_n).ranking
+    in_top = ranked.where((F.col(ranking.PLACE) <= top_n) & is_predicted).count()
+    log.info("Predicted %d towns; %d of the top %d rest on that", seen["towns"], in_top, top_n)
+    return PublishedWithPredictions(ranked, seen["towns"], in_top)
+
+
+def verify_rebuilt_towns(
+    inputs: Inputs,
+    output: str,
+    cache: str,
+    quality_model: QualityModel = QualityModel(),
+    drought_model: DroughtModel = DroughtModel(),
+) -> DataFrame:
+    """Rebuild the town tables and compare them, town by town, with the published ones.
+
+    Returns the rows of ``verification.csv``, and writes their counts by status with the largest
+    difference to ``verification_summary.csv``. The published tables are only read.
+    """
+    inputs.check(*RAW_INPUTS, TOWN_DROUGHT)
+    _refuse_to_replace(inputs, TOWN_DROUGHT, output)
+    rebuilt = rebuild_town_tables(inputs, output, cache, quality_model, drought_model)
+    indicators, droughts = inputs.read_all(TOWN_INDICATORS, TOWN_DROUGHT)
+    compared = checkpoint(
+        releases.compare(indicators, rebuilt, "no_potabilidad").union(
+            releases.compare(droughts, rebuilt, "puntuacion_sequia")
+        )
+    )
+    summary = checkpoint(releases.summary(compared).coalesce(1))
+    write_csv(compared, files.child(output, "verification.csv"))
+    write_csv(summary, files.child(output, "verification_summary.csv"))
+    for indicator in summary.collect():
+        log.info("%s", indicator.asDict())
+    return compared
+
+
+def _refuse_to_replace(inputs: Inputs, table: schemas.Table, output: str) -> None:
+    given = inputs.path(table)
+    if files.matching(inputs.spark, given) == files.matching(inputs.spark, table.csv_in(output)):
+        raise ValueError(f"The output would replace the input {given}; choose another folder")

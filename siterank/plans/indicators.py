@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siterank.functions.numeric import clip, nan_to_null
+from siterank.operators.dedupe import last_rows
 from siterank.operators.scaling import ORIGINS, minmax_scale, scale_and_fill
 from siterank.plans.ranking import SECTION
 from siterank.runtime.workspace import checkpoint
 from siterank.settings import Audience, Machine
 
+OLDEST_AGE = 99
+
 
 def income_indicator(sections: DataFrame, column: str = "renta_hogar_2024") -> DataFrame:
     """Household income on a 0 to 1 scale, with withheld figures filled by regional medians."""
@@ -20,26 +23,54 @@ def income_indicator(sections: DataFrame, column: str = "renta_hogar_2024") -> D
     return filled.select(SECTION, scaled.alias("scaled"), "income_norm", imputed.alias("imputed"))
 
 
-def demographic_fit(population: DataFrame, audience: Audience = Audience()) -> DataFrame:
-    """The share of each section's people who belong to the audience, raw and scaled to 0 to 1.
+def standing_population(register: DataFrame) -> DataFrame:
+    """The last usable count of each section, sex and age band in the population register.
+
+    A line is unusable if its count is withheld, its first age is missing or its band is reversed,
+    and then corrects nothing. Section codes count as written. An open band ends at ``OLDEST_AGE``.
+    """
+    youngest = F.col("edad_desde")
+    oldest = F.coalesce("edad_hasta", F.greatest(youngest, F.lit(OLDEST_AGE)))
+    usable = register.where((F.col("personas") >= 0) & youngest.between(0, oldest))
+    standing = last_rows(usable, [SECTION, "sexo", "edad_desde", "edad_hasta"])
+    return standing.withColumn("edad_hasta", oldest).drop("line_no")
+
+
+def residents(population: DataFrame, audience: Audience = Audience()) -> DataFrame:
+    """Each section's ``residents``, and the ``target_residents`` among them in the audience.
 
     ``population`` has a row per ``seccion_censal``, ``sexo`` and age band from ``edad_desde`` to
     ``edad_hasta`` inclusive, with its number of ``personas``. A band that straddles an end of the
     audience's ages counts in proportion, and people of unknown age count as outside it.
     """
-    youngest, oldest = F.col("edad_desde"), F.col("edad_hasta")
+    youngest, oldest = F.col("edad_desde").cast("bigint"), F.col("edad_hasta").cast("bigint")
     first, last = audience.ages
     years_inside = clip(oldest + 1, first, last + 1) - clip(youngest, first, last + 1)
     by_sex = [F.when(F.col("sexo") == sex, weight) for sex, weight in audience.sex_weights.items()]
     weight = F.try_divide(years_inside, oldest - youngest + 1) * F.coalesce(*by_sex, F.lit(1.0))
-    reached = F.zeroifnull(F.sum(F.col("personas") * weight))
-    shares = population.groupBy(SECTION).agg(
-        F.sum("personas").alias("poblacion"),
-        F.try_divide(reached, F.sum("personas")).alias("poblacion_ideal"),
+    return population.groupBy(SECTION).agg(
+        F.zeroifnull(F.sum("personas")).alias("residents"),
+        F.zeroifnull(F.sum(F.col("personas") * weight)).alias("target_residents"),
     )
+
+
+def demographic_fit(population: DataFrame, audience: Audience = Audience()) -> DataFrame:
+    """The share of each section's people who belong to the audience, raw and scaled to 0 to 1."""
+    share = F.try_divide("target_residents", "residents")
+    shares = residents(population, audience).withColumn("poblacion_ideal", share)
     return minmax_scale(checkpoint(shares), "poblacion_ideal", "poblacion_ideal_norm")
 
 
+def standing_climate(lines: DataFrame) -> DataFrame:
+    """The last usable line of each town and month: one that covers a day with possible weather.
+
+    Sensors overshoot a little in fog, so a humidity slightly above 100 percent is still accepted.
+    """
+    possible = F.col("temperatura").between(-90, 60) & F.col("humedad").between(0, 110)
+    usable = lines.where(possible & (F.col("dias") > 0) & F.isnotnull("mes"))
+    return last_rows(usable, ["town_id", "mes"]).drop("line_no")
+
+
 def machine_yield(climate: DataFrame, machine: Machine = Machine()) -> DataFrame:
     """The litres a day that the machine condenses in each town, raw and scaled to 0 to 1.
 

@@ -21,6 +21,7 @@ from siterank.plans.ranking import (
     as_places,
     best_first,
     rank_all,
+    top,
     with_place,
 )
 from siterank.settings import TOP_N
@@ -93,3 +94,29 @@ def launch_corridors(
         F.count("*").alias("corridor_towns"), F.sum("prospects").alias("corridor_prospects")
     )
     return balanced_join(members.drop("lat", "lon"), corridors, ["corridor_id"], row_id="town_id")
+
+
+def campaign_audience(scored: DataFrame, people: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The residents and the audience of every town that holds one of the ``n`` best sections.
+
+    ``people`` has each section's ``residents`` and ``target_residents``. A top section without a
+    full town code is left out, and no other takes its place.
+    """
+    best = top(scored, n).dropna(subset=list(TOWN_CODE))
+    towns = best.groupBy(*TOWN_CODE).agg(F.min_by("municipio", PLACE).alias("municipio"))
+    reached = F.col("target_residents")
+    return (
+        scored.select(SECTION, *TOWN_CODE)
+        .join(F.broadcast(towns), list(TOWN_CODE))
+        .join(F.broadcast(best.select(SECTION, PLACE)), SECTION, "left")
+        .join(people, SECTION, "left")
+        .groupBy(*TOWN_CODE, "municipio")
+        .agg(
+            F.count("*").alias("sections"),
+            F.count(PLACE).alias("top_sections"),
+            F.count_if(F.col("residents") > 0).alias("populated_sections"),
+            F.zeroifnull(F.sum("residents")).alias("residents"),
+            F.zeroifnull(F.sum(reached)).alias("audience"),
+            F.zeroifnull(F.sum(F.when(F.isnotnull(PLACE), reached))).alias("top_audience"),
+        )
+    )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from siterank.functions.numeric import weighted_sum
 from siterank.jobs import ranking as ranking_jobs
 from siterank.jobs import rebuild, revisions
 from siterank.operators.dedupe import first_rows
@@ -12,6 +14,7 @@ from siterank.plans import indicators, markets, ranking
 from siterank.plans.ranking import SCORE, SECTION
 from siterank.queries.delivery import as_files
 from siterank.runtime.workspace import scratch_folder
+from siterank.settings import RankingModel
 from siterank.sources import schemas
 from siterank.sources.inputs import Inputs
 from siterank.sources.schemas import CENSUS_SECTIONS, RANKING_INPUTS, RESERVOIR_POINTS
@@ -44,6 +47,20 @@ def rank_sites_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select(SECTION, "sequia_norm", "no_potabilidad_norm", "sequia_imputada", SCORE)
 
 
+def rank_sites_from_raw_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole chain's ranking, with predicted and flagged quality for towns without analyses."""
+    quality = "no_potabilidad_norm"
+    ranked = rebuild.rank_from_raw_filled(*_raw_delivery(spark, folder)).ranking
+    others = weighted_sum(RankingModel().weights_without(quality)).alias("other_terms")
+    measured = F.when(F.col("source") == "measured", F.col(SCORE)).alias("measured_score")
+    return ranked.select(SECTION, "source", quality, others, measured, SCORE, ranking.PLACE)
+
+
+def verify_rebuilt_towns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each town's published quality and drought scores beside those rebuilt from raw exports."""
+    return rebuild.verify_rebuilt_towns(*_raw_delivery(spark, folder))
+
+
 def _raw_delivery(spark: SparkSession, folder: str) -> tuple[Inputs, str, str]:
     """The raw inputs, a results folder and the lookup cache."""
     exports = (schemas.LAB_READINGS, schemas.RESERVOIR_LEVELS)
@@ -117,3 +134,24 @@ def launch_corridors(spark: SparkSession, folder: str) -> DataFrame:
     """The towns that hold the best twentieth of the sections, grouped by hops of up to 25 km."""
     towns = Inputs(spark, folder).read(schemas.TOWNS)
     return markets.launch_corridors(scored_sections(spark, folder), towns)
+
+
+def derive_demographic_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every section's residents, and the share of them aged 25 to 65, raw and scaled."""
+    sections, register = Inputs(spark, folder).read_all(CENSUS_SECTIONS, schemas.SECTION_POPULATION)
+    population = indicators.standing_population(register)
+    return indicators.demographic_fit(sections.select(SECTION).join(population, SECTION, "left"))
+
+
+def derive_machine_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """The litres a day that the machine would make in every town's climate, raw and scaled."""
+    towns, lines = Inputs(spark, folder).read_all(schemas.TOWNS, schemas.TOWN_CLIMATE)
+    climate = indicators.standing_climate(lines)
+    return indicators.machine_yield(towns.select("town_id").join(climate, "town_id", "left"))
+
+
+def campaign_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """The residents aged 25 to 65 of each town that holds one of the top 50 sections."""
+    register = Inputs(spark, folder).read(schemas.SECTION_POPULATION)
+    people = indicators.residents(indicators.standing_population(register))
+    return markets.campaign_audience(scored_sections(spark, folder), people)

@@ -190,3 +190,68 @@ SELECT town_id, prospects, corridor_id, count(*) OVER corridor AS corridor_towns
        (sum(prospects) OVER corridor)::BIGINT AS corridor_prospects
 FROM candidates JOIN corridors USING (town_id) WINDOW corridor AS (PARTITION BY corridor_id)
 """
+
+
+def _compared(table: str, indicator: str) -> str:
+    return f"""
+    SELECT '{indicator}' AS indicator, cpro, cmun, {known(f"old.{indicator}")} AS published,
+           {known(f"anew.{indicator}")} AS rebuilt
+    FROM (FROM ({town_lines(table)}) WHERE cpro IS NOT NULL AND cmun IS NOT NULL) old
+         FULL JOIN anew USING (cpro, cmun)
+    """
+
+
+VERIFY_REBUILT_TOWNS_SQL = f"""
+WITH anew AS MATERIALIZED ({REBUILD_TOWN_TABLES_SQL})
+SELECT *, CASE WHEN abs(rebuilt - published) <= 1e-9 THEN 'same'
+               WHEN rebuilt > published THEN 'higher' WHEN rebuilt < published THEN 'lower'
+               WHEN rebuilt IS NOT NULL THEN 'added' WHEN published IS NOT NULL THEN 'lost'
+               ELSE 'missing' END AS status
+FROM ({_compared("town_indicators", "no_potabilidad")}
+      UNION ALL {_compared("town_drought", "puntuacion_sequia")})
+"""
+
+_RESIDENTS = """
+WITH standing AS (
+    SELECT *, coalesce(edad_hasta, greatest(edad_desde, 99)) AS oldest FROM section_population
+    WHERE personas >= 0 AND edad_desde BETWEEN 0 AND oldest
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY seccion_censal, sexo, edad_desde, edad_hasta)
+)
+SELECT seccion_censal, coalesce(sum(personas), 0)::BIGINT AS residents,
+       coalesce(sum(personas * greatest(0, least(oldest, 65) - greatest(edad_desde, 25) + 1)
+                    / (oldest - edad_desde + 1)), 0) AS target_residents
+FROM census_sections LEFT JOIN standing USING (seccion_censal) GROUP BY seccion_censal
+"""
+
+DERIVE_DEMOGRAPHIC_FIT_SQL = f"""
+SELECT *, {scaled("poblacion_ideal")} AS poblacion_ideal_norm
+FROM (SELECT *, target_residents / nullif(residents, 0) AS poblacion_ideal FROM ({_RESIDENTS}))
+"""
+
+CAMPAIGN_AUDIENCE_SQL = f"""
+SELECT cpro, cmun, first(municipio ORDER BY puesto) AS municipio, count(*) AS sections,
+       count(*) FILTER (puesto <= 50) AS top_sections,
+       count(*) FILTER (residents > 0) AS populated_sections, sum(residents)::BIGINT AS residents,
+       sum(target_residents) AS audience,
+       sum(target_residents) FILTER (puesto <= 50) AS top_audience
+FROM ({RANK_SITES_SQL}) JOIN ({_RESIDENTS}) USING (seccion_censal)
+WHERE cpro IS NOT NULL AND cmun IS NOT NULL GROUP BY cpro, cmun HAVING top_sections > 0
+"""
+
+DERIVE_MACHINE_YIELD_SQL = f"""
+WITH air AS (
+    SELECT town_id, dias, temperatura AS t,
+           least(humedad, 100) * exp(1762e-2 * t / (t + 24312e-2)) / (t + 27315e-2) AS actual,
+           80 * exp(1762e-2 * 30 / 27312e-2) / 30315e-2 AS rated,
+           100 * exp(1762e-2 * 4 / 24712e-2) / 27715e-2 AS coil
+    FROM town_climate
+    WHERE {known("temperatura")} BETWEEN -90 AND 60 AND {known("humedad")} BETWEEN 0 AND 110
+          AND dias > 0 AND mes IS NOT NULL
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY town_id, mes)
+), daily AS (
+    SELECT town_id, sum(30 * dias * least(1, greatest(0, (actual - coil) / (rated - coil))))
+                    / sum(dias) AS litros_dia
+    FROM towns LEFT JOIN air USING (town_id) GROUP BY town_id
+)
+SELECT *, {scaled("litros_dia")} AS generacion_norm FROM daily
+"""

@@ -42,6 +42,8 @@ TABLES = (
     schemas.RESERVOIR_POINTS,
     schemas.RESERVOIR_LEVELS,
     schemas.GAZETTEER,
+    schemas.SECTION_POPULATION,
+    schemas.TOWN_CLIMATE,
 )
 
 _NAMES = ["Añón", "San Roque", 'El "Alto"; sur', "Dos\nLíneas", " Ávila\xa0", "#1", "NA", "a\\"]
@@ -70,7 +72,7 @@ def write_table(folder: Path, table: Table, rows: Iterable[tuple | Mapping]) ->
 
 
 def write_data_set(folder: Path, seed: int = 1) -> str:
-    """Save all twelve tables and return their folder."""
+    """Save all tables and return their folder."""
     maker = _Maker(seed)
     for table in TABLES:
         rows = list(getattr(maker, table.name)())
@@ -190,3 +192,19 @@ class _Maker(random.Random):
                 for rank in self.sample(range(1, 9), self.randint(1, 3)):
                     spot = self.skewed([_HOT_SPOT, (self.gauss(40, 0.5), self.gauss(-3, 0.5))])
                     yield from [(f"{text}, España", rank, *spot)] * self.randint(1, 2)
+
+    def section_population(self):
+        codes = [row[0] for row in self.census_sections()][::2]
+        bands = [(0, 15), (16, 64), (65, None), (60, 69), (100, None), (40, 30), (25, 25)]
+        for line in range(3000):
+            code = self.skewed([*codes, "", f"{codes[1]} "])
+            sex = self.choice(["Hombres", "Mujeres", "No consta"])
+            count = self.skewed([self.randrange(300), 0, -1])
+            yield line, *map(self.maybe, [code, sex, *self.choice(bands), count])
+
+    def town_climate(self):
+        for line in range(1500):
+            month = self.skewed(range(-5, 110)), date(2023, self.randint(1, 6), 1)
+            heat = self.choices([self.uniform(-5, 35), math.nan, -999.0, 99.9], [12, 1, 1, 1])
+            damp = self.choices([self.uniform(20, 100), math.nan, -999.0, 104.0], [12, 1, 1, 1])
+            yield line, *map(self.maybe, [*month, self.choice([0, 12, 30, 31]), *heat, *damp])

@@ -18,7 +18,15 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{query.__module__}_sql"), f"{name.upper()}_SQL", None))
 }
 # Between them, these queries go through nearly all of the library.
-FAR_REACHING = ("rank_sites_from_raw", "describe_indicators", "launch_corridors")
+FAR_REACHING = (
+    "rank_sites_from_raw",
+    "describe_indicators",
+    "launch_corridors",
+    "drought_link_coverage",
+    "campaign_audience",
+    "parameter_failure_rates",
+    "retry_failed_lookups",
+)
 # Operators that compare all pairs of rows or leave the JVM.
 UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
@@ -63,3 +71,10 @@ def test_on_awkward_tables_with_scalable_plans(spark, name, awkward_folder):
     result, plans = with_plans(spark, lambda: QUERIES[name](spark, awkward_folder))
     assert not [operator for operator in UNWANTED if operator in plans]
     assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], awkward_folder))
+
+
+@pytest.mark.parametrize("name", ["rank_transform", "drought_histograms"])
+def test_the_sections_are_joined_only_once(spark, name, awkward_folder, at_scale):
+    _, plans = with_plans(spark, lambda: QUERIES[name](spark, awkward_folder))
+    steps = plans.split("== Physical Plan ==")
+    assert sum("FileScan parquet [seccion_censal" in step for step in steps) == 1

@@ -113,3 +113,30 @@ def test_a_restarted_chain_gives_the_same_outputs_and_repeats_no_lookup(inputs,
     assert lookups and file_contents(tmp_path / "stopped-cache") == lookups
     kept = {table.stem for table in (tmp_path / "stopped").iterdir()}
     assert kept == {"water_quality", "town_indicators", "town_drought", "ranking", "top"}
+
+
+def test_the_filled_chain_flags_predictions_and_keeps_measured_scores(inputs, tmp_path):
+    output, cache = tmp_path / "filled", str(tmp_path / "cache")
+    plain = rebuild.rank_from_raw(inputs, str(tmp_path / "plain"), cache).ranking
+    before, lookups = by_key(plain, SECTION, "puntuacion_final"), file_contents(cache)
+    result = rebuild.rank_from_raw_filled(inputs, str(output), cache, top_n=200)
+    assert file_contents(cache) == lookups
+
+    towns = csv_rows(output / "town_indicators_filled.csv")
+    measured, predicted = (
+        [float(town["no_potabilidad"]) for town in towns if town["source"] == source]
+        for source in ("measured", "predicted")
+    )
+    assert len(predicted) == result.predicted_towns
+    assert min(measured) <= min(predicted) <= max(predicted) <= max(measured)
+
+    sections = result.ranking.orderBy("puesto").collect()
+    assert {row["source"] for row in sections} == {"measured", "predicted", "none"}
+    for row in sections:
+        assert (row["no_potabilidad_norm"] is None) == (row["source"] == "none")
+        unfilled = row["puntuacion_final"] if row["source"] == "measured" else None
+        assert before[row[SECTION]] == pytest.approx(unfilled)
+    top = [row["source"] for row in csv_rows(output / "top.csv")]
+    assert top == [row["source"] for row in sections[:200]]
+    assert top.count("predicted") == result.predicted_in_top > 0
+    assert ids_in(output / "ranking.csv") == [row[SECTION] for row in sections]
