@@ -37,7 +37,7 @@ _UNIT = 1 << 16
 
 @dataclass(frozen=True)
 class Training:
-    """How a language model is fitted.
+    """How a language classifier is fitted.
 
     Attributes:
         rows_per_language: About this many labelled rows of a language are drawn, or all it has.
@@ -63,30 +63,38 @@ class Landmarks:
         self._scales = _scales(rows, self.count)
         self._holders = np.zeros((len(vocabulary), -(-self.count // 8)), np.uint8)
         np.bitwise_or.at(self._holders, (columns, rows // 8), (128 >> rows % 8).astype(np.uint8))
-        self.slabs = [slice(at, at + _SLAB_GRAMS) for at in range(0, len(vocabulary), _SLAB_GRAMS)]
 
-    def features(self, slab: slice) -> np.ndarray:
-        """The scaled presence of some of the n-grams (rows) in each landmark (columns)."""
-        return np.unpackbits(self._holders[slab], axis=1, count=self.count) * self._scales
+    def features(self, grams: np.ndarray) -> np.ndarray:
+        """The scaled presence of the n-grams with these numbers (rows) in each landmark."""
+        return np.unpackbits(self._holders[grams], axis=1, count=self.count) * self._scales
+
+    def combine(self, coefficients: np.ndarray) -> np.ndarray:
+        """Multiply coefficients of the landmarks out to one row per n-gram."""
+        every = np.arange(len(self._holders))
+        return np.vstack([self.features(every[slab]) @ coefficients for slab in _slabs(every)])
 
     def kernel(self, texts: pa.Array) -> np.ndarray:
         """The kernel of each text (rows) with each landmark (columns)."""
         return self.multiply(texts, self.features)
 
-    def multiply(self, texts: pa.Array, matrix: Callable[[slice], np.ndarray]) -> np.ndarray:
-        """The texts' scaled presence matrix times a matrix that is given slab by slab."""
+    def multiply(self, texts: pa.Array, rows_for: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The texts' scaled presence matrix times a matrix that has a row per n-gram number."""
         rows, grams = _distinct_grams(texts)
-        width = len(self._holders) + 1
-        # An n-gram that no landmark has is found at -1 and so lands in the spare first column.
-        present = np.zeros(len(texts) * width, np.uint8)
-        present[rows * width + self._table.find(grams) + 1] = 1
-        present = present.reshape(len(texts), width)[:, 1:]
-        product = sum(present[:, slab].astype(np.float32) @ matrix(slab) for slab in self.slabs)
-        return product * _scales(rows, len(texts))[:, None].astype(np.float64)
+        scales, numbers = _scales(rows, len(texts)), self._table.find(grams)
+        rows, numbers = rows[numbers >= 0], numbers[numbers >= 0]
+        occurs = np.bincount(numbers) > 0
+        occurring = np.flatnonzero(occurs)
+        present = np.zeros((len(texts), len(occurring)), np.uint8)
+        present.ravel()[rows * len(occurring) + (np.cumsum(occurs) - 1).take(numbers)] = 1
+        product = sum(
+            present[:, slab].astype(np.float32) @ rows_for(occurring[slab])
+            for slab in _slabs(occurring)
+        )
+        return product * scales[:, None].astype(np.float64)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageClassifier:
     """The languages, and the landmarks' coefficients multiplied out to one row per n-gram."""
 
     languages: Sequence[str]
@@ -105,7 +113,7 @@ class LanguageModel:
         return pa.array([*self.languages, UNDETERMINED]).take(best), share * lettered
 
 
-def fit_languages(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
+def fit_languages(labelled: DataFrame, training: Training = Training()) -> LanguageClassifier:
     """Learn from the ``text`` and ``lang`` of a bounded sample, drawn by a hash of the text.
 
     Rows without a language or without a letter teach nothing, and a repeated row counts once. If
@@ -119,7 +127,7 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
     if len(counts) > training.landmarks:
         raise ValueError(f"{training.landmarks} landmarks are too few to give each language one")
     if not counts:
-        return LanguageModel([])
+        return LanguageClassifier([])
 
     label = (F.array_position(constant_array(counts, "string"), F.col("lang")) - 1).cast("int")
     draw = F.pmod(F.xxhash64("text"), constant_array(counts.values(), "long")[label])
@@ -135,11 +143,11 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
 
     gram, targets = _normal_equations(sample, landmarks, len(counts))
     coefficients = _solve(landmarks.kernel(texts), gram, targets, training.ridge)
-    weights = np.vstack([landmarks.features(slab) @ coefficients for slab in landmarks.slabs])
-    return LanguageModel(list(counts), landmarks, weights.astype(np.float32))
+    weights = landmarks.combine(coefficients).astype(np.float32)
+    return LanguageClassifier(list(counts), landmarks, weights)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, both from the whole ``text`` alone.
 
     A null text or one without a letter is ``und`` with score 0. Equal outputs go to the language
@@ -196,5 +204,9 @@ def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> 32).view(np.int64), keys & np.uint64(2**32 - 1)
 
 
+def _slabs(grams: np.ndarray) -> list[slice]:
+    return [slice(at, at + _SLAB_GRAMS) for at in range(0, len(grams) + 1, _SLAB_GRAMS)]
+
+
 def _scales(rows: np.ndarray, count: int) -> np.ndarray:
     return (np.maximum(np.bincount(rows, minlength=count), 1) ** -0.5).astype(np.float32)
