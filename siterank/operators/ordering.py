@@ -54,6 +54,14 @@ def _of_part(offsets: list[int]) -> Column:
     return constant_array(offsets, "bigint")[F.col("_part")]
 
 
+def value_ranks(rows: DataFrame, columns: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """Each distinct value with its number of ``ties`` and their mean rank; also the ranked rows."""
+    counts = rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("ties"))
+    totals, ranked = running_total(counts, columns, "ties", "_last")
+    rank = F.col("_last") - (F.col("ties") - 1) / 2
+    return totals.select(*columns, "ties", rank.alias(name)), ranked
+
+
 def average_rank(
     rows: DataFrame, columns: Sequence[str], name: str, *, row_id: str
 ) -> tuple[DataFrame, int]:
@@ -62,10 +70,8 @@ def average_rank(
     Rows with a null or NaN get no rank. Only distinct values are sorted, so a value that fills
     much of the table costs one row.
     """
-    counts = rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("_ties"))
-    totals, ranked = running_total(counts, columns, "_ties", "_last")
-    ranks = totals.select(*columns, (F.col("_last") - (F.col("_ties") - 1) / 2).alias(name))
-    return balanced_join(rows, ranks, columns, row_id=row_id), ranked
+    ranks, ranked = value_ranks(rows, columns, name)
+    return balanced_join(rows, ranks.drop("ties"), columns, row_id=row_id), ranked
 
 
 def rank_transform(rows: DataFrame, column: str, name: str, *, row_id: str) -> DataFrame:

@@ -65,14 +65,21 @@ def share_below(value: Column, threshold: float) -> Column:
     return F.try_divide(F.count_if(value < threshold), F.count("*"))
 
 
-def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
+def histogram(
+    rows: DataFrame,
+    column: str,
+    bins: int,
+    weight: Column | int = 1,
+    extremes: Sequence[float | None] | None = None,
+) -> DataFrame:
     """Count values in equal-width bins numbered from 1, empty bins included.
 
     A value on an edge belongs to the upper bin, except that the last bin holds the maximum.
-    If all values are equal they fall in the first bin.
+    If all values are equal they fall in the first bin. A row counts ``weight`` times. Pass the
+    lowest and highest value as ``extremes`` if they are already known.
     """
     value = nan_to_null(column)
-    low, high = rows.agg(F.min(value), F.max(value)).first()
+    low, high = extremes or rows.agg(F.min(value), F.max(value)).first()
     width = 0.0 if low is None else high - low
 
     def edge(index: Column) -> Column:
@@ -82,7 +89,7 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     if width > 0:
         nearest = F.floor((value - low) / width * bins + 0.5)
         place = F.least(nearest - (value < edge(nearest)).cast("int"), F.lit(bins - 1))
-    hits = rows.where(value.isNotNull()).select(place.alias("id"), F.lit(1).alias("count"))
+    hits = rows.where(value.isNotNull()).select(place.alias("id"), F.lit(weight).alias("count"))
     every_bin = rows.sparkSession.range(0, bins, 1, 1).withColumn("count", F.lit(0))
     index = F.col("id")
     return (

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from siterank.functions.geo import is_located
 from siterank.functions.numeric import add_up
 from siterank.operators import statistics
-from siterank.operators.ordering import average_rank
+from siterank.operators.ordering import value_ranks
 from siterank.plans.quality import join_by_name, sampled_towns
 from siterank.plans.ranking import SCORE, SECTION, mark_top
-from siterank.runtime.concurrency import concurrently
+from siterank.runtime.workspace import checkpoint_with
 from siterank.settings import INDICATOR_WEIGHTS, INDICATORS, TOP_N
 from siterank.sources.schemas import TOWN_CODE
 
@@ -78,19 +78,16 @@ def drought_histograms(sections: DataFrame, bins: int = BINS) -> DataFrame:
     """Histograms of ``sequia_norm`` as it is and as percentile ranks.
 
     Scaling by the extremes piles a long-tailed indicator into the first bin, while ranks spread the
-    same information over the whole range.
+    same information over the whole range. Both are counted from the table of distinct values.
     """
-    sections = sections.select(SECTION, "sequia_norm")
-
-    def of_ranks() -> DataFrame:
-        # Whole and half ranks are exact numbers, so binning before dividing keeps edge cases right.
-        ranked, count = average_rank(sections, ["sequia_norm"], "rank", row_id=SECTION)
-        edges = {edge: F.try_divide(edge, F.lit(count)) for edge in ("bin_from", "bin_to")}
-        return statistics.histogram(ranked, "rank", bins).withColumns(edges)
-
-    scaled, ranks = concurrently(
-        sections.sparkSession, lambda: statistics.histogram(sections, "sequia_norm", bins), of_ranks
+    values, count = value_ranks(sections, ["sequia_norm"], "rank")
+    ranges = {name: F.struct(F.min(name), F.max(name)) for name in ("sequia_norm", "rank")}
+    values, extremes = checkpoint_with(values, **ranges)
+    scaled, ranks = (
+        statistics.histogram(values, name, bins, F.col("ties"), extremes[name]) for name in ranges
     )
+    # Whole and half ranks are exact numbers, so binning before dividing keeps edge cases right.
+    ranks = ranks.withColumns({e: F.try_divide(e, F.lit(count)) for e in ("bin_from", "bin_to")})
     return (
         scaled.select(F.lit("minmax").alias("variant"), "*")
         .union(ranks.select(F.lit("rank"), "*"))
