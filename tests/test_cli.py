@@ -53,6 +53,9 @@ def test_geocode_a_file_of_names(run, tmp_path, caplog):
         ("validate-gap-fill --output OUT", "gap_fill.validate_model"),
         ("rebuild --output OUT --cache OUT/cache", "rebuild.rebuild_town_tables"),
         ("rank-from-raw --output OUT --cache OUT/cache", "rebuild.rank_from_raw"),
+        ("rank-from-raw --output OUT --cache OUT/a --fill-gaps", "rebuild.rank_from_raw_filled"),
+        ("verify --output OUT --cache OUT/cache", "rebuild.verify_rebuilt_towns"),
+        ("geocode-drought --output OUT --cache a --station-cache b", "drought.geocode_and_score"),
     ],
 )
 def test_the_other_commands_call_their_jobs(run, tmp_path, line, job):
