@@ -132,14 +132,12 @@ class KeyedTable:
 
     def _current(self) -> dict[int | None, dict[int, str]]:
         """For each partition, one folder per version since it was last written out whole."""
-        held = defaultdict(dict)
-        for entry in files.matching(self.spark, files.child(self.folder, "*-*-*", "*part[=-]*")):
-            folder, name = entry.rsplit("/", 1)
-            part = int(name.partition("=")[2]) if name.startswith(_PART) else None
-            held[folder][part] = folder if part is None else entry
         current = defaultdict(dict)
         for folder, (version, kind) in self._complete().items():
-            for part, path in held[folder].items():
+            # The pattern matches partition folders as well as the files of an unpartitioned write.
+            for entry in files.matching(self.spark, files.child(folder, f"{{{_PART}=,part-}}*")):
+                number = entry.removeprefix(folder).partition("=")[2]
+                part, path = (int(number), entry) if number else (None, folder)
                 if kind == _FOLDED:
                     current[part].clear()
                 current[part][version] = path
