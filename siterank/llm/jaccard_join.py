@@ -109,7 +109,7 @@ def _tiled_sets(contenders: DataFrame) -> DataFrame:
 
 
 def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The tiles in which each set may find a similar set that is no larger than itself."""
+    """The tiles in which each set may find a similar set before it, by size and then by id."""
     size, top, bottom = F.col("n_shingles"), threshold.numerator, threshold.denominator
     entries = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
     remaining = size - F.col("skipped") - F.col("place")
@@ -120,14 +120,13 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(
             F.min(size).alias("smallest"),
             F.max(size).alias("largest"),
-            F.when(F.count("*") == 1, F.min("set_id")).alias("only"),
+            F.min("set_id").alias("first_id"),
         )
     )
-    fits = (
-        (F.col("smallest") <= size)
-        & (F.col("largest") * bottom >= size * top)
-        & ~F.col("only").eqNullSafe(F.col("set_id"))
+    has_earlier = (F.col("smallest") < size) | (
+        (F.col("smallest") == size) & (F.col("first_id") < F.col("set_id"))
     )
+    fits = has_earlier & (F.col("largest") * bottom >= size * top)
     probes = entries.select("set_id", "n_shingles", "shingle")
     met = balanced_join(probes, listed, ["shingle"], row_id="set_id", how="inner", where=fits)
     return settle(met.select("set_id", "n_shingles", "tile").distinct())
