@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,6 @@ from pyspark.sql import functions as F
 from siterank.functions.numeric import constant_array
 from siterank.llm.arrays import KeyTable, owners, run_starts, unpack
 from siterank.llm.tasks import in_portions, sum_over_tasks, with_computed
-from siterank.operators.ordering import top_n_per_group
 from siterank.runtime.workspace import checkpoint
 
 UNDETERMINED = "und"
@@ -133,12 +134,7 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
     draw = F.pmod(F.xxhash64("text"), constant_array(counts.values(), "long")[label])
     drawn = usable.where(draw < training.rows_per_language).select(label.alias("label"), "text")
     sample = checkpoint(drawn.distinct())
-
-    keyed = sample.withColumn("key", F.xxhash64("label", "text"))
-    order = [F.greatest(F.octet_length("text"), F.lit(training.landmark_bytes)), "key"]
-    each = training.landmarks // len(counts)
-    chosen = top_n_per_group(keyed, ["label"], order, each, "place", row_id="key").toArrow()
-    texts = chosen.sort_by("key")["text"].combine_chunks()
+    texts = _landmark_texts(sample, training.landmarks // len(counts), training.landmark_bytes)
     landmarks = Landmarks(texts)
 
     gram, targets = _normal_equations(sample, landmarks, len(counts))
@@ -157,6 +153,16 @@ def identify_language(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     return with_computed(docs, ["text"], model.predict, columns, _PORTION_BYTES)
 
 
+def _landmark_texts(sample: DataFrame, each: int, usual_bytes: int) -> pa.Array:
+    """So many texts of each language, chosen among the keys of the bounded sample."""
+    key = F.xxhash64("label", "text")
+    size = F.greatest(F.octet_length("text"), F.lit(usual_bytes))
+    by_label = groupby(sorted(sample.select("label", size, key).collect()), itemgetter(0))
+    keys = [row[-1] for _, rows in by_label for row in islice(rows, each)]
+    chosen = sample.where(F.array_contains(constant_array(keys, "long"), key))
+    return chosen.toArrow().sort_by("text")["text"].combine_chunks()
+
+
 def _normal_equations(sample: DataFrame, landmarks: Landmarks, languages: int) -> list[np.ndarray]:
     """KᵀK and KᵀY over the sample, for its kernel K with the landmarks and one-hot labels Y."""
     shape = (landmarks.count, landmarks.count + languages)
