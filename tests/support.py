@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import csv
-import io
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -66,9 +65,8 @@ def by_key(rows: DataFrame, key: str, *values: str) -> dict:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as Spark prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    jvm, execution = rows.sparkSession._jvm, rows._jdf.queryExecution()
+    return jvm.PythonSQLUtils.explainString(execution, "simple")
 
 
 def with_plans(spark: SparkSession, build: Callable[[], DataFrame]) -> tuple[DataFrame, str]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from unittest.mock import patch
 
 import pytest
 
 from siterank.queries.catalog import ready_made
 from tests import awkward
-from tests.support import assert_same_rows, data_folder, run_sql, with_plans
+from tests.support import assert_same_rows, data_folder, plan_of, run_sql, with_plans
 
 QUERIES = ready_made()
 STATEMENTS = {
@@ -31,46 +32,70 @@ FAR_REACHING = (
 UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
-def assert_matches_sql(spark, name, folder):
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), run_sql(STATEMENTS[name], folder))
+def side_by_side(spark, request, folder):
+    """Compare the selected queries with their SQL together, since each mostly waits."""
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+
+    def compare(name):
+        result = QUERIES[name](spark, folder)
+        assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], folder))
+        return plan_of(result)
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+def assert_scalable(plan):
+    assert not [operator for operator in UNWANTED if operator in plan]
 
 
 @pytest.fixture(scope="module")
-def shared_results(spark, request):
-    """The selected queries, run side by side because each spends most of its time waiting."""
-    selected = [item for item in request.session.items if "shared_results" in item.fixturenames]
-    names = [item.callspec.params["name"] for item in selected]
+def on_shared(spark, request):
+    return side_by_side(spark, request, data_folder("sf0.01"))
+
 
-    def run(name):
-        return QUERIES[name](spark, data_folder("sf0.01")).toArrow()
+@pytest.fixture(scope="module")
+def on_empty(spark, request, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in awkward.TABLES:
+        awkward.write_table(folder, table, [])
+    return side_by_side(spark, request, str(folder))
 
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in names}
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, request, awkward_folder):
+    """A query also fails here if the plan behind one of its checkpoints does not scale."""
+    kind = type(spark.range(0))
+
+    def inspected(rows, checkpoint=kind.checkpoint):
+        stored = checkpoint(rows)
+        assert_scalable(plan_of(rows))
+        return stored
+
+    with patch.object(kind, "checkpoint", inspected):
+        return side_by_side(spark, request, awkward_folder)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_shared_tables(shared_results, name):
-    expected = run_sql(STATEMENTS[name], data_folder("sf0.01"))
-    assert_same_rows(shared_results[name].result(), expected)
+def test_on_the_shared_tables(on_shared, name):
+    on_shared[name].result()
 
 
 @pytest.mark.parametrize("name", FAR_REACHING)
 def test_on_the_paths_for_huge_tables(spark, name, awkward_folder, at_scale):
-    assert_matches_sql(spark, name, awkward_folder)
+    expected = run_sql(STATEMENTS[name], awkward_folder)
+    assert_same_rows(QUERIES[name](spark, awkward_folder).toArrow(), expected)
 
 
 @pytest.mark.parametrize("name", FAR_REACHING)
-def test_on_empty_tables(spark, name, tmp_path):
-    for table in awkward.TABLES:
-        awkward.write_table(tmp_path, table, [])
-    assert_matches_sql(spark, name, str(tmp_path))
+def test_on_empty_tables(on_empty, name):
+    on_empty[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_with_scalable_plans(spark, name, awkward_folder):
-    result, plans = with_plans(spark, lambda: QUERIES[name](spark, awkward_folder))
-    assert not [operator for operator in UNWANTED if operator in plans]
-    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], awkward_folder))
+def test_on_awkward_tables_with_scalable_plans(on_awkward, name):
+    assert_scalable(on_awkward[name].result())
 
 
 @pytest.mark.parametrize("name", ["rank_transform", "drought_histograms"])
