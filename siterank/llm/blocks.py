@@ -5,6 +5,11 @@ times the size of the text. So the texts are dealt into blocks of a few megabyte
 its own keys and sends them, packed, to the buckets that own them. A bucket combines what it gets
 and answers each block about that block's keys. However hot a key is, it costs one entry per block.
 
+With millions of buckets a block would have one key for each, and a hot key's bucket would hear
+from millions of blocks. So where n blocks are that many, they ask through relays. A relay merges
+what √n blocks have for √n buckets and hands the answers back. That takes two more shuffles and
+gives the same answers, but nobody exchanges messages with more than √n others.
+
 All passes over the blocks in one plan read the same shuffle, and everything is routed by hash, so
 a task that is run again produces the same output.
 """
@@ -13,29 +18,32 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from siterank.llm.arrays import KeyTable, pack, run_starts, unpack
+from siterank.llm.tally import BUNDLES, MESSAGES, Entries, Tally
 from siterank.llm.tasks import ROW_BYTES
 from siterank.runtime.session import shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
-_MESSAGES = "block int, bucket int, keys binary, values binary"
+# Up to this many blocks a direct message still holds some twenty keys, so relays would not pay.
+DIRECT_BLOCKS = 1 << 16
 
-BlockWork = Callable[[pa.Table, pa.Table | None], Sequence]
+BlockWork = Callable[[pa.Table, pa.Table], Sequence]
+Asking = Callable[[pa.Table, pa.Table | None], Entries]
 
 
 class Blocks:
-    """Rows with a ``doc_id`` and a ``text``, dealt by id into blocks of about equal size."""
+    """Rows with a ``doc_id`` and a ``text``, dealt by both into blocks of about equal size.
+
+    With ``by_id`` the text plays no part, so that all rows of an id meet in one block.
+    """
 
-    def __init__(self, docs: DataFrame):
+    def __init__(self, docs: DataFrame, by_id: bool = False):
         # Other columns travel under their positions, so that no name of theirs can clash.
         self._names = {
             name if name in ("doc_id", "text") else f"other_{place}": name
@@ -46,7 +54,7 @@ class Blocks:
         size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 1
         self.tasks = shuffle_partitions(rows.sparkSession)
         self.count = self.tasks * math.ceil(size / BLOCK_BYTES / self.tasks)
-        dealer = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
+        dealer = F.xxhash64("doc_id") if by_id else F.xxhash64("doc_id", "text")
         block = F.pmod(dealer, F.lit(self.count)).cast("int")
         self._grouped = self._grouped_by(rows.withColumn("block", block), "block")
 
@@ -81,108 +89,36 @@ class Blocks:
         names.update({name: name for name in added.names})
         return result.select(*names).toDF(*names.values())
 
-    def ask(self, tally: Tally, work: BlockWork, answers: DataFrame | None = None) -> DataFrame:
+    def ask(self, tally: Tally, work: Asking, answers: DataFrame | None = None) -> DataFrame:
         """Answer the questions that ``work`` draws from each block and its earlier answers."""
-        schema = to_arrow_schema(StructType.fromDDL(_MESSAGES))
+        relayed = self.count > DIRECT_BLOCKS
+        width, form = (math.isqrt(self.count) + 1, BUNDLES) if relayed else (1, MESSAGES)
 
-        def signed(block, own_answers):
-            buckets, keys, values = work(block, own_answers)
-            return [pa.repeat(block["block"][0], len(buckets)), buckets, keys, values]
+        def asked(block, own_answers):
+            return work(block, own_answers).packed(block["block"][0].as_py(), width)
 
         if answers is None:
-            questions = self._grouped.applyInArrow(
-                lambda block: pa.table(signed(block, None), schema=schema), _MESSAGES
-            )
+            questions = self._grouped.applyInArrow(lambda block: asked(block, None), form)
         else:
-            questions = self.map(signed, _MESSAGES, answers)
-        return self._grouped_by(questions, "bucket").applyInArrow(
-            lambda bucket: tally.answer(bucket), _MESSAGES
+            questions = self.map(lambda block, own: asked(block, own).columns, form, answers)
+        if relayed:
+            return self._through_relays(tally, questions, width)
+        return self._from_buckets(tally, questions)
+
+    def _from_buckets(self, tally: Tally, questions: DataFrame) -> DataFrame:
+        buckets = self._grouped_by(questions, "bucket")
+        return buckets.applyInArrow(lambda bucket: tally.answer(bucket), MESSAGES)
+
+    def _through_relays(self, tally: Tally, bundles: DataFrame, width: int) -> DataFrame:
+        relay = F.expr(f"int(block - block % {width} + bucket div {width})")
+        relays = self._grouped_by(bundles.withColumn("relay", relay), "relay")
+        merged = relays.applyInArrow(
+            lambda own: tally.merge(own).packed(own["relay"][0].as_py()), MESSAGES
+        )
+        answers = self._grouped_by(self._from_buckets(tally, merged), "block")
+        return relays.cogroup(answers).applyInArrow(
+            lambda own, told: tally.hand_back(own, told, width), BUNDLES
         )
 
     def _grouped_by(self, rows: DataFrame, number: str):
         return rows.repartitionById(self.tasks, number).groupBy(number)
-
-
-@dataclass(frozen=True)
-class Tally:
-    """One kind of question: the sum or the minimum of a value over all holders of a key.
-
-    A key is told apart by its bucket and its ``key_type`` bits. There is a bucket per block, so
-    the chance of mistaking a key for another does not grow with the corpus. It is about 1 in 4,000
-    with 32 bits, which suits filters that may pass too much, and 1 in 10**13 with 64 bits.
-
-    Attributes:
-        buckets: The number of buckets.
-        key_type: ``np.uint32`` or ``np.uint64``.
-        value_type: The type of the values. Sums stop at its largest number.
-        combine: ``np.add`` or ``np.minimum``.
-        at_least: Smaller results are not reported back.
-    """
-
-    buckets: int
-    key_type: type
-    value_type: type
-    combine: np.ufunc = np.add
-    at_least: float = -math.inf
-
-    def occurrences(self, hashes: np.ndarray) -> tuple:
-        """The questions that count how often each 32-bit key occurs."""
-        names = np.sort(self._names(self._bucket(hashes), hashes.astype(np.uint32)))
-        firsts = run_starts(names)
-        counts, names = np.diff(firsts, append=len(names)), names[firsts]
-        return self._packed(names >> 32, names, counts)
-
-    def values(self, hashes: np.ndarray, values: np.ndarray, routes: np.ndarray) -> tuple:
-        """The questions that combine values by key. ``routes`` are hashes that pick the bucket."""
-        order = np.argsort(hashes)
-        firsts = run_starts(hashes[order])
-        combined, picks = self.combine.reduceat(values[order], firsts), order[firsts]
-        buckets = self._bucket(routes[picks])
-        order = np.argsort(buckets, kind="stable")
-        return self._packed(buckets[order], hashes[picks[order]], combined[order])
-
-    def answer(self, questions: pa.Table) -> pa.Table:
-        """A bucket's questions with the combined values in place of each block's own."""
-        keys, offsets = unpack(questions["keys"], self.key_type)
-        values = unpack(questions["values"], self.value_type)[0]
-        order = np.argsort(keys)
-        firsts = run_starts(keys[order])
-        combined = self.combine.reduceat(values[order], firsts, dtype=np.int64)
-        results = np.empty_like(values)
-        results[order] = np.repeat(self._narrowed(combined), np.diff(firsts, append=len(keys)))
-
-        told = np.flatnonzero(results >= self.at_least)
-        bounds = np.searchsorted(told, offsets)
-        packed = [pack(keys[told], bounds), pack(results[told], bounds)]
-        answers = pa.table([*questions.columns[:2], *packed], questions.column_names)
-        return answers.filter(np.diff(bounds) > 0)
-
-    def look_up(
-        self, answers: pa.Table, hashes: np.ndarray, routes: np.ndarray, missing: int = 0
-    ) -> np.ndarray:
-        """The result for each hash in a block's answers, or ``missing``."""
-        keys, offsets = unpack(answers["keys"], self.key_type)
-        buckets = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), np.diff(offsets))
-        wanted = self._names(self._bucket(routes), hashes.astype(self.key_type, copy=False))
-        found = KeyTable(self._names(buckets, keys)).find(wanted)
-        values = unpack(answers["values"], self.value_type)[0]
-        return np.append(values, self.value_type(missing)).take(found)
-
-    def _bucket(self, routes: np.ndarray) -> np.ndarray:
-        return (routes >> 32) * np.uint64(self.buckets) >> 32
-
-    @staticmethod
-    def _names(buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        return (buckets << 32) + keys
-
-    def _narrowed(self, values: np.ndarray) -> np.ndarray:
-        return np.minimum(values, np.iinfo(self.value_type).max).astype(self.value_type)
-
-    def _packed(self, buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple:
-        firsts = run_starts(buckets)
-        bounds = np.append(firsts, len(buckets))
-        return (
-            buckets[firsts].astype(np.int32),
-            pack(keys.astype(self.key_type), bounds),
-            pack(self._narrowed(values), bounds),
-        )

@@ -34,8 +34,9 @@ from siterank.llm.arrays import (
     run_starts,
     scramble,
 )
-from siterank.llm.blocks import Blocks, Tally
+from siterank.llm.blocks import Blocks
 from siterank.llm.skip_join import Sets, similar_sets, times_up
+from siterank.llm.tally import Tally
 from siterank.llm.tasks import settle
 from siterank.llm.words import chain, split_words
 from siterank.operators.clusters import connected_components
@@ -69,7 +70,7 @@ def similarity_classes(
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10**6)
     known = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
-    blocks = Blocks(known)
+    blocks = Blocks(known, by_id=True)
     tally = Tally(blocks.count, np.uint32, np.uint32, at_least=2)
     counts = blocks.ask(tally, partial(_count_shingles, tally, shingle_words))
     profiles = settle(blocks.map(partial(_profile, tally, shingle_words, exact), _PROFILES, counts))

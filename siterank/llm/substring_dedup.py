@@ -7,7 +7,7 @@ repeated. Halves of an odd length share a word, which lets the levels end on any
 longer repeat is made of such windows, and a block stops as soon as no candidate of its survives.
 
 The lower levels only have to lose nothing, so they count short keys. The level that decides
-compares long ones; see :class:`siterank.llm.blocks.Tally` for the chance of a mix-up.
+compares long ones; see :class:`siterank.llm.tally.Tally` for the chance of a mix-up.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from siterank.llm.arrays import lists, owners, piece_sums, unpack
-from siterank.llm.blocks import Blocks, Tally
+from siterank.llm.blocks import Blocks
+from siterank.llm.tally import Tally
 from siterank.llm.tasks import settle
 from siterank.llm.words import Words, chain, split_words
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siterank.llm.arrays import piece_sums
-from siterank.llm.blocks import Blocks, Tally
+from siterank.llm.blocks import Blocks
+from siterank.llm.tally import Tally
 from siterank.llm.tasks import settle
 from siterank.llm.words import split_words
 
@@ -28,8 +29,8 @@ def unigram_scores(docs: DataFrame, held_out: str) -> DataFrame:
 
     Every row comes back without its text and with ``n_tokens``, ``n_known`` (tokens that training
     saw), ``base_score`` (the sum of the decimal logarithms), ``rarity`` (the sum of 1 / c over its
-    words, 1 for a new one) and ``train_tokens`` (N), which replace columns of those names. Rows
-    are dealt by ``doc_id``, and repeated ones count repeatedly.
+    words, 1 for a new one) and ``train_tokens`` (N), which replace columns of those names.
+    ``doc_id`` only helps to deal the rows out, and repeated rows count repeatedly.
     """
     blocks = Blocks(docs)
     flag = blocks.name_of(held_out)

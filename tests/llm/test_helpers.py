@@ -14,9 +14,11 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from siterank.llm.arrays import KeyTable, offsets_of, pack, portions, scramble, unpack
-from siterank.llm.blocks import Tally
+from siterank.llm.blocks import Blocks
+from siterank.llm.tally import Tally
 from siterank.llm.words import split_words
-from tests.llm.corpus import words_of
+from tests.llm.corpus import DOCS, words_of
+from tests.support import frame
 
 KEYS = st.integers(0, 2**64 - 1) | st.integers(0, 20)
 
@@ -50,10 +52,10 @@ def test_a_hot_key_costs_one_entry_per_block():
     tally, maker = Tally(3, np.uint32, np.uint8, at_least=2), np.random.default_rng(0)
     keys = [np.append(maker.integers(1, 300, 100), [0] * 5_000) for _ in range(2)]
     hashes = [scramble(own.astype(np.uint64)) for own in keys]
-    asked = [pa.table(list(tally.occurrences(own)), ["bucket", "keys", "values"]) for own in hashes]
+    asked = [tally.occurrences(own).packed(block) for block, own in enumerate(hashes)]
     assert len(unpack(asked[0]["keys"], np.uint32)[0]) == len(set(keys[0]))
 
-    sent = pa.concat_tables(t.add_column(0, "block", [[n] * len(t)]) for n, t in enumerate(asked))
+    sent = pa.concat_tables(asked)
     answers = pa.concat_tables(
         tally.answer(sent.filter(sent["bucket"].to_numpy() == bucket)) for bucket in range(3)
     )
@@ -62,6 +64,27 @@ def test_a_hot_key_costs_one_entry_per_block():
     assert told.tolist() == [min(counts[key], 255) for key in keys[1]]
 
 
+def test_bundles_stay_few_among_millions_of_buckets_and_a_relay_merges_them():
+    tally, width = Tally(4_000_000, np.uint32, np.uint8), 2_000
+    hashes = scramble(np.arange(200_000, dtype=np.uint64))
+    entries = tally.occurrences(hashes)
+    assert len(entries.packed(0)) > 190_000 and len(entries.packed(0, width)) == width
+
+    bundles = pa.concat_tables(entries.packed(block, width) for block in range(3))
+    merged = tally.merge(bundles)
+    assert len(merged.keys) == len(hashes)
+    returned = tally.hand_back(bundles, merged.packed(0), width)
+    own = returned.filter(returned["block"].to_numpy() == 2)
+    assert len(own) == width and (tally.look_up(own, hashes, hashes) == 3).all()
+
+
+def test_the_texts_of_one_id_are_dealt_over_all_blocks(spark):
+    blocks = Blocks(frame(spark, DOCS, [(7, f"text {number}") for number in range(200)]))
+    tally = Tally(blocks.count, np.uint32, np.uint8)
+    told = blocks.ask(tally, lambda own, _: tally.occurrences(split_words(own["text"]).hashes()))
+    assert told.select("block").distinct().count() == blocks.count
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     task = cloudpickle.dumps(lambda: split_words(pa.array(["a b c"])).counts.item())
     program = "import pickle, sys; print(pickle.load(sys.stdin.buffer)())"

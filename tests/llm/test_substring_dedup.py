@@ -42,9 +42,12 @@ def awkward_rows():
     return [*rows, (302, "x" * 500_000)]
 
 
-@pytest.mark.parametrize(("length", "seed"), [(50, 16), (7, 1), (3, 16)])
-def test_matches_brute_force(spark, monkeypatch, length, seed):
+@pytest.mark.parametrize(
+    ("length", "seed", "direct_blocks"), [(50, 16, 100), (7, 1, 100), (3, 16, 100), (50, 16, 1)]
+)
+def test_matches_brute_force(spark, monkeypatch, length, seed, direct_blocks):
     monkeypatch.setattr("siterank.llm.blocks.BLOCK_BYTES", 60_000)
+    monkeypatch.setattr("siterank.llm.blocks.DIRECT_BLOCKS", direct_blocks)
     rows = awkward_rows()
     found = []
     for row in remove_repeats(frame(spark, DOCS, rows), length, seed).collect():
@@ -67,6 +70,15 @@ def test_layout_and_other_columns_survive_and_the_text_is_shuffled_once(spark):
     assert plan_of(cut).count("ReusedExchange") == 2
 
 
+def test_relays_reuse_their_shuffle_and_cope_without_answers(spark, monkeypatch):
+    monkeypatch.setattr("siterank.llm.blocks.DIRECT_BLOCKS", 1)
+    cut = remove_repeats(documents(spark, ["a b c d", "e f g h", None]), 4, 2)
+    assert [row["n_removed"] for row in cut.collect()] == [0, 0, 0]
+    cut = remove_repeats(documents(spark, ["a b c d", "a b c d"]), 4, 4)
+    assert sorted(row["n_removed"] for row in cut.collect()) == [0, 4]
+    assert plan_of(cut).count("ReusedExchange") == 2
+
+
 def test_an_empty_table(spark):
     assert by_key(remove_repeats(documents(spark, [])), "doc_id", "text") == {}
 
