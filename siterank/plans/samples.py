@@ -7,6 +7,7 @@ are rules, however often its lines were sent.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -16,11 +17,14 @@ from pyspark.sql.types import MapType
 
 from siterank.functions.numeric import nan_to_null
 from siterank.functions.parsing import is_number_map, parse_number_map
+from siterank.functions.penalties import within_limits
 from siterank.operators.dedupe import last_rows
 from siterank.plans.readings import SAMPLE, as_values, sampled, with_verdicts
 from siterank.settings import QualityModel
 
 LABELS = ("comunidad_autonoma", "provincia")
+# Spark searches a map from end to end, so a longer rule set is better joined than inlined.
+INLINED_RULES = 256
 
 
 def latest_values(readings: DataFrame, sample: Sequence[str] = SAMPLE) -> DataFrame:
@@ -104,10 +108,14 @@ def grade_samples(
             F.count_if(failed).alias("valores_false"),
             *also,
         )
-        .withColumn("potable", (F.col("valores_true") > 0) & (F.col("valores_false") == 0))
+        .withColumn("potable", _potable())
     )
 
 
+def _potable() -> Column:
+    return (F.col("valores_true") > 0) & (F.col("valores_false") == 0)
+
+
 def failure_rates(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """How often each parameter breaks its limit by region and year, counted once per sample."""
     group = ["comunidad_autonoma", "anio", "parametro"]
@@ -154,13 +162,43 @@ def grade_archive(
     """Grade each well-formed archived line, and keep its ``veredictos`` by parameter.
 
     The archive holds remarks in place of some values. They get no verdict rather than failing.
+    A short rule set becomes part of the plan, so that each line is graded where it is read. A long
+    one is joined to the lines' values, with the same result.
     """
-    line = ["line_no", *SAMPLE]
-    values = (
-        parsed.where(~F.col("malformed"))
-        .select(*line, F.explode_outer("analisis").alias("parametro", "valor"))
-        .withColumn("valor", F.col("valor").try_cast("double"))
+    line, lines = ["line_no", *SAMPLE], parsed.where(~F.col("malformed"))
+    rules = limits.dropna(subset="parametro").take(INLINED_RULES + 1)
+    if len(rules) > INLINED_RULES:
+        return _grade_by_join(lines, line, limits, model)
+
+    bounds = json.dumps({rule["parametro"]: [rule["minimo"], rule["maximo"]] for rule in rules})
+    bounds = F.from_json(F.lit(bounds), "map<string,array<double>>")
+
+    def number(value: Column) -> Column:
+        return nan_to_null(value.try_cast("double"))
+
+    def verdict(name: Column, value: Column) -> Column:
+        return within_limits(number(value), nan_to_null(bounds[name][0]), bounds[name][1])
+
+    def counted(outcome: bool) -> Column:
+        return F.size(F.array_remove(F.map_values("veredictos"), not outcome)).cast("bigint")
+
+    verdicts = F.map_filter(F.transform_values("analisis", verdict), lambda _, v: v.isNotNull())
+    graded = lines.withColumn("veredictos", F.coalesce(verdicts, F.create_map())).select(
+        *line,
+        number(F.col("analisis")[model.ph_parameter]).alias("ph"),
+        number(F.col("analisis")[model.hardness_parameter]).alias("dureza"),
+        counted(True).alias("valores_true"),
+        counted(False).alias("valores_false"),
+        "veredictos",
     )
+    return graded.withColumn("potable", _potable())
+
+
+def _grade_by_join(
+    lines: DataFrame, line: Sequence[str], limits: DataFrame, model: QualityModel
+) -> DataFrame:
+    values = lines.select(*line, F.explode_outer("analisis").alias("parametro", "valor"))
+    values = values.withColumn("valor", F.col("valor").try_cast("double"))
     verdict = F.when(F.col("passed").isNotNull(), F.struct("parametro", "passed"))
     verdicts = F.map_from_entries(F.collect_list(verdict)).alias("veredictos")
     return grade_samples(values, limits, replace(model, unreadable_fails=False), line, [verdicts])

@@ -13,7 +13,7 @@ from siterank.runtime.session import configured
 from siterank.settings import QualityModel
 from siterank.sources.inputs import Inputs
 from siterank.sources.keyed_table import KeyedTable
-from siterank.sources.schemas import LAB_READINGS, PARAMETER_LIMITS, SAMPLE_ARCHIVE
+from siterank.sources.schemas import LAB_READINGS, PARAMETER_LIMITS, SAMPLE_ARCHIVE, as_ddl
 from tests import awkward
 from tests.support import by_key, csv_rows, frame, plan_of, stopping, with_plans
 
@@ -69,6 +69,22 @@ def test_archived_samples(spark, limits):
     assert by_key(graded, "line_no", "veredictos")[0] == dict(Plomo=True, Nitrato=False, PH=True)
 
 
+@pytest.mark.parametrize(("inlined", "shuffles"), [(256, False), (1, True)])
+def test_inlined_and_joined_rules_grade_alike(spark, limits, monkeypatch, inlined, shuffles):
+    monkeypatch.setattr(samples, "INLINED_RULES", inlined)
+    maps = [None, [], [("PH", "NaN"), ("Plomo", "n/d")], [("PH", "1"), ("Plomo", "5"), ("x", "1")]]
+    columns = {**SAMPLE_ARCHIVE.columns, "analisis_valor": "map<string,string>"}
+    lines = [dict(line_no=index, analisis_valor=own) for index, own in enumerate(maps)]
+    parsed = samples.parse_archive(frame(spark, as_ddl(columns), lines))
+    graded = samples.grade_archive(parsed, limits)
+    assert ("Exchange hashpartitioning" in plan_of(graded)) == shuffles
+    grades = ["ph", "valores_true", "valores_false", "veredictos", "potable"]
+    found = by_key(graded, "line_no", *grades)
+    assert found == dict.fromkeys(range(3), (None, 0, 0, {}, False)) | {
+        3: (1.0, 1, 1, {"PH": False, "Plomo": True}, False)
+    }
+
+
 def test_a_column_of_maps_passes_through(spark, tmp_path):
     columns = {**SAMPLE_ARCHIVE.columns, "analisis_valor": "map<string,double>"}
     lines = [dict(line_no=1, analisis_valor=[("PH", 7.0)])]
