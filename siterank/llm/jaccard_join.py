@@ -10,17 +10,22 @@
    visitors is copied over several tasks. A task reports link counts and a spanning forest, so the
    pairs of a large group are never listed.
 5. Star contraction joins the forests into components.
+
+To count its links, each of n near copies must meet all the others. Components alone need less: the
+sets first visit a few tiles, which ties nearly all of a group together, and then only the tiles
+that hold a set of another component. That is just as exact, and about linear in n.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siterank.llm.arrays import (
@@ -40,11 +45,16 @@ from siterank.llm.tally import Tally
 from siterank.llm.tasks import settle
 from siterank.llm.words import chain, split_words
 from siterank.operators.clusters import connected_components
-from siterank.operators.joins import balanced_join, measure
-from siterank.operators.ordering import running_total
+from siterank.operators.joins import Measured, balanced_join, measure
+from siterank.operators.ordering import running_total, top_n_per_group
 
 TILE_SHINGLES = 250_000
 VISITING_SHINGLES = 750_000
+# A shingle in this many tiles is crowded. Visiting fewer costs less than a second pass would.
+CROWDED_TILES = 32
+# Until components are known, a crowded shingle leads only to this many of its tiles.
+FIRST_TILES = 4
+_PROBE = ["set_id", "n_shingles", "shingle"]
 _DIGEST = ["digest_low", "digest_high"]
 _PROFILES = (
     "doc_id long, n_shingles long, digest_low long, digest_high long, family long, "
@@ -53,7 +63,7 @@ _PROFILES = (
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
 ) -> DataFrame:
     """Link documents whose Jaccard similarity is at least ``threshold`` and label the components.
 
@@ -64,7 +74,8 @@ def similarity_classes(
 
     Returns:
         Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that its links
-        reach) and ``n_links`` (how many other documents are directly similar, copies included).
+        reach) and, with ``count_links``, ``n_links`` (how many other documents are directly
+        similar, copies included).
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
@@ -76,61 +87,137 @@ def similarity_classes(
     profiles = settle(blocks.map(partial(_profile, tally, shingle_words, exact), _PROFILES, counts))
 
     contenders = profiles.where(F.isnotnull("text"))
-    sets = _tiled_sets(contenders)
-    seats = _seats(sets, _visits(sets, exact))
     texts = contenders.select(F.col("doc_id").alias("set_id"), "text")
-    found = settle(
-        seats.join(sets.drop("tile").join(texts, "set_id"), "set_id")
-        .groupBy("tile", "shift")
-        .applyInArrow(
-            lambda tile: _join_tile(shingle_words, exact, tile),
-            "set_id long, root long, links long",
-        )
-    )
-    return _labelled(profiles, sets, found)
+    join = partial(_join_tiles, texts, shingle_words, exact)
+    sets = _tiled(_distinct_sets(contenders))
+    if not count_links:
+        return _labelled(profiles, sets, _spanning_links(sets, exact, join)).drop("n_links")
+    entries = _entries(sets)
+    visits = _visits(entries.select(*_PROBE), _listing(entries, exact), exact)
+    return _labelled(profiles, sets, join(sets, visits))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """Keep the rows with the smallest id of each class, and those without an id, unchanged."""
-    classes = similarity_classes(docs, shingle_words, threshold)
+    classes = similarity_classes(docs, shingle_words, threshold, count_links=False)
     later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(measure(later).for_join, "doc_id", "left_anti").to(docs.schema)
 
 
-def _tiled_sets(contenders: DataFrame) -> DataFrame:
-    """One row per distinct set, named after its first document, with its copies and its tile."""
+def _distinct_sets(contenders: DataFrame) -> DataFrame:
+    """One row per distinct set, named after its first document, with its copies."""
     alike = [F.first(name).alias(name) for name in ("n_shingles", "family", "skipped", "prefix")]
-    sets = contenders.groupBy(*_DIGEST).agg(
+    return contenders.groupBy(*_DIGEST).agg(
         F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), *alike
     )
-    sets, _ = running_total(sets, ["family", "n_shingles", "set_id"], "n_shingles", "tile")
+
+
+def _tiled(sets: DataFrame, *first_by: str) -> DataFrame:
+    """Add each set's ``tile``."""
+    order = [*first_by, "family", "n_shingles", "set_id"]
+    sets, _ = running_total(sets, order, "n_shingles", "tile")
     return settle(sets.withColumn("tile", F.expr(f"(tile - n_shingles) div {TILE_SHINGLES}")))
 
 
-def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The tiles in which each set may find a similar set before it, by size and then by id."""
+def _entries(sets: DataFrame) -> DataFrame:
+    return sets.select("*", F.posexplode("prefix").alias("place", "shingle")).drop("prefix")
+
+
+def _listing(entries: DataFrame, threshold: Fraction, *also: Column) -> DataFrame:
+    """For each prefix shingle and tile, the sizes and the first id of the sets that hold it."""
     size, top, bottom = F.col("n_shingles"), threshold.numerator, threshold.denominator
-    entries = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
     remaining = size - F.col("skipped") - F.col("place")
     # The smaller set of a pair shares more of itself, so less of its prefix has to be listed.
-    listed = (
+    return (
         entries.where(remaining * (top + bottom) >= size * 2 * top)
         .groupBy("shingle", "tile")
         .agg(
             F.min(size).alias("smallest"),
             F.max(size).alias("largest"),
             F.min("set_id").alias("first_id"),
+            *also,
         )
     )
+
+
+def _visits(
+    probes: DataFrame,
+    listing: DataFrame | Measured,
+    threshold: Fraction,
+    keys: Sequence[str] = ("shingle",),
+) -> DataFrame:
+    """The listed tiles in which each set may find a similar set before it, by size and then id."""
+    size = F.col("n_shingles")
     has_earlier = (F.col("smallest") < size) | (
         (F.col("smallest") == size) & (F.col("first_id") < F.col("set_id"))
     )
-    fits = has_earlier & (F.col("largest") * bottom >= size * top)
-    probes = entries.select("set_id", "n_shingles", "shingle")
-    met = balanced_join(probes, listed, ["shingle"], row_id="set_id", how="inner", where=fits)
-    return settle(met.select("set_id", "n_shingles", "tile").distinct())
+    fits = has_earlier & (F.col("largest") * threshold.denominator >= size * threshold.numerator)
+    met = balanced_join(probes, listing, keys, row_id="set_id", how="inner", where=fits)
+    return met.select("set_id", "n_shingles", "tile")
+
+
+def _spanning_links(
+    sets: DataFrame, threshold: Fraction, join: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Enough links to give the same components as all links would."""
+    entries, earliest = _entries(sets), ["smallest", "first_id"]
+    listing = _listing(entries, threshold)
+    ranked = top_n_per_group(listing, ["shingle"], earliest, CROWDED_TILES, "rank", row_id="tile")
+    is_crowded = F.max("rank").over(Window.partitionBy("shingle")) == CROWDED_TILES
+    ranked = ranked.withColumn("crowded", is_crowded)
+    leading = measure(ranked.where(~F.col("crowded") | (F.col("rank") <= FIRST_TILES)))
+    visits = _visits(entries.select(*_PROBE), leading, threshold)
+    crowded = measure(leading.rows.where("crowded and rank = 1").select("shingle"))
+    if not crowded.count:
+        return join(sets, visits)
+
+    def crowded_entries(of: DataFrame) -> DataFrame:
+        return balanced_join(_entries(of), crowded, ["shingle"], row_id="set_id", how="left_semi")
+
+    # Like sets lie side by side, so visits next door chain a group across all its tiles.
+    unfinished = settle(sets.join(crowded_entries(sets).select("set_id").distinct(), "set_id"))
+    next_door = F.explode(F.sequence(F.greatest(F.col("tile") - 1, F.lit(0)), "tile"))
+    first = join(sets, visits.union(unfinished.select("set_id", "n_shingles", next_door)))
+
+    leaders = connected_components(first.select("set_id", "root")).toDF("set_id", "leader")
+    regrouped = _tiled(unfinished.drop("tile").join(leaders, "set_id", "left"), "leader")
+    return first.union(join(regrouped, _visits_abroad(crowded_entries(regrouped), threshold)))
+
+
+def _visits_abroad(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The visits, less those to tiles where only the set's own component holds the shingle.
+
+    Sets meet the ``side`` of such tiles before the tiles, and so pass over them all in one step.
+    """
+    component = F.coalesce("leader", "set_id")
+    sole = F.when(F.min(component) == F.max(component), F.min(component))
+    # Inside an array, the null that marks a tile of several components is a key like any other.
+    listing = measure(_listing(entries, threshold, F.array(sole).alias("side")))
+    probes = balanced_join(
+        entries.select(*_PROBE, F.array(component).alias("own_side")),
+        listing.rows.select("shingle", "side").distinct(),
+        ["shingle"],
+        row_id="set_id",
+        how="inner",
+        where=F.col("side") != F.col("own_side"),
+    )
+    return _visits(probes.drop("own_side"), listing, threshold, ["shingle", "side"])
+
+
+def _join_tiles(
+    texts: DataFrame, length: int, threshold: Fraction, sets: DataFrame, visits: DataFrame
+) -> DataFrame:
+    """Join every tile with its visitors, which gives link counts and spanning forests."""
+    return settle(
+        _seats(sets, settle(visits.distinct()))
+        .join(sets.drop("tile").join(texts, "set_id"), "set_id")
+        .groupBy("tile", "shift")
+        .applyInArrow(
+            lambda tile: _join_tile(length, threshold, tile), "set_id long, root long, links long"
+        )
+    )
 
 
 def _seats(sets: DataFrame, visits: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Packed questions about hashed keys, and what blocks, relays and buckets do with them.
 
 A message holds the keys and values that one block has for one bucket. A bundle holds those for a
-whole range of buckets, and each key's place in that range. :mod:`siterank.llm.blocks` shuffles them.
+whole range of buckets, and each key's place in it. :mod:`siterank.llm.blocks` shuffles them.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from siterank.llm import jaccard_join
 from siterank.llm.arrays import offsets_of
 from siterank.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from siterank.llm.skip_join import Overlaps, Sets, SkipIndex, similar_sets
@@ -109,6 +110,36 @@ def test_groups_that_span_tiles_and_shifts_match_brute_force(spark, monkeypatch,
     assert classes(documents(spark, texts), 3, 0.9) == brute_force(texts, 3, Fraction(9, 10))
 
 
+def test_components_without_link_counts_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 200)
+    monkeypatch.setattr(jaccard_join, "CROWDED_TILES", 3)
+    monkeypatch.setattr(jaccard_join, "FIRST_TILES", 1)
+    monkeypatch.setattr("siterank.llm.blocks.DIRECT_BLOCKS", 1)
+    maker = random.Random(4)
+    # Bags of the same few words crowd every shingle, and their links are scattered over the tiles.
+    texts = [" ".join(maker.sample("abcdefghijklmnopqrs", 9)) for _ in range(250)]
+    texts += [*ODD_TEXTS, *[" ".join(map(str, range(size))) for size in (700, 701)]]
+    contract = jaccard_join.connected_components
+    with patch.object(jaccard_join, "connected_components", side_effect=contract) as spy:
+        found = similarity_classes(documents(spark, texts), 1, 0.8, count_links=False)
+    first, both = ({row[0] for row in call.args[0].collect()} for call in spy.call_args_list)
+    assert first < both
+    expected = {n: own[:2] for n, own in brute_force(texts, 1, Fraction(4, 5)).items()}
+    assert "n_links" not in found.columns
+    assert by_key(found, "doc_id", "n_shingles", "component_id") == expected
+    assert 200 < len({component for _, component in expected.values()}) < len(texts) - 10
+
+
+def test_a_large_group_of_near_copies_visits_few_of_its_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 1_000)
+    original, copies = prose(random.Random(5), 100), 1_000
+    docs = documents(spark, [f"{original} {number}" for number in range(copies)])
+    with patch.object(jaccard_join, "_seats", side_effect=jaccard_join._seats) as spy:
+        assert [row["doc_id"] for row in drop_near_duplicates(docs).collect()] == [0]
+    # The group fills about a hundred tiles, so counting links takes some fifty visits for each set.
+    assert sum(call.args[1].count() for call in spy.call_args_list) < 7 * copies
+
+
 def test_dropping_keeps_whole_rows_with_repeated_and_missing_ids(spark):
     texts = awkward_texts()
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (None, texts[1])]
