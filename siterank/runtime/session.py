@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables are measured uncompressed, for which the default of 10 MB is very little.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # This is also the smallest split. 4 MB of Parquet, the default, hold half a million readings.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job's stages recur across its passes and batches; the default of 100 would recompile them.
