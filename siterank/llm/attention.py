@@ -9,12 +9,18 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
+# Scores are in bits, because a power of two is the cheapest to work out.
+_BITS = math.log2(math.e)
 # Scores are held in this range, in which single precision can exponentiate and add them.
-_SCORE_LIMIT = 30.0
+_SCORE_LIMIT = 30.0 * _BITS
+_MANTISSA_BITS = 23
+# Adding this rounds a score to a whole number, which the lowest bits of the sum then hold.
+_ROUNDER = 1.5 * 2**_MANTISSA_BITS
 
 
 class Weights(NamedTuple):
@@ -92,13 +98,16 @@ class ForwardPass:
         self._bilinear = weights.key @ weights.query.T / math.sqrt(width)
         self._queries = self._bilinear @ self._own.T
 
-        self._attention = _exp(self._against_tokens(self._queries))
-        self._attention *= np.tile(np.tri(stride, context, self._lead, np.float32).T, windows)
+        self._attention = _odds(self._against_tokens(self._queries * _BITS))
+        self._attention *= _causal_mask(windows, context, stride)
         self._attention *= 1 / self._attention.sum(axis=0)
         self._gathered = self._mix_tokens(self._attention)
 
         self._stream = np.tanh(self._own + self._gathered @ weights.value)
-        self._odds, self._prior = _exp(weights.output @ self._stream.T), np.exp(weights.prior)
+        # The stream lies within ±1, so no score exceeds the absolute sum of its class's weights.
+        output = weights.output * _BITS
+        self._odds = _odds(output @ self._stream.T, np.abs(output).sum(axis=1).max())
+        self._prior = np.exp(weights.prior)
         self._totals = self._prior @ self._odds
 
     def log_probabilities(self, targets: np.ndarray) -> np.ndarray:
@@ -109,13 +118,14 @@ class ForwardPass:
     def backward(self, targets: np.ndarray, counted: np.ndarray, into: Weights) -> None:
         """Write the gradient of the mean loss over the ``counted`` positions, using up the pass."""
         weights, shares = self._weights, (counted / counted.sum()).astype(self._odds.dtype)
-        d_logits = self._odds
+        # Each class's row is kept divided by its prior, which the small products then restore.
+        d_logits, prior = self._odds, self._prior[:, None]
         d_logits *= shares / self._totals
-        d_logits *= self._prior[:, None]
-        d_logits.ravel()[_cells(targets)] -= shares
-        into.prior[:], into.output[:] = d_logits @ np.ones_like(shares), d_logits @ self._stream
+        d_logits.ravel()[_cells(targets)] -= shares / self._prior.take(targets)
+        into.prior[:] = self._prior * (d_logits @ np.ones_like(shares))
+        into.output[:] = prior * (d_logits @ self._stream)
 
-        d_own = d_logits.T @ weights.output
+        d_own = d_logits.T @ (prior * weights.output)
         d_own *= 1 - np.square(self._stream)
         into.value[:] = self._gathered.T @ d_own
         d_gathered = weights.value @ d_own.T
@@ -167,8 +177,36 @@ class Adam:
         self._parameters -= rate * self._mean / np.sqrt(self._square)
 
 
-def _exp(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+def _odds(scores: np.ndarray, bound: float = math.inf) -> np.ndarray:
+    """Turn scores into numbers proportional to 2**score. ``bound`` is a known limit to their size.
+
+    NumPy exponentiates one number at a time on some processors, but vectorises arithmetic on all.
+    So in single precision the nearest whole number goes into the exponent's bits, and the rest
+    through the (2, 2) Padé approximant. The relative error is below 1e-5.
+    """
+    if bound > _SCORE_LIMIT:
+        scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
+    if scores.dtype != np.float32:
+        return np.exp2(scores, out=scores)
+    rounded = scores + _ROUNDER
+    below = rounded - _ROUNDER
+    scores -= below
+    # With c = 3 log2(e), the approximant is 4c times x / ((x - c)² + c²/3) + 1/4c.
+    np.subtract(scores, 3 * _BITS, out=below)
+    np.square(below, out=below)
+    below += 3 * _BITS**2
+    scores /= below
+    scores += 1 / (12 * _BITS)
+    bits, exponents = scores.view(np.int32), rounded.view(np.int32)
+    exponents <<= _MANTISSA_BITS
+    bits += exponents
+    return scores
+
+
+@lru_cache(maxsize=8)
+def _causal_mask(windows: int, context: int, stride: int) -> np.ndarray:
+    """Which tokens of its window (rows) each predicting position (columns) may see."""
+    return np.tile(np.tri(stride, context, context - stride, np.float32).T, windows)
 
 
 def _cells(targets: np.ndarray) -> np.ndarray:

@@ -77,6 +77,24 @@ def test_the_gradient_matches_finite_differences(model):
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
+@pytest.mark.parametrize("sharpness", [1, 10, 1_000])
+def test_single_precision_agrees_with_exact_powers_however_large_the_scores(model, sharpness):
+    maker = np.random.default_rng(3)
+    inputs = maker.integers(0, TINY.embeddings, (50, TINY.context))
+    targets = maker.integers(0, TINY.classes, 50 * TINY.stride)
+    TINY.weights(model.parameters).output[:] *= sharpness
+
+    def logs_and_gradient(precision):
+        parameters, gradient = model.parameters.astype(precision), np.zeros(TINY.size, precision)
+        forward = ForwardPass(TINY.weights(parameters), inputs, TINY.stride)
+        logs = forward.log_probabilities(targets)
+        forward.backward(targets, np.ones(len(targets), bool), TINY.weights(gradient))
+        return np.concatenate([logs, gradient])
+
+    exact = logs_and_gradient(np.float64)
+    assert logs_and_gradient(np.float32) == pytest.approx(exact, abs=5e-5 * sharpness)
+
+
 def test_training_learns_what_only_attention_can_see(spark):
     """Each text repeats its first three tokens, so the last token says little about the next."""
     maker = random.Random(3)
