@@ -31,14 +31,11 @@ def screen_export(inputs: Inputs, output: str) -> DataFrame:
     Lines that were lost or spoiled go to ``lab_quarantine.parquet``, unchanged but for the outcome.
     """
     export, limits = inputs.read_all(*QUALITY_INPUTS)
-    rejected = F.col("outcome") != readings.USED
-    # One pass serves the quarantine and the counts. It keeps the text of rejected lines only.
-    line = F.when(rejected, F.struct(*export.columns)).alias("line")
     outcomes = readings.line_outcomes(export, limits)
-    outcomes = checkpoint(outcomes.select("line_no", "laboratorio", "outcome", line))
-    rejects = outcomes.where(rejected).select("line.*", "outcome")
+    rejects = outcomes.where(F.col("outcome") != readings.USED)
     rejects.write.mode("overwrite").parquet(child(output, "lab_quarantine.parquet"))
-    return readings.outcomes_by_laboratory(outcomes)
+    # Counting needs few columns, so a second pass costs less disk than keeping every outcome.
+    return checkpoint(readings.outcomes_by_laboratory(outcomes))
 
 
 def screen_archive(inputs: Inputs, output: str) -> DataFrame:

@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siterank.functions.numeric import nan_to_null
+from siterank.functions.numeric import constant_array, nan_to_null
 from siterank.functions.parsing import parse_dayfirst_date, parse_decimal_comma
 from siterank.functions.penalties import excess, within_limits
 from siterank.functions.text import empty_to_null, region_name, town_name
 from siterank.operators.filters import computed_once
-from siterank.operators.joins import measure
+from siterank.runtime.session import shuffle_partitions
+from siterank.runtime.workspace import checkpoint
 
 SAMPLE = ("ciudad", "fecha")
 USED = "used"
@@ -25,6 +26,8 @@ USED = "used"
 _QUANTILE_ACCURACY = 5_000
 # Distinct counts are exact up to 2 to this power, and have a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
+# A block spans 2 to this power line numbers: one for each bit of a bigint.
+_BLOCK_BITS = 6
 
 
 def clean_readings(export: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,6 +84,17 @@ def sampled(readings: DataFrame, sample: Sequence[str] = SAMPLE) -> DataFrame:
     return computed_once(readings, sample).dropna(subset=list(sample))
 
 
+def by_sample(readings: DataFrame, sample: Sequence[str] = SAMPLE) -> DataFrame:
+    """The rows of :func:`sampled`, arranged so that grouping within samples needs no more shuffles.
+
+    Few lines repeat a sample's parameter, so reducing them where they are read saves little and
+    makes a task hold its whole split. The number of partitions is stated because the rows compress
+    so well that partitions merged by their bytes would outgrow a task's memory.
+    """
+    partitions = shuffle_partitions(readings.sparkSession)
+    return sampled(readings, sample).repartition(partitions, *sample)
+
+
 def with_verdicts(values: DataFrame, limits: DataFrame) -> DataFrame:
     """Add each value's bounds and ``passed``, which is null without a rule or a value."""
     passed = within_limits(nan_to_null("valor"), F.col("minimo"), F.col("maximo"))
@@ -112,29 +126,51 @@ def limit_alerts(export: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def line_outcomes(export: DataFrame, limits: DataFrame) -> DataFrame:
-    """Every line of the export, unchanged, with its ``outcome``: used, or why it was not."""
-    standing = (
-        sampled(load_readings(export, limits))
-        .groupBy(*SAMPLE, "tipo_de_analisis")
-        .agg(F.max("line_no").alias("_standing"))
-        .select("_standing")
-    )
-    used_if_readable = F.when(_value().isNull(), "unreadable_value").otherwise(USED)
-    outcome = (
-        F.when(F.col("_standing").isNotNull(), used_if_readable)
-        .when(F.col("parametro").isNull(), "unknown_parameter")
-        .when(_town().isNull(), "no_town")
-        .when(_day().isNull(), "bad_date")
-        .otherwise("superseded")
+    """Every line of the export, unchanged, with its ``outcome``: used, or why it was not.
+
+    Lines learn whether they stand by blocks of line numbers. No block can be hot, and neighbouring
+    lines, which repeat most of their text, stay together and compress well on the way.
+    """
+    checks = {
+        "unknown_parameter": F.col("parametro").isNull(),
+        "no_town": _town().isNull(),
+        "bad_date": _day().isNull(),
+        "unreadable_value": _value().isNull(),
+        USED: F.lit(True),
+    }
+    # What a line shows by itself travels as a number, so counts can leave its text behind.
+    first = F.coalesce(*[F.when(applies, index) for index, applies in enumerate(checks.values())])
+    lines = export.join(limits.select("parametro"), _has_rule(), "left").select(
+        _block().alias("_block"), first.alias("_own"), *export.columns
     )
-    # Joining on the line number rather than on the sample leaves no key that could be hot.
+    own = constant_array(list(checks), "string")[F.col("_own")]
+    stands = F.bit_get("_standing", _place_in_block()).eqNullSafe(1)
+    outcome = F.when(own.isin("unreadable_value", USED) & ~stands, "superseded").otherwise(own)
+    # A hash join lets the lines stream past, where a merge join would sort and spill their text.
+    standing = checkpoint(_standing_lines(export, limits)).hint("shuffle_hash")
+    return lines.join(standing, "_block", "left").select(*export.columns, outcome.alias("outcome"))
+
+
+def _standing_lines(export: DataFrame, limits: DataFrame) -> DataFrame:
+    """Per block, a bit for each line that is the last of its sample and parameter."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_in_block())
     return (
-        export.join(measure(standing).for_join, F.col("line_no") == F.col("_standing"), "left")
-        .join(limits.select("parametro"), _has_rule(), "left")
-        .select(*export.columns, outcome.alias("outcome"))
+        by_sample(load_readings(export, limits))
+        .groupBy(*SAMPLE, "tipo_de_analisis")
+        .agg(F.max("line_no").alias("line_no"))
+        .groupBy(_block().alias("_block"))
+        .agg(F.bit_or(bit).alias("_standing"))
     )
 
 
+def _block() -> Column:
+    return F.shiftright("line_no", _BLOCK_BITS)
+
+
+def _place_in_block() -> Column:
+    return F.pmod("line_no", F.lit(2**_BLOCK_BITS)).cast("int")
+
+
 def outcomes_by_laboratory(outcomes: DataFrame) -> DataFrame:
     """Count the lines of each laboratory and outcome, and point to the first of them."""
     return outcomes.groupBy(empty_to_null("laboratorio").alias("laboratorio"), "outcome").agg(

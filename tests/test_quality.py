@@ -162,6 +162,37 @@ def test_unused_lines_are_quarantined_unchanged(spark, awkward_folder, tmp_path)
     assert set(quarantined.drop("outcome").collect()) <= lines
 
 
+def test_outcomes_hold_for_any_line_numbers(spark, limits, at_any_scale):
+    lines = {
+        -(2**63): ("Añón", "1/2/2023", "Plomo", "1", "superseded"),
+        -65: ("Añón", "1/2/2023", "PH", "?", "superseded"),
+        -64: ("Añón", "2/2/2023", "PH", "7", "used"),
+        -1: (" añón", "01/02/2023 9:15", "PH", "7", "used"),
+        0: ("Sur", "1/2/2023", "PH", "7", "superseded"),
+        31: (None, "ayer", "ph", "?", "unknown_parameter"),
+        32: ("", "ayer", "PH", "?", "no_town"),
+        62: ("Sur", "31/2/2023", "PH", "?", "bad_date"),
+        63: ("Sur", "1/2/2023", "Plomo", "1", "used"),
+        64: ("Sur", "1/2/2023", "PH", "?", "unreadable_value"),
+        96: ("Añón", "1/2/2023", "Plomo", "2", "superseded"),
+        2**63 - 1: ("Añón", "1/2/2023", "Plomo", "3", "used"),
+    }
+    fields = ("ciudad", "fecha", "tipo_de_analisis", "valor_cuantificado")
+    rows = [dict(zip(fields, line), line_no=number) for number, line in lines.items()]
+    outcomes = readings.line_outcomes(frame(spark, LAB_READINGS.ddl, rows), limits)
+    assert by_key(outcomes, "line_no", "outcome") == {at: line[-1] for at, line in lines.items()}
+
+
+def test_screening_neither_sorts_nor_stores_the_lines(spark, awkward_folder, tmp_path, request):
+    inputs = Inputs(spark, awkward_folder)
+    _, stored = with_plans(spark, lambda: jobs.screen_export(inputs, str(tmp_path)))
+    assert "Sort" not in stored and "red_distribucion" not in stored
+    # The rules are read first, because they stay short enough to broadcast when the export grows.
+    tables = inputs.read_all(LAB_READINGS, PARAMETER_LIMITS)
+    request.getfixturevalue("at_scale")
+    assert "Sort" not in plan_of(readings.line_outcomes(*tables))
+
+
 def test_malformed_archive_lines_are_quarantined_unchanged(spark, awkward_folder, tmp_path):
     parsed = jobs.screen_archive(Inputs(spark, awkward_folder), str(tmp_path))
     quarantined = set(spark.read.parquet(str(tmp_path / "archive_quarantine.parquet")).collect())
