@@ -18,7 +18,13 @@ from siterank.runtime.workspace import checkpoint
 from siterank.settings import TOP_N, RankingModel
 from siterank.sources.delimited import write_csv
 from siterank.sources.inputs import Inputs
-from siterank.sources.schemas import PUBLISHED_RANKING, PUBLISHED_TOP, RANKING_INPUTS
+from siterank.sources.schemas import (
+    PUBLISHED_RANKING,
+    PUBLISHED_TOP,
+    RANKING_INPUTS,
+    TOWN_INDICATORS,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +38,16 @@ class Published:
     imputed: int
 
 
-def score(inputs: Inputs, model: RankingModel = RankingModel()) -> DataFrame:
-    """Read the four indicator tables and score every section."""
-    return ranking.score_sections(*inputs.read_all(*RANKING_INPUTS), model)
+def score(
+    inputs: Inputs, model: RankingModel = RankingModel(), indicators: Table = TOWN_INDICATORS
+) -> DataFrame:
+    """Read the four indicator tables and score every section.
+
+    Another table of town ``indicators`` may have more columns, which its sections take over.
+    """
+    tables = [indicators if table is TOWN_INDICATORS else table for table in RANKING_INPUTS]
+    added = [name for name in indicators.columns if name not in TOWN_INDICATORS.columns]
+    return ranking.score_sections(*inputs.read_all(*tables), model, keep=added)
 
 
 def rank_sites(

@@ -12,7 +12,6 @@ from siterank.jobs.drought import publish_drought
 from siterank.jobs.geocoding import extend_cache
 from siterank.jobs.quality import score_quality
 from siterank.jobs.ranking import Published, publish_ranking, rank_sites, score
-from siterank.operators.joins import balanced_join
 from siterank.plans import drought, gap_fill, geocoding, quality, ranking, releases
 from siterank.runtime import files
 from siterank.runtime.concurrency import concurrently
@@ -29,7 +28,7 @@ from siterank.sources import schemas
 from siterank.sources.delimited import write_csv
 from siterank.sources.inputs import Inputs
 from siterank.sources.lookup_cache import LookupCache
-from siterank.sources.schemas import TOWN_CODE, TOWN_DROUGHT, TOWN_INDICATORS
+from siterank.sources.schemas import FILLED_INDICATORS, TOWN_CODE, TOWN_DROUGHT, TOWN_INDICATORS
 
 log = logging.getLogger(__name__)
 
@@ -141,14 +140,10 @@ def rank_from_raw_filled(
     filled, seen = checkpoint_with(
         filled.select(line, *TOWN_INDICATORS.fields, "source"), towns=F.count_if(is_predicted)
     )
-    paths = {
-        TOWN_INDICATORS.name: files.child(output, "town_indicators_filled.csv"),
-        TOWN_DROUGHT.name: TOWN_DROUGHT.csv_in(output),
-    }
-    write_csv(filled, paths[TOWN_INDICATORS.name])
-
-    scored, sources = score(inputs.with_paths(**paths), model), filled.select(*TOWN_CODE, "source")
-    flagged = balanced_join(scored, sources, TOWN_CODE, row_id=ranking.SECTION)
+    paths = {table.name: table.csv_in(output) for table in (FILLED_INDICATORS, TOWN_DROUGHT)}
+    write_csv(filled, paths[FILLED_INDICATORS.name])
+
+    flagged = score(inputs.with_paths(**paths), model, FILLED_INDICATORS)
     ranked = publish_ranking(flagged.fillna({"source": "none"}), output, top_n).ranking
     in_top = ranked.where((F.col(ranking.PLACE) <= top_n) & is_predicted).count()
     log.info("Predicted %d towns; %d of the top %d rest on that", seen["towns"], in_top, top_n)

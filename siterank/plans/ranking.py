@@ -6,7 +6,7 @@ scaled to 0 to 1 and added up with fixed weights. ``scored`` is the table of :fu
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +62,9 @@ def town_figures(*tables: DataFrame) -> DataFrame:
     for index, table in enumerate(tables):
         line = f"_line_{index}"
         numbered.append(table.withColumnRenamed("line_no", line))
-        firsts += [nan_to_null(F.min_by(name, line)).alias(name) for name in _figures(table)]
+        for name, kind in table.select(_figures(table)).dtypes:
+            first = F.min_by(name, line)
+            firsts.append((first if kind == "string" else nan_to_null(first)).alias(name))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
     return stacked.groupBy(*TOWN_CODE).agg(*firsts)
 
@@ -137,10 +139,14 @@ def score_sections(
     town_drought: DataFrame,
     regions: DataFrame,
     model: RankingModel = RankingModel(),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Every section with its indicators and ``puntuacion_final``, in no particular order."""
+    """Every section with its indicators and ``puntuacion_final``, in no particular order.
+
+    ``keep`` names further columns of the town tables to pass on, which saves joining them again.
+    """
     features = feature_table(sections, town_indicators, town_drought, regions, model)
-    return with_score(features, model.weights).select(*PUBLISHED_RANKING.columns)
+    return with_score(features, model.weights).select(*PUBLISHED_RANKING.columns, *keep)
 
 
 def rank_all(scored: DataFrame, score: str = SCORE, name: str = PLACE) -> DataFrame:

@@ -19,7 +19,7 @@ from siterank.functions.numeric import nan_to_null
 from siterank.functions.parsing import is_number_map, parse_number_map
 from siterank.functions.penalties import within_limits
 from siterank.operators.dedupe import last_rows
-from siterank.plans.readings import SAMPLE, as_values, sampled, with_verdicts
+from siterank.plans.readings import SAMPLE, as_values, by_sample, with_verdicts
 from siterank.settings import QualityModel
 
 LABELS = ("comunidad_autonoma", "provincia")
@@ -32,7 +32,7 @@ def latest_values(readings: DataFrame, sample: Sequence[str] = SAMPLE) -> DataFr
 
     Readings with a null in ``sample`` belong to none.
     """
-    return sampled(as_values(readings), sample).groupBy(*sample, "parametro").agg(*_latest())
+    return by_sample(as_values(readings), sample).groupBy(*sample, "parametro").agg(*_latest())
 
 
 def values_and_labels(
@@ -40,13 +40,20 @@ def values_and_labels(
 ) -> DataFrame:
     """The rows of :func:`latest_values`, and a row for each way in which a sample was labelled.
 
-    The latter have the ``labels``, their ``first_line`` and no ``parametro``. As a grouping set the
-    labels are keys; as aggregated text they would make Spark sort all the readings.
+    The latter have the ``labels``, their ``first_line`` and no ``parametro``. In rows of their own
+    the labels are keys; as aggregated text they would make Spark sort all the readings.
     """
-    sets = [[*sample, "parametro"], [*sample, *labels]]
-    first_line = F.when(F.grouping("parametro") == 1, F.min("line_no")).alias("first_line")
-    grouped = sampled(as_values(readings), sample).groupingSets(sets, *sets[0], *labels)
-    return grouped.agg(*_latest(), first_line)
+    is_label = F.col("_is_label")
+    keys = {name: F.when(is_label, F.col(name)) for name in labels}
+    # Grouping sets would give the same rows, but only after shuffling the readings once more.
+    return (
+        by_sample(as_values(readings), sample)
+        .withColumn("_is_label", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumns({"parametro": F.when(~is_label, F.col("parametro")), **keys})
+        .groupBy(*sample, "parametro", *labels, "_is_label")
+        .agg(*_latest(), F.when(is_label, F.min("line_no")).alias("first_line"))
+        .drop("_is_label")
+    )
 
 
 def _latest() -> list[Column]:

@@ -129,6 +129,7 @@ TOWN_INDICATORS = Table(
     "town_indicators",
     _NUMBERED | _all("bigint", *TOWN_CODE) | _all("double", "generacion_norm", "no_potabilidad"),
 )
+FILLED_INDICATORS = Table("town_indicators_filled", TOWN_INDICATORS.columns | {"source": "string"})
 TOWN_DROUGHT = Table(
     "town_drought", _NUMBERED | _all("bigint", *TOWN_CODE) | {"puntuacion_sequia": "double"}
 )

@@ -228,3 +228,12 @@ def test_readings_are_scanned_once_and_reduced_without_a_sort(spark, awkward_fol
     latest = [line for line in plans.splitlines() if "max_by(valor" in line]
     assert latest and all(" HashAggregate" in line for line in latest)
     assert plans.rpartition("Initial Plan")[2].count("FileScan") == 1
+
+
+@pytest.mark.parametrize("reduced", [samples.latest_values, samples.values_and_labels])
+def test_readings_are_shuffled_once_on_their_way_to_a_grade(spark, awkward_folder, reduced):
+    export, limits = Inputs(spark, awkward_folder).read_all(LAB_READINGS, PARAMETER_LIMITS)
+    plan = plan_of(samples.grade_samples(reduced(readings.load_readings(export, limits)), limits))
+    _, *before_shuffles = plan.split("Exchange hashpartitioning")
+    assert len(before_shuffles) == 1
+    assert "Aggregate" not in before_shuffles[0]

@@ -10,7 +10,7 @@ from siterank.plans.ranking import SECTION
 from siterank.sources.inputs import Inputs
 from siterank.sources.keyed_table import KeyedTable
 from siterank.sources.schemas import PUBLISHED_RANKING, TOWN_CODE, TOWN_DROUGHT
-from tests.support import by_key, csv_rows, file_contents, frame, stopping
+from tests.support import by_key, csv_rows, file_contents, frame, stopping, with_plans
 
 
 @pytest.fixture
@@ -140,3 +140,19 @@ def test_the_filled_chain_flags_predictions_and_keeps_measured_scores(inputs, tm
     assert top == [row["source"] for row in sections[:200]]
     assert top.count("predicted") == result.predicted_in_top > 0
     assert ids_in(output / "ranking.csv") == [row[SECTION] for row in sections]
+
+
+def test_sections_get_their_source_with_the_town_figures(spark, inputs, tmp_path):
+    output, cache = tmp_path / "filled", str(tmp_path / "cache")
+    ranked, plans = with_plans(
+        spark, lambda: rebuild.rank_from_raw_filled(inputs, str(output), cache).ranking
+    )
+    steps = plans.split("== Physical Plan ==")
+    scoring = [step for step in steps if "FileScan parquet [seccion_censal" in step][-1]
+    lines = scoring.rpartition("Initial Plan")[2].splitlines()
+    assert sum("Join" in line and "cpro" in line for line in lines) == 1
+
+    towns = csv_rows(output / "town_indicators_filled.csv")
+    sources = {(int(town["cpro"]), int(town["cmun"])): town["source"] for town in towns}
+    for cpro, cmun, source in by_key(ranked, SECTION, *TOWN_CODE, "source").values():
+        assert source == sources.get((cpro, cmun), "none")
