@@ -23,6 +23,7 @@ def as_files(spark: SparkSession, folder: str, *tables: Table) -> Inputs:
     """The folder's inputs, with these tables written out row for row as their CSV source files.
 
     A table that is CSV already stays where it is, but for the lookup cache, which jobs change.
+    Raw exports are the largest files of a run, so they are packed tightly, as gzip.
     """
     stored, target = Inputs(spark, folder, multiline=True), scratch_folder(spark, "sources")
     tables = [t for t in tables if t is RESERVOIR_POINTS or stored.path(t) != t.csv_in(folder)]
@@ -30,7 +31,7 @@ def as_files(spark: SparkSession, folder: str, *tables: Table) -> Inputs:
     def write(table: Table) -> None:
         rows, path = stored.read(table), table.csv_in(target)
         if table.raw_export:
-            write_export(rows, path, table, compression="lz4", maxRecordsPerFile=_file_lines(rows))
+            write_export(rows, path, table, compression="gzip", maxRecordsPerFile=_file_lines(rows))
         else:
             write_csv(rows, path)
 
