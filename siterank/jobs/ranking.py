@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from siterank.plans import audit, ranking
@@ -59,13 +59,15 @@ def rank_sites(
 
 def publish_ranking(scored: DataFrame, output: str, top_n: int = TOP_N) -> Published:
     """Sort the scored sections once and write ``ranking.csv`` and ``top.csv``, best first."""
-    ranked = ranking.rank_all(scored)
-    (sections, imputed), *_ = concurrently(
+    ranked, written = ranking.rank_all(scored), Observation()
+    counts = [F.count("*").alias("sections"), F.count_if("sequia_imputada").alias("imputed")]
+    lines = ranked.drop(PLACE).observe(written, *counts)
+    concurrently(
         scored.sparkSession,
-        ranked.agg(F.count("*"), F.count_if("sequia_imputada")).first,
-        lambda: write_csv(ranked.drop(PLACE), PUBLISHED_RANKING.csv_in(output)),
+        lambda: write_csv(lines, PUBLISHED_RANKING.csv_in(output)),
         lambda: _write_top(ranked.orderBy(PLACE).limit(top_n), output),
     )
+    sections, imputed = written.get["sections"], written.get["imputed"]
     log.info("Ranked %d sections, %d of them with an imputed drought score", sections, imputed)
     return Published(ranked, sections, imputed)
 

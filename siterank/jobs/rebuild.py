@@ -12,7 +12,8 @@ from siterank.jobs.drought import publish_drought
 from siterank.jobs.geocoding import extend_cache
 from siterank.jobs.quality import score_quality
 from siterank.jobs.ranking import Published, publish_ranking, rank_sites, score
-from siterank.plans import drought, gap_fill, geocoding, quality, ranking, releases
+from siterank.plans import drought, gap_fill, geocoding, quality, ranking, releases, reservoirs
+from siterank.plans.reservoirs import RESERVOIR
 from siterank.runtime import files
 from siterank.runtime.concurrency import concurrently
 from siterank.runtime.workspace import checkpoint, checkpoint_with
@@ -51,14 +52,18 @@ def rebuild_town_tables(
     cache: str,
     quality_model: QualityModel = QualityModel(),
     drought_model: DroughtModel = DroughtModel(),
+    *,
+    checked: bool = False,
 ) -> DataFrame:
     """Work out every town's water quality and drought anew, and return them with its yield.
 
     Writes ``water_quality.csv`` and the ranking's ``town_indicators.csv`` and ``town_drought.csv``.
     Machine yield is carried over from the earlier ``town_indicators``. New reservoir names are
-    saved to ``cache`` before they are used, so a rerun repeats no lookup.
+    saved to ``cache`` before they are used, so a rerun repeats no lookup. A caller that has
+    ``checked`` the raw inputs along with its own says so, which saves opening them all again.
     """
-    inputs.check(*RAW_INPUTS)
+    if not checked:
+        inputs.check(*RAW_INPUTS)
     _refuse_to_replace(inputs, TOWN_INDICATORS, output)
     towns = inputs.read(schemas.TOWNS)
     indicators, droughts = concurrently(
@@ -88,10 +93,15 @@ def _rebuild_drought(
     towns: DataFrame, inputs: Inputs, output: str, cache: str, model: DroughtModel
 ) -> DataFrame:
     stations, levels, gazetteer = inputs.read_all(*_DROUGHT_SOURCES)
-    names = geocoding.distinct_names(levels, "embalse_nombre")
+    # One pass over the export gives both the names to locate and their risks.
+    loaded = reservoirs.load_levels(levels, model.levels_since, all_names=True)
+    risks = checkpoint(reservoirs.storage_risk(loaded).select(RESERVOIR, "riesgo_sequia"))
+    names = geocoding.distinct_names(risks, RESERVOIR)
     geocoded = extend_cache(LookupCache(inputs.spark, cache), names, gazetteer, RESERVOIR_LOOKUP)
     positions = geocoded.rows.drop("is_new")
-    scored = drought.drought_scores(towns, stations, positions, levels, model, place_id="town_id")
+    scored = drought.drought_scores(
+        towns, stations, positions, levels, model, place_id="town_id", storage_risks=risks
+    )
     return publish_drought(scored, output)
 
 
@@ -110,7 +120,7 @@ def rank_from_raw(
     job is simply started again.
     """
     inputs.check(*RAW_INPUTS, schemas.CENSUS_SECTIONS, schemas.REGION_INDICATORS)
-    rebuild_town_tables(inputs, output, cache, quality_model, drought_model)
+    rebuild_town_tables(inputs, output, cache, quality_model, drought_model, checked=True)
     rebuilt = {table.name: table.csv_in(output) for table in (TOWN_INDICATORS, TOWN_DROUGHT)}
     return rank_sites(inputs.with_paths(**rebuilt), output, top_n, model)
 

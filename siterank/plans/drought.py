@@ -35,11 +35,13 @@ def drought_scores(
     model: DroughtModel = DroughtModel(),
     *,
     place_id: str,
+    storage_risks: DataFrame | None = None,
 ) -> DataFrame:
     """Add both risks and the unscaled ``puntuacion_sequia`` to places, dropping none.
 
     Places have a ``municipio``, ``lat`` and ``lon``; they may be towns or census sections.
-    ``estaciones`` lists the labels of the stations behind a score.
+    ``estaciones`` lists the labels of the stations behind a score. Pass the ``storage_risks`` of
+    the level export if they are already known, and it is not read again.
     """
 
     def rainfall() -> DataFrame:
@@ -48,7 +50,7 @@ def drought_scores(
 
     score = combine_risk(F.col("riesgo_estaciones"), F.col("sequia_embalses"))
     return (
-        _with_risks(places, rainfall, positions, level_export, model, place_id)
+        _with_risks(places, rainfall, positions, level_export, model, place_id, storage_risks)
         .withColumns({"total_embalses": F.zeroifnull("linked"), "puntuacion_sequia": score})
         .withColumn("estaciones", F.coalesce("estaciones", F.array()))
         .select(*places.columns, "estaciones", *SCORE_COLUMNS)
@@ -95,9 +97,12 @@ def _with_risks(
     level_export: DataFrame,
     model: DroughtModel,
     place_id: str,
+    risks: DataFrame | None = None,
 ) -> DataFrame:
-    def storage() -> DataFrame:
+    if risks is None:
         risks = reservoirs.storage_risk(reservoirs.load_levels(level_export, model.levels_since))
+
+    def storage() -> DataFrame:
         return reservoirs.reservoir_pressure(places, positions, risks, model, place_id=place_id)
 
     from_rain, from_storage = concurrently(places.sparkSession, rainfall, storage)

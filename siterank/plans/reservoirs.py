@@ -27,8 +27,14 @@ RESERVOIR = "embalse_nombre"
 VOLUMES = ("agua_actual", "agua_total")
 
 
-def load_levels(export: DataFrame, since: datetime = DroughtModel.levels_since) -> DataFrame:
-    """Type the weekly series and keep the lines with a readable time from ``since`` onward."""
+def load_levels(
+    export: DataFrame, since: datetime = DroughtModel.levels_since, *, all_names: bool = False
+) -> DataFrame:
+    """Type the weekly series and keep the lines with a readable time from ``since`` onward.
+
+    With ``all_names`` the other lines stay too, without their time and volumes. They move no mean,
+    but give their reservoir a row in :func:`storage_risk`.
+    """
     typed = export.select(
         "line_no",
         empty_to_null("ambito_nombre").alias("ambito_nombre"),
@@ -38,7 +44,11 @@ def load_levels(export: DataFrame, since: datetime = DroughtModel.levels_since)
         parse_decimal_comma(F.col("agua_actual")).alias("agua_actual"),
     )
     cutoff = F.lit(since.isoformat()).cast("timestamp_ntz")
-    return computed_once(typed, ["fecha"]).where(F.col("fecha") >= cutoff)
+    levels, in_period = computed_once(typed, ["fecha"]), F.col("fecha") >= cutoff
+    if not all_names:
+        return levels.where(in_period)
+    figures = {name: F.when(in_period, F.col(name)) for name in ("fecha", *VOLUMES)}
+    return levels.withColumns(figures)
 
 
 def fill_ratio() -> Column:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
 from siterank.jobs import ranking as jobs
 from siterank.jobs import rebuild, revisions
+from siterank.plans import reservoirs
 from siterank.plans.ranking import SECTION
 from siterank.sources.inputs import Inputs
 from siterank.sources.keyed_table import KeyedTable
-from siterank.sources.schemas import PUBLISHED_RANKING, TOWN_CODE, TOWN_DROUGHT
+from siterank.sources.schemas import PUBLISHED_RANKING, RESERVOIR_LEVELS, TOWN_CODE, TOWN_DROUGHT
+from tests.awkward import write_table
 from tests.support import by_key, csv_rows, file_contents, frame, stopping, with_plans
 
 
@@ -115,6 +119,45 @@ def test_a_restarted_chain_gives_the_same_outputs_and_repeats_no_lookup(inputs,
     assert kept == {"water_quality", "town_indicators", "town_drought", "ranking", "top"}
 
 
+def test_the_chain_checks_once_and_scans_the_level_export_once(spark, inputs, tmp_path):
+    output, cache = str(tmp_path / "out"), str(tmp_path / "cache")
+    with patch.object(Inputs, "check", autospec=True, side_effect=Inputs.check) as check:
+        _, plans = with_plans(spark, lambda: rebuild.rank_from_raw(inputs, output, cache).ranking)
+    steps = plans.split("== Physical Plan ==")
+    lines = [line for step in steps for line in step.rpartition("Initial Plan")[2].splitlines()]
+    assert sum("FileScan" in line and "embalse_nombre" in line for line in lines) == 1
+    assert check.call_count == 1
+
+
+def test_lines_outside_the_period_give_a_name_to_locate_but_no_risk(inputs, tmp_path):
+    # Made-up lines, some with deliberately unreadable text.
+    lines = [
+        ("Kept", "1/2/2020 0:00:00", "25"),
+        ("Kept", "1/2/2020 0:00:00", "25"),
+        ("Kept", "1/2/1999 0:00:00", "100"),
+        ("Kept", "soon", "100"),
+        ("Old", "1/2/1999 0:00:00", "50"),
+        ("Undated", None, "50"),
+        ("Unreadable", "1/2/2020 0:00:00", "half"),
+        ("", "1/2/2020 0:00:00", "50"),
+        (None, "1/2/2020 0:00:00", "50"),
+    ]
+    rows = [(n, None, name, day, "100", level, None) for n, (name, day, level) in enumerate(lines)]
+    write_table(tmp_path, RESERVOIR_LEVELS, rows)
+    inputs = inputs.with_paths(reservoir_levels=RESERVOIR_LEVELS.parquet_in(tmp_path))
+    loaded = reservoirs.load_levels(inputs.read(RESERVOIR_LEVELS), all_names=True)
+    risks = by_key(reservoirs.storage_risk(loaded), "embalse_nombre", "riesgo_sequia")
+    assert risks == {"Kept": 0.75, "Old": None, "Undated": None, "Unreadable": None}
+    rebuild.rebuild_town_tables(inputs, str(tmp_path / "out"), str(tmp_path / "cache"))
+    assert sorted(row["nombre"] for row in csv_rows(tmp_path / "cache")) == sorted(risks)
+
+
+def test_an_empty_ranking_is_published_with_counts_of_zero(spark, tmp_path):
+    published = jobs.publish_ranking(frame(spark, PUBLISHED_RANKING.ddl, []), str(tmp_path))
+    assert (published.sections, published.imputed) == (0, 0)
+    assert csv_rows(tmp_path / "ranking.csv") == csv_rows(tmp_path / "top.csv") == []
+
+
 def test_the_filled_chain_flags_predictions_and_keeps_measured_scores(inputs, tmp_path):
     output, cache = tmp_path / "filled", str(tmp_path / "cache")
     plain = rebuild.rank_from_raw(inputs, str(tmp_path / "plain"), cache).ranking
