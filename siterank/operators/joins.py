stream_water_quality: shuffle each batch's readings once

Symptom: The stream shuffled 665 MB for 0.06 GB of lab lines, because each batch dealt the same rows out again at every step.
Evidence: In the last batch the readings were shuffled by sample (46 MB), again with the stored values (43 MB) and again to be written (47 MB). Each lookup of stored rows was salted, although no key can be hot there, so merging its versions took another shuffle (23 MB).
Fix: New and stored values meet in one shuffle by date range, which also lays the samples out for writing; its task count grows with the batch. Lookups by sample, quarter and town join on their plain keys and merge versions in place. Nothing new is broadcast.
Effect: at 1 GB of input CPU 1611 -> 1701 s, shuffle 6.55 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.21 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 503 -> 117 MB; at 6 GB of input CPU 6463 -> 5733 s, shuffle 36.20 -> 22.75 GB, spill 40.67 -> 0.00 GB, read 6.77 -> 6.88 GB, longest task 66 -> 31 s, peak JVM execution memory of a task 1309 -> 570 MB; with hot keys, at 1 GB of input CPU 1368 -> 1455 s, shuffle 5.50 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.13 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 436 -> 117 MB.

@@ -73,6 +73,7 @@ def balanced_join(
     how: str = "left",
     null_safe: bool = False,
     where: Column | None = None,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Join ``table`` onto ``facts`` so that no task receives all the rows of a hot key.
 
@@ -89,13 +90,15 @@ def balanced_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         null_safe: Whether null keys match each other.
         where: A further condition on the columns of both sides.
+        hot_keys: Whether a key can hold many rows. If none can, nothing is counted or dealt out,
+            and a later grouping by the keys can reuse the join's shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A balanced join cannot be of type {how}")
     if not isinstance(table, Measured):
         table = measure(table)
     right, salts = table.for_join, []
-    if not table.fits_broadcast:
+    if hot_keys and not table.fits_broadcast:
         salts.append("_fact_salt")
         facts, right = _salted(facts, right, salts[-1], [row_id], _tasks_per_key(facts, keys))
         if how == "inner":

@@ -27,12 +27,15 @@ LABELS = ("comunidad_autonoma", "provincia")
 INLINED_RULES = 256
 
 
-def latest_values(readings: DataFrame, sample: Sequence[str] = SAMPLE) -> DataFrame:
+def latest_values(
+    readings: DataFrame, sample: Sequence[str] = SAMPLE, *, periods: int | None = None
+) -> DataFrame:
     """Each sample's last value of each parameter, even if unreadable, so that corrections win.
 
-    Readings with a null in ``sample`` belong to none.
+    Readings with a null in ``sample`` belong to none. See :func:`by_sample` for ``periods``.
     """
-    return by_sample(as_values(readings), sample).groupBy(*sample, "parametro").agg(*_latest())
+    arranged = by_sample(as_values(readings), sample, periods=periods)
+    return arranged.groupBy(*sample, "parametro").agg(*_latest())
 
 
 def values_and_labels(

@@ -51,29 +51,43 @@ class KeyedTable:
         """Whether anything has been written yet."""
         return bool(self._complete())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, *, bounded: bool = False) -> DataFrame:
         """The table as of now. Later writes do not change the result.
 
         ``matching`` holds wanted values of key columns, among them all that ``part`` uses. Other
-        rows are then left out before the versions are merged.
+        rows are then left out before the versions are merged. ``bounded`` promises that no wanted
+        value is null or has many rows. One shuffle then serves both the lookup and the merge.
         """
         if matching is None:
             return self._newest(self._scan())
         wanted, parts = measure(matching.distinct()), None
         if self.part is not None:
             parts = {part for (part,) in wanted.rows.select(self.part).distinct().collect()}
+        if bounded and not wanted.fits_broadcast:
+            # A task then holds its share of the wanted keys, and need not sort the stored rows.
+            wanted = dataclasses.replace(wanted, rows=wanted.rows.hint("shuffle_hash"))
         rows = self._scan(parts).withColumn("_key", F.xxhash64(*self.keys))
         kept = balanced_join(
-            rows, wanted, matching.columns, row_id="_key", how="left_semi", null_safe=True
+            rows,
+            wanted,
+            matching.columns,
+            row_id="_key",
+            how="left_semi",
+            null_safe=not bounded,
+            hot_keys=not bounded,
         )
         return self._newest(kept.drop("_key"))
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, *, arranged: bool = False
+    ) -> None:
         """Insert the rows, one per key, replacing stored rows of the same keys.
 
         A stream passes its batch number as ``version``, so that a replayed batch counts once.
+        Rows that are ``arranged`` so that each task holds few partitions are written where they
+        lie. Others are first shuffled by partition, to avoid a flood of small files.
         """
-        version = self._write(rows, version, _CHANGES)
+        version = self._write(rows, version, _CHANGES, arranged)
         crowded = {part for part, own in self._current().items() if len(own) > self.fold_every}
         if crowded:
             self._write(self._newest(self._scan(crowded)), version, _FOLDED)
@@ -97,7 +111,9 @@ class KeyedTable:
             rows = last_rows(rows, self.keys, "_version")
         return rows.drop("_version")
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> int:
+    def _write(
+        self, rows: DataFrame, version: int | None, kind: str, arranged: bool = False
+    ) -> int:
         if version is None:
             version = max((number for number, _ in self._complete().values()), default=-1) + 1
         rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
@@ -111,7 +127,8 @@ class KeyedTable:
         if self.part is None:
             save(rows)
             return version
-        path = save(rows.withColumn(_PART, self.part).hint("rebalance", _PART), _PART)
+        parted = rows.withColumn(_PART, self.part)
+        path = save(parted if arranged else parted.hint("rebalance", _PART), _PART)
         if not files.exists(self.spark, files.child(path, f"{_PART}=*")):
             # Without rows a partitioned write leaves no file that would tell the columns.
             save(rows.limit(0))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,13 +12,16 @@ from siterank.operators.dedupe import last_rows
 from siterank.plans import quality, readings, samples
 from siterank.plans.readings import SAMPLE
 from siterank.runtime.files import child
-from siterank.runtime.workspace import checkpoint
+from siterank.runtime.session import shuffle_partitions
+from siterank.runtime.workspace import checkpoint, checkpoint_with
 from siterank.settings import QualityModel
 from siterank.sources.keyed_table import KeyedTable
 from siterank.sources.schemas import LAB_READINGS
 from siterank.streaming.base import StreamJob, bucket
 
 _BUCKETS_PER_QUARTER = 4
+# A task that grades samples holds its lines in memory, and writes files of its own.
+_FEWEST_LINES_PER_TASK, _MOST_LINES_PER_TASK = 10_000, 250_000
 
 
 class LabStream(StreamJob):
@@ -113,22 +118,33 @@ class SampleCompliance(LabStream):
             )
 
     def _regrade(self, lines: DataFrame, batch: int) -> None:
-        values, earlier = samples.latest_values(lines), self._samples().before(batch)
+        lines, arrived = checkpoint_with(readings.sampled(lines), lines=F.count("*"))
+        count, earlier = arrived["lines"], self._samples().before(batch)
         quarter = (F.year("fecha") * 4 + F.quarter("fecha")).alias("quarter")
         if earlier.exists():
-            arrived = checkpoint(values.drop("readings"))
-            known = earlier.read(matching=arrived.select(*SAMPLE, quarter))
-            standing = known.select(*SAMPLE, F.inline("standing"))
-            values = samples.latest_values(arrived.unionByName(standing))
+            known = earlier.read(matching=lines.select(*SAMPLE, quarter), bounded=True)
+            standing, stored = checkpoint_with(
+                known.select(*SAMPLE, F.inline("standing")), lines=F.count("*")
+            )
+            lines, count = lines.unionByName(standing), count + stored["lines"]
+        # The lines are shuffled once, by date, which also suits the table's partitions.
+        values = samples.latest_values(lines, periods=_periods(lines, count))
         memory = [
             F.max("line_no").alias("last_line"),
             F.collect_list(F.struct("parametro", "valor", "line_no")).alias("standing"),
         ]
         graded = samples.grade_samples(values, self.limits, self.model, also=memory)
-        self._store(graded.select("*", quarter), batch)
+        self._store(checkpoint(graded.select("*", quarter)), batch)
 
     def _store(self, graded: DataFrame, batch: int) -> None:
-        self._samples().upsert(graded, batch)
+        self._samples().upsert(graded, batch, arranged=True)
+
+
+def _periods(lines: DataFrame, count: int) -> int:
+    """Over how many tasks to grade a batch of ``count`` lines."""
+    # Ranges are cut from a sample and come out less even than hashes, so there are twice as many.
+    spread = min(2 * shuffle_partitions(lines.sparkSession), count // _FEWEST_LINES_PER_TASK)
+    return max(spread, math.ceil(count / _MOST_LINES_PER_TASK), 1)
 
 
 class WaterQuality(SampleCompliance):
@@ -143,12 +159,14 @@ class WaterQuality(SampleCompliance):
         return self._table("towns", "municipio").read()
 
     def _store(self, graded: DataFrame, batch: int) -> None:
-        graded = checkpoint(graded)
         super()._store(graded, batch)
         quarters = self._table("quarters", "ciudad", "quarter", part=bucket("ciudad"))
-        touched = self._samples().read(matching=graded.select(*quarters.keys))
+        # However many lines a town sends, it has at most one sample a day and four quarters a year.
+        touched = self._samples().read(matching=graded.select(*quarters.keys), bounded=True)
+        # Each lookup is stored, so that no task holds its join, its merge and its totals at once.
+        touched = checkpoint(touched.drop("fecha", "last_line", "standing"))
         quarters.upsert(quality.subtotals(touched, quarters.keys), batch)
-        stored = quarters.read(matching=graded.select("ciudad"))
+        stored = checkpoint(quarters.read(matching=graded.select("ciudad"), bounded=True))
         totals = quality.merge_subtotals(stored, "ciudad").withColumnRenamed("ciudad", "municipio")
         towns = self._table("towns", "municipio")
         if towns.exists():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from unittest.mock import patch
 
@@ -25,6 +26,7 @@ from tests.support import (
     leave_uncommitted_task,
     run_sql,
     stopping,
+    with_plans,
 )
 
 
@@ -186,3 +188,45 @@ def test_a_batch_of_one_line_opens_little_of_the_history(spark, tmp_path, limits
         result = deliver("late.parquet", [line(999, 5, 2, "2")])
     assert by_key(result, *columns) == {f"P{place}": 7 - (place == 5) for place in range(100)}
     assert 0 < len(opened & history) <= len(history) / 10
+
+
+def test_a_batch_shuffles_its_lines_once_and_its_graded_samples_not_at_all(
+    spark, tmp_path, limits, at_scale, monkeypatch
+):
+    monkeypatch.setattr(lab, "_MOST_LINES_PER_TASK", 50, raising=False)
+    # Made-up lines: each sample gets its pH twice, and the later lines arrive first.
+    lines = [
+        reading(n, f"P{n % 50}", f"1/{1 + n % 200 // 50 * 3}/2023", "PH", str(n % 13))
+        for n in range(400)
+    ]
+    odd = [(None, "1/1/2023", "7"), ("", "1/1/2023", "7"), ("P1", None, "7"), ("P1", "?", "7")]
+    odd += [("P2", "1/1/2023", None), ("P3", "1/1/2023", "9"), ("P3", "1/1/2023", "9")]
+    lines += [reading(400 + n, town, day, "PH", value) for n, (town, day, value) in enumerate(odd)]
+    source = tmp_path / "source"
+    source.mkdir()
+    write_table(source, LAB_READINGS, [*lines, lines[0], lines[-1]])
+    arrivals = Arrivals(spark, LAB_READINGS, source, tmp_path)
+    job = lab.WaterQuality(limits, tmp_path / "job")
+    arrivals.deliver()
+    job.catch_up(arrivals.stream)
+    arrivals.deliver()
+    kind = type(limits)
+    with patch.object(kind, "hint", autospec=True, side_effect=kind.hint) as hint:
+        towns, plans = with_plans(spark, lambda: job.catch_up(arrivals.stream))
+
+    # The two lines that came twice under one number count once.
+    write_table(source, LAB_READINGS, lines)
+    write_table(source, PARAMETER_LIMITS, [tuple(rule) for rule in limits.collect()])
+    expected = run_sql(streams_sql.STREAM_WATER_QUALITY_SQL, str(source))
+    assert_same_rows(towns.toArrow(), expected)
+    steps = [step.rpartition("Initial Plan")[2] for step in plans.split("== Physical Plan ==")]
+    shuffles = [re.findall(r"Exchange \w+partitioning.*", step) for step in steps]
+    assert sum("REPARTITION_BY_NUM" in shuffle for step in shuffles for shuffle in step) == 1
+    assert not any("standing" in call.args[0].columns for call in hint.call_args_list)
+    # A lookup shuffles its two sides, and merges the versions of a key where they then lie.
+    assert [len(own) for own, step in zip(shuffles, steps) if "_twin_" in step] == [2, 2, 2]
+
+
+@pytest.mark.parametrize(("lines", "tasks"), [(0, 1), (30_000, 3), (10**6, 16), (10**9, 4_000)])
+def test_the_tasks_that_grade_a_batch_grow_with_its_lines(limits, lines, tasks):
+    assert lab._periods(limits, lines) == tasks
