@@ -174,12 +174,10 @@ def verify_rebuilt_towns(
     """
     inputs.check(*RAW_INPUTS, TOWN_DROUGHT)
     _refuse_to_replace(inputs, TOWN_DROUGHT, output)
-    rebuilt = rebuild_town_tables(inputs, output, cache, quality_model, drought_model)
+    rebuilt = rebuild_town_tables(inputs, output, cache, quality_model, drought_model, checked=True)
     indicators, droughts = inputs.read_all(TOWN_INDICATORS, TOWN_DROUGHT)
     compared = checkpoint(
-        releases.compare(indicators, rebuilt, "no_potabilidad").union(
-            releases.compare(droughts, rebuilt, "puntuacion_sequia")
-        )
+        releases.compare(indicators, rebuilt, "no_potabilidad", puntuacion_sequia=droughts)
     )
     summary = checkpoint(releases.summary(compared).coalesce(1))
     write_csv(compared, files.child(output, "verification.csv"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siterank.functions.numeric import nan_to_null
@@ -12,17 +12,19 @@ from siterank.sources.schemas import LINE_NO, TOWN_CODE
 STATUSES = ("same", "higher", "lower", "added", "lost", "missing")
 # Figures that differ by no more than this count as the same.
 TOLERANCE = 1e-9
+_AFTER_ALL_LINES = 2**63 - 1
 
 
-def compare(release: DataFrame, rebuilt: DataFrame, indicator: str) -> DataFrame:
+def compare(release: DataFrame, rebuilt: DataFrame, indicator: str, **more: DataFrame) -> DataFrame:
     """One row per town code on either side, with both values of an indicator and their ``status``.
 
     The published value is that of the code's first line, which is the one the ranking uses. Lines
-    without a full code are left out.
+    without a full code are left out. ``more`` gives the releases of further indicators by name.
+    Each gets rows of its own, while ``rebuilt`` is read and joined only once.
     """
-    lines = release.dropna(subset=list(TOWN_CODE)).select(LINE_NO, *TOWN_CODE, indicator)
-    published = town_figures(lines).withColumnRenamed(indicator, "published")
-    anew = rebuilt.select(*TOWN_CODE, nan_to_null(indicator).alias("rebuilt"))
+    tables = {indicator: release, **more}
+    published = town_figures(*[_lines(table, name) for name, table in tables.items()])
+    anew = rebuilt.select(*TOWN_CODE, *tables, F.lit(True).alias("_registered"))
     old, new = F.col("published"), F.col("rebuilt")
     status = (
         F.when(old.isNull(), F.when(new.isNull(), "missing").otherwise("added"))
@@ -30,8 +32,30 @@ def compare(release: DataFrame, rebuilt: DataFrame, indicator: str) -> DataFrame
         .when((new == old) | (F.abs(new - old) <= TOLERANCE), "same")
         .otherwise(F.when(new > old, "higher").otherwise("lower"))
     )
-    return published.join(anew, list(TOWN_CODE), "full").select(
-        F.lit(indicator).alias("indicator"), *TOWN_CODE, old, new, status.alias("status")
+    return (
+        published.join(anew, list(TOWN_CODE), "full")
+        .select(*TOWN_CODE, "_registered", F.inline(F.array(*map(_both_values, tables))))
+        .where(F.col("_registered") | F.isnotnull("_listed"))
+        .select("indicator", *TOWN_CODE, old, new, status.alias("status"))
+    )
+
+
+def _lines(release: DataFrame, indicator: str) -> DataFrame:
+    """A release's coded lines. One without a number lists its town but gives it no value."""
+    return release.dropna(subset=list(TOWN_CODE)).select(
+        F.coalesce(LINE_NO, F.lit(_AFTER_ALL_LINES)).alias(LINE_NO),
+        *TOWN_CODE,
+        F.when(F.isnotnull(LINE_NO), F.col(indicator)).alias(f"_published_{indicator}"),
+        F.lit(1.0).alias(f"_listed_{indicator}"),
+    )
+
+
+def _both_values(indicator: str) -> Column:
+    return F.struct(
+        F.lit(indicator).alias("indicator"),
+        F.col(f"_published_{indicator}").alias("published"),
+        nan_to_null(indicator).alias("rebuilt"),
+        F.col(f"_listed_{indicator}").alias("_listed"),
     )
 
 

@@ -129,6 +129,15 @@ def test_the_chain_checks_once_and_scans_the_level_export_once(spark, inputs, tm
     assert check.call_count == 1
 
 
+def test_verification_checks_once_and_joins_the_rebuilt_towns_once(spark, inputs, tmp_path):
+    output, cache = str(tmp_path / "out"), str(tmp_path / "cache")
+    with patch.object(Inputs, "check", autospec=True, side_effect=Inputs.check) as check:
+        _, plans = with_plans(spark, lambda: rebuild.verify_rebuilt_towns(inputs, output, cache))
+    (comparing,) = [step for step in plans.split("== Physical Plan ==") if "FullOuter" in step]
+    plan = comparing.rpartition("Initial Plan")[2]
+    assert (plan.count("FullOuter"), plan.count("Scan ExistingRDD"), check.call_count) == (1, 2, 1)
+
+
 def test_lines_outside_the_period_give_a_name_to_locate_but_no_risk(inputs, tmp_path):
     # Made-up lines, some with deliberately unreadable text.
     lines = [

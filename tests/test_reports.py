@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -277,3 +278,26 @@ def test_every_status_of_a_rebuilt_figure(spark):
     compared = releases.compare(*tables, "puntuacion_sequia")
     assert_rows(compared.select("cmun", "status"), *enumerate(releases.STATUSES))
     assert_rows(releases.summary(compared), ("puntuacion_sequia", 1, 1, 1, 1, 1, 1, 2))
+
+
+def test_indicators_compared_together_keep_their_own_towns(spark, at_any_scale):
+    # Made-up releases with repeated, unnumbered and uncoded lines, and towns on one side only.
+    quality = [(2, 1, 1, 9.0), (1, 1, 1, None), (3, 1, 2, 2.0), (3, 1, 2, 2.0), (None, 1, 3, 3.0)]
+    drought = [(1, 1, 1, 1.0), (None, 1, 1, 7.0), (2, 1, 4, math.nan), (3, None, 5, 1.0)]
+    towns = [(1, 1, 5.0, 1.0), (1, 1, 5.0, 2.0), (1, 6, math.nan, 6.0), (None, 5, 1.0, None)]
+    line = "line_no bigint, cpro bigint, cmun bigint, {} double".format
+    quality, drought = frame(spark, line("q"), quality), frame(spark, line("d"), drought)
+    rebuilt = frame(spark, "cpro bigint, cmun bigint, q double, d double", towns)
+    compared = releases.compare(quality, rebuilt, "q", d=drought)
+    assert Counter(map(tuple, compared.collect())) == {
+        ("q", 1, 1, None, 5.0, "added"): 2,
+        ("q", 1, 2, 2.0, None, "lost"): 1,
+        ("q", 1, 3, None, None, "missing"): 1,
+        ("q", 1, 6, None, None, "missing"): 1,
+        ("q", None, 5, None, 1.0, "added"): 1,
+        ("d", 1, 1, 1.0, 1.0, "same"): 1,
+        ("d", 1, 1, 1.0, 2.0, "higher"): 1,
+        ("d", 1, 4, None, None, "missing"): 1,
+        ("d", 1, 6, None, 6.0, "added"): 1,
+        ("d", None, 5, None, None, "missing"): 1,
+    }
